@@ -58,6 +58,8 @@ def hot_keys(ticks: DataFrame, one_in: int = 1000) -> DataFrame:
         .select(key.alias("key"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.count("*").alias("ticks"))
+        # Combining no sketches at all is an error, which grouping by a constant avoids.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("ticks").alias("total_ticks"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_ticks")
         .where(F.col("count") > 0.75 * F.col("total_ticks") / one_in)

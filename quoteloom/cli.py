@@ -1,0 +1,290 @@
+"""Command line: `python -m quoteloom <command> --help`, or the same through `spark-submit`."""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from quoteloom.plans import collector, ingest, refresh, retention
+from quoteloom.plans.exports import export_chart_bars, export_ordered_bars, export_tokens
+from quoteloom.queries.catalog import all_queries
+from quoteloom.rules import DEFAULT_CLOCK, IngestRules, Markers, MarketClock, PageLayout
+from quoteloom.schemas import PAGES, RAW_QUOTES, SERIES
+from quoteloom.session import session_builder
+from quoteloom.sources.database import Database
+from quoteloom.sources.dataset import read_parquet
+from quoteloom.sources.store import BAR_TABLES, QuoteStore
+from quoteloom.streaming.collector import start_page_collector, start_rollup, start_tick_collector
+from quoteloom.streaming.feeds import BarPublications, PriceAlerts, QuoteBoard
+from quoteloom.streaming.inbox import Inbox
+from quoteloom.streaming.monitors import FailureRates, PollingSessions
+
+Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
+Command = Callable[[SparkSession, Arguments], None]
+
+SERIES_TABLES = ("ticks", *BAR_TABLES)
+STORE_TABLES = (*SERIES_TABLES, "rejects")
+PAGE_FIELDS = ("board", "price", "label", "token")
+LIVE_VIEWS = {
+    "board": QuoteBoard,
+    "alerts": PriceAlerts,
+    "publications": BarPublications,
+    "sessions": PollingSessions,
+    "failure-rates": FailureRates,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A failed step raises, which gives a non-zero exit status."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quoteloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or session_builder(f"quoteloom {arguments.command}").getOrCreate()
+    arguments.run(spark, arguments)
+
+
+def build_parser() -> Parser:
+    """The parser of all commands."""
+    parser = Parser(prog="quoteloom", description="Captured quote pages to ticks, bars and market analytics.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(name: str, run: Command, *option_groups: Callable[[Parser], None]) -> Parser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
+        return command
+
+    command = add("load", _load, _store_options)
+    command.add_argument("table", choices=SERIES_TABLES)
+    command.add_argument("--source", required=True, help="Parquet file or folder of ticks or bars")
+
+    add("ingest", _ingest, _page_options, _store_options, _rule_options)
+    command = add("append", _append, _store_options, _rule_options)
+    command.add_argument("--raw-quotes", required=True, help="Parquet file or folder of raw quotes")
+    add("collect", _collect, _page_options, _store_options, _rule_options)
+    add("daily-cycle", _daily_cycle, _page_options, _store_options, _rule_options, _cutoff_options)
+
+    command = add("refresh", _refresh, _store_options)
+    command.add_argument("--days", nargs="+", type=date.fromisoformat, help="only these days (default: all)")
+    add("deduplicate", _deduplicate, _store_options)
+    command = add("rebuild", _rebuild, _store_options)
+    command.add_argument("--first-day", type=date.fromisoformat, required=True)
+    command.add_argument("--last-day", type=date.fromisoformat, required=True)
+
+    add("sweep", _sweep, _store_options, _cutoff_options)
+    command = add("downsample", _downsample, _store_options)
+    command.add_argument("--minutes-from", type=date.fromisoformat, required=True)
+    command.add_argument("--ticks-from", type=date.fromisoformat, required=True)
+
+    command = add("refresh-database", _refresh_database)
+    command.add_argument("--url", help="JDBC address (default: the environment variable DATABASE_URL)")
+    command.add_argument("--connections", type=int, default=Database.connections)
+    command.add_argument("--tables", nargs=3, default=(), metavar=("TICKS", "ONE_MINUTE", "FIVE_MINUTE"))
+
+    add("export-tokens", _export_tokens, _page_options, _rule_options, _output_options)
+    command = add("export-bars", _export_bars, _store_options, _output_options)
+    command.add_argument("--widths", nargs="+", type=int, help="bucket widths in minutes")
+
+    command = add("stream-pages", _stream_pages, _inbox_options, _store_options, _rule_options)
+    command.add_argument("--no-bars", action="store_true", help="only append ticks and rejects")
+    command = add("stream-ticks", _stream_ticks, _inbox_options, _store_options, _clock_options)
+    command.add_argument("--keep-days", type=int, help="days to keep before today (default: all)")
+    add("stream-bars", _stream_bars, _inbox_options, _store_options)
+    add("watch", _watch, _inbox_options, _output_options).add_argument("view", choices=LIVE_VIEWS)
+
+    command = add("query", _query)
+    command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    command.add_argument("--data", required=True, help="folder of input tables")
+    command.add_argument("--output", help="new folder for the result (default: show its first rows)")
+    return parser
+
+
+def _page_options(command: Parser) -> None:
+    command.add_argument("--pages", required=True, help="Parquet file or folder of captured pages")
+
+
+def _output_options(command: Parser) -> None:
+    command.add_argument("--output", required=True, help="folder for the result")
+
+
+def _cutoff_options(command: Parser) -> None:
+    command.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day to keep")
+
+
+def _store_options(command: Parser) -> None:
+    command.add_argument("--store", required=True, help="folder of the writable tables")
+    for name in STORE_TABLES:
+        command.add_argument(f"--{name.replace('_', '-')}", metavar="FOLDER", help=f"default: STORE/{name}")
+
+
+def _inbox_options(command: Parser) -> None:
+    command.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    command.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    command.add_argument("--interval", default=Inbox.interval, help="time between batches (default: %(default)s)")
+    command.add_argument("--max-files", type=int, help="most files per batch")
+    command.add_argument("--drain", action="store_true", help="stop once the files now present are done")
+
+
+def _clock_options(command: Parser) -> None:
+    command.add_argument("--utc-offset", type=int, default=DEFAULT_CLOCK.utc_offset_minutes, metavar="MINUTES")
+
+
+def _rule_options(command: Parser) -> None:
+    _clock_options(command)
+    hours = (DEFAULT_CLOCK.session_start, DEFAULT_CLOCK.session_end)
+    command.add_argument("--session", nargs=2, type=_minute_of_day, default=hours, metavar="HH:MM")
+    command.add_argument("--close", type=time.fromisoformat, default=DEFAULT_CLOCK.close, metavar="HH:MM")
+    command.add_argument("--any-hour", action="store_true", help="also take pages fetched outside the session")
+    command.add_argument("--any-second", action="store_true", help="also take pages fetched in mid-minute")
+    command.add_argument("--fix-year", action="store_true", help="date December closes in the old year")
+    for field in PAGE_FIELDS:
+        command.add_argument(f"--{field}-markers", nargs=2, metavar=("START", "END"))
+
+
+def _minute_of_day(text: str) -> int:
+    moment = time.fromisoformat(text)
+    return moment.hour * 60 + moment.minute
+
+
+def _rules(arguments: Arguments) -> IngestRules:
+    given = {field: getattr(arguments, f"{field}_markers") for field in PAGE_FIELDS}
+    return IngestRules(
+        layout=PageLayout(**{field: Markers(*pair) for field, pair in given.items() if pair}),
+        clock=MarketClock(arguments.utc_offset, *arguments.session, close=arguments.close),
+        session_gate=not arguments.any_hour,
+        edge_gate=not arguments.any_second,
+        fix_year=arguments.fix_year,
+    )
+
+
+def _store(spark: SparkSession, arguments: Arguments) -> QuoteStore:
+    return QuoteStore.at(spark, arguments.store, {name: getattr(arguments, name) for name in STORE_TABLES})
+
+
+def _pages(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return read_parquet(spark, arguments.pages, PAGES)
+
+
+def _follow(arguments: Arguments, start: Callable[[Inbox], StreamingQuery]) -> None:
+    inbox = Inbox(arguments.inbox, arguments.checkpoint, arguments.interval, arguments.drain, arguments.max_files)
+    start(inbox).awaitTermination()
+
+
+def _load(spark: SparkSession, arguments: Arguments) -> None:
+    """Fill an empty table of a store from existing Parquet data."""
+    _store(spark, arguments).load({arguments.table: read_parquet(spark, arguments.source, SERIES)})
+
+
+def _ingest(spark: SparkSession, arguments: Arguments) -> None:
+    """Append captured pages to the tick log, and quarantine those that fail."""
+    ingest.ingest_pages(_pages(spark, arguments), _store(spark, arguments), _rules(arguments))
+
+
+def _append(spark: SparkSession, arguments: Arguments) -> None:
+    """Append raw quotes to the tick log, and quarantine those that fail."""
+    raw_quotes = read_parquet(spark, arguments.raw_quotes, RAW_QUOTES)
+    ingest.ingest_raw_quotes(raw_quotes, _store(spark, arguments), _rules(arguments))
+
+
+def _collect(spark: SparkSession, arguments: Arguments) -> None:
+    """Ingest pages, then refresh both bar tables."""
+    collector.collect(_pages(spark, arguments), _store(spark, arguments), _rules(arguments))
+
+
+def _daily_cycle(spark: SparkSession, arguments: Arguments) -> None:
+    """Ingest pages, refresh both bar tables, then sweep."""
+    store = _store(spark, arguments)
+    collector.run_daily_cycle(_pages(spark, arguments), store, arguments.cutoff, _rules(arguments))
+
+
+def _refresh(spark: SparkSession, arguments: Arguments) -> None:
+    """Refresh both bar tables from the tick log."""
+    refresh.refresh_bars(_store(spark, arguments), arguments.days)
+
+
+def _deduplicate(spark: SparkSession, arguments: Arguments) -> None:
+    """Remove superseded and replayed rows from both bar tables."""
+    store = _store(spark, arguments)
+    for name in BAR_TABLES:
+        refresh.deduplicate(store.series[name])
+
+
+def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
+    """Build a range of days of the five-minute table anew from the tick log."""
+    store = _store(spark, arguments)
+    refresh.rebuild_days(store.ticks.read(), store.five_minute, arguments.first_day, arguments.last_day)
+
+
+def _sweep(spark: SparkSession, arguments: Arguments) -> None:
+    """Delete all ticks and bars dated before a cutoff."""
+    retention.sweep(_store(spark, arguments), arguments.cutoff)
+
+
+def _downsample(spark: SparkSession, arguments: Arguments) -> None:
+    """Thin older ticks to one-minute bars and the oldest to five-minute bars."""
+    retention.downsample(_store(spark, arguments), arguments.minutes_from, arguments.ticks_from)
+
+
+def _refresh_database(spark: SparkSession, arguments: Arguments) -> None:
+    """Refresh both bar tables inside a relational database."""
+    url = arguments.url or os.environ.get("DATABASE_URL")
+    if not url:
+        raise SystemExit("give the database's JDBC address with --url or DATABASE_URL")
+    database = Database(spark, url, connections=arguments.connections)
+    refresh.refresh_database(database, refresh.DatabaseTables(*arguments.tables))
+
+
+def _export_tokens(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the pages' access tokens as JSON records."""
+    export_tokens(_pages(spark, arguments), arguments.output, _rules(arguments))
+
+
+def _export_bars(spark: SparkSession, arguments: Arguments) -> None:
+    """Write numbered five-minute bars in time order or, with --widths, bars of several widths."""
+    ticks = _store(spark, arguments).ticks.read()
+    if arguments.widths:
+        export_chart_bars(ticks, arguments.output, arguments.widths)
+    else:
+        export_ordered_bars(ticks, arguments.output)
+
+
+def _stream_pages(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep the tick log and both bar tables current as pages arrive."""
+    store, rules = _store(spark, arguments), _rules(arguments)
+    _follow(arguments, lambda inbox: start_page_collector(inbox, store, rules, with_bars=not arguments.no_bars))
+
+
+def _stream_ticks(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep the tick log and both bar tables current as ticks arrive, optionally with retention."""
+
+    def first_kept_day() -> date:
+        market_time = datetime.now(UTC) + timedelta(minutes=arguments.utc_offset)
+        return market_time.date() - timedelta(days=arguments.keep_days)
+
+    cutoff = None if arguments.keep_days is None else first_kept_day
+    _follow(arguments, lambda inbox: start_tick_collector(inbox, _store(spark, arguments), cutoff))
+
+
+def _stream_bars(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep only the two bar tables current as ticks arrive."""
+    _follow(arguments, lambda inbox: start_rollup(inbox, _store(spark, arguments)))
+
+
+def _watch(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep a live view current as its ticks, raw quotes or pages arrive."""
+    _follow(arguments, LIVE_VIEWS[arguments.view](spark, arguments.output).start)
+
+
+def _query(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a report, analysis or model on a folder of tables."""
+    result = all_queries()[arguments.name](spark, arguments.data)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.drop("token", "token_json").show()

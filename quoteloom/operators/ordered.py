@@ -72,7 +72,7 @@ class OrderedGroups:
             return cls(rows.withColumns(columns(window)), keys, order, is_sliced=False)
         window = Window.partitionBy(*keys, "_slice").orderBy(*order)
         frame = _assign_slices(rows, keys, order, fences).withColumns(columns(window))
-        return cls(frame.where("_slice = _home").drop("_home"), keys, order, is_sliced=True)
+        return cls(frame.where("NOT _is_lent").drop("_is_lent"), keys, order, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -172,7 +172,7 @@ def _plan_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rea
 
 
 def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fences: DataFrame) -> DataFrame:
-    """Give each row its `_home` slice, and a copy in the adjacent `_slice` if it lies in an overlap."""
+    """Give each row its `_slice`, and lend a copy to the adjacent slice if the row lies in an overlap."""
     passed = F.col("_passed")
     rows = rows.join(F.broadcast(fences), F.struct(*keys) == F.col("_key"), "left")
     rows = rows.withColumn("_passed", F.lit(0))
@@ -182,10 +182,10 @@ def _assign_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], f
         reached = F.get("_fences", further - 1) <= F.struct(*order)
         rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
 
-    home, zone = F.col("_home"), passed % FENCES_PER_CUT
-    slices = F.sequence(home - (zone == 2).cast("int"), home + (zone == 1).cast("int"))
-    return (
-        rows.withColumn("_home", F.floor((passed + 1) / FENCES_PER_CUT))
-        .withColumn("_slice", F.explode(slices))
-        .drop("_key", "_fences", "_passed")
-    )
+    home, zone = F.floor((passed + 1) / FENCES_PER_CUT), passed % FENCES_PER_CUT
+    own = F.struct(home.alias("_slice"), F.lit(False).alias("_is_lent"))
+    lent = F.struct(F.when(zone == 1, home + 1).otherwise(home - 1).alias("_slice"), F.lit(True).alias("_is_lent"))
+    # Only the generator's output may leave this function. Catalyst would push a filter on any other column
+    # down through the search, and triple its size with every step.
+    places = F.when(zone == 0, F.array(own)).otherwise(F.array(own, lent))
+    return rows.select("*", F.inline(places)).drop("_key", "_fences", "_passed")

@@ -70,21 +70,21 @@ def stream_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live board of each instrument's last-arrived quote."""
     board = QuoteBoard(spark, new_workspace(spark, "board"))
     _play(spark, Replay.shuffled(Dataset(spark, folder).ticks), board.start)
-    return board.table.read()
+    return board.read()
 
 
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert whenever a price jumps more than two percent from the instrument's previous tick."""
     alerts = PriceAlerts(spark, new_workspace(spark, "alerts"))
     _play(spark, Replay.in_order(Dataset(spark, folder).ticks, "id"), alerts.start)
-    return alerts.table.read()
+    return alerts.read()
 
 
 def stream_bar_publications(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each five-minute bar once its instrument moves on, and again when a late tick reopens it."""
     publications = BarPublications(spark, new_workspace(spark, "publications"))
     _play(spark, Replay.in_order(Dataset(spark, folder).ticks, "id"), publications.start)
-    return publications.table.read()
+    return publications.read()
 
 
 def stream_polling_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live outputs derived from the tick stream: a quote board, price alerts and published bars."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,8 +49,12 @@ class QuoteBoard:
         board = latest_quotes(inbox.read(self.table.spark, SERIES))
         return inbox.start(board, lambda rows, _: self.table.write(rows), output_mode="complete")
 
+    def read(self) -> DataFrame:
+        """The board as of the last batch."""
+        return self.table.read()
+
 
-class _ConsecutiveTicks:
+class _ConsecutiveTicks(ABC):
     """A job that compares each tick with the one before it, for batches that come in rising ranges of ids.
 
     A stateful operator would sort the busiest instrument's whole batch in one task. Instead, each
@@ -56,16 +62,21 @@ class _ConsecutiveTicks:
     these ticks to two slots in turn, so a replayed batch still finds those of the batch before it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._last_ticks = SnapshotTable(spark, f"{folder}/last_ticks", SERIES)
+    def __init__(self, folder: str, table: DayTable):
+        self.table = table
+        self._last_ticks = SnapshotTable(table.spark, f"{folder}/last_ticks", SERIES)
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Follow the ticks that arrive in `inbox`."""
-        return inbox.start(inbox.read(self._last_ticks.spark, SERIES), self.handle)
+        return inbox.start(inbox.read(self.table.spark, SERIES), self.handle)
+
+    def read(self) -> DataFrame:
+        """Everything that was appended so far."""
+        return self.table.read()
 
+    @abstractmethod
     def handle(self, ticks: DataFrame, batch_id: int) -> None:
         """Process one batch. Doing so again changes nothing."""
-        raise NotImplementedError
 
     def _with_previous(self, ticks: DataFrame, batch_id: int) -> DataFrame:
         """The ticks that have a predecessor, with it as the struct `previous`."""
@@ -81,8 +92,7 @@ class PriceAlerts(_ConsecutiveTicks):
     """An append-only `table` of the ticks that jump more than `percent` from their instrument's previous tick."""
 
     def __init__(self, spark: SparkSession, folder: str, percent: float = 2):
-        super().__init__(spark, folder)
-        self.table = DayTable(spark, f"{folder}/alerts", ALERTS)
+        super().__init__(folder, DayTable(spark, f"{folder}/alerts", ALERTS))
         self.percent = percent
 
     def handle(self, ticks: DataFrame, batch_id: int) -> None:
@@ -104,8 +114,7 @@ class BarPublications(_ConsecutiveTicks):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = DayTable(spark, f"{folder}/publications", PUBLICATIONS, time_column="bar_time")
+        super().__init__(folder, DayTable(spark, f"{folder}/publications", PUBLICATIONS, time_column="bar_time"))
 
     def handle(self, ticks: DataFrame, batch_id: int) -> None:
         """Append the bars that the batch closes."""
