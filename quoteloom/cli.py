@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.plans import collector, ingest, refresh, retention
+from quoteloom.plans.database import ingest_into_database, refresh_database
 from quoteloom.plans.exports import export_chart_bars, export_ordered_bars, export_tokens
 from quoteloom.queries.catalog import all_queries
 from quoteloom.rules import DEFAULT_CLOCK, IngestRules, Markers, MarketClock, PageLayout
 from quoteloom.schemas import PAGES, RAW_QUOTES, SERIES
 from quoteloom.session import session_builder
-from quoteloom.sources.database import Database
+from quoteloom.sources.database import TABLE_NAMES, Database, DatabaseStore
 from quoteloom.sources.dataset import read_parquet
-from quoteloom.sources.store import BAR_TABLES, QuoteStore
+from quoteloom.sources.store import BAR_TABLES, QuoteStore, quarantine_at
 from quoteloom.streaming.collector import start_page_collector, start_rollup, start_tick_collector
 from quoteloom.streaming.feeds import BarPublications, PriceAlerts, QuoteBoard
 from quoteloom.streaming.inbox import Inbox
@@ -82,10 +83,10 @@ def build_parser() -> Parser:
     command.add_argument("--minutes-from", type=date.fromisoformat, required=True)
     command.add_argument("--ticks-from", type=date.fromisoformat, required=True)
 
-    command = add("refresh-database", _refresh_database)
-    command.add_argument("--url", help="JDBC address (default: the environment variable DATABASE_URL)")
-    command.add_argument("--connections", type=int, default=Database.connections)
-    command.add_argument("--tables", nargs=3, default=(), metavar=("TICKS", "ONE_MINUTE", "FIVE_MINUTE"))
+    command = add("ingest-database", _ingest_database, _page_options, _database_options, _rule_options)
+    command.add_argument("--rejects", required=True, metavar="FOLDER", help="the quarantine table")
+    add("refresh-database", _refresh_database, _database_options)
+    add("sweep-database", _sweep_database, _database_options, _cutoff_options)
 
     add("export-tokens", _export_tokens, _page_options, _rule_options, _output_options)
     command = add("export-bars", _export_bars, _store_options, _output_options)
@@ -123,6 +124,12 @@ def _store_options(command: Parser) -> None:
         command.add_argument(f"--{name.replace('_', '-')}", metavar="FOLDER", help=f"default: STORE/{name}")
 
 
+def _database_options(command: Parser) -> None:
+    command.add_argument("--url", help="JDBC address (default: the environment variable DATABASE_URL)")
+    command.add_argument("--connections", type=int, default=Database.connections)
+    command.add_argument("--tables", nargs=3, default=TABLE_NAMES, metavar=("TICKS", "ONE_MINUTE", "FIVE_MINUTE"))
+
+
 def _inbox_options(command: Parser) -> None:
     command.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     command.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
@@ -167,6 +174,13 @@ def _store(spark: SparkSession, arguments: Arguments) -> QuoteStore:
     return QuoteStore.at(spark, arguments.store, {name: getattr(arguments, name) for name in STORE_TABLES})
 
 
+def _database_store(spark: SparkSession, arguments: Arguments) -> DatabaseStore:
+    url = arguments.url or os.environ.get("DATABASE_URL")
+    if not url:
+        raise SystemExit("give the database's JDBC address with --url or DATABASE_URL")
+    return DatabaseStore.open(Database(spark, url, connections=arguments.connections), arguments.tables)
+
+
 def _pages(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return read_parquet(spark, arguments.pages, PAGES)
 
@@ -231,13 +245,20 @@ def _downsample(spark: SparkSession, arguments: Arguments) -> None:
     retention.downsample(_store(spark, arguments), arguments.minutes_from, arguments.ticks_from)
 
 
+def _ingest_database(spark: SparkSession, arguments: Arguments) -> None:
+    """Append captured pages to the tick table of a relational database."""
+    store, rejects = _database_store(spark, arguments), quarantine_at(spark, arguments.rejects)
+    ingest_into_database(_pages(spark, arguments), store, rejects, _rules(arguments))
+
+
 def _refresh_database(spark: SparkSession, arguments: Arguments) -> None:
     """Refresh both bar tables inside a relational database."""
-    url = arguments.url or os.environ.get("DATABASE_URL")
-    if not url:
-        raise SystemExit("give the database's JDBC address with --url or DATABASE_URL")
-    database = Database(spark, url, connections=arguments.connections)
-    refresh.refresh_database(database, refresh.DatabaseTables(*arguments.tables))
+    refresh_database(_database_store(spark, arguments))
+
+
+def _sweep_database(spark: SparkSession, arguments: Arguments) -> None:
+    """Delete all ticks and bars dated before a cutoff from a relational database."""
+    retention.sweep(_database_store(spark, arguments), arguments.cutoff)
 
 
 def _export_tokens(spark: SparkSession, arguments: Arguments) -> None:

@@ -72,9 +72,14 @@ def bucket_number(time: Column, width: int = BAR_MINUTES) -> Column:
     return F.call_function("div", time - midnight(date.min), minutes(check_width(width)))
 
 
+def bucket_time(number: Column, width: int | Column = BAR_MINUTES) -> Column:
+    """The start of a numbered bucket. This is the costly direction, so group by the number where you can."""
+    return midnight(date.min) + minutes(width) * number
+
+
 def bucket_start(time: Column, width: int = BAR_MINUTES) -> Column:
     """The start of the hour-anchored bucket that holds `time`; null for a null time."""
-    return midnight(date.min) + minutes(width) * bucket_number(time, width)
+    return bucket_time(bucket_number(time, width), width)
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

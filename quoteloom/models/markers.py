@@ -6,7 +6,7 @@ log says what the price and quote time were around the fetch. A description that
 price, or that time, over many pages is a marker. Decoys such as banners fail this test.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.prices import prices_in_force
@@ -20,13 +20,12 @@ from quoteloom.rules import DEFAULT_RULES, IngestRules
 from quoteloom.session import materialize
 
 # A section opens with a JSON key that holds an object or a list, or with an HTML block that has attributes.
-SECTION = r'"[\w-]{1,64}"\s{0,8}:\s{0,8}[\[{]|<(?:div|section|table|dl|ul)\s[^<>]{1,200}>'
-# A field is a JSON key, an HTML attribute or an opening tag; then a number or time; then one more character.
-FIELD = (
-    r'("[\w-]{1,64}"\s{0,8}:\s{0,8}"?|\b[\w-]{1,64}="|<[A-Za-z][^<>]{0,200}>)'
-    r"([+-]?[0-9]++(?:[,.:/][0-9]++)*+)"
-    r"(?=(?s)(.))"
-)
+# A field is a JSON key, a data attribute or an opening tag, followed by a number or time and one more
+# character. If that character opens a tag it isn't consumed, because the next token may start with it.
+JSON_KEY = r'"[\w-]++"\s*+:\s*+'
+SECTION = rf"{JSON_KEY}[\[{{]|<(?:div|section|table|dl|ul)\s[^<>]++>"
+FIELD = rf'({JSON_KEY}"?|data-[\w-]++="|<[A-Za-z][^<>]*+>)([+-]?[0-9]++(?:[,.:/][0-9]++)*+)([^<]|(?=<))'
+TOKEN = rf'(?=["d<])(?:{FIELD}|{SECTION})'
 
 PRICE_TOLERANCE = 0.02
 TIME_TOLERANCE_SECONDS = 30 * 60
@@ -37,30 +36,33 @@ def candidate_fields(pages: DataFrame, rules: IngestRules = DEFAULT_RULES) -> Da
 
     As in ordinary extraction, only the first occurrence of a section and of a field in it counts.
     """
-    html, piece, text = F.col("html"), F.col("piece"), F.col("text")
+    html, token, text = F.col("html"), F.col("token"), F.col("text")
     board = between(html, rules.layout.board)
     is_unreadable = between(board, rules.layout.price).isNull() | between(board, rules.layout.label).isNull()
-    parts = [
-        F.regexp_extract_all(piece, F.lit(FIELD), group).alias(name)
-        for group, name in enumerate(("start", "text", "end"), 1)
-    ]
     page = ["fetch_id", "code", "local_time"]
-    sections = (
-        identify_pages(pages.where(is_unreadable), rules.clock)
-        .select(*page, F.posexplode(F.split(html, f"(?={SECTION})")).alias("section_number", "piece"))
-        .withColumn("section", F.regexp_extract(piece, rf"\A(?:{SECTION})", 0))
-        .select(*page, "section_number", "section", F.arrays_zip(*parts).alias("fields"))
+    tokenized = identify_pages(pages, rules.clock).select(
+        *page, F.when(is_unreadable, F.regexp_extract_all(html, F.lit(TOKEN), 0)).alias("tokens")
     )
-    fields = top_per_group(sections, ["fetch_id", "section"], ["section_number"], 1).select(
-        *page, "section_number", "section", F.posexplode("fields").alias("field_number", "field")
+    start, number, end = (F.regexp_extract(F.concat(token, F.lit("<")), FIELD, group) for group in (1, 2, 3))
+
+    in_page = Window.partitionBy("fetch_id").orderBy("position")
+    opening = F.max(F.when(text == "", F.struct("position", "token"))).over(in_page)
+    first_opening = F.min("section_position").over(Window.partitionBy("fetch_id", "section"))
+    fields = (
+        once_per_fetch(tokenized)
+        .select(*page, F.posexplode("tokens").alias("position", "token"))
+        .withColumns({"start": start, "text": number, "end": F.when(end == "", "<").otherwise(end)})
+        .withColumn("opening", opening)
+        .withColumn("section", F.coalesce("opening.token", F.lit("")))
+        .withColumn("section_position", F.coalesce("opening.position", F.lit(-1)))
+        .withColumn("is_first_section", F.col("section_position") == first_opening)
+        .where("is_first_section AND text <> ''")
     )
     return materialize(
-        top_per_group(fields, ["fetch_id", "section", "field.start"], ["field_number"], 1)
-        .withColumn("text", F.col("field.text"))
-        .select(
+        top_per_group(fields, ["fetch_id", "section", "start"], ["position"], 1).select(
             *page,
-            "section_number",
-            F.struct("section", "field.start", "field.end").alias("marker"),
+            "section_position",
+            F.struct("section", "start", "end").alias("marker"),
             price_value(text).alias("value"),
             quote_time(text, day_of(F.col("local_time")), rules.clock, rules.fix_year).alias("datetime"),
         )
@@ -110,12 +112,12 @@ def recover_quotes(candidates: DataFrame, markers: DataFrame) -> DataFrame:
 
     readings = (
         join_lookup(candidates, markers, "marker", spread_by="fetch_id")
-        .groupBy("fetch_id", "code", "section_number", "marker.section")
+        .groupBy("fetch_id", "code", "section_position", "marker.section")
         .agg(best("price", "value"), best("time", "datetime"))
         .where("price IS NOT NULL AND time IS NOT NULL")
         .withColumn("confidence", F.least("price.confidence", "time.confidence"))
     )
-    return top_per_group(readings, ["fetch_id"], [F.desc("confidence"), "section_number"], 1).selectExpr(
+    return top_per_group(readings, ["fetch_id"], [F.desc("confidence"), "section_position"], 1).selectExpr(
         "fetch_id AS id",
         "code",
         "price.value",

@@ -9,11 +9,12 @@ the shuffle as one row per task. Null codes and null times group like any other
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.clock import BAR_MINUTES, bucket_start, check_width
+from quoteloom.functions.clock import BAR_MINUTES, bucket_number, bucket_start, bucket_time, check_width, midnight
 from quoteloom.schemas import SERIES_COLUMNS, SERIES_KEY
 
 CHART_WIDTHS = (1, 5, 15, 30, 60)
@@ -23,8 +24,14 @@ def _last_arrival() -> list[Column]:
     return [F.max("id").alias("id"), F.max_by("value", "id").alias("value")]
 
 
-def _to_bucket(series: DataFrame, width: int) -> DataFrame:
-    return series.withColumn("datetime", bucket_start(F.col("datetime"), width))
+def unexpired(series: DataFrame, cutoff: date) -> DataFrame:
+    """The ticks or bars that retention keeps: those from the day `cutoff` on, and those without a time."""
+    return series.where(F.col("datetime").isNull() | (F.col("datetime") >= midnight(cutoff)))
+
+
+def latest_ids(series: DataFrame) -> DataFrame:
+    """The highest id per instrument and exact time."""
+    return series.groupBy(*SERIES_KEY).agg(F.max("id").alias("latest_id"))
 
 
 def latest_with_removed(series: DataFrame) -> DataFrame:
@@ -43,7 +50,17 @@ def keep_latest(series: DataFrame) -> DataFrame:
 
 def roll_up(series: DataFrame, width: int = BAR_MINUTES) -> DataFrame:
     """The last-arrived row per instrument and bucket of `width` minutes, dated at the bucket's start."""
-    return keep_latest(_to_bucket(series, width))
+    return (
+        series.groupBy("code", bucket_number(F.col("datetime"), width).alias("bucket"))
+        .agg(*_last_arrival())
+        .withColumn("datetime", bucket_time(F.col("bucket"), width))
+        .select(*SERIES_COLUMNS)
+    )
+
+
+def winning_ticks(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The whole tick behind each bar, beside the `bar_time`. Ids are unique, so this join has no hot key."""
+    return ticks.join(bars.select("id", F.col("datetime").alias("bar_time")), "id")
 
 
 def roll_up_widths(ticks: DataFrame, widths: Sequence[int] = CHART_WIDTHS) -> DataFrame:
@@ -54,18 +71,16 @@ def roll_up_widths(ticks: DataFrame, widths: Sequence[int] = CHART_WIDTHS) -> Da
     """
     if not widths:
         raise ValueError("at least one bucket width is needed")
-    buckets = [
-        F.struct(F.lit(width).alias("width_minutes"), bucket_start(F.col("minute"), width).alias("datetime"))
-        for width in sorted({check_width(width) for width in widths})
-    ]
+    checked = sorted({check_width(width) for width in widths})
     return (
-        ticks.groupBy("code", bucket_start(F.col("datetime"), 1).alias("minute"))
+        ticks.groupBy("code", bucket_number(F.col("datetime"), 1).alias("minute"))
         .agg(*_last_arrival(), F.count("*").alias("tick_count"))
-        .withColumn("hour", bucket_start(F.col("minute"), 60))
+        .withColumn("hour", F.expr("minute div 60"))
         .repartition("code", "hour")
-        .select("*", F.inline(F.array(*buckets)))
-        .groupBy("code", "hour", "width_minutes", "datetime")
+        .withColumn("width_minutes", F.explode(F.lit(checked)))
+        .groupBy("code", "hour", "width_minutes", F.expr("minute div width_minutes").alias("bucket"))
         .agg(*_last_arrival(), F.sum("tick_count").alias("tick_count"))
+        .withColumn("datetime", bucket_time(F.col("bucket"), F.col("width_minutes")))
         .select("width_minutes", *SERIES_COLUMNS, "tick_count")
     )
 
@@ -122,7 +137,8 @@ def merge_rolled_up(finer: DataFrame, stored: DataFrame, width: int = BAR_MINUTE
         return series.select(*SERIES_KEY, rank.alias("winner"))
 
     return (
-        _to_bucket(ranked(finer, True), width)
+        ranked(finer, True)
+        .withColumn("datetime", bucket_start(F.col("datetime"), width))
         .unionByName(ranked(stored, False))
         .groupBy(*SERIES_KEY)
         .agg(F.max("winner").alias("winner"))

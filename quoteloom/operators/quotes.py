@@ -28,6 +28,11 @@ def with_local_time(fetches: DataFrame, clock: MarketClock = DEFAULT_CLOCK) -> D
     return fetches.withColumn("local_time", wall_clock(F.col("fetched_at"), clock))
 
 
+def distinct_fetches(raw_quotes: DataFrame, clock: MarketClock = DEFAULT_CLOCK) -> DataFrame:
+    """Each fetch once, as its `fetch_id`, `code` and `local_time`."""
+    return with_local_time(raw_quotes, clock).select("fetch_id", "code", "local_time").distinct()
+
+
 def identify_pages(pages: DataFrame, clock: MarketClock = DEFAULT_CLOCK) -> DataFrame:
     """Add each page's instrument `code` and `local_time`."""
     return with_local_time(pages, clock).withColumn("code", instrument_code(F.col("url")))

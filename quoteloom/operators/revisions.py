@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.clock import BAR_MINUTES, bucket_start
+from quoteloom.functions.clock import BAR_MINUTES, bucket_number, bucket_time
 from quoteloom.operators.ordered import OrderedGroups
 from quoteloom.operators.runs import value_runs
 from quoteloom.schemas import SERIES_COLUMNS, SERIES_KEY
@@ -34,9 +34,10 @@ def fold_repeated_polls(ticks: DataFrame) -> DataFrame:
 
 def bar_versions(ticks: DataFrame, width: int = BAR_MINUTES) -> DataFrame:
     """Every value that each bar has shown, valid from arrival `from_id` until just before `to_id`."""
-    bucketed = ticks.withColumn("datetime", bucket_start(F.col("datetime"), width))
-    return value_runs(bucketed, SERIES_KEY, "id").select(
-        *SERIES_KEY,
+    bucketed = ticks.withColumn("bucket", bucket_number(F.col("datetime"), width))
+    return value_runs(bucketed, ["code", "bucket"], "id").select(
+        "code",
+        bucket_time(F.col("bucket"), width).alias("datetime"),
         F.col("run").alias("version"),
         "value",
         F.col("first").alias("from_id"),
@@ -54,13 +55,19 @@ def late_winners(ticks: DataFrame, width: int = BAR_MINUTES) -> DataFrame:
     """Buckets whose last-arrived tick is not the one with the latest quote time."""
     return (
         ticks.where("datetime IS NOT NULL")
-        .groupBy("code", bucket_start(F.col("datetime"), width).alias("bar_time"))
+        .groupBy("code", bucket_number(F.col("datetime"), width).alias("bucket"))
         .agg(
             F.max("id").alias("arrived_id"),
             F.max_by("value", "id").alias("arrived_value"),
             F.max(F.struct("datetime", "id", "value")).alias("latest"),
         )
-        .withColumns({"latest_id": F.col("latest.id"), "latest_value": F.col("latest.value")})
-        .where("arrived_id <> latest_id")
-        .drop("latest")
+        .where("arrived_id <> latest.id")
+        .select(
+            "code",
+            bucket_time(F.col("bucket"), width).alias("bar_time"),
+            "arrived_id",
+            "arrived_value",
+            F.col("latest.id").alias("latest_id"),
+            F.col("latest.value").alias("latest_value"),
+        )
     )

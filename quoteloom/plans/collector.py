@@ -12,9 +12,9 @@ from quoteloom.sources.store import QuoteStore
 
 
 def collect(pages: DataFrame, store: QuoteStore, rules: IngestRules = DEFAULT_RULES) -> None:
-    """Ingest pages, then bring both bar tables up to date."""
-    ingest_pages(pages, store, rules)
-    refresh_bars(store)
+    """Ingest pages, then refresh both bar tables on the days that their quotes fall on."""
+    days = ingest_pages(pages, store, rules)
+    refresh_bars(store, days)
 
 
 def run_daily_cycle(pages: DataFrame, store: QuoteStore, cutoff: date, rules: IngestRules = DEFAULT_RULES) -> None:

@@ -24,7 +24,7 @@ def export_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 def export_tokens(pages: DataFrame, folder: str, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
     """Write one JSON line per found token, and return the outcome for every page.
 
-    The outcomes are deliberately not checkpointed, so that `folder` is the only place where tokens are kept.
+    The outcomes are deliberately not checkpointed, so that no token is left behind in the shared folder.
     """
     tokens = extract_tokens(pages, rules)
     tokens.where("token IS NOT NULL").select("token").write.json(folder)

@@ -1,4 +1,8 @@
-"""Appending fetches to the tick log, or to the quarantine if they give no tick."""
+"""Appending fetches to the tick log, or to the quarantine if they give no tick.
+
+Fetches that are stored already are skipped. Both jobs return the days of all valid quotes, new or not, so
+that a rerun after a stop still knows which bars to refresh.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -7,26 +11,26 @@ from quoteloom.plans.steps import step
 from quoteloom.rules import DEFAULT_RULES, IngestRules
 from quoteloom.session import cached, run_together
 from quoteloom.sources.store import QuoteStore
+from quoteloom.sources.tables import Day
 
 
-def ingest_pages(pages: DataFrame, store: QuoteStore, rules: IngestRules = DEFAULT_RULES) -> None:
-    """Store every polled page as exactly one tick or one reject. Fetches that are stored already are skipped."""
+def ingest_pages(pages: DataFrame, store: QuoteStore, rules: IngestRules = DEFAULT_RULES) -> set[Day]:
+    """Store every page that passes the gates as exactly one tick or one reject."""
     with step("ingest pages"):
-        _store_outcomes(validate_pages(pages, rules), store)
+        return _store_outcomes(validate_pages(pages, rules), store)
 
 
-def ingest_raw_quotes(raw_quotes: DataFrame, store: QuoteStore, rules: IngestRules = DEFAULT_RULES) -> None:
-    """Store every raw quote as exactly one tick or one reject. Fetches that are stored already are skipped."""
+def ingest_raw_quotes(raw_quotes: DataFrame, store: QuoteStore, rules: IngestRules = DEFAULT_RULES) -> set[Day]:
+    """Store every raw quote as exactly one tick or one reject."""
     with step("ingest raw quotes"):
-        _store_outcomes(validate_raw_quotes(raw_quotes, rules), store)
+        return _store_outcomes(validate_raw_quotes(raw_quotes, rules), store)
 
 
-def _store_outcomes(outcomes: DataFrame, store: QuoteStore) -> None:
+def _store_outcomes(outcomes: DataFrame, store: QuoteStore) -> set[Day]:
+    appends = [
+        lambda: store.ticks.append_new(accepted(outcomes)),
+        lambda: store.rejects.append_new(rejected(outcomes)),
+    ]
     with cached(outcomes):
-        run_together(
-            store.spark,
-            [
-                lambda: store.ticks.append_new(accepted(outcomes)),
-                lambda: store.rejects.append_new(rejected(outcomes)),
-            ],
-        )
+        tick_days, _ = run_together(store.spark, appends)
+    return tick_days

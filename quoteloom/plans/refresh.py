@@ -1,7 +1,6 @@
 """Keeping the stored bar tables in step with the ticks."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -11,24 +10,11 @@ from pyspark.sql import functions as F
 from quoteloom.functions.clock import within_days
 from quoteloom.operators import bars
 from quoteloom.plans.steps import step
-from quoteloom.session import materialize
-from quoteloom.sources.database import Database
+from quoteloom.session import cached, materialize
 from quoteloom.sources.store import QuoteStore
 from quoteloom.sources.tables import Day, DayTable
 
 
-@dataclass(frozen=True)
-class DatabaseTables:
-    """The names of a collector's tables in a relational database."""
-
-    ticks: str = "timeseries"
-    one_minute: str = "one_minute_timeseries"
-    five_minute: str = "five_minutes_timeseries"
-
-
-DEFAULT_DATABASE_TABLES = DatabaseTables()
-
-
 def refresh_bars(store: QuoteStore, days: Iterable[Day] | None = None) -> None:
     """Upsert the ticks into the one-minute table, then that table into the five-minute table.
 
@@ -44,10 +30,11 @@ def refresh_bars(store: QuoteStore, days: Iterable[Day] | None = None) -> None:
 
 def upsert_ticks(ticks: DataFrame, days: set[Day], store: QuoteStore) -> None:
     """Fold a batch of ticks, all dated on `days`, into both bar tables without reading the log."""
-    with step("upsert one-minute bars"):
-        store.one_minute.rewrite(days, partial(bars.merge, ticks))
-    with step("upsert five-minute bars"):
-        store.five_minute.rewrite(days, partial(bars.merge_rolled_up, ticks))
+    with cached(bars.keep_latest(ticks)) as fresh:
+        with step("upsert one-minute bars"):
+            store.one_minute.rewrite(days, partial(bars.merge, fresh))
+        with step("upsert five-minute bars"):
+            store.five_minute.rewrite(days, partial(bars.merge_rolled_up, fresh))
 
 
 def upsert_with_report(fresh: DataFrame, table: DayTable) -> DataFrame:
@@ -79,15 +66,3 @@ def rebuild_days(ticks: DataFrame, table: DayTable, first_day: date, last_day: d
         days = {day for day in table.days() if day and first_day <= day <= last_day}
         rebuilt = bars.roll_up(ticks.where(within_days(F.col("datetime"), first_day, last_day)))
         table.rewrite(days, lambda _: rebuilt, may_empty_days=True)
-
-
-def refresh_database(database: Database, tables: DatabaseTables = DEFAULT_DATABASE_TABLES) -> None:
-    """Do the work of `refresh_bars` on tables in a database. Spark reduces; the database applies the changes."""
-    database.check()
-    with step("refresh one-minute bars"):
-        stored = materialize(database.read(tables.one_minute))
-        one_minute = materialize(bars.merge(database.read(tables.ticks), stored))
-        database.synchronize(tables.one_minute, stored, one_minute)
-    with step("refresh five-minute bars"):
-        stored = materialize(database.read(tables.five_minute))
-        database.synchronize(tables.five_minute, stored, bars.merge_rolled_up(one_minute, stored))

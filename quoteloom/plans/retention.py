@@ -5,11 +5,12 @@ from functools import partial
 
 from quoteloom.operators import bars
 from quoteloom.plans.steps import StepFailedError, step
+from quoteloom.sources.database import DatabaseStore
 from quoteloom.sources.store import QuoteStore
 
 
-def sweep(store: QuoteStore, cutoff: date) -> None:
-    """Delete all ticks and bars dated before `cutoff`. Whole days are dropped, so no row is read.
+def sweep(store: QuoteStore | DatabaseStore, cutoff: date) -> None:
+    """Delete all ticks and bars dated before `cutoff`, without reading any of them into Spark.
 
     Every table is tried, and the failures are then raised together. Ticks go first, so that a refresh after
     a stopped sweep cannot bring expired bars back.

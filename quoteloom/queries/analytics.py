@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.analytics import correlation, indicators, market, prices, risk, shapes
-from quoteloom.operators.quotes import with_local_time
+from quoteloom.operators.quotes import distinct_fetches
 from quoteloom.sources.dataset import Dataset
 
 
@@ -30,8 +30,7 @@ def gap_filled_bars(spark: SparkSession, folder: str) -> DataFrame:
 def price_as_of_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """The logged price in force at the moment of every fetch, failed fetches included."""
     data = Dataset(spark, folder)
-    fetches = with_local_time(data.raw_quotes).select("fetch_id", "code", "local_time").distinct()
-    return prices.prices_in_force(fetches, data.ticks)
+    return prices.prices_in_force(distinct_fetches(data.raw_quotes), data.ticks)
 
 
 def time_weighted_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.operators import revisions
-from quoteloom.operators.bars import CHART_WIDTHS, keep_latest, roll_up
+from quoteloom.operators.bars import CHART_WIDTHS, keep_latest, latest_ids, roll_up, winning_ticks
 from quoteloom.plans.exports import export_chart_bars, export_ordered_bars, export_table
 from quoteloom.session import new_workspace
 from quoteloom.sources.dataset import Dataset
+from quoteloom.sources.store import stack
+
+
+def series_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the tick log and both stored bar tables, under their one declared schema."""
+    return stack(Dataset(spark, folder).series)
+
+
+def latest_id_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The id of the last arrival per instrument and exact quote time."""
+    return latest_ids(Dataset(spark, folder).ticks)
+
+
+def latest_row_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace every five-minute bar back to the tick that it shows, with that tick's own quote time."""
+    ticks = Dataset(spark, folder).ticks
+    return winning_ticks(roll_up(ticks), ticks)
 
 
 def one_minute_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """The results of `quoteloom.queries.bars`, stated in DuckDB's SQL."""
 
-from quoteloom.queries.shared_sql import BUCKET, latest
+from quoteloom.queries.shared_sql import BUCKET, labelled, latest
+
+SERIES_SCAN = labelled(ticks="tick_log", one_minute="minute_bar_store", five_minute="five_minute_bar_store")
+
+LATEST_ID_PER_KEY = f"SELECT code, datetime, id AS latest_id FROM {latest('tick_log')}"
+
+LATEST_ROW_LOOKUP = f"""
+SELECT *, {BUCKET} AS bar_time FROM tick_log QUALIFY id = max(id) OVER (PARTITION BY code, bar_time)
+"""
 
 ONE_MINUTE_BARS = f"SELECT * FROM {latest('tick_log')}"
 

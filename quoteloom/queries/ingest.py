@@ -6,7 +6,7 @@ from quoteloom.operators import quotes
 from quoteloom.plans.exports import export_table, export_tokens
 from quoteloom.plans.ingest import ingest_pages, ingest_raw_quotes
 from quoteloom.queries.workspace import copied_store, empty_store
-from quoteloom.rules import DEFAULT_CLOCK, Markers, MarketClock
+from quoteloom.rules import DEFAULT_CLOCK, IngestRules, Markers, MarketClock
 from quoteloom.session import new_workspace
 from quoteloom.sources.dataset import Dataset
 
@@ -18,6 +18,18 @@ def page_scan(spark: SparkSession, folder: str, clock: MarketClock = DEFAULT_CLO
     return quotes.catalogue_pages(Dataset(spark, folder).pages, clock)
 
 
+def session_filter(spark: SparkSession, folder: str, clock: MarketClock = DEFAULT_CLOCK) -> DataFrame:
+    """The fetches of raw quotes that were made during the polling session, in whatever second."""
+    fetches = quotes.distinct_fetches(Dataset(spark, folder).raw_quotes, clock)
+    return quotes.apply_gates(fetches, IngestRules(clock=clock, edge_gate=False))
+
+
+def minute_edge_filter(spark: SparkSession, folder: str, clock: MarketClock = DEFAULT_CLOCK) -> DataFrame:
+    """The fetches of raw quotes that were made in the seconds around a full minute, at whatever hour."""
+    fetches = quotes.distinct_fetches(Dataset(spark, folder).raw_quotes, clock)
+    return quotes.apply_gates(fetches, IngestRules(clock=clock, session_gate=False))
+
+
 def extract_between(spark: SparkSession, folder: str, markers: Markers = TITLE) -> DataFrame:
     """Cut the text between two markers out of every document, or say which marker is missing."""
     return quotes.cut_documents(Dataset(spark, folder).documents, markers)

@@ -1,11 +1,27 @@
 """The results of `quoteloom.queries.ingest`, stated in DuckDB's SQL."""
 
-from quoteloom.queries.shared_sql import DISTINCT_PAGES, PAGE_OUTCOMES, PAGE_TICKS, PARSED_QUOTES, cut
+from quoteloom.queries.shared_sql import (
+    DISTINCT_PAGES,
+    DISTINCT_QUOTES,
+    PAGE_OUTCOMES,
+    PAGE_TICKS,
+    PARSED_QUOTES,
+    cut,
+)
 
 PAGE_SCAN = f"""
 SELECT fetch_id, code, local_time, in_session, at_minute_edge, strlen(html) AS html_bytes FROM {DISTINCT_PAGES}
 """
 
+SESSION_FILTER = f"""
+SELECT fetch_id, code, local_time FROM {DISTINCT_QUOTES}
+WHERE strftime(local_time, '%H:%M') BETWEEN '09:00' AND '17:00'
+"""
+
+MINUTE_EDGE_FILTER = f"""
+SELECT fetch_id, code, local_time FROM {DISTINCT_QUOTES} WHERE second(local_time) NOT BETWEEN 3 AND 58
+"""
+
 EXTRACT_BETWEEN = f"""
 SELECT page_id, {cut("html", "<title>", "</title>")} AS extracted,
     CASE WHEN extracted IS NOT NULL THEN 'ok' WHEN html LIKE '%<title>%' THEN 'no_end' ELSE 'no_start' END AS status

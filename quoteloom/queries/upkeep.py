@@ -1,16 +1,18 @@
 """Jobs that maintain stored tables. Each runs on writable copies and returns what it stored."""
 
-import uuid
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.operators.bars import unexpired
 from quoteloom.plans import collector, refresh, retention
+from quoteloom.plans.database import refresh_database
 from quoteloom.queries.workspace import copied_store, empty_store
-from quoteloom.session import run_together
-from quoteloom.sources.database import Database
+from quoteloom.session import materialize, run_together
+from quoteloom.sources.database import Database, DatabaseStore
 from quoteloom.sources.dataset import Dataset
 from quoteloom.sources.store import BAR_TABLES, stack
 
@@ -36,6 +38,11 @@ def rollup_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(*BAR_TABLES)
 
 
+def retention_filter(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Preview a sweep: the logged ticks that it would keep. Nothing is copied or deleted."""
+    return unexpired(Dataset(spark, folder).ticks, cutoff)
+
+
 def retention_sweep(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Delete everything dated before the cutoff from the tick log and both bar tables."""
     store = copied_store(Dataset(spark, folder))
@@ -82,10 +89,11 @@ def downsample_then_expire(
 
 
 def database_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the tables into a relational database under new names, and refresh both bar tables there.
+    """Copy the tables into a relational database, refresh both bar tables there, and read them back.
 
     The address is the setting `spark.quoteloom.database.url`. Without it, Spark's embedded Derby is used,
-    which only this process sees and which therefore works in local mode only.
+    which only this process sees and which therefore works in local mode only. The copies get new names and
+    are dropped at the end.
     """
     database = _configured_database(spark)
     database.check()
@@ -94,11 +102,10 @@ def database_refresh(spark: SparkSession, folder: str) -> DataFrame:
         # Derby's numbers can't hold NaN or infinity.
         series = {name: rows.withColumn("value", F.col("value").cast("string")) for name, rows in series.items()}
 
-    run = uuid.uuid4().hex
-    tables = {name: f"{name}_{run}" for name in series}
-    run_together(spark, [partial(database.create, tables[name], rows) for name, rows in series.items()])
-    refresh.refresh_database(database, refresh.DatabaseTables(**tables))
-    return stack({name: database.read(tables[name]) for name in BAR_TABLES})
+    with ExitStack() as copies:
+        store = DatabaseStore(**{name: copies.enter_context(database.copy_of(rows)) for name, rows in series.items()})
+        refresh_database(store)
+        return materialize(stack({name: store.series[name].read() for name in BAR_TABLES}))
 
 
 def _configured_database(spark: SparkSession) -> Database:

@@ -24,6 +24,8 @@ ROLLUP_CASCADE = _refreshed("tick_log")
 
 DATABASE_REFRESH = ROLLUP_CASCADE
 
+RETENTION_FILTER = f"SELECT * FROM tick_log WHERE {UNEXPIRED}"
+
 RETENTION_SWEEP = f"""
 SELECT * FROM ({labelled(ticks="tick_log", one_minute="minute_bar_store", five_minute="five_minute_bar_store")})
 WHERE {UNEXPIRED}

@@ -22,6 +22,11 @@ def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
     return reduce(DataFrame.unionByName, named)
 
 
+def quarantine_at(spark: SparkSession, path: str) -> DayTable:
+    """A table of rejected fetches, partitioned by the day of the fetch."""
+    return DayTable(spark, path, REJECTS, time_column="local_time", id_column="fetch_id")
+
+
 @dataclass(frozen=True)
 class QuoteStore:
     """The tick log, both bar tables, and the quarantine for fetches that gave no tick."""
@@ -42,7 +47,7 @@ class QuoteStore:
             DayTable(spark, place("ticks")),
             DayTable(spark, place("one_minute")),
             DayTable(spark, place("five_minute")),
-            DayTable(spark, place("rejects"), REJECTS, time_column="local_time", id_column="fetch_id"),
+            quarantine_at(spark, place("rejects")),
         )
 
     @property

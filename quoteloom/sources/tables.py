@@ -142,19 +142,18 @@ class DayTable(_Table):
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.path)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add those of `rows` whose id isn't stored on any day. `rows` must not repeat an id."""
+    def append_new(self, rows: DataFrame) -> set[Day]:
+        """Add those of `rows` whose id isn't stored on any day, and return the days of all `rows`.
+
+        `rows` is read twice and must not repeat an id.
+        """
         self.recover()
-        if days := self.days():
-            self.append_missing(rows, self.extent_of(rows, self.id_column)._replace(days=days))
-        else:
-            self.append(rows)
+        extent = self.extent_of(rows, self.id_column)
+        self.append_missing(rows, extent._replace(days=self.days()))
+        return extent.days
 
     def append_unseen(self, rows: DataFrame) -> set[Day]:
-        """Like `append_new`, where a stored id can only be an exact copy, so only its own day is searched.
-
-        Returns the days of `rows`.
-        """
+        """Like `append_new`, where a stored id can only be an exact copy, so only its own day is searched."""
         extent = self.extent_of(rows, self.id_column)
         self.append_missing(rows, extent)
         return extent.days

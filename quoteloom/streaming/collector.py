@@ -4,10 +4,9 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.functions.clock import midnight
+from quoteloom.operators.bars import unexpired
 from quoteloom.operators.quotes import accepted, rejected, validate_pages
 from quoteloom.plans.refresh import upsert_ticks
 from quoteloom.plans.retention import sweep
@@ -62,7 +61,7 @@ def start_tick_collector(
 
     def handle(ticks: DataFrame, _: int) -> None:
         first_day = cutoff() if cutoff else date.min
-        current = ticks.where(F.col("datetime").isNull() | (F.col("datetime") >= midnight(first_day)))
+        current = unexpired(ticks, first_day)
         if days := store.ticks.append_unseen(current):
             upsert_ticks(current, days, store)
         sweep(store, first_day)

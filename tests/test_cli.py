@@ -75,7 +75,7 @@ def test_streams_can_be_drained(spark, run, expect, store, awkward_folder, tmp_p
 def test_refresh_database_takes_its_address_from_the_environment(spark, run, monkeypatch):
     database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     for table, rows in (("a", scenario.TICKS), ("b", []), ("c", [])):
-        database.create(table, frame(spark, rows))
+        database.write(table, frame(spark, rows))
     monkeypatch.setenv("DATABASE_URL", database.url)
     run("refresh-database --tables a b c")
     assert ids(database.read("c")) == scenario.FIVE_MINUTE_IDS
