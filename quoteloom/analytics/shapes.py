@@ -27,9 +27,9 @@ def day_shapes(ticks: DataFrame) -> DataFrame:
     )
 
 
-def most_similar_days(ticks: DataFrame, count: int = 5) -> DataFrame:
-    """For every instrument's day, the `count` days of any instrument with the nearest shape."""
-    return nearest_neighbours(day_shapes(ticks), ["code", "quote_day"], "shape", count).selectExpr(
+def most_similar_days(ticks: DataFrame, count: int = 5, slack: float = 0.0) -> DataFrame:
+    """For every instrument's day, the `count` days of any instrument with the nearest shape; exact without `slack`."""
+    return nearest_neighbours(day_shapes(ticks), ["code", "quote_day"], "shape", count, slack).selectExpr(
         "point.code",
         "point.quote_day",
         "place",

@@ -6,25 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.ordered import OrderedGroups
+from quoteloom.session import materialize, parallelism
 
 MAX_BROADCAST_BYTES_SETTING = "spark.quoteloom.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
-SALTS = 128
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner-join `rows` with a materialized table that has one row per `key`.
+    """Inner-join `rows` with a table that has one row per `key`. Both are read twice.
 
-    The lookup is measured, and broadcast if it is small. Otherwise each key's rows are dealt out over
-    `SALTS` tasks by the hash of `spread_by`, and the lookup is repeated for each.
+    The lookup is measured, and broadcast if it is small. Otherwise the rows of each hot key are dealt out
+    over several tasks by the hash of `spread_by`, and that key's lookup row is repeated for each.
     """
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= limit:
         return rows.join(F.broadcast(lookup), key)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+
+    hot, salts = F.broadcast(_salts_for_hot_keys(rows, key)), F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt", "_salts")
+
+
+def _salts_for_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that exceed one task's share of the rows, of which there are fewer than tasks."""
+    sizes = materialize(rows.groupBy(key).count())
+    share = sizes.agg(F.sum("count")).scalar() / parallelism(rows.sparkSession)
+    return sizes.select(key, F.ceil(F.col("count") / share).alias("_salts")).where("_salts > 1")
 
 
 def join_as_of(

@@ -11,29 +11,39 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from quoteloom.operators.ranking import top_per_group
 from quoteloom.session import materialize
 
-POINTS_PER_CELL = 1024
-VISITS_PER_GROUP = 100_000
-MIN_CELLS = 8
+# Shuffling one visit costs about as much as computing this many distances.
+POINTS_PER_CELL = 4096
+VISITS_PER_LANE = 50_000
+MIN_CELLS = 16
 # Bounds the pivots and the per-cell table that are broadcast. Beyond it, cells get fuller.
-MAX_CELLS = 2**17
+MAX_CELLS = 2**18
 # The largest matrix of distances that a task holds at a time.
-MATRIX_ENTRIES = 2**21
+MATRIX_ENTRIES = 2**19
+# Comparisons that rule something out leave this much room for floating-point error.
+MARGIN = 1e-9
+PRODUCT_ERROR = 1e-14
 
 
 def nearest_neighbours(
-    rows: DataFrame, identity: Sequence[str], vector: str, count: int, points_per_cell: int = POINTS_PER_CELL
+    rows: DataFrame,
+    identity: Sequence[str],
+    vector: str,
+    count: int,
+    slack: float = 0.0,
+    points_per_cell: int = POINTS_PER_CELL,
 ) -> DataFrame:
     """For every row, the `count` other rows with the nearest `vector`, or all if there are fewer.
 
     Returns the `identity` columns of both as structs `point` and `other`, their Euclidean `distance`, and
-    the neighbour's `place`.
+    the neighbour's `place`. A positive `slack` saves visits on very large inputs. A neighbour is then at
+    most `1 + slack` times as far away as the true one in its place.
     """
     points = materialize(rows.select(F.struct(*identity).alias("point"), F.col(vector).alias("vector")))
     cells = min(MAX_CELLS, max(MIN_CELLS, math.ceil(points.count() / points_per_cell)))
@@ -43,7 +53,7 @@ def nearest_neighbours(
     # A point finds itself too, so every search asks for one neighbour more.
     wanted = count + 1
     placed = materialize(_place_in_cells(points, pivots))
-    visits = materialize(_plan_visits(placed, pivots, wanted))
+    visits = materialize(_plan_visits(placed, pivots, wanted, slack))
     # Identical points are interchangeable as neighbours, and nobody needs more than `wanted` of them.
     residents = top_per_group(placed, ["vector"], ["point"], wanted).drop("place")
     found = _search_cells(visits, residents, wanted).where("point <> other")
@@ -54,44 +64,47 @@ def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.stack(rows["vector"].to_numpy(zero_copy_only=False))
 
 
+def _parts(rows: int, columns: int) -> list[slice]:
+    """Ranges of rows that cut a matrix into pieces of bounded size."""
+    step = max(1, MATRIX_ENTRIES // columns)
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The matrix of squared distances, a few rows at a time. Centring it first keeps small distances exact."""
+    """The matrix of squared distances, a few rows at a time, each part from a single matrix product.
+
+    Centring keeps small distances precise, and shortening the lengths a little keeps any from being overestimated.
+    """
     centre = np.median(others, axis=0)
     points, others = points - centre, others - centre
-    lengths = np.square(others).sum(axis=1)
-    step = max(1, MATRIX_ENTRIES // len(others))
-    for start in range(0, len(points), step):
-        part = slice(start, start + step)
-        yield part, np.square(points[part]).sum(axis=1, keepdims=True) + lengths - 2 * points[part] @ others.T
-
-
-def _nearest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and distances of the up to `count` nearest of `others`, one row per point, in no order."""
-    count = min(count, len(others))
-    positions = np.empty((len(points), count), dtype=np.int64)
-    for part, squared in _squared_distances(points, others):
-        positions[part] = np.argpartition(squared, count - 1, axis=1)[:, :count]
-    return positions, np.linalg.norm(points[:, None] - others[positions], axis=2)
+    lengths = [np.square(side).sum(axis=1) * (1 - PRODUCT_ERROR) for side in (points, others)]
+    left = np.column_stack([-2 * points, lengths[0], np.ones(len(points))])
+    right = np.vstack([others.T, np.ones(len(others)), lengths[1]])
+    for part in _parts(len(points), len(others)):
+        yield part, left[part] @ right
 
 
 def _enclosing_radius(points: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
     """For each point, a radius that holds at least `count` of `others`."""
-    if len(others) < count:
-        return np.full(len(points), np.inf)
-    return _nearest(points, others, count)[1].max(axis=1)
+    radius = np.full(len(points), np.inf)
+    if len(others) >= count:
+        for part, squared in _squared_distances(points, others):
+            nearest = others[np.argpartition(squared, count - 1, axis=1)[:, :count]]
+            radius[part] = np.linalg.norm(points[part, None] - nearest, axis=2).max(axis=1)
+    return radius * (1 + MARGIN)
 
 
 def _place_in_cells(points: DataFrame, pivots: Broadcast) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, _ = _nearest(_vectors(batch), pivots.value, 1)
-            yield batch.append_column("cell", pa.array(cells.ravel()))
+            cells = [squared.argmin(axis=1) for _, squared in _squared_distances(_vectors(batch), pivots.value)]
+            yield batch.append_column("cell", pa.array(np.concatenate(cells)))
 
     return points.mapInArrow(place, StructType(list(points.schema)).add("cell", LongType()))
 
 
-def _plan_visits(placed: DataFrame, pivots: Broadcast, wanted: int) -> DataFrame:
-    """One row per point and cell that may hold one of its neighbours.
+def _plan_visits(placed: DataFrame, pivots: Broadcast, wanted: int, slack: float) -> DataFrame:
+    """One row per point and cell that may hold one of its neighbours, with the point's `radius`.
 
     Any part of a cell gives a valid radius, so a crowded cell may be split over tasks and batches.
     """
@@ -99,12 +112,15 @@ def _plan_visits(placed: DataFrame, pivots: Broadcast, wanted: int) -> DataFrame
     def plan_cell(members: pa.RecordBatch, home: int) -> Iterator[pa.RecordBatch]:
         points, centres = _vectors(members), pivots.value
         radius = np.minimum(_enclosing_radius(points, points, wanted), _enclosing_radius(points, centres, wanted))
-        spacing = np.linalg.norm(centres - centres[home], axis=1)
-        for part, squared in _squared_distances(points, centres):
-            excess = squared * (1 - 1e-9) - squared[:, [home]]
-            border = np.divide(excess, 2 * spacing, out=np.zeros_like(excess), where=spacing > 0)
-            visitors, cells = np.nonzero(border <= radius[part, None])
-            yield members.take(visitors + part.start).drop_columns("cell").append_column("cell", pa.array(cells))
+        offsets = centres - centres[home]
+        spacing = np.linalg.norm(offsets, axis=1)
+        normals = offsets / np.where(spacing > 0, spacing, 1)[:, None]
+        for part in _parts(len(points), len(centres)):
+            # Another cell lies beyond the plane halfway between its pivot and the home pivot.
+            border = spacing / 2 * (1 - MARGIN) - (points[part] - centres[home]) @ normals.T
+            rows, cells = np.nonzero(border * (1 + slack) <= radius[part, None])
+            visits = members.take(rows + part.start).drop_columns("cell").append_column("cell", pa.array(cells))
+            yield visits.append_column("radius", pa.array(radius[part][rows]))
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,28 +128,26 @@ def _plan_visits(placed: DataFrame, pivots: Broadcast, wanted: int) -> DataFrame
             for home, start, size in zip(homes, starts, sizes):
                 yield from plan_cell(batch.slice(start, size), home)
 
-    return placed.hint("rebalance", "cell").sortWithinPartitions("cell").mapInArrow(plan, placed.schema)
+    schema = StructType(list(placed.schema)).add("radius", DoubleType())
+    return placed.hint("rebalance", "cell").sortWithinPartitions("cell").mapInArrow(plan, schema)
 
 
 def _search_cells(visits: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
-    """The nearest residents for every visit. A much-visited cell is served in several lanes."""
+    """The nearest residents within the radius of every visit. A much-visited cell is served in several lanes."""
 
     def search(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        positions, distances = np.empty((0, 0), dtype=np.int64), np.empty(0)
+        found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))]
         if len(visitors) and len(hosts):
-            positions, distances = _nearest(_vectors(visitors), _vectors(hosts), wanted)
+            found += _nearest_within(_vectors(visitors), visitors["radius"].to_numpy(), _vectors(hosts), wanted)
+        points, others, distances = map(np.concatenate, zip(*found))
         return pa.table(
-            {
-                "point": visitors["point"].take(np.indices(positions.shape)[0].ravel()),
-                "other": hosts["point"].take(positions.ravel()),
-                "distance": distances.ravel(),
-            }
+            {"point": visitors["point"].take(points), "other": hosts["point"].take(others), "distance": distances}
         )
 
-    lanes = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITS_PER_GROUP).alias("lanes")))
+    lanes = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITS_PER_LANE).alias("lanes")))
 
-    def in_lanes(points: DataFrame, lane: str):
-        spread = points.join(lanes, "cell").selectExpr("point", "vector", "cell", f"{lane} AS lane")
+    def in_lanes(points: DataFrame, lane: str) -> GroupedData:
+        spread = points.join(lanes, "cell").selectExpr(*points.columns, f"{lane} AS lane")
         return spread.toDF(*spread.columns).groupBy("cell", "lane")
 
     point = visits.schema["point"].dataType
@@ -142,3 +156,15 @@ def _search_cells(visits: DataFrame, residents: DataFrame, wanted: int) -> DataF
         .cogroup(in_lanes(residents, "explode(sequence(0, lanes - 1))"))
         .applyInArrow(search, StructType().add("point", point).add("other", point).add("distance", DoubleType()))
     )
+
+
+def _nearest_within(
+    points: np.ndarray, radius: np.ndarray, others: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each point's up to `count` nearest `others` within its radius: both positions, and the distance."""
+    for part, squared in _squared_distances(points, others):
+        rows, columns = np.divmod(np.flatnonzero(squared <= np.square(radius[part, None])), len(others))
+        distances = np.linalg.norm(points[part][rows] - others[columns], axis=1)
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        nearest = np.lexsort((distances, rows))[rank < count]
+        yield rows[nearest] + part.start, columns[nearest], distances[nearest]

@@ -31,6 +31,9 @@ LANDMARKS_PER_OVERLAP_ROW = 32
 # Every cut is described by three fences: where its overlap begins, the cut itself, and where the overlap ends.
 FENCES_PER_CUT = 3
 
+# The number of a cut group (null for all other groups) and of a slice within it.
+_SLICE = ["_group", "_slice"]
+
 _RUNNING = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -70,14 +73,14 @@ class OrderedGroups:
         if fences is None:
             window = Window.partitionBy(*keys).orderBy(*order)
             return cls(rows.withColumns(columns(window)), keys, order, is_sliced=False)
-        window = Window.partitionBy(*keys, "_slice").orderBy(*order)
+        window = Window.partitionBy(*keys, *_SLICE).orderBy(*order)
         frame = _assign_slices(rows, keys, order, fences).withColumns(columns(window))
         return cls(frame.where("NOT _is_lent").drop("_is_lent"), keys, order, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with all added columns."""
-        return self.frame.drop("_group", "_slice")
+        return self.frame.drop(*_SLICE)
 
     def with_running_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of a non-null `value` over the group's rows up to and including each row."""
@@ -104,29 +107,25 @@ class OrderedGroups:
     ) -> OrderedGroups:
         frame = self.frame.withColumn(name, aggregate(value).over(self._window(_RUNNING)))
         if self.is_sliced:
-            frame = frame.join(self._summary(value, aggregate, _EARLIER), ["_group", "_slice"], "left")
+            frame = frame.join(self._summary(value, aggregate, _EARLIER), _SLICE, "left")
             frame = frame.withColumn(name, combine(F.col(name), F.col("_summary"))).drop("_summary")
         return replace(self, frame=frame)
 
     def _with_total(self, name: str, value: Column, aggregate: Aggregate) -> OrderedGroups:
         frame = self.frame.withColumn(name, aggregate(value).over(self._window(_WHOLE)))
         if self.is_sliced:
-            frame = frame.join(self._summary(value, aggregate, _WHOLE), ["_group", "_slice"], "left")
+            frame = frame.join(self._summary(value, aggregate, _WHOLE), _SLICE, "left")
             frame = frame.withColumn(name, F.coalesce("_summary", name)).drop("_summary")
         return replace(self, frame=frame)
 
     def _window(self, span: tuple[int, int]) -> WindowSpec:
-        partition = [*self.keys, "_slice"] if self.is_sliced else self.keys
+        partition = [*self.keys, *_SLICE] if self.is_sliced else self.keys
         return Window.partitionBy(*partition).orderBy(*self.order).rowsBetween(*span)
 
     def _summary(self, value: Column, aggregate: Aggregate, span: tuple[int, int]) -> DataFrame:
         """For each slice of a cut group, the aggregate over a span of slices. `_max_fences` bounds its size."""
         across = Window.partitionBy("_group").orderBy("_slice").rowsBetween(*span)
-        per_slice = (
-            self.frame.where("_group IS NOT NULL")
-            .groupBy("_group", "_slice")
-            .agg(aggregate(value).alias("_summary"))
-        )
+        per_slice = self.frame.where("_group IS NOT NULL").groupBy(*_SLICE).agg(aggregate(value).alias("_summary"))
         return F.broadcast(per_slice.withColumn("_summary", aggregate(F.col("_summary")).over(across)))
 
 

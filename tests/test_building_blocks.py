@@ -73,7 +73,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, skewed):
     for limit, is_broadcast in ((1000, True), (10, False)):
         configure(MAX_BROADCAST_BYTES_SETTING, limit)
         joined = join_lookup(skewed, lookup, "key", spread_by="position")
-        assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+        assert ("SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
         assert_same_rows(tuples(joined), tuples(skewed.join(lookup, "key")))
 
 
@@ -99,14 +99,14 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_same_rows(tuples(connected_components(spark.createDataFrame(links, "node int, other int"))), expected)
 
 
-def find_neighbours(spark, points, count):
+def find_neighbours(spark, points, count, slack=0.0):
     rows = spark.createDataFrame(list(enumerate(points.tolist())), "id int, vector array<double>")
-    found = neighbours.nearest_neighbours(rows, ["id"], "vector", count, points_per_cell=20)
+    found = neighbours.nearest_neighbours(rows, ["id"], "vector", count, slack, points_per_cell=20)
     return tuples(found.selectExpr("point.id AS a", "place", "other.id AS b", "distance").orderBy("a", "place"))
 
 
 def test_nearest_neighbours_are_exact_among_clusters_copies_and_outliers(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "VISITS_PER_GROUP", 100)
+    monkeypatch.setattr(neighbours, "VISITS_PER_LANE", 100)
     chance = np.random.default_rng(2)
     walks = chance.normal(size=(500, 6)).cumsum(axis=1)
     points = np.vstack([walks, 50 + 1e-4 * walks[:100], np.zeros((300, 6)), walks[:20], 1e4 * walks[:3]])
@@ -118,6 +118,14 @@ def test_nearest_neighbours_are_exact_among_clusters_copies_and_outliers(spark,
     np.testing.assert_allclose([row[3] for row in found], [distances[a, b] for a, _, b, _ in found])
 
 
+def test_slack_bounds_how_far_off_a_neighbour_can_be(spark):
+    points = np.random.default_rng(6).normal(size=(600, 8))
+    true_distances = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:6].ravel()
+    ratios = np.array([row[3] for row in find_neighbours(spark, points, 5, slack=1.0)]) / true_distances
+    assert ratios.max() <= 2
+    assert np.isclose(ratios, 1).mean() > 0.9
+
+
 def test_with_few_points_all_others_are_neighbours(spark):
     assert find_neighbours(spark, np.array([[0.0], [3.0]]), 5) == [(0, 1, 1, 3.0), (1, 1, 0, 3.0)]
     assert find_neighbours(spark, np.array([[1.0]]), 5) == []
