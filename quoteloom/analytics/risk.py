@@ -97,7 +97,7 @@ def clipped_deviations(ticks: DataFrame, limit: float = 4.0, min_returns: int =
     )
 
 
-def return_quantiles(ticks: DataFrame, percents: Sequence[int] = TAIL_PERCENTS, accuracy: int = 5000) -> DataFrame:
+def return_quantiles(ticks: DataFrame, percents: Sequence[int] = TAIL_PERCENTS, accuracy: int = 2000) -> DataFrame:
     """Percentiles of each day's returns over all instruments, off by at most `1 / accuracy` in rank."""
     fractions = [percent / 100 for percent in percents]
     return (

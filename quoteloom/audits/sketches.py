@@ -1,4 +1,7 @@
-"""Sizing up the tick log with mergeable sketches: one scan, and no shuffle of its keys."""
+"""Sizing up the tick log with mergeable sketches: one scan, and no shuffle of its keys.
+
+The tasks' sketches are merged in two levels, so that no single task has to read them all.
+"""
 
 from datetime import date
 
@@ -18,6 +21,10 @@ TRACKED_PER_HOT_KEY = 16
 MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("group")
+
+
 def summarize_days(ticks: DataFrame) -> DataFrame:
     """One small row per day: its number of ticks, and sketches of its instruments and bar keys."""
     fingerprints = (
@@ -26,7 +33,14 @@ def summarize_days(ticks: DataFrame) -> DataFrame:
         F.xxhash64("code", bucket_number(F.col("datetime"))),
     )
     sketches = [F.hll_sketch_agg(key, LOG_REGISTERS).alias(name) for name, key in zip(COUNTED, fingerprints)]
-    return identified_ticks(ticks).groupBy(quote_day("datetime")).agg(F.count("*").alias("tick_count"), *sketches)
+    return (
+        identified_ticks(ticks)
+        .select("*", _merge_group())
+        .groupBy(quote_day("datetime"), "group")
+        .agg(F.count("*").alias("tick_count"), *sketches)
+        .groupBy("quote_day")
+        .agg(F.sum("tick_count").alias("tick_count"), *[F.hll_union_agg(name).alias(name) for name in COUNTED])
+    )
 
 
 def _estimates() -> list[Column]:
@@ -46,16 +60,13 @@ def estimate_days_and_total(summaries: DataFrame) -> DataFrame:
 
 
 def hot_keys(ticks: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The quotes that make up more than one in `one_in` ticks, and none with less than half that share.
-
-    The tasks' sketches are merged in two levels, so that no single task has to read them all.
-    """
+    """The quotes that make up more than one in `one_in` ticks, and none with less than half that share."""
     tracked = TRACKED_PER_HOT_KEY * one_in
     key = F.concat(F.col("datetime").cast("string"), F.lit("|"), "code")
     parts = F.split("item", r"\|", 2)
     return (
         identified_ticks(ticks)
-        .select(key.alias("key"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+        .select(key.alias("key"), _merge_group())
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch"), F.count("*").alias("ticks"))
         # Combining no sketches at all is an error, which grouping by a constant avoids.

@@ -57,10 +57,12 @@ def train_volatility(examples: DataFrame, before: date) -> LinearModel:
     """Learn from the days earlier than `before`. A fit that doesn't beat the naive forecast there is dropped."""
     label = F.col("label")
     past = examples.where(F.col("quote_day") < before).withColumn("label", F.log("actual") - F.col("previous"))
-    model = LinearModel.fit(LinearRegression(loss="huber", regParam=1e-3, tol=1e-4), past, FEATURES)
-    if model and past.agg(F.avg(F.abs(label - model.score())) < F.avg(F.abs(label))).first()[0]:
-        return model
-    return REPEAT_PREVIOUS_DAY
+    regression = LinearRegression(loss="huber", fitIntercept=False, regParam=1e-3, tol=1e-4)
+    fitted = LinearModel.fit(regression, past, FEATURES) or REPEAT_PREVIOUS_DAY
+    # A weight is the share of an excess that is expected to vanish, so anything outside -1 to 0 is noise.
+    model = LinearModel(0.0, {name: min(0.0, max(-1.0, weight)) for name, weight in fitted.weights.items()})
+    beats_naive = past.agg(F.avg(F.abs(label - model.score())) < F.avg(F.abs(label))).first()[0]
+    return model if beats_naive else REPEAT_PREVIOUS_DAY
 
 
 def forecast_volatility(examples: DataFrame, model: LinearModel, since: date) -> DataFrame:

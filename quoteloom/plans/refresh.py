@@ -28,15 +28,29 @@ def refresh_bars(store: QuoteStore, days: Iterable[Day] | None = None) -> None:
         store.five_minute.rewrite(days, partial(bars.merge_rolled_up, store.one_minute.read(days)))
 
 
-def upsert_ticks(ticks: DataFrame, days: set[Day], store: QuoteStore) -> None:
-    """Fold a batch of ticks, all dated on `days`, into both bar tables without reading the log."""
+def upsert_bars(ticks: DataFrame, store: QuoteStore) -> None:
+    """Fold a batch of ticks into both bar tables without reading the log. Only the batch's days are rewritten."""
     with cached(bars.keep_latest(ticks)) as fresh:
+        days = store.one_minute.days_of(fresh)
+        if not days:
+            return
         with step("upsert one-minute bars"):
             store.one_minute.rewrite(days, partial(bars.merge, fresh))
         with step("upsert five-minute bars"):
             store.five_minute.rewrite(days, partial(bars.merge_rolled_up, fresh))
 
 
+def append_bars(ticks: DataFrame, store: QuoteStore) -> None:
+    """Add a batch's bars beside the stored ones, for days that are too large to rewrite with every batch.
+
+    The cost depends on the batch alone. Until `deduplicate` has run, readers must apply `bars.keep_latest`,
+    which also makes a replayed batch harmless.
+    """
+    with step("append bars"), cached(bars.keep_latest(ticks)) as fresh:
+        store.one_minute.append(fresh)
+        store.five_minute.append(bars.roll_up(fresh))
+
+
 def upsert_with_report(fresh: DataFrame, table: DayTable) -> DataFrame:
     """Upsert ticks or bars into a table by exact key, and return every resulting bar with its `action`."""
     with step("upsert bars"):

@@ -1,4 +1,8 @@
-"""Market analytics over the tick log."""
+"""Market analytics over the tick log.
+
+All of them use only ticks with an instrument, a time and a finite, positive price. A return is the log ratio of
+two bars exactly five minutes apart.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,91 +12,106 @@ from quoteloom.sources.dataset import Dataset
 
 
 def ohlc_candles(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-minute candles with open, high, low and close."""
+    """Candlesticks of five minutes. Open and close follow quote time, not arrival."""
     return prices.candles(Dataset(spark, folder).ticks)
 
 
 def daily_closes(spark: SparkSession, folder: str) -> DataFrame:
-    """One closing price per instrument and day, with its change from the previous close."""
+    """The end-of-day series, with each close's change since the instrument last had one."""
     return prices.closes(Dataset(spark, folder).ticks)
 
 
 def top_movers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's ten strongest risers and fallers."""
+    """The daily leaderboards: ten places `up` and ten `down`, by the ratio of consecutive closes."""
     return prices.movers(Dataset(spark, folder).ticks)
 
 
 def gap_filled_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-minute bars on a regular grid, with prices carried through outages and the lunch break."""
+    """An evenly spaced series for models and charts, in which a missing bar repeats the one before it.
+
+    `source_time` says where a value comes from. Nothing is carried into another day.
+    """
     return prices.fill_gaps(Dataset(spark, folder).ticks)
 
 
 def price_as_of_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The logged price in force at the moment of every fetch, failed fetches included."""
+    """What the log says that each raw quote's instrument cost at the moment of the fetch.
+
+    This also prices fetches that were unreadable. The tick's columns are null if the log has none so early.
+    """
     data = Dataset(spark, folder)
     return prices.prices_in_force(distinct_fetches(data.raw_quotes), data.ticks)
 
 
 def time_weighted_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily mean prices weighted by how long each quote stood, so that polling density doesn't bias them."""
+    """A daily mean price that heavy polling cannot tilt, because a quote counts for the time that it stood."""
     return prices.time_weighted_averages(Dataset(spark, folder).ticks)
 
 
 def moving_average_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """A 20-bar moving average with bands of two standard deviations, for every five-minute bar."""
+    """Bollinger bands over 20 five-minute bars. They are null until an instrument has that many."""
     return indicators.average_bands(Dataset(spark, folder).ticks)
 
 
 def smoothed_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    """Exponential averages, their signal line and relative strength, for every five-minute bar."""
+    """The ingredients of MACD, and the RSI, for every five-minute bar."""
     return indicators.exponential_indicators(Dataset(spark, folder).ticks)
 
 
 def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Each instrument's daily volatility, from its five-minute returns."""
+    """How turbulent each instrument's day was, from returns between adjacent bars only. Not annualized."""
     return risk.daily_volatility(Dataset(spark, folder).ticks)
 
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Each instrument's worst fall from an earlier peak."""
+    """The most that a holder of each instrument could have lost, with the bars at which to buy and sell."""
     return risk.worst_drawdowns(Dataset(spark, folder).ticks)
 
 
 def clipped_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Each instrument's ordinary volatility, with outlying returns discarded until none is left."""
+    """A volatility that bad ticks cannot inflate, by clipping returns at four standard deviations.
+
+    It also reports how many returns were `discarded`, and how many passes that took.
+    """
     return risk.clipped_deviations(Dataset(spark, folder).ticks)
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the median and the tails of each day's five-minute returns."""
+    """The market's daily risk profile: estimates of the 1st, 5th, 50th, 95th and 99th percentile of returns."""
     return risk.return_quantiles(Dataset(spark, folder).ticks)
 
 
 def market_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Risers, fallers and a chained index of the median move, every five minutes."""
+    """A benchmark made from the collected instruments, which starts from 100 and follows their median return.
+
+    Each five-minute step also counts how many rose, fell and stood still.
+    """
     return market.chained_index(Dataset(spark, folder).ticks)
 
 
 def market_beta(spark: SparkSession, folder: str) -> DataFrame:
-    """How strongly each instrument follows the market's five-minute moves."""
+    """Each instrument's sensitivity to the median return of all, and how much of its variance that explains."""
     return market.betas(Dataset(spark, folder).ticks)
 
 
 def market_factor_loadings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each instrument's weight in the dominant common movement of all instruments."""
+    """The first principal component of all instruments' returns, as one `loading` per instrument."""
     return market.factor_loadings(Dataset(spark, folder).ticks)
 
 
 def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
-    """For each instrument, the five others whose returns move most like its own."""
+    """Candidates for hedges and pair trades: every instrument's five best-correlated others."""
     return correlation.closest_peers(Dataset(spark, folder).ticks)
 
 
 def correlation_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of instruments that move together, directly or through chains of close peers."""
+    """Sectors as the prices reveal them: instruments connected by correlations of 0.6 or more.
+
+    A group is named after its first code.
+    """
     return correlation.comoving_groups(Dataset(spark, folder).ticks)
 
 
 def similar_days(spark: SparkSession, folder: str) -> DataFrame:
-    """For every instrument's day, the five most similar intraday price paths in the whole history."""
+    """Precedents for each instrument's day: the five days, of any instrument, that took the closest course."""
     return shapes.most_similar_days(Dataset(spark, folder).ticks)

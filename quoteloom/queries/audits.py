@@ -11,69 +11,93 @@ from quoteloom.sources.store import stack
 
 
 def bar_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the stored one-minute bars against the log, to find the instruments and days to refresh."""
+    """Where a refresh is due: per instrument and day, how the stored one-minute bars compare with the log.
+
+    A key is `matching` or `differing` by value, `missing` from the store, or `orphaned` in it.
+    """
     data = Dataset(spark, folder)
     return tables.reconcile_with_log(data.ticks, data.one_minute)
 
 
 def cascade_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Find where the stored five-minute bars disagree with the stored one-minute bars."""
+    """The traces of half-finished upkeep: five-minute bars that don't follow from the one-minute table.
+
+    Each row names its `problem` and shows the expected and the stored bar.
+    """
     data = Dataset(spark, folder)
     return tables.find_cascade_problems(data.one_minute, data.five_minute)
 
 
 def store_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile the tick log and both bar tables by day."""
+    """A daily overview of the tick log and both bar tables.
+
+    Gaps between the counts of rows, ids and keys reveal replayed and superseded rows.
+    """
     series = Dataset(spark, folder).series
     return stack({name: tables.profile_days(rows, unique_ids=name == "ticks") for name, rows in series.items()})
 
 
 def ingest_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every captured page as redelivered, gated out, rejected or accepted."""
+    """Where pages get lost on their way to the log, per instrument and day of fetch.
+
+    The counts after `delivered` add up to it.
+    """
     return fetches.funnel(Dataset(spark, folder).pages)
 
 
 def board_field_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Track the price board's fields from day to day, to notice page changes before extraction breaks."""
+    """An early warning of redesigns: the JSON field names inside the price board, day by day.
+
+    `share` is the part of that day's boards that have the field.
+    """
     return fetches.field_drift(Dataset(spark, folder).pages)
 
 
 def token_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how long each access token stays in use, without exposing it."""
+    """How often the site rotates its tokens: first and last sighting per instrument and token digest."""
     return tokens.token_lifetimes(Dataset(spark, folder).pages)
 
 
 def polling_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Find outages of the collector: covered polling minutes and holes per instrument and day."""
+    """The collector's attendance record for every instrument and day, silent days included.
+
+    It gives the polling minutes that had a fetch, the number of `holes` between them, and the longest.
+    """
     return fetches.coverage(Dataset(spark, folder).raw_quotes)
 
 
 def quote_staleness(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how old quotes already are when they are fetched."""
+    """How far the site lags behind the clock, in seconds, per instrument and day of fetch.
+
+    Quotes dated after their own fetch are counted apart and stay out of the percentiles.
+    """
     return fetches.staleness(Dataset(spark, folder).raw_quotes)
 
 
 def out_of_order_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """List the ticks whose quote time steps backwards in arrival order, as from cached pages."""
+    """Evidence of stale caches: ticks dated before their instrument's preceding arrival, and by how much."""
     return feed.backward_steps(Dataset(spark, folder).ticks)
 
 
 def frozen_price_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Find stretches of one unchanging price, which point to a stuck feed or a trading halt."""
+    """Suspected halts and stuck feeds: at least five quotes at one price, over a quarter of an hour or more."""
     return feed.frozen_runs(Dataset(spark, folder).ticks)
 
 
 def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag ticks far from the prices around them, such as misread or mis-scaled quotes."""
+    """Suspected misreadings: ticks more than 10% away from the median of their neighbours in time."""
     return feed.spikes(Dataset(spark, folder).ticks)
 
 
 def approx_distinct_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch per day, and estimate from those how many instruments and bars the log holds."""
+    """Capacity planning: about how many instruments and bars each day would give, and all days together.
+
+    The estimates come from stored daily sketches, which can be merged for any other range of days.
+    """
     summaries = sketches.summarize_days(Dataset(spark, folder).ticks)
     return sketches.estimate_days_and_total(export_table(summaries, new_workspace(spark, "day-sketches")))
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the quotes that flood the log, such as a close that is polled again all weekend."""
+    """The sources of skew: pairs of instrument and quote time with more than a thousandth of all ticks."""
     return sketches.hot_keys(Dataset(spark, folder).ticks)

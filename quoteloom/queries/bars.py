@@ -29,41 +29,66 @@ def latest_row_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The last-arrived price per instrument and exact quote time."""
+    """The tick that currently stands for each instrument and quote time.
+
+    Labels normally have no seconds, which makes these one-minute bars. Times with seconds stay separate.
+    """
     return keep_latest(Dataset(spark, folder).ticks)
 
 
 def five_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The last-arrived price per instrument and five-minute bucket."""
+    """The five-minute series for charts: per instrument and bucket, whichever tick arrived last.
+
+    Bars are dated at the start of their bucket, and a bucket without ticks has no bar.
+    """
     return roll_up(Dataset(spark, folder).ticks)
 
 
 def multi_width_bars(spark: SparkSession, folder: str, widths: Sequence[int] = CHART_WIDTHS) -> DataFrame:
-    """Export last-value bars at every chart resolution, one partition per width."""
+    """Bars for every zoom level of a chart, exported with one partition per `width_minutes`.
+
+    `tick_count` says how many ticks lie behind a bar.
+    """
     return export_chart_bars(Dataset(spark, folder).ticks, new_workspace(spark, "chart-bars"), widths)
 
 
 def ordered_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Export all five-minute bars in ascending time, numbered in that order."""
+    """The five-minute bars as a sorted export for consumers that read files one after the other.
+
+    `seq` counts from 1 along time and then code, with nulls at the end.
+    """
     return export_ordered_bars(Dataset(spark, folder).ticks, new_workspace(spark, "ordered-bars"))
 
 
 def compact_tick_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a smaller tick log in which repeated polls are folded and every revision is kept."""
+    """A much smaller stored log from which the same bars and the same revisions can be derived.
+
+    Consecutive polls that found the same quote become their last tick, with their `first_id` and number.
+    """
     compacted = revisions.fold_repeated_polls(Dataset(spark, folder).ticks)
     return export_table(compacted, new_workspace(spark, "compacted-log"))
 
 
 def superseded_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticks that lose to a later arrival for the same quote time, each beside its winner."""
+    """Everything that the one-minute bars leave out, each tick beside the one that replaced it.
+
+    `revised` tells a real change of price from a mere repeat.
+    """
     return revisions.superseded_ticks(Dataset(spark, folder).ticks)
 
 
 def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every value that each five-minute bar has shown, with the arrivals between which it stood."""
+    """Time travel for the five-minute table.
+
+    A bar gets a new `version` whenever its value changes. That version was visible from the arrival `from_id` until
+    just before `to_id`.
+    """
     return revisions.bar_versions(Dataset(spark, folder).ticks)
 
 
 def late_winner_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """The five-minute bars that show a late arrival instead of the bucket's latest quote."""
+    """The price of letting the last arrival win: bars in which a straggler hides a more recent quote.
+
+    Each row has the id and value of both ticks.
+    """
     return revisions.late_winners(Dataset(spark, folder).ticks)

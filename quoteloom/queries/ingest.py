@@ -14,7 +14,11 @@ TITLE = Markers("<title>", "</title>")
 
 
 def page_scan(spark: SparkSession, folder: str, clock: MarketClock = DEFAULT_CLOCK) -> DataFrame:
-    """Catalogue captured pages by instrument and local fetch time, with the polling gates that each passes."""
+    """An inventory of the page archive, for checking what the polling gates would let through.
+
+    Each fetch appears once, with its instrument, its time on the market's clock, one flag per gate, and the size of
+    its body in bytes.
+    """
     return quotes.catalogue_pages(Dataset(spark, folder).pages, clock)
 
 
@@ -31,46 +35,71 @@ def minute_edge_filter(spark: SparkSession, folder: str, clock: MarketClock = DE
 
 
 def extract_between(spark: SparkSession, folder: str, markers: Markers = TITLE) -> DataFrame:
-    """Cut the text between two markers out of every document, or say which marker is missing."""
+    """Marker extraction on arbitrary web documents; by default it finds their titles.
+
+    Every document gets its `extracted` text, untouched, and a `status`: `ok`, `no_start` or `no_end`.
+    """
     return quotes.cut_documents(Dataset(spark, folder).documents, markers)
 
 
 def quote_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Reduce every captured page to the price and time label that its price board shows."""
+    """What each page's price board literally says, for debugging extraction apart from validation.
+
+    No gate applies. `status` is `ok`, or names the first part that could not be cut out.
+    """
     return quotes.extract_quotes(Dataset(spark, folder).pages)
 
 
 def token_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Take the access token from every captured page, and write those found as JSON records."""
+    """Hand the site's access tokens to other tools as JSON lines.
+
+    The result has one row per fetch, gated or not, with the token, its JSON form, and the `status` of the cut.
+    """
     return export_tokens(Dataset(spark, folder).pages, new_workspace(spark, "tokens"))
 
 
 def price_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn displayed prices into numbers, and flag the texts that aren't prices."""
+    """Show how each raw quote's price text is read: its `value`, or the status `no_price` or `bad_price`.
+
+    Commas are ignored. What is left must be a plain decimal number, with nothing around it.
+    """
     return quotes.normalize_prices(Dataset(spark, folder).raw_quotes)
 
 
 def quote_time_resolve(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete time labels from the fetch date, with and without the correction across the new year."""
+    """Show how each raw quote's label is dated.
+
+    `datetime` borrows the day or year of the fetch, which puts a December close seen in January into the future.
+    `year_fixed` is the same time with that mistake undone.
+    """
     return quotes.resolve_times(Dataset(spark, folder).raw_quotes)
 
 
 def ingest_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the captured pages into an empty store, and return its tick log."""
+    """The tick log that results from ingesting all captured pages into an empty store.
+
+    A page gives a tick if it was fetched on the polling schedule and its board holds a valid price and label.
+    """
     store = empty_store(spark)
     ingest_pages(Dataset(spark, folder).pages, store)
     return store.ticks.read()
 
 
 def reject_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the captured pages into an empty store, and return the quarantined pages with their reasons."""
+    """The quarantine that results from ingesting all captured pages into an empty store.
+
+    It holds the pages that were fetched on schedule but gave no tick, under the first `reason` that applies.
+    """
     store = empty_store(spark)
     ingest_pages(Dataset(spark, folder).pages, store)
     return store.rejects.read().select("fetch_id", "code", "reason")
 
 
 def tick_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the valid raw quotes to a copy of the tick log, without doubling a fetch."""
+    """A copy of the tick log after taking in the raw quotes, whenever they were fetched.
+
+    Logged rows never change, a fetch that is logged already is skipped, and invalid quotes are quarantined.
+    """
     data = Dataset(spark, folder)
     store = copied_store(data, "ticks")
     ingest_raw_quotes(data.raw_quotes, store)
@@ -78,7 +107,10 @@ def tick_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reprocess_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the whole archive and store the ticks that the log lacks or has wrong, leaving the log alone."""
+    """A stored to-do list for repairing the log from the archive of pages and raw quotes.
+
+    Each row is a tick as it should be, with the `action` `add` or `correct`. The log itself is only read.
+    """
     data = Dataset(spark, folder)
     corrections = quotes.find_corrections(data.pages, data.raw_quotes, data.ticks)
     return export_table(corrections, new_workspace(spark, "corrections"))

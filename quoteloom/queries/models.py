@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.models import direction, markers, shape_clusters, tick_errors, volatility
-from quoteloom.models.linear import LinearModel
+from quoteloom.models import markers, shape_clusters, tick_errors
+from quoteloom.models.forecasters import DIRECTION, VOLATILITY
 from quoteloom.plans.exports import export_table
 from quoteloom.session import new_workspace
 from quoteloom.sources.dataset import Dataset
@@ -16,32 +16,31 @@ FIRST_SCORED_DAY = date(2024, 1, 9)
 def next_bar_direction(
     spark: SparkSession, folder: str, model_folder: str | None = None, split: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Learn from earlier days whether the next five-minute bar will be higher, and score the later days."""
+    """A backtest of the direction model: its probability `p_up` beside what happened, from `split` on."""
     model_folder = model_folder or new_workspace(spark, "direction-model")
-    examples = direction.direction_examples(Dataset(spark, folder).ticks)
-    direction.train_direction(examples, split).save(spark, model_folder)
-    return direction.score_direction(examples, LinearModel.load(spark, model_folder), split)
+    return DIRECTION.backtest(Dataset(spark, folder).ticks, split, model_folder)
 
 
 def volatility_forecast(
     spark: SparkSession, folder: str, model_folder: str | None = None, split: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Learn from earlier days to forecast an instrument's daily volatility, and forecast the later days."""
+    """A backtest of the volatility model: its `forecast` beside the `actual`, from `split` on."""
     model_folder = model_folder or new_workspace(spark, "volatility-model")
-    examples = volatility.volatility_examples(Dataset(spark, folder).ticks)
-    volatility.train_volatility(examples, split).save(spark, model_folder)
-    return volatility.forecast_volatility(examples, LinearModel.load(spark, model_folder), split)
+    return VOLATILITY.backtest(Dataset(spark, folder).ticks, split, model_folder)
 
 
 def day_shape_clusters(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
-    """Learn eight typical intraday price paths, and assign every instrument's day to one."""
+    """Eight kinds of trading day. Each instrument's day gets its `cluster` and its distance from the mean."""
     clustered = shape_clusters.cluster_shapes(Dataset(spark, folder).ticks)
     means = export_table(shape_clusters.mean_shapes(clustered), model_folder or new_workspace(spark, "mean-shapes"))
     return shape_clusters.distances_to_means(clustered, means)
 
 
 def bad_tick_scores(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
-    """Learn each instrument's normal price and arrival behaviour, and score every tick as a feed error."""
+    """The whole log with a suspicion `score` from 0 to 1 per tick, and a `reason` for the suspicious ones.
+
+    The profiles of normal behaviour that it was measured against are saved per instrument.
+    """
     ticks = Dataset(spark, folder).ticks
     deviations = tick_errors.tick_deviations(ticks)
     profiles = tick_errors.learn_profiles(deviations)
@@ -50,7 +49,10 @@ def bad_tick_scores(spark: SparkSession, folder: str, model_folder: str | None =
 
 
 def relearn_markers(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
-    """Learn new price and time markers from unreadable pages and the log, and recover the lost quotes."""
+    """Ticks rescued from unreadable pages, each with the newly learned markers that found it.
+
+    The markers are saved with their evidence, so that they can be checked and adopted as ingest settings.
+    """
     data = Dataset(spark, folder)
     candidates = markers.candidate_fields(data.pages)
     learned = markers.learn_markers(candidates, data.ticks)

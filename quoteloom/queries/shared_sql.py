@@ -75,7 +75,9 @@ PAGE_TICKS = f"""(
     WHERE in_session AND at_minute_edge AND reason IS NULL
 )"""
 
-DISTINCT_QUOTES = f"(SELECT DISTINCT fetch_id, code, price_text, time_label, {LOCAL_TIME} AS local_time FROM raw_quotes)"
+DISTINCT_QUOTES = f"""(
+    SELECT DISTINCT fetch_id, code, price_text, time_label, {LOCAL_TIME} AS local_time FROM raw_quotes
+)"""
 PARSED_QUOTES = parsed(DISTINCT_QUOTES)
 
 IDENTIFIED_TICKS = "(SELECT * FROM tick_log WHERE code IS NOT NULL AND datetime IS NOT NULL)"

@@ -34,29 +34,32 @@ def _play(spark: SparkSession, replay: Replay, start: Callable[[Inbox], Streamin
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Append ticks, and quarantine failed pages, as pages arrive."""
+    """The tick log that the page stream builds. It equals that of a batch run, redeliveries included."""
     store = empty_store(spark)
     replay = Replay.shuffled(Dataset(spark, folder).pages)
-    _play(spark, replay, lambda inbox: start_page_collector(inbox, store, with_bars=False))
+    _play(spark, replay, lambda inbox: start_page_collector(inbox, store, write_bars=None))
     return store.ticks.read()
 
 
 def stream_collector(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole collector as a service, in which arriving pages feed the tick log and both bar tables."""
+    """The tick log and both bar tables as the always-on collector builds them from a stream of pages."""
     store = empty_store(spark)
     _play(spark, Replay.shuffled(Dataset(spark, folder).pages), lambda inbox: start_page_collector(inbox, store))
     return store.read()
 
 
 def stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep both bar tables current as ticks arrive. Late ticks always revise their bars."""
+    """Both bar tables as they are upserted batch by batch from ticks that arrive in any order."""
     store = empty_store(spark)
     _play(spark, Replay.shuffled(Dataset(spark, folder).ticks), lambda inbox: start_rollup(inbox, store))
     return store.read(*BAR_TABLES)
 
 
 def stream_with_retention(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Keep ticks and bars current while sweeps, switched on after the first batch, bound their history."""
+    """The tables of a tick stream whose retention is switched on while it already holds old days.
+
+    From the second batch on, every batch ends with a sweep. One more runs after the stream has stopped.
+    """
     store = empty_store(spark)
     replay = Replay.shuffled(Dataset(spark, folder).ticks)
     inbox = _inbox(spark, replay)
@@ -67,35 +70,38 @@ def stream_with_retention(spark: SparkSession, folder: str, cutoff: date = CUTOF
 
 
 def stream_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a live board of each instrument's last-arrived quote."""
+    """The final state of the quote board: one row per instrument, with its newest arrival and `tick_count`."""
     board = QuoteBoard(spark, new_workspace(spark, "board"))
     _play(spark, Replay.shuffled(Dataset(spark, folder).ticks), board.start)
     return board.read()
 
 
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise an alert whenever a price jumps more than two percent from the instrument's previous tick."""
+    """The alert table: ticks that differ by more than 2% from their instrument's preceding arrival."""
     alerts = PriceAlerts(spark, new_workspace(spark, "alerts"))
     _play(spark, Replay.in_order(Dataset(spark, folder).ticks, "id"), alerts.start)
     return alerts.read()
 
 
 def stream_bar_publications(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each five-minute bar once its instrument moves on, and again when a late tick reopens it."""
+    """A feed of finished five-minute bars for consumers that cannot take updates in place.
+
+    `closed_by_id` is the tick that left the bucket. A bar that is published again has a higher `revision`.
+    """
     publications = BarPublications(spark, new_workspace(spark, "publications"))
     _play(spark, Replay.in_order(Dataset(spark, folder).ticks, "id"), publications.start)
     return publications.read()
 
 
 def stream_polling_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Track the unbroken stretches in which each instrument was being polled."""
+    """When the collector was up for each instrument: runs of fetches with no pause above ten minutes."""
     sessions = PollingSessions(spark, new_workspace(spark, "sessions"))
     _play(spark, Replay.shuffled(Dataset(spark, folder).raw_quotes), sessions.start)
     return sessions.read()
 
 
 def stream_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch the share of unreadable pages in sliding windows, to catch outages and redesigns."""
+    """The site's health over time: pages and extraction failures in 15-minute windows, one every five minutes."""
     rates = FailureRates(spark, new_workspace(spark, "failure-rates"))
     _play(spark, Replay.shuffled(Dataset(spark, folder).pages), rates.start)
     return rates.read()

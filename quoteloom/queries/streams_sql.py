@@ -50,8 +50,9 @@ SELECT code, min(local_time) AS session_start, max(local_time) AS session_end, c
 FROM (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY code ORDER BY local_time) AS session
     FROM (
-        SELECT *, local_time > lag(local_time) OVER (PARTITION BY code ORDER BY local_time) + INTERVAL 10 MINUTE AS opens
+        SELECT *, local_time > lag(local_time) OVER polls + INTERVAL 10 MINUTE AS opens
         FROM {DISTINCT_QUOTES}
+        WINDOW polls AS (PARTITION BY code ORDER BY local_time)
     )
 )
 GROUP BY code, session

@@ -21,18 +21,20 @@ TICKS_FROM = date(2024, 1, 11)
 REBUILT_DAYS = (date(2023, 12, 22), date(2024, 1, 4))
 
 DATABASE_URL_SETTING = "spark.quoteloom.database.url"
-IN_PROCESS_DATABASE = "jdbc:derby:memory:quoteloom;create=true"
 
 
 def collect_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole collector as one batch, from captured pages to stored ticks and both bar tables."""
+    """The tick log and both bar tables as one batch run over the captured pages builds them from nothing."""
     store = empty_store(spark)
     collector.collect(Dataset(spark, folder).pages, store)
     return store.read()
 
 
 def rollup_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the stored one-minute bars from the log, then the five-minute bars from those."""
+    """Both stored bar tables after catching up with the tick log.
+
+    Each key ends with one row, that of its highest id. Bars whose ticks have left the log are kept.
+    """
     store = copied_store(Dataset(spark, folder))
     refresh.refresh_bars(store)
     return store.read(*BAR_TABLES)
@@ -44,14 +46,14 @@ def retention_filter(spark: SparkSession, folder: str, cutoff: date = CUTOFF) ->
 
 
 def retention_sweep(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Delete everything dated before the cutoff from the tick log and both bar tables."""
+    """What remains in the tick log and both bar tables once the days before `cutoff` are deleted."""
     store = copied_store(Dataset(spark, folder))
     retention.sweep(store, cutoff)
     return store.read()
 
 
 def daily_cycle(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Do a day's upkeep on existing tables: ingest the pages, refresh the bars, then sweep."""
+    """All three tables after the nightly routine of ingesting, refreshing and sweeping."""
     data = Dataset(spark, folder)
     store = copied_store(data)
     collector.run_daily_cycle(data.pages, store, cutoff)
@@ -59,20 +61,30 @@ def daily_cycle(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> Data
 
 
 def bar_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the log's one-minute bars into the stored table, and report what happened to each key."""
+    """An audit trail for a refresh of the stored one-minute table.
+
+    Every resulting bar comes with the `old_id` that was stored for its key, and with the `action` `inserted`,
+    `updated`, `unchanged`, or `retained` if the log no longer has that key.
+    """
     data = Dataset(spark, folder)
     return refresh.upsert_with_report(data.ticks, copied_store(data, "one_minute").one_minute)
 
 
 def dedup_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Clear both bar tables of superseded and replayed rows, and report how many each key lost."""
+    """Both stored bar tables cut down to one row per key, as is needed after appends or replays.
+
+    `removed` is the number of rows that each key lost.
+    """
     store = copied_store(Dataset(spark, folder), *BAR_TABLES)
     reports = run_together(spark, [partial(refresh.deduplicate, store.series[name]) for name in BAR_TABLES])
     return stack(dict(zip(BAR_TABLES, reports)))
 
 
 def rebuild_bar_days(spark: SparkSession, folder: str, days: tuple[date, date] = REBUILT_DAYS) -> DataFrame:
-    """Repair a range of days of the stored five-minute table from the log, leaving other days alone."""
+    """The stored five-minute table after its bars on a range of `days` are replaced by what the log says.
+
+    Unlike a refresh, this also gets rid of wrong bars that have a high id or no tick behind them.
+    """
     data = Dataset(spark, folder)
     table = copied_store(data, "five_minute").five_minute
     refresh.rebuild_days(data.ticks, table, *days)
@@ -82,7 +94,10 @@ def rebuild_bar_days(spark: SparkSession, folder: str, days: tuple[date, date] =
 def downsample_then_expire(
     spark: SparkSession, folder: str, minutes_from: date = CUTOFF, ticks_from: date = TICKS_FROM
 ) -> DataFrame:
-    """Keep recent ticks, and thin older days to one-minute bars and the oldest to five-minute bars."""
+    """The tick log split into three stored tiers, in which resolution falls with age.
+
+    `tier` names the table in which a row ends up. The five-minute history stays complete.
+    """
     store = copied_store(Dataset(spark, folder), "ticks")
     retention.downsample(store, minutes_from, ticks_from)
     return store.read().withColumnRenamed("table_name", "tier")
@@ -95,7 +110,8 @@ def database_refresh(spark: SparkSession, folder: str) -> DataFrame:
     which only this process sees and which therefore works in local mode only. The copies get new names and
     are dropped at the end.
     """
-    database = _configured_database(spark)
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    database = Database(spark, url) if url else Database.embedded(spark)
     database.check()
     series = Dataset(spark, folder).series
     if database.url.startswith("jdbc:derby:") and not stack(series).where("abs(value) >= double('inf')").isEmpty():
@@ -106,11 +122,3 @@ def database_refresh(spark: SparkSession, folder: str) -> DataFrame:
         store = DatabaseStore(**{name: copies.enter_context(database.copy_of(rows)) for name, rows in series.items()})
         refresh_database(store)
         return materialize(stack({name: store.series[name].read() for name in BAR_TABLES}))
-
-
-def _configured_database(spark: SparkSession) -> Database:
-    if url := spark.conf.get(DATABASE_URL_SETTING, None):
-        return Database(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
-    return Database(spark, IN_PROCESS_DATABASE, connections=2)

@@ -7,6 +7,17 @@ from pyspark.sql.types import StructType
 
 from quoteloom.schemas import DOCUMENTS, PAGES, RAW_QUOTES, SERIES
 
+# Where each table lies within a folder. A `QuoteStore` uses the same places, so it can be read as a dataset.
+TABLE_PLACES = {
+    "pages": "page_captures.parquet",
+    "raw_quotes": "raw_quotes.parquet",
+    "documents": "pages.parquet",
+    "ticks": "tick_log.parquet",
+    "one_minute": "minute_bar_store.parquet",
+    "five_minute": "five_minute_bar_store.parquet",
+    "rejects": "rejects.parquet",
+}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Exactly the declared columns of a Parquet file or folder."""
@@ -15,7 +26,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds a collector's tables, each as `<name>.parquet`."""
+    """A folder that holds a collector's tables, each as a Parquet file or a folder of such files."""
 
     spark: SparkSession
     folder: str
@@ -23,7 +34,7 @@ class Dataset:
     @property
     def pages(self) -> DataFrame:
         """Quote pages as they were fetched."""
-        return self._read("page_captures", PAGES)
+        return self._read("pages", PAGES)
 
     @property
     def raw_quotes(self) -> DataFrame:
@@ -33,17 +44,17 @@ class Dataset:
     @property
     def ticks(self) -> DataFrame:
         """The log of accepted quotes."""
-        return self._read("tick_log", SERIES)
+        return self._read("ticks", SERIES)
 
     @property
     def one_minute(self) -> DataFrame:
         """The stored one-minute bars."""
-        return self._read("minute_bar_store", SERIES)
+        return self._read("one_minute", SERIES)
 
     @property
     def five_minute(self) -> DataFrame:
         """The stored five-minute bars."""
-        return self._read("five_minute_bar_store", SERIES)
+        return self._read("five_minute", SERIES)
 
     @property
     def series(self) -> dict[str, DataFrame]:
@@ -53,7 +64,7 @@ class Dataset:
     @property
     def documents(self) -> DataFrame:
         """Web documents of any kind."""
-        return self._read("pages", DOCUMENTS)
+        return self._read("documents", DOCUMENTS)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", schema)
+        return read_parquet(self.spark, f"{self.folder}/{TABLE_PLACES[name]}", schema)

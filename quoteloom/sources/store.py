@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.schemas import REJECTS
 from quoteloom.session import run_together
+from quoteloom.sources.dataset import TABLE_PLACES
 from quoteloom.sources.tables import Day, DayTable
 
 BAR_TABLES = ("one_minute", "five_minute")
@@ -38,10 +39,10 @@ class QuoteStore:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None) -> QuoteStore:
-        """The store whose tables lie at `<root>/<table name>`, unless `locations` names another place."""
+        """The store whose tables lie in the folder `root`, except those for which `locations` names another place."""
 
         def place(name: str) -> str:
-            return (locations or {}).get(name) or f"{root}/{name}"
+            return (locations or {}).get(name) or f"{root}/{TABLE_PLACES[name]}"
 
         return cls(
             DayTable(spark, place("ticks")),

@@ -10,7 +10,6 @@ import secrets
 import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,21 +28,13 @@ TABLE_MARK = "_QUOTELOOM_TABLE"
 STAGING = "_staging"
 APPLIED = "_APPLIED"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+WRITERS_PER_DAY = 4
 
 
 class NotATableError(Exception):
     """A folder holds something other than a table of this library, and is therefore left alone."""
 
 
-class Extent(NamedTuple):
-    """Where a set of rows lies: on `days`, with ids in `column` from `low` to `high` (None without rows)."""
-
-    days: set[Day]
-    column: str
-    low: int | None
-    high: int | None
-
-
 class _Table:
     """A folder of Parquet partitions with a declared schema."""
 
@@ -116,12 +107,6 @@ class DayTable(_Table):
         """The days to which `rows` belong in this table."""
         return {day for (day,) in rows.select(self._day()).distinct().collect()}
 
-    def extent_of(self, rows: DataFrame, column: str) -> Extent:
-        """The days to which `rows` belong in this table, and their range of ids in `column`."""
-        per_day = rows.groupBy(self._day()).agg(F.min(column), F.max(column)).collect()
-        days, lows, highs = zip(*per_day) if per_day else ((), (), ())
-        return Extent(set(days), column, min(lows, default=None), max(highs, default=None))
-
     def on_days(self, rows: DataFrame, days: set[Day]) -> DataFrame:
         """Those of `rows` that belong to one of `days` in this table."""
         day = day_of(F.col(self.time_column))
@@ -142,33 +127,22 @@ class DayTable(_Table):
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.path)
 
-    def append_new(self, rows: DataFrame) -> set[Day]:
-        """Add those of `rows` whose id isn't stored on any day, and return the days of all `rows`.
-
-        `rows` is read twice and must not repeat an id.
-        """
-        self.recover()
-        extent = self.extent_of(rows, self.id_column)
-        self.append_missing(rows, extent._replace(days=self.days()))
-        return extent.days
-
-    def append_unseen(self, rows: DataFrame) -> set[Day]:
-        """Like `append_new`, where a stored id can only be an exact copy, so only its own day is searched."""
-        extent = self.extent_of(rows, self.id_column)
-        self.append_missing(rows, extent)
-        return extent.days
+    def append_new(self, rows: DataFrame, same_day: bool = False) -> set[Day]:
+        """Add those of `rows` whose id isn't stored yet, and return the days of all `rows`.
 
-    def append_missing(self, rows: DataFrame, extent: Extent) -> None:
-        """Add those of `rows` whose id isn't stored within `extent`.
-
-        Ids rise with arrival, so the range of ids lets Parquet skip all older files by their statistics.
+        `rows` is read twice and must not repeat an id. Ids rise with arrival, so searching only their range
+        lets Parquet skip older files by their statistics. Set `same_day` if a stored id can only belong to an
+        exact copy; other days then aren't even listed.
         """
-        if extent.low is None:
-            return
         self.recover()
-        ids = F.col(extent.column)
-        stored = self.read(extent.days).select(ids).where(ids.between(extent.low, extent.high))
-        self.append(rows.join(stored, extent.column, "left_anti"))
+        ids = F.col(self.id_column)
+        ranges = rows.groupBy(self._day()).agg(F.min(ids), F.max(ids)).collect()
+        if not ranges:
+            return set()
+        days, lows, highs = zip(*ranges)
+        stored = self.read(days if same_day else None).select(ids).where(ids.between(min(lows), max(highs)))
+        self.append(rows.join(stored, self.id_column, "left_anti"))
+        return set(days)
 
     def rewrite(self, days: Iterable[Day], change: Change, may_empty_days: bool = False) -> None:
         """Replace the rows of `days` by `change(those rows)`, which must not reach into other stored days.
@@ -241,8 +215,9 @@ class DayTable(_Table):
         return {None if day == NULL_PARTITION else date.fromisoformat(day): name for day, name in values.items()}
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by day for few, full files. Adaptive execution splits a large day over many tasks."""
-        return rows.select(*self.schema.names, self._day()).hint("rebalance", "day").drop("day")
+        """Gather each day's rows in a few tasks, for few and full files. Adaptive execution splits large ones."""
+        salt = F.pmod(F.xxhash64(*self.schema.names), F.lit(WRITERS_PER_DAY)).alias("salt")
+        return rows.select(*self.schema.names, self._day(), salt).hint("rebalance", "day", "salt").drop("day", "salt")
 
     def _by_day(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select("*", self._day()).write.partitionBy("day")

@@ -1,4 +1,8 @@
-"""The collector as a service: pages or ticks arrive, and the stored tables follow."""
+"""The collector as a service: pages or ticks arrive, and the stored tables follow.
+
+`write_bars` decides how a batch reaches the bar tables: `upsert_bars` keeps one row per key at all times,
+while `append_bars` is cheaper and leaves superseded rows for a later deduplication.
+"""
 
 from collections.abc import Callable
 from datetime import date
@@ -8,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.operators.bars import unexpired
 from quoteloom.operators.quotes import accepted, rejected, validate_pages
-from quoteloom.plans.refresh import upsert_ticks
+from quoteloom.plans.refresh import upsert_bars
 from quoteloom.plans.retention import sweep
 from quoteloom.rules import DEFAULT_RULES, IngestRules
 from quoteloom.schemas import PAGES, SERIES
@@ -16,44 +20,43 @@ from quoteloom.session import cached, run_together
 from quoteloom.sources.store import QuoteStore
 from quoteloom.streaming.inbox import Inbox
 
+BarWriter = Callable[[DataFrame, QuoteStore], None]
+
 
 def start_page_collector(
-    inbox: Inbox, store: QuoteStore, rules: IngestRules = DEFAULT_RULES, with_bars: bool = True
+    inbox: Inbox, store: QuoteStore, rules: IngestRules = DEFAULT_RULES, write_bars: BarWriter | None = upsert_bars
 ) -> StreamingQuery:
-    """Append arriving pages to the tick log or the quarantine and, if wanted, upsert both bar tables.
+    """Append arriving pages to the tick log or the quarantine and, with a bar writer, update both bar tables.
 
     All of a batch's ticks go into the bars, not only those that were new to the log. A batch that is replayed
     after a stop between the append and the upsert therefore still completes its bars.
     """
 
     def store_ticks(ticks: DataFrame) -> None:
-        days = store.ticks.append_unseen(ticks)
-        if with_bars and days:
-            upsert_ticks(ticks, days, store)
+        store.ticks.append_new(ticks, same_day=True)
+        if write_bars:
+            write_bars(ticks, store)
 
     def handle(pages: DataFrame, _: int) -> None:
         with cached(validate_pages(pages, rules)) as outcomes:
-            run_together(
-                store.spark,
-                [lambda: store_ticks(accepted(outcomes)), lambda: store.rejects.append_unseen(rejected(outcomes))],
-            )
+            jobs = [
+                lambda: store_ticks(accepted(outcomes)),
+                lambda: store.rejects.append_new(rejected(outcomes), same_day=True),
+            ]
+            run_together(store.spark, jobs)
 
     return inbox.start(inbox.read(store.spark, PAGES), handle)
 
 
-def start_rollup(inbox: Inbox, store: QuoteStore) -> StreamingQuery:
-    """Upsert arriving ticks into both bar tables. Unfinished buckets are stored, and revised later."""
-
-    def handle(ticks: DataFrame, _: int) -> None:
-        upsert_ticks(ticks, store.one_minute.days_of(ticks), store)
-
-    return inbox.start(inbox.read(store.spark, SERIES), handle)
+def start_rollup(inbox: Inbox, store: QuoteStore, write_bars: BarWriter = upsert_bars) -> StreamingQuery:
+    """Fold arriving ticks into both bar tables. Unfinished buckets are stored, and revised later."""
+    return inbox.start(inbox.read(store.spark, SERIES), lambda ticks, _: write_bars(ticks, store))
 
 
 def start_tick_collector(
-    inbox: Inbox, store: QuoteStore, cutoff: Callable[[], date] | None = None
+    inbox: Inbox, store: QuoteStore, cutoff: Callable[[], date] | None = None, write_bars: BarWriter = upsert_bars
 ) -> StreamingQuery:
-    """Log arriving ticks and upsert both bar tables, keeping only what is dated from `cutoff()` on.
+    """Log arriving ticks and update both bar tables, keeping only what is dated from `cutoff()` on.
 
     The cutoff is asked for anew in every batch, so it can follow the calendar. The sweep is the last step of
     the batch and thus never overlaps a refresh. Ticks that have expired on arrival aren't stored at all.
@@ -62,8 +65,8 @@ def start_tick_collector(
     def handle(ticks: DataFrame, _: int) -> None:
         first_day = cutoff() if cutoff else date.min
         current = unexpired(ticks, first_day)
-        if days := store.ticks.append_unseen(current):
-            upsert_ticks(current, days, store)
+        store.ticks.append_new(current, same_day=True)
+        write_bars(current, store)
         sweep(store, first_day)
 
     return inbox.start(inbox.read(store.spark, SERIES), handle)

@@ -104,7 +104,7 @@ class PriceAlerts(_ConsecutiveTicks):
             .select(*SERIES_COLUMNS, F.col("previous.id").alias("previous_id"), before.alias("previous_value"))
         )
         with cached(alerts):
-            self.table.append_unseen(alerts)
+            self.table.append_new(alerts, same_day=True)
 
 
 class BarPublications(_ConsecutiveTicks):
@@ -125,11 +125,11 @@ class BarPublications(_ConsecutiveTicks):
             .selectExpr("previous.id", "code", "bar_time", "previous.value", "id AS closed_by_id")
         )
         with cached(closed):
-            extent = self.table.extent_of(closed, "closed_by_id")
-            if extent.days:
-                earlier = self.table.read(extent.days).where(F.col("closed_by_id") < extent.low)
-                numbered = _number_revisions(closed, earlier)
-                self.table.append_missing(numbered, extent)
+            # A replay finds its own publications in the table, and must not count them as earlier ones.
+            first_id = closed.agg(F.min("closed_by_id")).first()[0]
+            earlier = self.table.read(self.table.days_of(closed)).where(F.col("closed_by_id") < first_id)
+            with cached(_number_revisions(closed, earlier)) as numbered:
+                self.table.append_new(numbered, same_day=True)
 
 
 def _number_revisions(closed: DataFrame, earlier: DataFrame) -> DataFrame:

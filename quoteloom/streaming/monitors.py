@@ -51,7 +51,7 @@ class FetchLedger:
         """Those of `fetches` that no other batch has delivered, and their days. A replay gives the same."""
         labelled = fetches.withColumn("batch", F.lit(batch)).select(*self.table.schema.names)
         with cached(once_per_fetch(labelled)) as distinct:
-            days = self.table.append_unseen(distinct)
+            days = self.table.append_new(distinct, same_day=True)
         return self.table.read(days).where(F.col("batch") == batch).drop("batch"), days
 
 

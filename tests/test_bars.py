@@ -31,8 +31,9 @@ def test_nulls_group_together_and_a_null_value_can_win(spark):
 
 
 def test_buckets_ignore_the_sessions_daylight_saving_gap_and_floor_before_1970(spark):
-    ticks = frame(spark, [(1, "A", 1.0, at("2024-03-10 02:34:59.999999")), (2, "A", 1.0, at("1969-12-31 23:59:59.5"))])
-    assert sorted(tuples(bars.roll_up(ticks).select("datetime"))) == [(at("1969-12-31 23:55"),), (at("2024-03-10 02:30"),)]
+    buckets = {"2024-03-10 02:34:59.999999": "2024-03-10 02:30", "1969-12-31 23:59:59.5": "1969-12-31 23:55"}
+    ticks = frame(spark, [(n, "A", 1.0, at(time)) for n, time in enumerate(buckets)])
+    assert [row[3] for row in sorted(tuples(bars.roll_up(ticks)))] == [at(start) for start in buckets.values()]
 
 
 def test_reducing_in_steps_equals_reducing_at_once(ticks):

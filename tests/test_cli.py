@@ -1,7 +1,5 @@
 """The commands, as an operator would chain them."""
 
-import uuid
-
 import pytest
 
 from quoteloom.cli import main
@@ -10,7 +8,7 @@ from quoteloom.sources.database import Database
 from quoteloom.sources.store import BAR_TABLES, QuoteStore
 from quoteloom.streaming.feeds import QuoteBoard
 from tests import scenario
-from tests.support import assert_same_rows, frame, ids, run_sql, tuples, write_rows
+from tests.support import assert_same_rows, frame, ids, run_sql, tuples
 
 
 @pytest.fixture
@@ -62,9 +60,11 @@ def test_append_with_other_rules(run, store):
 def test_streams_can_be_drained(spark, run, expect, store, awkward_folder, tmp_path):
     for table in ("page_captures", "tick_log"):
         spark.read.parquet(f"{awkward_folder}/{table}.parquet").repartition(2).write.parquet(str(tmp_path / table))
-    run("stream-pages --inbox HERE/page_captures --checkpoint HERE/a --drain --max-files 1 --no-bars --store HERE/store")
+    file_by_file = "--drain --max-files 1"
+    run(f"stream-pages --inbox HERE/page_captures --checkpoint HERE/a {file_by_file} --no-bars --store HERE/store")
     expect(store.ticks.read(), ingest_sql.INGEST_TICKS)
-    run("stream-bars --inbox HERE/tick_log --checkpoint HERE/b --drain --store HERE/store")
+    run(f"stream-bars --inbox HERE/tick_log --checkpoint HERE/b {file_by_file} --bars append --store HERE/store")
+    run("deduplicate --store HERE/store")
     expect(store.read(*BAR_TABLES), streams_sql.STREAM_ROLLUP)
     run("watch board --inbox HERE/tick_log --checkpoint HERE/c --drain --output HERE/live")
     expect(QuoteBoard(spark, str(tmp_path / "live")).read(), streams_sql.STREAM_LATEST_QUOTES)
@@ -73,20 +73,31 @@ def test_streams_can_be_drained(spark, run, expect, store, awkward_folder, tmp_p
 
 
 def test_refresh_database_takes_its_address_from_the_environment(spark, run, monkeypatch):
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database = Database.embedded(spark)
     for table, rows in (("a", scenario.TICKS), ("b", []), ("c", [])):
         database.write(table, frame(spark, rows))
     monkeypatch.setenv("DATABASE_URL", database.url)
     run("refresh-database --tables a b c")
-    assert ids(database.read("c")) == scenario.FIVE_MINUTE_IDS
+    assert ids(database.load(dbtable="c")) == scenario.FIVE_MINUTE_IDS
+    run("sweep-database --tables a b c --cutoff 2024-01-05")
+    assert ids(database.load(dbtable="c")) == scenario.FIVE_MINUTE_IDS[1:]
 
 
-def test_a_query_writes_its_result(spark, run, tmp_path):
-    write_rows(tmp_path / "tick_log.parquet", scenario.TICKS)
-    run("query five_minute_bars --data HERE --output HERE/bars")
+def test_a_query_reads_a_store_and_writes_its_result(spark, run, store, tmp_path):
+    store.ticks.append(frame(spark, scenario.TICKS))
+    run("query five_minute_bars --data HERE/store --output HERE/bars")
     assert ids(spark.read.parquet(str(tmp_path / "bars"))) == scenario.FIVE_MINUTE_IDS
 
 
+def test_a_saved_model_scores_later_like_the_backtest(spark, run, tmp_path):
+    run("load ticks --source DATA/tick_log.parquet --store HERE/store")
+    run("train direction --store HERE/store --before 2024-01-09 --model HERE/model")
+    run("score direction --store HERE/store --since 2024-01-09 --model HERE/model --output HERE/scores")
+    run("query next_bar_direction --data DATA --model HERE/other-model --output HERE/backtest")
+    assert_same_rows(*(tuples(spark.read.parquet(str(tmp_path / name))) for name in ("scores", "backtest")))
+    assert (tmp_path / "other-model").exists()
+
+
 def test_tokens_reach_their_folder_but_never_the_terminal(run, tmp_path, capfd):
     run("query token_extract --data DATA")
     run("export-tokens --pages DATA/page_captures.parquet --output HERE/tokens")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.operators.bars import keep_latest
 from quoteloom.plans import collector, refresh, retention
 from quoteloom.plans.ingest import ingest_pages, ingest_raw_quotes
 from quoteloom.plans.steps import StepFailedError
@@ -48,7 +49,7 @@ def test_refreshes_follow_the_log_and_repeat_without_effect(spark, store):
 def test_an_upsert_leaves_the_files_of_other_days_alone(spark, store):
     store.load({"one_minute": frame(spark, scenario.FIRST_BATCH)})
     before = data_files(store.one_minute)
-    refresh.upsert_ticks(frame(spark, scenario.SECOND_BATCH), {CUTOFF}, store)
+    refresh.upsert_bars(frame(spark, scenario.SECOND_BATCH), store)
     untouched = before.items() & data_files(store.one_minute).items()
     assert {path.parent.name for path, _ in untouched} == {"day=2024-01-04"}
 
@@ -65,6 +66,15 @@ def test_a_repeated_upsert_and_a_repeated_deduplication_change_nothing(spark, st
         assert ids(store.one_minute.read()) == scenario.ONE_MINUTE_IDS
 
 
+def test_appended_bars_read_like_upserted_ones_and_equal_them_once_deduplicated(spark, store):
+    for batch in (scenario.SECOND_BATCH, scenario.FIRST_BATCH, scenario.FIRST_BATCH):
+        refresh.append_bars(frame(spark, batch), store)
+    for table, expected in ((store.one_minute, scenario.ONE_MINUTE_IDS), (store.five_minute, scenario.FIVE_MINUTE_IDS)):
+        assert ids(keep_latest(table.read())) == expected
+        refresh.deduplicate(table)
+        assert ids(table.read()) == expected
+
+
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, store):
     store.ticks.append(frame(spark, scenario.TICKS))
     before = data_files(store.ticks)
