@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.clock import BAR_MINUTES, day_of, minutes
-from quoteloom.functions.quotes import is_sound_price
+from quoteloom.functions.quotes import is_sound_price, log_ratio
 from quoteloom.operators.bars import keep_latest, roll_up
 from quoteloom.rules import MINUTES_PER_DAY
 
@@ -71,8 +71,9 @@ def with_values_at(bars: DataFrame, steps: Mapping[str, int]) -> DataFrame:
 
 def bar_returns(ticks: DataFrame) -> DataFrame:
     """Log returns between bars exactly five minutes apart: `code`, `quote_day`, `bar_time`, `log_return`."""
+    move = log_ratio(F.col("value"), F.col("previous"))
     return (
         with_values_at(price_bars(ticks), {"previous": -1})
-        .select("code", "quote_day", "bar_time", F.log(F.col("value") / F.col("previous")).alias("log_return"))
-        .where("log_return IS NOT NULL")
+        .where("previous IS NOT NULL")
+        .select("code", "quote_day", "bar_time", move.alias("log_return"))
     )

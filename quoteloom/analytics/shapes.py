@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import price_bars, quote_day
 from quoteloom.functions.clock import minute_of_day
+from quoteloom.functions.quotes import log_ratio
 from quoteloom.operators.neighbours import nearest_neighbours
 
 # The minutes of the day at which a path is read: every half hour from 09:30 to 15:30.
@@ -16,7 +17,7 @@ def day_shapes(ticks: DataFrame) -> DataFrame:
     """Per instrument and day with enough bars, its `shape`: log prices relative to the day's first."""
     minute = F.col("minute")
     readings = [F.max_by("value", F.when(minute <= mark, minute)) for mark in SHAPE_MINUTES]
-    shape = F.array(*[F.zeroifnull(F.log(reading / F.min_by("value", minute))) for reading in readings])
+    shape = F.array(*[F.zeroifnull(log_ratio(reading, F.min_by("value", minute))) for reading in readings])
     return (
         price_bars(ticks)
         .withColumn("minute", minute_of_day(F.col("bar_time")))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import identified_ticks, standing_quotes, usable_ticks
 from quoteloom.functions.clock import minutes, seconds_between
+from quoteloom.functions.quotes import normalized_code
 from quoteloom.operators.ordered import OrderedGroups
 from quoteloom.operators.ranking import with_local_median
 from quoteloom.operators.runs import value_runs
 from quoteloom.schemas import SERIES_COLUMNS
+from quoteloom.session import materialize
 
 
 def backward_steps(ticks: DataFrame) -> DataFrame:
@@ -40,3 +42,18 @@ def spikes(ticks: DataFrame, percent: float = 10, reach: int = 5, min_ticks: int
         .where((F.col("local_count") >= min_ticks) & (100 / percent * F.abs(F.col("value") - median) > median))
         .select(*SERIES_COLUMNS, median)
     )
+
+
+def misspelled_codes(ticks: DataFrame) -> DataFrame:
+    """Codes that differ from a more common one only in case, width or surrounding blanks.
+
+    Every job compares codes exactly, so such ticks are missing from the bars of their `usual_code`.
+    """
+    spellings = ticks.where("code IS NOT NULL").groupBy("code").agg(F.count("*").alias("tick_count"))
+    spellings = materialize(spellings.withColumn("normalized", normalized_code(F.col("code"))))
+    return (
+        OrderedGroups.of(spellings, ["normalized"], ["code"])
+        .with_group_max("usual", F.struct("tick_count", "code"))
+        .rows.where("code <> usual.code")
+        .selectExpr("code", "tick_count", "usual.code AS usual_code", "usual.tick_count AS usual_tick_count")
+    )

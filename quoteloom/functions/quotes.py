@@ -1,5 +1,7 @@
 """Reading instrument codes, displayed prices and time labels. Bad text gives null, never an error."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +14,22 @@ PRICE = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
 DATE_LABEL = r"\A[0-9]{1,2}/[0-9]{1,2}\z"
 TIME_LABEL = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
+# Unicode places the full-width form of an ASCII character this far above it.
+FULL_WIDTH_OFFSET = 0xFEE0
+
 
 def instrument_code(url: Column) -> Column:
     """X for an address that ends in `/quote/X.T`."""
     return F.nullif(F.regexp_extract(url, QUOTE_URL, 1), F.lit(""))
 
 
+def normalized_code(code: Column) -> Column:
+    """A code in upper-case ASCII letters and digits as far as it has such, without surrounding blanks."""
+    narrow = string.ascii_letters + string.digits
+    wide = "".join(chr(ord(character) + FULL_WIDTH_OFFSET) for character in narrow)
+    return F.translate(F.trim(code), narrow + wide, narrow.upper() * 2)
+
+
 def price_value(price_text: Column) -> Column:
     """A displayed price as a number. The pattern keeps out `NaN`, `1e3` and `12d`, which a cast accepts."""
     digits = F.replace(price_text, F.lit(","))
@@ -50,3 +62,9 @@ def quote_time(label: Column, fetch_day: Column, clock: MarketClock, fix_year: b
 def is_sound_price(value: Column) -> Column:
     """Whether a value is finite and above zero. Spark sorts NaN above infinity, so it fails too."""
     return value.isNotNull() & (value > 0) & (value < float("inf"))
+
+
+def log_ratio(later: Column, earlier: Column) -> Column:
+    """The natural log of one sound price over another. It stays finite even where the ratio itself doesn't."""
+    ratio = later / earlier
+    return F.when(is_sound_price(ratio), F.log(ratio)).otherwise(F.log(later) - F.log(earlier))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import price_bars, with_values_at
 from quoteloom.functions.clock import BAR_MINUTES, midnight, minutes
+from quoteloom.functions.quotes import log_ratio
 from quoteloom.models.linear import LinearModel
 from quoteloom.operators.joins import join_lookup
 from quoteloom.session import materialize
@@ -20,7 +21,7 @@ MOMENTUM = LinearModel(0.0, {"own_move": 0.5})
 
 
 def _move(later: str, earlier: str) -> Column:
-    return F.atan(F.log(F.col(later) / F.col(earlier)) / LARGE_RETURN)
+    return F.atan(log_ratio(F.col(later), F.col(earlier)) / LARGE_RETURN)
 
 
 def direction_examples(ticks: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def direction_examples(ticks: DataFrame) -> DataFrame:
         .select(
             "code",
             "bar_time",
-            F.zeroifnull(_move("value", "one_back")).alias("own_move"),
+            _move("value", "one_back").alias("own_move"),
             F.zeroifnull(_move("one_back", "two_back")).alias("earlier_move"),
             F.when(following != value, following > value).alias("went_up"),
         )

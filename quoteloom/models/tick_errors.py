@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import usable_ticks
 from quoteloom.functions.clock import seconds_between
-from quoteloom.functions.quotes import is_sound_price
+from quoteloom.functions.quotes import is_sound_price, log_ratio
 from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.ranking import with_local_median
 from quoteloom.schemas import SERIES_COLUMNS
@@ -30,7 +30,7 @@ def tick_deviations(ticks: DataFrame) -> DataFrame:
     """The usable ticks with their `price_deviation` (a log ratio) and `time_deviation` (in seconds)."""
     median = F.col("local_median")
     by_time = with_local_median(usable_ticks(ticks), ["code"], ["datetime", "id"], "value", NEIGHBOURS)
-    priced = by_time.select(*SERIES_COLUMNS, F.abs(F.log("value") - F.log(median)).alias("price_deviation"))
+    priced = by_time.select(*SERIES_COLUMNS, F.abs(log_ratio(F.col("value"), median)).alias("price_deviation"))
     by_arrival = with_local_median(materialize(priced), ["code"], ["id"], "datetime", NEIGHBOURS)
     return materialize(
         by_arrival.select(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.audits import feed, fetches, sketches, tables
+from quoteloom.audits import feed, fetches, schedule, sketches, tables
 from quoteloom.operators import tokens
+from quoteloom.operators.quotes import validate_raw_quotes
 from quoteloom.plans.exports import export_table
 from quoteloom.session import new_workspace
 from quoteloom.sources.dataset import Dataset
@@ -74,6 +75,21 @@ def quote_staleness(spark: SparkSession, folder: str) -> DataFrame:
     return fetches.staleness(Dataset(spark, folder).raw_quotes)
 
 
+def polling_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether four polls a minute are worth it: the bars that each polling second discovers, saves or revises."""
+    return schedule.yield_by_second(validate_raw_quotes(Dataset(spark, folder).raw_quotes))
+
+
+def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The market's opening hours as the log reveals them. Holidays and lunch breaks show up as gaps."""
+    return schedule.trading_sessions(Dataset(spark, folder).ticks)
+
+
+def code_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stray spellings of instrument codes, each with the usual spelling and the ticks logged under both."""
+    return feed.misspelled_codes(Dataset(spark, folder).ticks)
+
+
 def out_of_order_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Evidence of stale caches: ticks dated before their instrument's preceding arrival, and by how much."""
     return feed.backward_steps(Dataset(spark, folder).ticks)

@@ -7,6 +7,7 @@ from quoteloom.queries.shared_sql import (
     IDENTIFIED_TICKS,
     PAGE_OUTCOMES,
     PARSED_QUOTES,
+    PRICE_BARS,
     STANDING_QUOTES,
     USABLE_TICKS,
     labelled,
@@ -107,6 +108,51 @@ FROM (
 )
 """
 
+POLLING_YIELD = f"""
+SELECT second::INT AS second, count(*) AS fetches, count(*) FILTER (is_valid) AS valid,
+    count(*) FILTER (is_valid AND is_first) AS first_seen,
+    count(*) FILTER (is_valid AND is_first AND seconds = 1) AS only_seen,
+    count(*) FILTER (is_valid AND is_last AND value <> opening) AS revised
+FROM (
+    SELECT *, fetch_id = min(fetch_id) OVER bar AS is_first, fetch_id = max(fetch_id) OVER bar AS is_last,
+        count(DISTINCT second) OVER bar AS seconds, arg_min(value, fetch_id) OVER bar AS opening
+    FROM (
+        SELECT *, second(local_time) AS second, value IS NOT NULL AND datetime IS NOT NULL AS is_valid
+        FROM {PARSED_QUOTES}
+    )
+    WINDOW bar AS (PARTITION BY is_valid, code, datetime)
+)
+GROUP BY 1
+"""
+
+TRADING_CALENDAR = f"""
+WITH busy AS (
+    SELECT bar_time::DATE AS quote_day, bar_time, count(*) AS instruments FROM {PRICE_BARS} GROUP BY bar_time
+    QUALIFY 4 * instruments >= max(instruments) OVER (PARTITION BY quote_day)
+),
+openings AS (
+    SELECT quote_day, bar_time FROM busy EXCEPT SELECT quote_day, bar_time + INTERVAL 5 MINUTE FROM busy
+)
+SELECT b.quote_day, o.bar_time AS first_bar, max(b.bar_time) AS last_bar, max(instruments) AS peak_instruments
+FROM busy b ASOF JOIN openings o ON b.bar_time >= o.bar_time
+GROUP BY 1, 2 HAVING count(*) >= 6
+"""
+
+CODE_VARIANTS = """
+SELECT code, tick_count, first_value(code) OVER usual AS usual_code,
+    first_value(tick_count) OVER usual AS usual_tick_count
+FROM (
+    SELECT code, count(*) AS tick_count,
+        [
+            upper(if(regexp_matches(c, '[０-９Ａ-Ｚａ-ｚ]'), chr(unicode(c) - 65248), c))
+            FOR c IN string_split(trim(code), '')
+        ] AS letters
+    FROM tick_log WHERE code IS NOT NULL GROUP BY code
+)
+WINDOW usual AS (PARTITION BY letters ORDER BY tick_count DESC, code DESC)
+QUALIFY code <> usual_code
+"""
+
 OUT_OF_ORDER_TICKS = f"""
 SELECT id, code, datetime, lag(id) OVER arrivals AS previous_id, lag(datetime) OVER arrivals AS previous_datetime,
     (epoch_us(previous_datetime) - epoch_us(datetime)) / 1e6 AS seconds_back

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.operators import quotes
 from quoteloom.plans.exports import export_table, export_tokens
 from quoteloom.plans.ingest import ingest_pages, ingest_raw_quotes
-from quoteloom.queries.workspace import copied_store, empty_store
+from quoteloom.queries.workspace import empty_store, store_with
 from quoteloom.rules import DEFAULT_CLOCK, IngestRules, Markers, MarketClock
 from quoteloom.session import new_workspace
 from quoteloom.sources.dataset import Dataset
@@ -101,7 +101,7 @@ def tick_append(spark: SparkSession, folder: str) -> DataFrame:
     Logged rows never change, a fetch that is logged already is skipped, and invalid quotes are quarantined.
     """
     data = Dataset(spark, folder)
-    store = copied_store(data, "ticks")
+    store = store_with(spark, ticks=data.ticks)
     ingest_raw_quotes(data.raw_quotes, store)
     return store.ticks.read()
 

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteloom.plans.refresh import append_bars, deduplicate
 from quoteloom.plans.retention import sweep
 from quoteloom.queries.upkeep import CUTOFF
 from quoteloom.queries.workspace import empty_store
@@ -55,6 +56,16 @@ def stream_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(*BAR_TABLES)
 
 
+def stream_deferred_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables of `stream_rollup`, built the cheap way: batches only append, and one deduplication follows."""
+    store = empty_store(spark)
+    replay = Replay.shuffled(Dataset(spark, folder).ticks)
+    _play(spark, replay, lambda inbox: start_rollup(inbox, store, write_bars=append_bars))
+    for name in BAR_TABLES:
+        deduplicate(store.series[name])
+    return store.read(*BAR_TABLES)
+
+
 def stream_with_retention(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """The tables of a tick stream whose retention is switched on while it already holds old days.
 

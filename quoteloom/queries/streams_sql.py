@@ -19,6 +19,8 @@ STREAM_COLLECTOR = COLLECT_QUOTES
 
 STREAM_ROLLUP = labelled(one_minute=latest("tick_log"), five_minute=latest("tick_log", BUCKET))
 
+STREAM_DEFERRED_ROLLUP = STREAM_ROLLUP
+
 STREAM_WITH_RETENTION = f"""
 SELECT * FROM ({labelled(ticks="tick_log")} UNION ALL {STREAM_ROLLUP}) WHERE {UNEXPIRED}
 """

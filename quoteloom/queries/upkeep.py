@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom.operators.bars import unexpired
 from quoteloom.plans import collector, refresh, retention
 from quoteloom.plans.database import refresh_database
-from quoteloom.queries.workspace import copied_store, empty_store
+from quoteloom.queries.workspace import empty_store, store_with
 from quoteloom.session import materialize, run_together
 from quoteloom.sources.database import Database, DatabaseStore
 from quoteloom.sources.dataset import Dataset
@@ -35,7 +35,7 @@ def rollup_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
     Each key ends with one row, that of its highest id. Bars whose ticks have left the log are kept.
     """
-    store = copied_store(Dataset(spark, folder))
+    store = store_with(spark, **Dataset(spark, folder).series)
     refresh.refresh_bars(store)
     return store.read(*BAR_TABLES)
 
@@ -47,7 +47,7 @@ def retention_filter(spark: SparkSession, folder: str, cutoff: date = CUTOFF) ->
 
 def retention_sweep(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """What remains in the tick log and both bar tables once the days before `cutoff` are deleted."""
-    store = copied_store(Dataset(spark, folder))
+    store = store_with(spark, **Dataset(spark, folder).series)
     retention.sweep(store, cutoff)
     return store.read()
 
@@ -55,7 +55,7 @@ def retention_sweep(spark: SparkSession, folder: str, cutoff: date = CUTOFF) ->
 def daily_cycle(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """All three tables after the nightly routine of ingesting, refreshing and sweeping."""
     data = Dataset(spark, folder)
-    store = copied_store(data)
+    store = store_with(spark, **data.series)
     collector.run_daily_cycle(data.pages, store, cutoff)
     return store.read()
 
@@ -67,7 +67,7 @@ def bar_upsert(spark: SparkSession, folder: str) -> DataFrame:
     `updated`, `unchanged`, or `retained` if the log no longer has that key.
     """
     data = Dataset(spark, folder)
-    return refresh.upsert_with_report(data.ticks, copied_store(data, "one_minute").one_minute)
+    return refresh.upsert_with_report(data.ticks, store_with(spark, one_minute=data.one_minute).one_minute)
 
 
 def dedup_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,8 @@ def dedup_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
 
     `removed` is the number of rows that each key lost.
     """
-    store = copied_store(Dataset(spark, folder), *BAR_TABLES)
+    data = Dataset(spark, folder)
+    store = store_with(spark, one_minute=data.one_minute, five_minute=data.five_minute)
     reports = run_together(spark, [partial(refresh.deduplicate, store.series[name]) for name in BAR_TABLES])
     return stack(dict(zip(BAR_TABLES, reports)))
 
@@ -86,7 +87,7 @@ def rebuild_bar_days(spark: SparkSession, folder: str, days: tuple[date, date] =
     Unlike a refresh, this also gets rid of wrong bars that have a high id or no tick behind them.
     """
     data = Dataset(spark, folder)
-    table = copied_store(data, "five_minute").five_minute
+    table = store_with(spark, five_minute=data.five_minute).five_minute
     refresh.rebuild_days(data.ticks, table, *days)
     return table.read()
 
@@ -98,7 +99,7 @@ def downsample_then_expire(
 
     `tier` names the table in which a row ends up. The five-minute history stays complete.
     """
-    store = copied_store(Dataset(spark, folder), "ticks")
+    store = store_with(spark, ticks=Dataset(spark, folder).ticks)
     retention.downsample(store, minutes_from, ticks_from)
     return store.read().withColumnRenamed("table_name", "tier")
 

@@ -1,9 +1,8 @@
 """Fresh storage for a query to work in."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.session import new_workspace
-from quoteloom.sources.dataset import Dataset
 from quoteloom.sources.store import QuoteStore
 
 
@@ -12,8 +11,8 @@ def empty_store(spark: SparkSession) -> QuoteStore:
     return QuoteStore.at(spark, new_workspace(spark, "store"))
 
 
-def copied_store(data: Dataset, *names: str) -> QuoteStore:
-    """A store with writable copies of the dataset's named tick and bar tables, or of all three."""
-    store = empty_store(data.spark)
-    store.load({name: rows for name, rows in data.series.items() if not names or name in names})
+def store_with(spark: SparkSession, **tables: DataFrame) -> QuoteStore:
+    """A new store that holds writable copies of the given `ticks`, `one_minute` or `five_minute` tables."""
+    store = empty_store(spark)
+    store.load(tables)
     return store

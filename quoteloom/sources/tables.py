@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from quoteloom.functions.clock import day_of
+from quoteloom.functions.clock import day_of, midnight
 from quoteloom.schemas import SERIES
 from quoteloom.sources.folders import Folder, StagingFolder
 
@@ -110,7 +110,8 @@ class DayTable(_Table):
     def on_days(self, rows: DataFrame, days: set[Day]) -> DataFrame:
         """Those of `rows` that belong to one of `days` in this table."""
         day = day_of(F.col(self.time_column))
-        return rows.where(F.when(day.isNull(), None in days).otherwise(day.isin(list(days - {None}))))
+        dated = [day_of(midnight(wanted)) for wanted in days - {None}]
+        return rows.where(F.when(day.isNull(), None in days).otherwise(day.isin(dated)))
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The rows of the given days, or of all."""

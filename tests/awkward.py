@@ -90,9 +90,9 @@ def _html(chance: random.Random) -> str | None:
     return chance.choice([html] * 12 + damaged)
 
 
-def write_awkward_dataset(folder: Path) -> str:
+def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
     """Write all tables of a dataset to `folder` and return its path."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     ticks = _ticks(chance)
     urls = [*map(page_url, CODES), page_url("A.T"), page_url("A") + "\n", page_url("A/B"), page_url("A").lower()]
     pages = [(FIRST_ID + 2 * n, chance.choice(urls), _fetch_time(chance), _html(chance)) for n in range(600)]
