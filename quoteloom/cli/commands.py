@@ -101,6 +101,12 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     bar_jobs.refresh_bars(store_from(spark, args), args.days)
 
 
+@command(path_option("--source", "Parquet file or folder of ticks") | STORE)
+def refresh_from(spark: SparkSession, args: Namespace) -> None:
+    """Refresh both bar tables from a tick log outside the store."""
+    bar_jobs.refresh_bars_from(read_parquet(spark, args.source, SERIES), store_from(spark, args))
+
+
 @command(STORE)
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Remove superseded and replayed rows from both bar tables."""

@@ -156,6 +156,7 @@ def _plan_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rea
         return None
 
     # Every `stride`-th landmark is a cut. The landmarks `reach` places to either side bound its overlap.
+    # The limit is twice the expected number of fences; reaching it would only leave the last slices larger.
     stride = LANDMARKS_PER_OVERLAP_ROW * reach
     place = F.row_number().over(Window.partitionBy("_key").orderBy("_position"))
     return materialize(

@@ -1,6 +1,6 @@
 """Keeping the stored bar tables in step with the ticks."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -15,15 +15,23 @@ from quoteloom.sources.store import QuoteStore
 from quoteloom.sources.tables import Day, DayTable
 
 
-def refresh_bars(store: QuoteStore, days: Iterable[Day] | None = None) -> None:
-    """Upsert the ticks into the one-minute table, then that table into the five-minute table.
+def refresh_bars(store: QuoteStore, days: Collection[Day] | None = None) -> None:
+    """Upsert the store's ticks into the one-minute table, then that table into the five-minute table.
 
     Both end with one row per key, and bars whose ticks have left the log survive. No bucket crosses
     midnight, so a refresh can be limited to the `days` that received ticks.
     """
-    days = store.days() if days is None else set(days)
+    _cascade(store.ticks.read(days), store, days)
+
+
+def refresh_bars_from(ticks: DataFrame, store: QuoteStore) -> None:
+    """Like `refresh_bars` on all days, for a tick log that is kept elsewhere and only read."""
+    _cascade(ticks, store, days=None)
+
+
+def _cascade(ticks: DataFrame, store: QuoteStore, days: Collection[Day] | None) -> None:
     with step("refresh one-minute bars"):
-        store.one_minute.rewrite(days, partial(bars.merge, store.ticks.read(days)))
+        store.one_minute.rewrite(days, partial(bars.merge, ticks))
     with step("refresh five-minute bars"):
         store.five_minute.rewrite(days, partial(bars.merge_rolled_up, store.one_minute.read(days)))
 
@@ -56,7 +64,7 @@ def upsert_with_report(fresh: DataFrame, table: DayTable) -> DataFrame:
     with step("upsert bars"):
         table.recover()
         report = materialize(bars.merge_with_actions(fresh, table.read()))
-        table.rewrite(table.days(), lambda _: report)
+        table.rewrite(None, lambda _: report)
     return report
 
 

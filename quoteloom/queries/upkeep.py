@@ -35,8 +35,9 @@ def rollup_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
     Each key ends with one row, that of its highest id. Bars whose ticks have left the log are kept.
     """
-    store = store_with(spark, **Dataset(spark, folder).series)
-    refresh.refresh_bars(store)
+    data = Dataset(spark, folder)
+    store = store_with(spark, one_minute=data.one_minute, five_minute=data.five_minute)
+    refresh.refresh_bars_from(data.ticks, store)
     return store.read(*BAR_TABLES)
 
 

@@ -145,8 +145,8 @@ class DayTable(_Table):
         self.append(rows.join(stored, self.id_column, "left_anti"))
         return set(days)
 
-    def rewrite(self, days: Iterable[Day], change: Change, may_empty_days: bool = False) -> None:
-        """Replace the rows of `days` by `change(those rows)`, which must not reach into other stored days.
+    def rewrite(self, days: Iterable[Day] | None, change: Change, may_empty_days: bool = False) -> None:
+        """Replace the rows of `days`, or of all, by `change(those rows)`, which must not reach other stored days.
 
         Spark swaps partitions one by one, and a process that dies in between would lose a day. So the new
         rows are first written to a staging folder, from which `recover` can finish the job. A failure
@@ -155,7 +155,7 @@ class DayTable(_Table):
         Set `may_empty_days` if `change` can leave one of the days without rows.
         """
         self.recover()
-        stored_days = self.days() & set(days)
+        stored_days = self.days() if days is None else self.days() & set(days)
         rows = change(self.read(stored_days))
         if not stored_days:
             self.append(rows)

@@ -42,6 +42,11 @@ def test_single_steps_add_up_to_the_daily_cycle(spark, run, expect, tmp_path):
     expect(store.read(), upkeep_sql.DAILY_CYCLE)
 
 
+def test_bars_can_be_refreshed_from_a_log_outside_the_store(run, expect, store):
+    run("refresh-from --source DATA/tick_log.parquet --store HERE/store")
+    expect(store.read(), streams_sql.STREAM_ROLLUP)
+
+
 def test_export_rebuild_and_downsample(spark, run, expect, store, tmp_path):
     run("load ticks --source DATA/tick_log.parquet --store HERE/store")
     run("export-bars --store HERE/store --output HERE/ordered")
