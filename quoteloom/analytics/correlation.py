@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import BARS_PER_DAY, MIN_RETURNS, bar_returns
-from quoteloom.functions.clock import bucket_number
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.ordered import OrderedGroups
 from quoteloom.operators.ranking import top_per_group
@@ -82,7 +81,7 @@ def comoving_groups(
 
 def _daily_returns(ticks: DataFrame) -> DataFrame:
     """One row per instrument and day, with its returns and their slots in the day."""
-    slot = (bucket_number(F.col("bar_time")) % BARS_PER_DAY).cast("short").alias("slot")
+    slot = (F.col("bucket") % BARS_PER_DAY).cast("short").alias("slot")
     packed = F.collect_list(F.struct(slot, "log_return")).alias("day")
     days = bar_returns(ticks).groupBy("code", "quote_day").agg(packed)
     return materialize(days.selectExpr("code", "quote_day", "day.slot AS slots", "day.log_return AS moves"))

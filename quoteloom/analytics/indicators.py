@@ -25,7 +25,7 @@ def average_bands(ticks: DataFrame, length: int = 20, deviations: float = 2.0) -
             "spread": F.when(is_full, F.stddev_pop("value").over(frame) * deviations),
         }
 
-    bars = OrderedGroups.sliding(price_bars(ticks), ["code"], ["bar_time"], frame_statistics, reach=length).rows
+    bars = OrderedGroups.sliding(price_bars(ticks), ["code"], ["bucket"], frame_statistics, reach=length).rows
     spread = F.col("spread")
     # Summing equal values can lose their last digit, so a flat frame takes the value itself.
     average = F.when(spread == 0, F.col("value")).otherwise(F.col("mean"))
@@ -47,7 +47,7 @@ def exponential_indicators(ticks: DataFrame) -> DataFrame:
     bars = OrderedGroups.sliding(
         price_bars(ticks),
         ["code"],
-        ["bar_time"],
+        ["bucket"],
         lambda window: {"one_back": F.lag("value").over(window), "two_back": F.lag("value", 2).over(window)},
         reach=2,
     ).rows

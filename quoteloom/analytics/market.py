@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import MIN_RETURNS, bar_returns
-from quoteloom.functions.clock import bucket_number
 from quoteloom.operators.factors import leading_factor
 from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.ranking import with_median_flag
@@ -71,7 +70,7 @@ def factor_loadings(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
     )
     pieces = (
         returns.groupBy("code", "quote_day")
-        .agg(F.collect_list(F.struct(bucket_number(F.col("bar_time")).alias("bucket"), move)).alias("day"))
+        .agg(F.collect_list(F.struct("bucket", move)).alias("day"))
         .join(scales, "code")
         .select(
             "code",

@@ -30,9 +30,8 @@ def daily_volatility(ticks: DataFrame) -> DataFrame:
 def worst_drawdowns(ticks: DataFrame) -> DataFrame:
     """Each instrument's deepest fall from an earlier peak. Ties go to the earliest peak and trough."""
     time = F.col("bar_time")
-    earliness = F.lit("1970-01-01").cast("timestamp_ntz") - time
-    bars = OrderedGroups.of(price_bars(ticks), ["code"], ["bar_time"])
-    with_peaks = bars.with_running_max("peak", F.struct("value", earliness.alias("earliness"), time)).rows
+    bars = OrderedGroups.of(price_bars(ticks), ["code"], ["bucket"])
+    with_peaks = bars.with_running_max("peak", F.struct("value", (-F.col("bucket")).alias("earliness"), time)).rows
     ratio = (F.col("value") / F.col("peak.value")).alias("ratio")
     return (
         with_peaks.groupBy("code")

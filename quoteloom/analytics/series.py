@@ -5,13 +5,14 @@ Reducing ticks to five-minute bars also removes skew: however often an instrumen
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.clock import BAR_MINUTES, day_of, minutes
+from quoteloom.functions.clock import BAR_MINUTES, day_of, midnight
 from quoteloom.functions.quotes import is_sound_price, log_ratio
-from quoteloom.operators.bars import keep_latest, roll_up
+from quoteloom.operators.bars import keep_latest, roll_up_numbered
 from quoteloom.rules import MINUTES_PER_DAY
 
 BARS_PER_DAY = MINUTES_PER_DAY // BAR_MINUTES
@@ -40,40 +41,35 @@ def standing_quotes(ticks: DataFrame) -> DataFrame:
 
 
 def price_bars(ticks: DataFrame) -> DataFrame:
-    """Five-minute bars of the usable ticks: `code`, `bar_time`, `value`."""
-    return roll_up(usable_ticks(ticks)).select("code", F.col("datetime").alias("bar_time"), "value")
+    """Five-minute bars of the usable ticks: `code`, `bucket` number, `bar_time` and `value`."""
+    return roll_up_numbered(usable_ticks(ticks)).selectExpr("code", "bucket", "datetime AS bar_time", "value")
+
+
+def _day_of_bucket(bucket: Column) -> Column:
+    return F.date_add(day_of(midnight(date.min)), F.floor(bucket / BARS_PER_DAY).cast("int"))
 
 
 def with_values_at(bars: DataFrame, steps: Mapping[str, int]) -> DataFrame:
-    """Add, under each name, the value of the bar exactly that many steps later (earlier if negative).
+    """Add `quote_day` and, under each name, the value exactly that many buckets later (earlier if negative).
 
     The window covers one instrument and day. Bars near midnight are lent to the adjacent day.
     """
-    time = F.col("bar_time")
-    first_reader = day_of(time - minutes(BAR_MINUTES * max(0, *steps.values())))
-    last_reader = day_of(time - minutes(BAR_MINUTES * min(0, *steps.values())))
-    window = Window.partitionBy("code", "quote_day").orderBy(time)
-
-    def value_at(step: int) -> Column:
-        # Where bars are missing, the wanted one is fewer rows away than steps.
-        rows_away = range(1, step + 1) if step > 0 else range(step, 0)
-        wanted = time + minutes(BAR_MINUTES * step)
-        return F.coalesce(
-            *[F.when(F.lead(time, n).over(window) == wanted, F.lead("value", n).over(window)) for n in rows_away]
-        )
-
+    bucket = F.col("bucket")
+    readers = [_day_of_bucket(bucket - step) for step in (max(0, *steps.values()), min(0, *steps.values()))]
+    window = Window.partitionBy("code", "quote_day").orderBy(bucket)
+    values = {name: F.max("value").over(window.rangeBetween(step, step)) for name, step in steps.items()}
     return (
-        bars.withColumn("quote_day", F.explode(F.array_distinct(F.array(first_reader, last_reader))))
-        .withColumns({name: value_at(step) for name, step in steps.items()})
-        .where(F.col("quote_day") == day_of(time))
+        bars.withColumn("quote_day", F.explode(F.array_distinct(F.array(*readers))))
+        .withColumns(values)
+        .where(F.col("quote_day") == _day_of_bucket(bucket))
     )
 
 
 def bar_returns(ticks: DataFrame) -> DataFrame:
-    """Log returns between bars exactly five minutes apart: `code`, `quote_day`, `bar_time`, `log_return`."""
+    """The `log_return` of each bar over the one exactly five minutes earlier. Gaps are never bridged."""
     move = log_ratio(F.col("value"), F.col("previous"))
     return (
         with_values_at(price_bars(ticks), {"previous": -1})
         .where("previous IS NOT NULL")
-        .select("code", "quote_day", "bar_time", move.alias("log_return"))
+        .select("code", "quote_day", "bucket", "bar_time", move.alias("log_return"))
     )

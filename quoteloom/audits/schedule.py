@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import price_bars, quote_day
-from quoteloom.functions.clock import BAR_MINUTES, bucket_number, minutes
+from quoteloom.functions.clock import BAR_MINUTES, minutes
 from quoteloom.schemas import SERIES_KEY
 
 
@@ -55,11 +55,11 @@ def trading_sessions(ticks: DataFrame, min_share: float = 0.25, min_minutes: int
     same_day = Window.partitionBy("quote_day")
     return (
         price_bars(ticks)
-        .groupBy(quote_day("bar_time"), "bar_time")
+        .groupBy(quote_day("bar_time"), "bucket", "bar_time")
         .agg(F.count("*").alias("instruments"))
         .withColumn("is_busy", F.col("instruments") >= min_share * F.max("instruments").over(same_day))
         .where("is_busy")
-        .withColumn("stretch", bucket_number(F.col("bar_time")) - F.row_number().over(same_day.orderBy("bar_time")))
+        .withColumn("stretch", F.col("bucket") - F.row_number().over(same_day.orderBy("bucket")))
         .groupBy("quote_day", "stretch")
         .agg(
             F.min("bar_time").alias("first_bar"),

@@ -21,52 +21,58 @@ from quoteloom.session import materialize
 
 # A section opens with a JSON key that holds an object or a list, or with an HTML block that has attributes.
 # A field is a JSON key, a data attribute or an opening tag, followed by a number or time and one more
-# character. If that character opens a tag it isn't consumed, because the next token may start with it.
+# character. If that character opens a tag it isn't consumed, because the next piece may start with it.
 JSON_KEY = r'"[\w-]++"\s*+:\s*+'
 SECTION = rf"{JSON_KEY}[\[{{]|<(?:div|section|table|dl|ul)\s[^<>]++>"
 FIELD = rf'({JSON_KEY}"?|data-[\w-]++="|<[A-Za-z][^<>]*+>)([+-]?[0-9]++(?:[,.:/][0-9]++)*+)([^<]|(?=<))'
-TOKEN = rf'(?=["d<])(?:{FIELD}|{SECTION})'
+PIECE = rf'(?=["d<])(?:{FIELD}|{SECTION})'
 
+PAGE_COLUMNS = ("fetch_id", "code", "local_time")
 PRICE_TOLERANCE = 0.02
 TIME_TOLERANCE_SECONDS = 30 * 60
 
 
 def candidate_fields(pages: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
-    """One row per unreadable page and `marker`, with what stands there read as `value` and as `datetime`.
+    """One row per unreadable page and `marker`, with what stands there read as `value` and as `datetime`."""
+    text = F.col("text")
+    return materialize(
+        _first_fields(_pieces_of_unreadable_pages(pages, rules)).select(
+            *PAGE_COLUMNS,
+            "section_position",
+            F.struct("section", "start", "end").alias("marker"),
+            price_value(text).alias("value"),
+            quote_time(text, day_of(F.col("local_time")), rules.clock, rules.fix_year).alias("datetime"),
+        )
+    )
 
-    As in ordinary extraction, only the first occurrence of a section and of a field in it counts.
-    """
-    html, token, text = F.col("html"), F.col("token"), F.col("text")
+
+def _pieces_of_unreadable_pages(pages: DataFrame, rules: IngestRules) -> DataFrame:
+    """The section openings and fields of each distinct unreadable page, found in one pass over its text."""
+    html = F.col("html")
     board = between(html, rules.layout.board)
     is_unreadable = between(board, rules.layout.price).isNull() | between(board, rules.layout.label).isNull()
-    page = ["fetch_id", "code", "local_time"]
-    tokenized = identify_pages(pages, rules.clock).select(
-        *page, F.when(is_unreadable, F.regexp_extract_all(html, F.lit(TOKEN), 0)).alias("tokens")
-    )
-    start, number, end = (F.regexp_extract(F.concat(token, F.lit("<")), FIELD, group) for group in (1, 2, 3))
+    pieces = F.when(is_unreadable, F.regexp_extract_all(html, F.lit(PIECE), 0)).alias("pieces")
+    distinct = once_per_fetch(identify_pages(pages, rules.clock).select(*PAGE_COLUMNS, pieces))
+    return distinct.select(*PAGE_COLUMNS, F.posexplode("pieces").alias("position", "piece"))
 
+
+def _first_fields(pieces: DataFrame) -> DataFrame:
+    """Split fields into `start`, `text` and `end`, and give each the `section` that was opened last.
+
+    As in ordinary extraction, only the first occurrence of a section, and of a field in it, counts.
+    """
+    start, text, end = (F.regexp_extract(F.concat("piece", F.lit("<")), FIELD, group) for group in (1, 2, 3))
     in_page = Window.partitionBy("fetch_id").orderBy("position")
-    opening = F.max(F.when(text == "", F.struct("position", "token"))).over(in_page)
-    first_opening = F.min("section_position").over(Window.partitionBy("fetch_id", "section"))
+    same_section = Window.partitionBy("fetch_id", "section")
     fields = (
-        once_per_fetch(tokenized)
-        .select(*page, F.posexplode("tokens").alias("position", "token"))
-        .withColumns({"start": start, "text": number, "end": F.when(end == "", "<").otherwise(end)})
-        .withColumn("opening", opening)
-        .withColumn("section", F.coalesce("opening.token", F.lit("")))
+        pieces.withColumns({"start": start, "text": text, "end": F.when(end == "", "<").otherwise(end)})
+        .withColumn("opening", F.max(F.when(F.col("text") == "", F.struct("position", "piece"))).over(in_page))
+        .withColumn("section", F.coalesce("opening.piece", F.lit("")))
         .withColumn("section_position", F.coalesce("opening.position", F.lit(-1)))
-        .withColumn("is_first_section", F.col("section_position") == first_opening)
-        .where("is_first_section AND text <> ''")
-    )
-    return materialize(
-        top_per_group(fields, ["fetch_id", "section", "start"], ["position"], 1).select(
-            *page,
-            "section_position",
-            F.struct("section", "start", "end").alias("marker"),
-            price_value(text).alias("value"),
-            quote_time(text, day_of(F.col("local_time")), rules.clock, rules.fix_year).alias("datetime"),
-        )
+        .withColumn("first_position", F.min("section_position").over(same_section))
+        .where("section_position = first_position AND text <> ''")
     )
+    return top_per_group(fields, ["fetch_id", "section", "start"], ["position"], 1)
 
 
 def learn_markers(
@@ -77,7 +83,7 @@ def learn_markers(
     `support` counts the pages on which it agrees, and `confidence` is their smoothed share among all pages on
     which it could be checked.
     """
-    fetches = once_per_fetch(candidates.select("fetch_id", "code", "local_time"))
+    fetches = once_per_fetch(candidates.select(*PAGE_COLUMNS))
     logged = prices_in_force(fetches, ticks).where("tick_id IS NOT NULL")
     price_agrees = F.abs(F.col("value") / F.col("logged_value") - 1) <= PRICE_TOLERANCE
     time_agrees = F.abs(seconds_between(F.col("tick_time"), F.col("datetime"))) <= TIME_TOLERANCE_SECONDS

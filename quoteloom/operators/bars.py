@@ -48,16 +48,20 @@ def keep_latest(series: DataFrame) -> DataFrame:
     return latest_with_removed(series).drop("removed")
 
 
-def roll_up(series: DataFrame, width: int = BAR_MINUTES) -> DataFrame:
-    """The last-arrived row per instrument and bucket of `width` minutes, dated at the bucket's start."""
+def roll_up_numbered(series: DataFrame, width: int = BAR_MINUTES) -> DataFrame:
+    """The result of `roll_up` with each bar's `bucket` number, which rises by one from bucket to bucket."""
     return (
         series.groupBy("code", bucket_number(F.col("datetime"), width).alias("bucket"))
         .agg(*_last_arrival())
         .withColumn("datetime", bucket_time(F.col("bucket"), width))
-        .select(*SERIES_COLUMNS)
     )
 
 
+def roll_up(series: DataFrame, width: int = BAR_MINUTES) -> DataFrame:
+    """The last-arrived row per instrument and bucket of `width` minutes, dated at the bucket's start."""
+    return roll_up_numbered(series, width).select(*SERIES_COLUMNS)
+
+
 def winning_ticks(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     """The whole tick behind each bar, beside the `bar_time`. Ids are unique, so this join has no hot key."""
     return ticks.join(bars.select("id", F.col("datetime").alias("bar_time")), "id")

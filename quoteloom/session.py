@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +48,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        current = context.getCheckpointDir()
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current
         if not folder:
             if not is_local(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
             folder = "file://" + tempfile.mkdtemp(prefix="quoteloom-")
-        if not context.getCheckpointDir():
+        if not current or urlparse(folder).path.rstrip("/") not in current:
             context.setCheckpointDir(folder)
     return folder
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import factors, neighbours
 from quoteloom.operators.components import connected_components
-from quoteloom.operators.joins import MAX_BROADCAST_BYTES_SETTING, join_lookup
+from quoteloom.operators.joins import MAX_BROADCAST_BYTES_SETTING, join_as_of, join_lookup
 from quoteloom.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedGroups
+from quoteloom.operators.ranking import with_median_flag
 from quoteloom.operators.recurrence import decayed_sums
+from quoteloom.operators.runs import number_stretches
 from tests.support import assert_same_rows, at, frame, tuples
 
 
@@ -67,6 +69,30 @@ def test_the_plan_stays_small_on_a_large_cluster(configure, skewed):
     assert numbered.agg(F.max("number")).first()[0] == 10_000
 
 
+def test_medians_of_sliced_groups_are_exact(configure, skewed):
+    configure(MIN_SLICE_ROWS_SETTING, 100)
+    rows = skewed.where("x IS NOT NULL")
+    middles = with_median_flag(rows, ["key"], ["x", "position"]).where("is_middle")
+    assert_same_rows(tuples(middles.groupBy("key").avg("x")), tuples(rows.groupBy("key").agg(F.median("x"))))
+
+
+def test_a_long_span_holds_a_stretch_together_across_slices(spark, configure):
+    configure(MIN_SLICE_ROWS_SETTING, 50)
+    spans = spark.range(2000).selectExpr("'A' AS key", "10 * id AS start", "if(id = 100, 15000, 10 * id + 1) AS stop")
+    numbered = number_stretches(spans, ["key"], ["start"], "stop", max_gap=F.lit(5))
+    expected = [*range(1, 101), *[101] * 1401, *range(102, 601)]
+    assert [row.stretch for row in numbered.orderBy("start").collect()] == expected
+
+
+def test_a_state_is_carried_across_slices_that_hold_only_events(spark, configure):
+    configure(MIN_SLICE_ROWS_SETTING, 50)
+    events = spark.range(3000).selectExpr("id", "'A' AS key", "id div 1000 AS time")
+    states = spark.createDataFrame([("A", 1, "x"), ("A", 3, "y"), ("B", 0, "z")], "key string, since long, name string")
+    joined = join_as_of(events, states, ["key"], "id", event_time="time", state_time="since")
+    counts = joined.groupBy("time", "state.name").count()
+    assert_same_rows(tuples(counts), [(0, None, 1000), (1, "x", 1000), (2, "x", 1000)])
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, skewed):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     lookup = spark.createDataFrame([("hot", 1), ("2", 2)], "key string, extra int")

@@ -6,8 +6,9 @@ from quoteloom.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from quoteloom.operators.ordered import MIN_SLICE_ROWS_SETTING
 from quoteloom.queries import analytics_sql, audits_sql, bars_sql, ingest_sql, streams_sql, upkeep_sql
 from quoteloom.queries.catalog import all_queries
+from tests import scenario
 from tests.awkward import write_empty_dataset
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, run_sql, tuples, write_rows
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -37,6 +38,11 @@ def test_query_matches_sql_on_awkward_data_with_hot_groups_sliced_and_salted(spa
     assert_matches_sql(spark, awkward_folder, name)
 
 
+def test_a_query_needs_only_the_tables_that_it_uses(spark, tmp_path):
+    write_rows(tmp_path / "tick_log.parquet", scenario.TICKS)
+    assert_matches_sql(spark, str(tmp_path), "downsample_then_expire")
+
+
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory):
     return write_empty_dataset(tmp_path_factory.mktemp("empty"))

@@ -1,6 +1,5 @@
 """Streams that are stopped, resumed, and made to replay batches."""
 
-import itertools
 from datetime import date
 from pathlib import Path
 
@@ -66,6 +65,16 @@ def test_replayed_batches_change_no_live_view(spark, awkward_folder, tmp_path, v
     assert_same_rows(tuples(job.read()), tuples(run_sql(awkward_folder, statement)))
 
 
+def test_a_replay_in_order_delivers_every_row_once_in_rising_ranges(spark, awkward_folder):
+    ticks = Dataset(spark, awkward_folder).ticks
+    replay, all_ids, counts = Replay.in_order(ticks, "id"), ids(ticks), []
+    for _ in replay.deliveries():
+        arrived = ids(spark.read.option("recursiveFileLookup", "true").parquet(replay.inbox))
+        assert arrived == all_ids[: len(arrived)]
+        counts.append(len(arrived))
+    assert 0 < counts[0] < counts[1] < counts[2] == len(all_ids)
+
+
 def test_a_collector_stopped_between_append_and_refresh_resumes(spark, awkward_folder, store, tmp_path, monkeypatch):
     replay = Replay.shuffled(Dataset(spark, awkward_folder).pages, batches=2)
     inbox = Inbox(replay.inbox, str(tmp_path / "progress"), drain=True)
@@ -105,8 +114,8 @@ def test_a_moving_cutoff_bounds_the_stored_history(store, inbox):
     assert store.days() == {date(2024, 1, 5)}
 
 
-def fetches_at(*times, ids=itertools.count()):
-    return [(next(ids), "7203", fetched(time), None, None) for time in times]
+def fetches_at(*times):
+    return [(int(fetched(time).timestamp()), "7203", fetched(time), None, None) for time in times]
 
 
 def test_a_late_fetch_joins_two_sessions_across_midnight_even_after_a_stop(spark, tmp_path, monkeypatch):
