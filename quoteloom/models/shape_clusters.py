@@ -12,6 +12,9 @@ from quoteloom.analytics.shapes import day_shapes
 from quoteloom.functions.vectors import distance, norm
 from quoteloom.session import materialize, run_together
 
+# Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+K_MEANS_SETTINGS = {"solver": "row", "initSteps": 3, "maxIter": 100, "tol": 2e-3}
+
 
 def cluster_shapes(ticks: DataFrame, clusters: int = 8, attempts: int = 3) -> DataFrame:
     """Every non-flat day shape, scaled to length 1, with its `cluster`.
@@ -27,8 +30,10 @@ def cluster_shapes(ticks: DataFrame, clusters: int = 8, attempts: int = 3) -> Da
     )
     if shapes.isEmpty():
         return shapes.withColumn("cluster", F.lit(0))
-    k_means = partial(KMeans, k=clusters, predictionCol="cluster", maxIter=100, tol=1e-3)
-    fits = [partial(k_means(seed=seed).fit, shapes) for seed in range(attempts)]
+    k_means = partial(KMeans, k=clusters, predictionCol="cluster", weightCol="count", **K_MEANS_SETTINGS)
+    # Copies of a shape become one weighted point, so that they cannot crowd others out of the starting centres.
+    points = materialize(shapes.groupBy("features").count())
+    fits = [partial(k_means(seed=seed).fit, points) for seed in range(attempts)]
     best = min(run_together(ticks.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(shapes)
 

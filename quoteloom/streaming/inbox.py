@@ -16,6 +16,9 @@ class Inbox:
 
     The job handles the new files once per `interval`. With `drain`, it handles what is there and then stops.
     `max_files` limits the size of a batch; further files wait for the next.
+
+    A file must appear complete, as by a rename, and with a fresh modification time: Spark skips files that look
+    over a week older than the newest. The age of the rows inside doesn't matter.
     """
 
     folder: str

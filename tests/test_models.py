@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.models import direction, markers, tick_errors, volatility
+from quoteloom.models import direction, markers, shape_clusters, tick_errors, volatility
 from quoteloom.models.linear import LinearModel
 from quoteloom.queries import models
 from quoteloom.queries.shared_sql import RETURNS
@@ -118,6 +118,20 @@ def test_day_shapes_form_tight_clusters_around_the_saved_means(spark, any_folder
     assert np.square(result.distance).sum() <= 1.1 * least_squared_distances(points)
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_distinct_shapes_than_clusters_each_get_their_own(spark, kinds):
+    opening = at("2024-01-05 09:00")
+    rows = [
+        (100 * copy + step, f"C{copy}", 100.0 + step ** (1 + copy % kinds), opening + timedelta(hours=step))
+        for copy in range(2 * kinds - 1)
+        for step in range(12)
+    ]
+    clustered = shape_clusters.cluster_shapes(frame(spark, rows))
+    result = shape_clusters.distances_to_means(clustered, shape_clusters.mean_shapes(clustered)).toPandas()
+    assert (len(result), result.cluster.nunique()) == (2 * kinds - 1, kinds)
+    assert result.distance.max() < 1e-12
+
+
 def test_planted_feed_errors_score_above_all_sound_ticks(spark):
     chance, rows = random.Random(11), []
     for code, swing in (("CALM", 0.0003), ("WILD", 0.03)):
