@@ -27,6 +27,10 @@ class Folder:
             return set()
         return {status.getPath().getName() for status in self._files.listStatus(path)}
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._to_path(self.path, name))
+
     def mark(self, name: str) -> None:
         """Create an empty file, and the folder if need be."""
         self._files.createNewFile(self._to_path(self.path, name))

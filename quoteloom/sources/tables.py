@@ -51,7 +51,7 @@ class _Table:
         return names
 
     def _create(self) -> None:
-        if not self._entries():
+        if not self.folder.has(TABLE_MARK) and not self._entries():
             self.folder.mark(TABLE_MARK)
 
     def _read_partitions(self, names: Iterable[str]) -> DataFrame:
@@ -176,12 +176,11 @@ class DayTable(_Table):
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while its rows were being published. Every write starts here."""
-        if STAGING not in self._entries():
+        if not (self.folder.has(STAGING) and self.folder.has(TABLE_MARK)):
             return
         parent = self.folder.child(STAGING)
         for staging in map(parent.child, parent.names()):
-            marks = staging.names()
-            if StagingFolder.READY in marks and APPLIED not in marks:
+            if staging.has(StagingFolder.READY) and not staging.has(APPLIED):
                 self._publish(staging)
                 staging.mark(APPLIED)
                 log.warning("Finished an interrupted rewrite; %s is no longer needed", staging.path)
@@ -192,7 +191,10 @@ class DayTable(_Table):
         self.drop_days(self.days_before(cutoff))
 
     def drop_days(self, days: Iterable[Day]) -> None:
-        """Delete all rows of `days` without reading them, by overwriting each partition with nothing."""
+        """Delete all rows of `days` without reading them, by overwriting each partition with nothing.
+
+        Spark lists the table anew after each day, so a daily sweep is cheaper than a rare one.
+        """
         self.recover()
         doomed = self.days() & set(days)
         if not doomed:
