@@ -10,6 +10,12 @@ from quoteloom.session import materialize, parallelism
 
 MAX_BROADCAST_BYTES_SETTING = "spark.quoteloom.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
+# About what one id takes in a broadcast hash table.
+BYTES_PER_ID = 32
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -18,9 +24,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     The lookup is measured, and broadcast if it is small. Otherwise the rows of each hot key are dealt out
     over several tasks by the hash of `spread_by`, and that key's lookup row is repeated for each.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit:
+    if size <= _broadcast_limit(rows):
         return rows.join(F.broadcast(lookup), key)
 
     hot, salts = F.broadcast(_salts_for_hot_keys(rows, key)), F.coalesce("_salts", F.lit(1))
@@ -36,6 +41,18 @@ def _salts_for_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return sizes.select(key, F.ceil(F.col("count") / share).alias("_salts")).where("_salts > 1")
 
 
+def without_known_ids(rows: DataFrame, known: DataFrame, column: str, row_count: int) -> DataFrame:
+    """Those of `rows`, which are `row_count` many, whose id doesn't occur in `known`.
+
+    An anti-join can only broadcast its right side, so a small batch would have a large table shuffled. If the
+    batch's ids are few enough to broadcast, that table is cut down to the matches while it is scanned.
+    """
+    known = known.select(column)
+    if row_count * BYTES_PER_ID <= _broadcast_limit(rows):
+        known = known.join(F.broadcast(rows.select(column)), column, "left_semi")
+    return rows.join(known, column, "left_anti")
+
+
 def join_as_of(
     events: DataFrame, states: DataFrame, keys: Sequence[str], event_id: str, event_time: str, state_time: str
 ) -> DataFrame:

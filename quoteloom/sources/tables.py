@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from quoteloom.functions.clock import day_of, midnight
+from quoteloom.operators.joins import without_known_ids
 from quoteloom.schemas import SERIES
 from quoteloom.sources.folders import Folder, StagingFolder
 
@@ -131,18 +132,18 @@ class DayTable(_Table):
     def append_new(self, rows: DataFrame, same_day: bool = False) -> set[Day]:
         """Add those of `rows` whose id isn't stored yet, and return the days of all `rows`.
 
-        `rows` is read twice and must not repeat an id. Ids rise with arrival, so searching only their range
+        `rows` is read repeatedly and must not repeat an id. Ids rise with arrival, so searching only their range
         lets Parquet skip older files by their statistics. Set `same_day` if a stored id can only belong to an
         exact copy; other days then aren't even listed.
         """
         self.recover()
         ids = F.col(self.id_column)
-        ranges = rows.groupBy(self._day()).agg(F.min(ids), F.max(ids)).collect()
+        ranges = rows.groupBy(self._day()).agg(F.min(ids), F.max(ids), F.count("*")).collect()
         if not ranges:
             return set()
-        days, lows, highs = zip(*ranges)
-        stored = self.read(days if same_day else None).select(ids).where(ids.between(min(lows), max(highs)))
-        self.append(rows.join(stored, self.id_column, "left_anti"))
+        days, lows, highs, counts = zip(*ranges)
+        stored = self.read(days if same_day else None).where(ids.between(min(lows), max(highs)))
+        self.append(without_known_ids(rows, stored, self.id_column, sum(counts)))
         return set(days)
 
     def rewrite(self, days: Iterable[Day] | None, change: Change, may_empty_days: bool = False) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import factors, neighbours
 from quoteloom.operators.components import connected_components
-from quoteloom.operators.joins import MAX_BROADCAST_BYTES_SETTING, join_as_of, join_lookup
+from quoteloom.operators.joins import MAX_BROADCAST_BYTES_SETTING, join_as_of, join_lookup, without_known_ids
 from quoteloom.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedGroups
 from quoteloom.operators.ranking import with_median_flag
 from quoteloom.operators.recurrence import decayed_sums
@@ -103,6 +103,16 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, configure, skewed):
         assert_same_rows(tuples(joined), tuples(skewed.join(lookup, "key")))
 
 
+def test_known_ids_are_thinned_out_before_the_shuffle_only_for_a_small_batch(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    batch, known = spark.range(9_990, 10_005), spark.range(10_000)
+    for limit, is_broadcast in ((1000, True), (100, False)):
+        configure(MAX_BROADCAST_BYTES_SETTING, limit)
+        new = without_known_ids(batch, known, "id", row_count=15)
+        assert ("BroadcastHashJoin" in new._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+        assert_same_rows(tuples(new), tuples(spark.range(10_000, 10_005)))
+
+
 @pytest.mark.parametrize("decay", [0.25, 0.8, 0.999, 1.0])
 def test_decayed_sums_equal_the_recurrence_across_full_and_missing_days(spark, decay):
     chance = random.Random(3)
