@@ -11,6 +11,8 @@ from quoteloom.cli.options import (
     DATABASE,
     INBOX,
     RULES,
+    SESSION,
+    SITE,
     STORE,
     UTC_OFFSET,
     Options,
@@ -19,37 +21,44 @@ from quoteloom.cli.options import (
     inbox_from,
     path_option,
     rules_from,
+    site_from,
     store_from,
 )
+from quoteloom.models import markers
 from quoteloom.models.forecasters import FORECASTERS
 from quoteloom.models.linear import LinearModel
-from quoteloom.plans import collector, exports, retention
+from quoteloom.operators.quotes import find_corrections
+from quoteloom.plans import collector, exports, repair, retention
 from quoteloom.plans import database as database_jobs
 from quoteloom.plans import refresh as bar_jobs
 from quoteloom.plans.ingest import ingest_pages, ingest_raw_quotes
 from quoteloom.queries.catalog import all_queries
-from quoteloom.schemas import PAGES, RAW_QUOTES, SERIES
+from quoteloom.rules import MarketClock
+from quoteloom.schemas import INSTRUMENTS, PAGES, RAW_QUOTES, SERIES
 from quoteloom.sources.dataset import read_parquet
 from quoteloom.sources.store import BAR_TABLES, quarantine_at
 from quoteloom.streaming.collector import start_page_collector, start_rollup, start_tick_collector
 from quoteloom.streaming.feeds import BarPublications, PriceAlerts, QuoteBoard
 from quoteloom.streaming.monitors import FailureRates, PollingSessions
+from quoteloom.streaming.polling import start_polling
 
 Command = Callable[[SparkSession, Namespace], None]
 
 COMMANDS: dict[str, tuple[Command, Options]] = {}
 BAR_WRITERS = {"upsert": bar_jobs.upsert_bars, "append": bar_jobs.append_bars}
-LIVE_VIEWS = {
-    "board": QuoteBoard,
+GROWING_VIEWS = {
     "alerts": PriceAlerts,
     "publications": BarPublications,
     "sessions": PollingSessions,
     "failure-rates": FailureRates,
 }
+LIVE_VIEWS = {"board": QuoteBoard, **GROWING_VIEWS}
 
 PAGE_INPUT = path_option("--pages", "Parquet file or folder of captured pages") | RULES
+RAW_INPUT = path_option("--raw-quotes", "Parquet file or folder of raw quotes") | RULES
 OUTPUT = path_option("--output", "folder for the result")
 CUTOFF = day_option("--cutoff", "first day to keep")
+DAYS = {"--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these days (default: all)"}}
 FORECASTER = {"forecaster": {"choices": FORECASTERS}} | path_option("--model", "folder of the model") | STORE
 BAR_MODE = {"--bars": {"choices": BAR_WRITERS, "default": "upsert", "help": "append leaves work for deduplicate"}}
 
@@ -76,7 +85,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_pages(read_parquet(spark, args.pages, PAGES), store_from(spark, args), rules_from(args))
 
 
-@command(path_option("--raw-quotes", "Parquet file or folder of raw quotes") | RULES | STORE)
+@command(RAW_INPUT | STORE)
 def append(spark: SparkSession, args: Namespace) -> None:
     """Append raw quotes to the tick log, and quarantine those that fail."""
     ingest_raw_quotes(read_parquet(spark, args.raw_quotes, RAW_QUOTES), store_from(spark, args), rules_from(args))
@@ -95,7 +104,7 @@ def daily_cycle(spark: SparkSession, args: Namespace) -> None:
     collector.run_daily_cycle(pages, store_from(spark, args), args.cutoff, rules_from(args))
 
 
-@command(STORE | {"--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these days (default: all)"}})
+@command(STORE | DAYS)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Refresh both bar tables from the tick log."""
     bar_jobs.refresh_bars(store_from(spark, args), args.days)
@@ -107,12 +116,12 @@ def refresh_from(spark: SparkSession, args: Namespace) -> None:
     bar_jobs.refresh_bars_from(read_parquet(spark, args.source, SERIES), store_from(spark, args))
 
 
-@command(STORE)
+@command(STORE | DAYS)
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Remove superseded and replayed rows from both bar tables."""
     store = store_from(spark, args)
     for name in BAR_TABLES:
-        bar_jobs.deduplicate(store.series[name])
+        bar_jobs.deduplicate(store.series[name], args.days)
 
 
 @command(STORE | day_option("--first-day", "first day to rebuild") | day_option("--last-day", "last day to rebuild"))
@@ -122,12 +131,47 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     bar_jobs.rebuild_days(store.ticks.read(), store.five_minute, args.first_day, args.last_day)
 
 
+@command(PAGE_INPUT | RAW_INPUT | STORE | OUTPUT)
+def reprocess(spark: SparkSession, args: Namespace) -> None:
+    """List the ticks that archived pages and raw quotes would add to the log or correct in it."""
+    pages, raw_quotes = read_parquet(spark, args.pages, PAGES), read_parquet(spark, args.raw_quotes, RAW_QUOTES)
+    corrections = find_corrections(pages, raw_quotes, store_from(spark, args).ticks.read(), rules_from(args))
+    exports.export_table(corrections, args.output)
+
+
+@command(path_option("--corrections", "ticks as they should be, such as reprocess lists them") | STORE)
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Apply corrections to the tick log, and mend the bars that they affect."""
+    repair.apply_corrections(read_parquet(spark, args.corrections, SERIES), store_from(spark, args))
+
+
+@command(PAGE_INPUT | STORE | path_option("--model", "new folder for the learned markers"))
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Learn the markers of redesigned pages, and release the quarantined fetches that they make readable."""
+    store = store_from(spark, args)
+    candidates = markers.candidate_fields(read_parquet(spark, args.pages, PAGES), rules_from(args))
+    learned = exports.export_table(markers.learn_markers(candidates, store.ticks.read()), args.model)
+    repair.release_quarantine(markers.recover_quotes(candidates, learned), store)
+
+
 @command(STORE | CUTOFF)
 def sweep(spark: SparkSession, args: Namespace) -> None:
     """Delete all ticks and bars dated before a cutoff."""
     retention.sweep(store_from(spark, args), args.cutoff)
 
 
+@command(STORE | CUTOFF)
+def sweep_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Delete the rejects that were fetched before a cutoff."""
+    retention.sweep_tables({"rejects": store_from(spark, args).rejects}, args.cutoff)
+
+
+@command({"view": {"choices": GROWING_VIEWS}} | path_option("--folder", "output folder of watch") | CUTOFF)
+def sweep_view(spark: SparkSession, args: Namespace) -> None:
+    """Delete the days before a cutoff from a stopped live view, and from its record of the fetches seen."""
+    retention.sweep_tables(GROWING_VIEWS[args.view](spark, args.folder).history, args.cutoff)
+
+
 @command(
     STORE
     | day_option("--minutes-from", "first day to keep as one-minute bars")
@@ -151,6 +195,12 @@ def refresh_database(spark: SparkSession, args: Namespace) -> None:
     database_jobs.refresh_database(database_from(spark, args))
 
 
+@command(DATABASE | STORE)
+def archive_database(spark: SparkSession, args: Namespace) -> None:
+    """Copy a relational database's new ticks into a store, and refresh the store's bars."""
+    database_jobs.archive_database(database_from(spark, args), store_from(spark, args))
+
+
 @command(DATABASE | CUTOFF)
 def sweep_database(spark: SparkSession, args: Namespace) -> None:
     """Delete all ticks and bars dated before a cutoff from a relational database."""
@@ -173,6 +223,14 @@ def export_bars(spark: SparkSession, args: Namespace) -> None:
         exports.export_ordered_bars(ticks, args.output)
 
 
+@command(path_option("--instruments", "Parquet file or folder with a column code") | SITE | SESSION | INBOX)
+def poll(spark: SparkSession, args: Namespace) -> None:
+    """Capture every instrument's quote page into an inbox, throughout the polling session."""
+    instruments = read_parquet(spark, args.instruments, INSTRUMENTS)
+    clock = MarketClock(args.utc_offset, args.session_start, args.session_end)
+    start_polling(instruments, site_from(args), inbox_from(args), clock).awaitTermination()
+
+
 @command(INBOX | STORE | RULES | BAR_MODE | {"--no-bars": {"action": "store_true", "help": "only log and quarantine"}})
 def stream_pages(spark: SparkSession, args: Namespace) -> None:
     """Keep the tick log and both bar tables current as pages arrive."""
@@ -185,8 +243,7 @@ def stream_ticks(spark: SparkSession, args: Namespace) -> None:
     """Keep the tick log and both bar tables current as ticks arrive, optionally with retention."""
 
     def first_kept_day() -> date:
-        market_time = datetime.now(UTC) + timedelta(minutes=args.utc_offset)
-        return market_time.date() - timedelta(days=args.keep_days)
+        return MarketClock(args.utc_offset).reading_at(datetime.now(UTC)).date() - timedelta(days=args.keep_days)
 
     cutoff = None if args.keep_days is None else first_kept_day
     start_tick_collector(inbox_from(args), store_from(spark, args), cutoff, BAR_WRITERS[args.bars]).awaitTermination()

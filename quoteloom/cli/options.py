@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from quoteloom.rules import DEFAULT_CLOCK, IngestRules, Markers, MarketClock, PageLayout
 from quoteloom.sources.database import TABLE_NAMES, Database, DatabaseStore
 from quoteloom.sources.dataset import TABLE_PLACES
+from quoteloom.sources.site import Site
 from quoteloom.sources.store import QuoteStore
 from quoteloom.streaming.inbox import Inbox
 
@@ -47,10 +48,13 @@ def store_from(spark: SparkSession, args: Namespace) -> QuoteStore:
 
 
 UTC_OFFSET: Options = {"--utc-offset": {"type": int, "default": DEFAULT_CLOCK.utc_offset_minutes, "metavar": "MINUTES"}}
-RULES: Options = {
+SESSION: Options = {
     **UTC_OFFSET,
     "--session-start": {"type": minute_of_day, "default": DEFAULT_CLOCK.session_start, "metavar": "HH:MM"},
     "--session-end": {"type": minute_of_day, "default": DEFAULT_CLOCK.session_end, "metavar": "HH:MM"},
+}
+RULES: Options = {
+    **SESSION,
     "--close": {"type": time.fromisoformat, "default": DEFAULT_CLOCK.close, "metavar": "HH:MM"},
     "--any-hour": {"action": "store_true", "help": "also take pages fetched outside the session"},
     "--any-second": {"action": "store_true", "help": "also take pages fetched in mid-minute"},
@@ -85,6 +89,18 @@ def inbox_from(args: Namespace) -> Inbox:
     return Inbox(args.inbox, args.checkpoint, args.interval, args.drain, args.max_files)
 
 
+SITE: Options = {
+    "--site": {"required": True, "metavar": "URL", "help": "address of a quote page, ending in /quote/{code}.T"},
+    "--timeout": {"type": float, "default": Site.timeout_seconds, "metavar": "SECONDS"},
+    "--requests-per-task": {"type": int, "default": Site.requests_per_task},
+}
+
+
+def site_from(args: Namespace) -> Site:
+    """The site named by `SITE`."""
+    return Site(args.site, args.timeout, args.requests_per_task)
+
+
 DATABASE: Options = {
     "--url": {"help": "JDBC address (default: the environment variable DATABASE_URL)"},
     "--connections": {"type": int, "default": Database.connections},

@@ -68,16 +68,17 @@ def upsert_with_report(fresh: DataFrame, table: DayTable) -> DataFrame:
     return report
 
 
-def deduplicate(table: DayTable) -> DataFrame:
+def deduplicate(table: DayTable, days: Collection[Day] | None = None) -> DataFrame:
     """Leave each key only its highest id, and return the kept bars with the number of rows `removed`.
 
-    Days without a duplicate are not rewritten.
+    Only the given `days`, or all, are read, and of those only the ones with a duplicate are rewritten.
     """
     with step(f"deduplicate {table.path}"):
         table.recover()
-        report = materialize(bars.latest_with_removed(table.read()))
-        days = table.days_of(report.where("removed > 0"))
-        table.rewrite(days, lambda _: table.on_days(report, days))
+        report = materialize(bars.latest_with_removed(table.read(days)))
+        dirty_days = table.days_of(report.where("removed > 0"))
+        if dirty_days:
+            table.rewrite(dirty_days, lambda _: table.on_days(report, dirty_days))
     return report
 
 

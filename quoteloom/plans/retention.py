@@ -1,29 +1,35 @@
 """Bounding the stored history. Rows at the cutoff, in the future or without a time always stay."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
 from quoteloom.operators import bars
 from quoteloom.plans.steps import StepFailedError, step
-from quoteloom.sources.database import DatabaseStore
+from quoteloom.sources.database import DatabaseStore, DatabaseTable
 from quoteloom.sources.store import QuoteStore
+from quoteloom.sources.tables import DayTable
 
 
 def sweep(store: QuoteStore | DatabaseStore, cutoff: date) -> None:
     """Delete all ticks and bars dated before `cutoff`, without reading any of them into Spark.
 
-    Every table is tried, and the failures are then raised together. Ticks go first, so that a refresh after
-    a stopped sweep cannot bring expired bars back.
+    Ticks go first, so that a refresh after a stopped sweep cannot bring expired bars back.
     """
+    sweep_tables(store.series, cutoff)
+
+
+def sweep_tables(tables: Mapping[str, DayTable | DatabaseTable], cutoff: date) -> None:
+    """Delete the days before `cutoff` from each table in turn. All are tried before the failures are raised."""
     failures = []
-    for name, table in store.series.items():
+    for name, table in tables.items():
         try:
             with step(f"sweep {name}"):
                 table.drop_before(cutoff)
         except StepFailedError as failure:
             failures.append(failure)
     if failures:
-        raise ExceptionGroup(f"{len(failures)} of {len(store.series)} tables could not be swept", failures)
+        raise ExceptionGroup(f"{len(failures)} of {len(tables)} tables could not be swept", failures)
 
 
 def downsample(store: QuoteStore, minutes_from: date, ticks_from: date) -> None:

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.operators.bars import unexpired
-from quoteloom.plans import collector, refresh, retention
+from quoteloom.plans import collector, refresh, repair, retention
 from quoteloom.plans.database import refresh_database
+from quoteloom.plans.ingest import ingest_pages
+from quoteloom.queries.ingest import reprocess_captures
+from quoteloom.queries.models import relearn_markers
 from quoteloom.queries.workspace import empty_store, store_with
 from quoteloom.session import materialize, run_together
 from quoteloom.sources.database import Database, DatabaseStore
@@ -105,6 +108,30 @@ def downsample_then_expire(
     return store.read().withColumnRenamed("table_name", "tier")
 
 
+def repair_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All three tables after the to-do list of `reprocess_captures` has been worked off.
+
+    Missed ticks are logged, misdated closes move to their true day, and the bars of the days concerned follow.
+    """
+    store = store_with(spark, **Dataset(spark, folder).series)
+    repair.apply_corrections(reprocess_captures(spark, folder), store)
+    return store.read()
+
+
+def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The fate of every rejected page once the quotes that `relearn_markers` rescues are let into the store.
+
+    A page that `is_released` has the value and time that were read from it. The others stay in the quarantine.
+    """
+    data = Dataset(spark, folder)
+    store = store_with(spark, **data.series)
+    ingest_pages(data.pages, store)
+    released = repair.release_quarantine(relearn_markers(spark, folder), store)
+    freed = released.selectExpr("id AS fetch_id", "code", "reason", "true AS is_released", "value", "datetime")
+    held = store.rejects.read().selectExpr("fetch_id", "code", "reason", "false AS is_released")
+    return freed.unionByName(held, allowMissingColumns=True)
+
+
 def database_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the tables into a relational database, refresh both bar tables there, and read them back.
 

@@ -1,18 +1,41 @@
 """The results of `quoteloom.queries.upkeep`, stated in DuckDB's SQL."""
 
+from collections.abc import Callable
+
+from quoteloom.queries.ingest_sql import REPROCESS_CAPTURES
 from quoteloom.queries.shared_sql import BUCKET, PAGE_TICKS, UNEXPIRED, labelled, latest
 
 
-def _refreshed(ticks: str) -> str:
-    """Both stored bar tables after a refresh from `ticks`."""
-    minute_rows = f"(SELECT *, 1 AS fresh FROM {ticks} UNION ALL SELECT *, 0 FROM minute_bar_store)"
-    one_minute = latest(minute_rows, tie_break=", fresh DESC")
-    bucket_rows = f"""(
+def _merged_minutes(ticks: str, stored: str) -> str:
+    """The `stored` one-minute bars after an upsert of `ticks`."""
+    return latest(f"(SELECT *, 1 AS fresh FROM {ticks} UNION ALL SELECT *, 0 FROM {stored})", tie_break=", fresh DESC")
+
+
+def _merged_buckets(one_minute: str, stored: str) -> str:
+    """The `stored` five-minute bars after an upsert of `one_minute`."""
+    rows = f"""(
         SELECT *, 1 AS fresh, datetime AS origin, {BUCKET} AS bucket FROM {one_minute}
         UNION ALL
-        SELECT *, 0, datetime, datetime FROM five_minute_bar_store
+        SELECT *, 0, datetime, datetime FROM {stored}
+    )"""
+    return latest(rows, "bucket", ", fresh DESC, origin DESC")
+
+
+def _refreshed(ticks: str) -> str:
+    """Both stored bar tables after a refresh from `ticks`."""
+    one_minute = _merged_minutes(ticks, "minute_bar_store")
+    return labelled(one_minute=one_minute, five_minute=_merged_buckets(one_minute, "five_minute_bar_store"))
+
+
+def _mended(stored: str, finer: str, merged: Callable[[str, str], str]) -> str:
+    """A bar table without the ids of `corrections`, refreshed from `finer` on the days that they leave or enter."""
+    touched = f"""coalesce(datetime::DATE::TEXT, 'none') IN (
+        SELECT coalesce(datetime::DATE::TEXT, 'none')
+        FROM (FROM corrections UNION ALL FROM {stored} SEMI JOIN corrections USING (id))
     )"""
-    return labelled(one_minute=one_minute, five_minute=latest(bucket_rows, "bucket", ", fresh DESC, origin DESC"))
+    kept = f"(FROM {stored} WHERE {touched} AND id NOT IN (SELECT id FROM corrections))"
+    refreshed = merged(f"(FROM {finer} WHERE {touched})", kept)
+    return f"(FROM {stored} WHERE NOT {touched} UNION ALL FROM {refreshed})"
 
 
 COLLECT_QUOTES = f"""
@@ -66,3 +89,11 @@ DOWNSAMPLE_THEN_EXPIRE = labelled(
     one_minute=latest("(SELECT * FROM tick_log WHERE datetime >= '2024-01-05' AND datetime < '2024-01-11')"),
     five_minute=latest("(SELECT * FROM tick_log WHERE datetime < '2024-01-05')", BUCKET),
 )
+
+REPAIR_FROM_ARCHIVE = f"""
+WITH corrections AS (SELECT * EXCLUDE (action) FROM ({REPROCESS_CAPTURES})),
+    ticks AS (FROM corrections UNION ALL FROM tick_log ANTI JOIN corrections USING (id)),
+    one_minute AS {_mended("minute_bar_store", "ticks", _merged_minutes)},
+    five_minute AS {_mended("five_minute_bar_store", "one_minute", _merged_buckets)}
+{labelled(ticks="ticks", one_minute="one_minute", five_minute="five_minute")}
+"""

@@ -1,7 +1,7 @@
 """Settings that say how a quote page is laid out and when its market is polled."""
 
 from dataclasses import dataclass
-from datetime import time
+from datetime import datetime, time, timedelta, timezone
 
 MINUTES_PER_DAY = 24 * 60
 
@@ -48,6 +48,15 @@ class MarketClock:
         if not 0 <= self.session_start <= self.session_end < MINUTES_PER_DAY:
             raise ValueError("the session must start and end within one day, in that order")
 
+    def reading_at(self, instant: datetime) -> datetime:
+        """What the market's clock shows at an instant."""
+        return instant.astimezone(timezone(timedelta(minutes=self.utc_offset_minutes))).replace(tzinfo=None)
+
+    def is_polling(self, instant: datetime) -> bool:
+        """Whether an instant lies in the polling session."""
+        reading = self.reading_at(instant)
+        return self.session_start <= reading.hour * 60 + reading.minute <= self.session_end
+
 
 @dataclass(frozen=True)
 class IngestRules:

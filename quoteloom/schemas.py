@@ -2,6 +2,9 @@
 
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType, TimestampType
 
+# The instruments to poll. Any table with a code will do, and codes may repeat.
+INSTRUMENTS = StructType().add("code", StringType())
+
 # One quote page as fetched. Rows with the same fetch_id are redeliveries of one page.
 PAGES = (
     StructType()

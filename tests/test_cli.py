@@ -1,14 +1,18 @@
 """The commands, as an operator would chain them."""
 
+from datetime import date
+
 import pytest
 
 from quoteloom.cli import main
 from quoteloom.queries import bars_sql, ingest_sql, streams_sql, upkeep_sql
-from quoteloom.sources.database import Database
+from quoteloom.schemas import PAGES
+from quoteloom.sources.database import TABLE_NAMES, Database
 from quoteloom.sources.store import BAR_TABLES, QuoteStore
 from quoteloom.streaming.feeds import QuoteBoard
+from quoteloom.streaming.monitors import FailureRates
 from tests import scenario
-from tests.support import assert_same_rows, frame, ids, run_sql, tuples
+from tests.support import assert_same_rows, fetched, frame, ids, page_url, run_sql, tuples, write_rows
 
 
 @pytest.fixture
@@ -88,6 +92,39 @@ def test_refresh_database_takes_its_address_from_the_environment(spark, run, mon
     assert ids(database.load(dbtable="c")) == scenario.FIVE_MINUTE_IDS[1:]
 
 
+def test_an_archive_keeps_what_a_sweep_takes_from_the_database(spark, run, store):
+    database = Database.embedded(spark)
+    for table in TABLE_NAMES:
+        database.write(table, frame(spark, []))
+    for batch in (scenario.FIRST_BATCH, scenario.SECOND_BATCH):
+        database.write(TABLE_NAMES[0], frame(spark, batch), mode="append")
+        run(f"archive-database --url {database.url} --store HERE/store")
+        run(f"sweep-database --url {database.url} --cutoff 2024-01-05")
+    expected = [list(range(1, 10)), scenario.ONE_MINUTE_IDS, scenario.FIVE_MINUTE_IDS]
+    assert [ids(table.read()) for table in store.series.values()] == expected
+
+
+def test_once_corrections_are_applied_the_archive_has_none_left(spark, run, expect, tmp_path):
+    archive = "--pages DATA/page_captures.parquet --raw-quotes DATA/raw_quotes.parquet --store HERE/store"
+    run("load ticks --source DATA/tick_log.parquet --store HERE/store")
+    run(f"reprocess {archive} --output HERE/before")
+    expect(spark.read.parquet(str(tmp_path / "before")), ingest_sql.REPROCESS_CAPTURES)
+    run("correct --corrections HERE/before --store HERE/store")
+    run(f"reprocess {archive} --output HERE/after")
+    assert spark.read.parquet(str(tmp_path / "after")).isEmpty()
+
+
+def test_the_quarantine_and_live_views_can_be_swept(spark, run, store, tmp_path):
+    failed = [(day, page_url("7203"), fetched(f"2024-01-0{day} 10:00"), None) for day in (4, 5)]
+    write_rows(tmp_path / "inbox/pages.parquet", failed, PAGES)
+    run("ingest --pages HERE/inbox --store HERE/store")
+    run("watch failure-rates --inbox HERE/inbox --checkpoint HERE/progress --drain --output HERE/rates")
+    run("sweep-quarantine --store HERE/store --cutoff 2024-01-05")
+    run("sweep-view failure-rates --folder HERE/rates --cutoff 2024-01-05")
+    rates = FailureRates(spark, str(tmp_path / "rates"))
+    assert store.rejects.days() == rates.table.days() == rates.ledger.table.days() == {date(2024, 1, 5)}
+
+
 def test_a_query_reads_a_store_and_writes_its_result(spark, run, store, tmp_path):
     store.ticks.append(frame(spark, scenario.TICKS))
     run("query five_minute_bars --data HERE/store --output HERE/bars")

@@ -66,6 +66,12 @@ def test_a_repeated_upsert_and_a_repeated_deduplication_change_nothing(spark, st
         assert ids(store.one_minute.read()) == scenario.ONE_MINUTE_IDS
 
 
+def test_a_deduplication_of_some_days_leaves_the_others_as_they_are(spark, store):
+    store.load({"one_minute": frame(spark, scenario.FIRST_BATCH * 2)})
+    refresh.deduplicate(store.one_minute, [CUTOFF])
+    assert ids(store.one_minute.read()) == [1, *scenario.FIRST_ONE_MINUTE_IDS]
+
+
 def test_appended_bars_read_like_upserted_ones_and_equal_them_once_deduplicated(spark, store):
     for batch in (scenario.SECOND_BATCH, scenario.FIRST_BATCH, scenario.FIRST_BATCH):
         refresh.append_bars(frame(spark, batch), store)
