@@ -46,13 +46,13 @@ Command = Callable[[SparkSession, Namespace], None]
 
 COMMANDS: dict[str, tuple[Command, Options]] = {}
 BAR_WRITERS = {"upsert": bar_jobs.upsert_bars, "append": bar_jobs.append_bars}
-GROWING_VIEWS = {
+LIVE_VIEWS = {
+    "board": QuoteBoard,
     "alerts": PriceAlerts,
     "publications": BarPublications,
     "sessions": PollingSessions,
     "failure-rates": FailureRates,
 }
-LIVE_VIEWS = {"board": QuoteBoard, **GROWING_VIEWS}
 
 PAGE_INPUT = path_option("--pages", "Parquet file or folder of captured pages") | RULES
 RAW_INPUT = path_option("--raw-quotes", "Parquet file or folder of raw quotes") | RULES
@@ -128,7 +128,8 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Build a range of days of the five-minute table anew from the tick log."""
     store = store_from(spark, args)
-    bar_jobs.rebuild_days(store.ticks.read(), store.five_minute, args.first_day, args.last_day)
+    ticks = store.ticks.read(store.ticks.days_between(args.first_day, args.last_day))
+    bar_jobs.rebuild_days(ticks, store.five_minute, args.first_day, args.last_day)
 
 
 @command(PAGE_INPUT | RAW_INPUT | STORE | OUTPUT)
@@ -160,18 +161,6 @@ def sweep(spark: SparkSession, args: Namespace) -> None:
     retention.sweep(store_from(spark, args), args.cutoff)
 
 
-@command(STORE | CUTOFF)
-def sweep_quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Delete the rejects that were fetched before a cutoff."""
-    retention.sweep_tables({"rejects": store_from(spark, args).rejects}, args.cutoff)
-
-
-@command({"view": {"choices": GROWING_VIEWS}} | path_option("--folder", "output folder of watch") | CUTOFF)
-def sweep_view(spark: SparkSession, args: Namespace) -> None:
-    """Delete the days before a cutoff from a stopped live view, and from its record of the fetches seen."""
-    retention.sweep_tables(GROWING_VIEWS[args.view](spark, args.folder).history, args.cutoff)
-
-
 @command(
     STORE
     | day_option("--minutes-from", "first day to keep as one-minute bars")

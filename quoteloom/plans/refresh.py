@@ -86,6 +86,6 @@ def rebuild_days(ticks: DataFrame, table: DayTable, first_day: date, last_day: d
     """Throw away the five-minute bars of a range of days and build them anew. Other days aren't touched."""
     with step(f"rebuild {first_day} to {last_day}"):
         table.recover()
-        days = {day for day in table.days() if day and first_day <= day <= last_day}
+        days = table.days_between(first_day, last_day)
         rebuilt = bars.roll_up(ticks.where(within_days(F.col("datetime"), first_day, last_day)))
         table.rewrite(days, lambda _: rebuilt, may_empty_days=True)

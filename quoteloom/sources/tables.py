@@ -104,6 +104,10 @@ class DayTable(_Table):
         """The stored days earlier than `cutoff`. The day `None` is never earlier."""
         return {day for day in self.days() if day is not None and day < cutoff}
 
+    def days_between(self, first_day: date, last_day: date) -> set[Day]:
+        """The stored days from `first_day` through `last_day`."""
+        return {day for day in self.days() if day is not None and first_day <= day <= last_day}
+
     def days_of(self, rows: DataFrame) -> set[Day]:
         """The days to which `rows` belong in this table."""
         return {day for (day,) in rows.select(self._day()).distinct().collect()}

@@ -66,11 +66,6 @@ class _ConsecutiveTicks(ABC):
         self.table = table
         self._last_ticks = SnapshotTable(table.spark, f"{folder}/last_ticks", SERIES)
 
-    @property
-    def history(self) -> dict[str, DayTable]:
-        """The tables that grow with time, for `retention.sweep_tables`."""
-        return {"feed": self.table}
-
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Follow the ticks that arrive in `inbox`."""
         return inbox.start(inbox.read(self.table.spark, SERIES), self.handle)

@@ -85,11 +85,6 @@ class PollingSessions:
         self.gap_minutes = gap_minutes
         self.rules = rules
 
-    @property
-    def history(self) -> dict[str, DayTable]:
-        """The tables that grow with time, for `retention.sweep_tables`."""
-        return {"sessions": self.table, "ledger": self.ledger.table}
-
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Follow the raw quotes that arrive in `inbox`, in any order."""
         return inbox.start(inbox.read(self.table.spark, RAW_QUOTES), _with_batch_names(self.handle))
@@ -148,11 +143,6 @@ class FailureRates:
         self.slide_minutes = slide_minutes
         self.rules = rules
 
-    @property
-    def history(self) -> dict[str, DayTable]:
-        """The tables that grow with time, for `retention.sweep_tables`."""
-        return {"windows": self.table, "ledger": self.ledger.table}
-
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Follow the pages that arrive in `inbox`, in any order."""
         return inbox.start(inbox.read(self.table.spark, PAGES), _with_batch_names(self.handle))
