@@ -50,6 +50,12 @@ def minute_of_day(time: Column) -> Column:
     return F.hour(time) * 60 + F.minute(time)
 
 
+def whole_second(time: Column) -> Column:
+    """A wall-clock time without its fraction of a second."""
+    micros = F.call_function("div", time - midnight(date.min), _microsecond())
+    return time - _microsecond() * (micros % MICROS_PER_SECOND)
+
+
 def in_session(time: Column, clock: MarketClock) -> Column:
     """Whether `time` lies in a polling minute. The session's last minute counts to its end."""
     return minute_of_day(time).between(clock.session_start, clock.session_end)

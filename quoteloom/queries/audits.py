@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.audits import feed, fetches, schedule, sketches, tables
+from quoteloom.audits import agreement, feed, fetches, schedule, sketches, tables
 from quoteloom.operators import tokens
 from quoteloom.operators.quotes import validate_raw_quotes
 from quoteloom.plans.exports import export_table
@@ -80,6 +80,16 @@ def polling_yield(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.yield_by_second(validate_raw_quotes(Dataset(spark, folder).raw_quotes))
 
 
+def fetch_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Where redundant collectors contradict each other: one instrument and second, but different quotes."""
+    return agreement.conflicting_fetches(validate_raw_quotes(Dataset(spark, folder).raw_quotes))
+
+
+def close_confirmation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the collector caught each day's real close, judged by what the site showed for it on later days."""
+    return agreement.confirm_closes(Dataset(spark, folder).raw_quotes)
+
+
 def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The market's opening hours as the log reveals them. Holidays and lunch breaks show up as gaps."""
     return schedule.trading_sessions(Dataset(spark, folder).ticks)

@@ -125,6 +125,27 @@ FROM (
 GROUP BY 1
 """
 
+FETCH_CONFLICTS = f"""
+SELECT code, date_trunc('second', local_time) AS fetch_second, count(*) AS fetches,
+    min(value) AS lowest_value, max(value) AS highest_value,
+    min(datetime) AS oldest_quote, max(datetime) AS newest_quote
+FROM {PARSED_QUOTES} WHERE value IS NOT NULL AND datetime IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT (value, datetime)) > 1
+"""
+
+CLOSE_CONFIRMATION = f"""
+WITH latest AS (
+    SELECT code, year_fixed::DATE AS quote_day, is_date, year_fixed, value
+    FROM {PARSED_QUOTES} WHERE value IS NOT NULL AND year_fixed IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY code, quote_day, is_date ORDER BY year_fixed DESC, fetch_id DESC) = 1
+)
+SELECT code, quote_day, max(year_fixed) FILTER (NOT is_date) AS live_time,
+    max(value) FILTER (NOT is_date) AS live_value, max(value) FILTER (is_date) AS close_value,
+    CASE WHEN bool_and(is_date) THEN 'missed' WHEN NOT bool_or(is_date) THEN 'unconfirmed'
+        WHEN min(value) = max(value) THEN 'confirmed' ELSE 'differs' END AS status
+FROM latest GROUP BY code, quote_day
+"""
+
 TRADING_CALENDAR = f"""
 WITH busy AS (
     SELECT bar_time::DATE AS quote_day, bar_time, count(*) AS instruments FROM {PRICE_BARS} GROUP BY bar_time

@@ -68,7 +68,10 @@ def test_only_quarantined_fetches_are_released_and_only_once_their_bars_are_stor
 
 def test_a_redesign_is_recovered_from_the_command_line(spark, store, tmp_path):
     truth = [(n, "7203", 1200.0 + n, at("2024-01-05 10:00") + timedelta(minutes=n)) for n in range(12)]
-    pages = [[n, page_url(code), fetched(time), page_html(f"{price:,}", f"{time:%H:%M}")] for n, code, price, time in truth]
+    pages = [
+        [number, page_url(code), fetched(time), page_html(f"{price:,}", f"{time:%H:%M}")]
+        for number, code, price, time in truth
+    ]
     # The redesign is made up for the test.
     for page in pages[4:]:
         page[3] = page[3].replace("mainStocksPriceBoard", "quotePanel")
