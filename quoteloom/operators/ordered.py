@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteloom.session import materialize, parallelism
+from quoteloom.session import cached, materialize, parallelism
 
 MIN_SLICE_ROWS_SETTING = "spark.quoteloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
@@ -134,37 +134,48 @@ def _max_fences(rows: DataFrame) -> int:
     return 2 * FENCES_PER_CUT * SLICES_PER_TASK * parallelism(rows.sparkSession)
 
 
-def _landmarks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rate: float) -> DataFrame:
-    """The key and position of about `rate` of the rows.
+def _probe(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rate: float) -> DataFrame:
+    """The key and position of the rows whose `_draw`, a number from 0 to 1, is below `rate`.
 
-    Picking by hash gives the same rows when a task is retried, and lets Spark apply the filter below
+    Drawing by hash gives the same rows when a task is retried, and lets Spark apply the filter below
     aggregates that group by these columns.
     """
     draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 32) / 2**32
-    return rows.where(draw < rate).select(F.struct(*keys).alias("_key"), F.struct(*order).alias("_position"))
+    return rows.where(draw < rate).select(
+        F.struct(*keys).alias("_key"), F.struct(*order).alias("_position"), draw.alias("_draw")
+    )
 
 
 def _plan_fences(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> DataFrame | None:
-    """One row per oversized group, with its sorted fences; None if no group is oversized."""
+    """One row per oversized group, with its sorted fences; None if no group is oversized.
+
+    A single pass over the input serves both to size the groups and to place the cuts.
+    """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    probe_rate = min(1.0, PROBES_PER_SLICE / min_rows)
-    sizes = _landmarks(rows, keys, order, probe_rate).groupBy("_key").count()
-    total, largest = (int(n or 0) / probe_rate for n in sizes.agg(F.sum("count"), F.max("count")).first())
-    slice_rows = max(min_rows, total / (SLICES_PER_TASK * parallelism(spark)))
-    if largest <= slice_rows:
-        return None
-
-    # Every `stride`-th landmark is a cut. The landmarks `reach` places to either side bound its overlap.
-    # The limit is twice the expected number of fences; reaching it would only leave the last slices larger.
     stride = LANDMARKS_PER_OVERLAP_ROW * reach
+    probe_rate = min(1.0, max(PROBES_PER_SLICE, stride) / min_rows)
+    with cached(_probe(rows, keys, order, probe_rate)) as probe:
+        sizes = probe.groupBy("_key").count().agg(F.sum("count"), F.max("count")).first()
+        total, largest = (int(size or 0) / probe_rate for size in sizes)
+        slice_rows = max(min_rows, total / (SLICES_PER_TASK * parallelism(spark)))
+        if largest <= slice_rows:
+            return None
+        landmarks = probe.where(F.col("_draw") < stride / slice_rows)
+        return materialize(_fences_among(landmarks, stride, reach))
+
+
+def _fences_among(landmarks: DataFrame, stride: int, reach: int) -> DataFrame:
+    """Make every `stride`-th landmark of a group a cut. Those `reach` places to either side bound its overlap.
+
+    The limit is twice the expected number of fences; reaching it would only leave the last slices larger.
+    """
     place = F.row_number().over(Window.partitionBy("_key").orderBy("_position"))
-    return materialize(
-        _landmarks(rows, keys, order, stride / slice_rows)
-        .withColumn("place", place)
+    return (
+        landmarks.withColumn("place", place)
         .where((F.col("place") > reach) & (F.col("place") % stride).isin(stride - reach, 0, reach))
         .orderBy("place")
-        .limit(_max_fences(rows))
+        .limit(_max_fences(landmarks))
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_position")).alias("_fences"))
         .withColumn("_group", F.monotonically_increasing_id())

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from quoteloom.analytics.series import identified_ticks, usable_ticks
-from quoteloom.functions.clock import bucket_start
+from quoteloom.functions.clock import bucket_number, bucket_start, day_of
 from quoteloom.operators.ordered import OrderedGroups
 from quoteloom.schemas import SERIES, SERIES_COLUMNS
 from quoteloom.session import cached
@@ -118,16 +118,19 @@ class BarPublications(_ConsecutiveTicks):
 
     def handle(self, ticks: DataFrame, batch_id: int) -> None:
         """Append the bars that the batch closes."""
+        before = F.col("previous.datetime")
         closed = (
             self._with_previous(identified_ticks(ticks), batch_id)
-            .withColumn("bar_time", bucket_start(F.col("previous.datetime")))
-            .where(F.col("bar_time") != bucket_start(F.col("datetime")))
+            .where(bucket_number(before) != bucket_number(F.col("datetime")))
+            .withColumn("bar_time", bucket_start(before))
             .selectExpr("previous.id", "code", "bar_time", "previous.value", "id AS closed_by_id")
         )
         with cached(closed):
+            first_ids = dict(closed.groupBy(day_of(F.col("bar_time"))).min("closed_by_id").collect())
+            if not first_ids:
+                return
             # A replay finds its own publications in the table, and must not count them as earlier ones.
-            first_id = closed.agg(F.min("closed_by_id")).first()[0]
-            earlier = self.table.read(self.table.days_of(closed)).where(F.col("closed_by_id") < first_id)
+            earlier = self.table.read(first_ids.keys()).where(F.col("closed_by_id") < min(first_ids.values()))
             with cached(_number_revisions(closed, earlier)) as numbered:
                 self.table.append_new(numbered, same_day=True)
 
