@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from quoteloom.cli.options import (
     DATABASE,
     INBOX,
+    QUERY,
     RULES,
     SESSION,
     SITE,
@@ -267,7 +268,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    {"name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"}}
+    QUERY
     | path_option("--data", "folder of input tables, which may be a store")
     | path_option("--output", "new folder for the result (default: show its first rows)", required=False)
     | path_option("--model", "new folder for what a learning query has learned", required=False)

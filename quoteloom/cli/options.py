@@ -1,11 +1,14 @@
 """Groups of command-line options, each beside the function that turns its values into an object."""
 
+import inspect
 import os
-from argparse import Namespace
+import textwrap
+from argparse import Action, ArgumentParser, Namespace
 from datetime import date, time
 
 from pyspark.sql import SparkSession
 
+from quoteloom.queries.catalog import all_queries
 from quoteloom.rules import DEFAULT_CLOCK, IngestRules, Markers, MarketClock, PageLayout
 from quoteloom.sources.database import TABLE_NAMES, Database, DatabaseStore
 from quoteloom.sources.dataset import TABLE_PLACES
@@ -114,3 +117,18 @@ def database_from(spark: SparkSession, args: Namespace) -> DatabaseStore:
     if not url:
         raise SystemExit("give the database's JDBC address with --url or DATABASE_URL")
     return DatabaseStore.open(Database(spark, url, connections=args.connections), args.tables)
+
+
+class DescribeQueries(Action):
+    """Like `--help`, prints what every query does and exits before Spark is started."""
+
+    def __call__(self, parser: ArgumentParser, *_: object) -> None:
+        for name, run in all_queries().items():
+            print(name, textwrap.indent(inspect.getdoc(run), "    "), sep="\n", end="\n\n")
+        parser.exit()
+
+
+QUERY: Options = {
+    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "--list": {"action": DescribeQueries, "nargs": 0, "help": "describe all queries and exit"},
+}

@@ -52,8 +52,7 @@ def minute_of_day(time: Column) -> Column:
 
 def whole_second(time: Column) -> Column:
     """A wall-clock time without its fraction of a second."""
-    micros = F.call_function("div", time - midnight(date.min), _microsecond())
-    return time - _microsecond() * (micros % MICROS_PER_SECOND)
+    return time - _microsecond() * (micros_between(midnight(date.min), time) % MICROS_PER_SECOND)
 
 
 def in_session(time: Column, clock: MarketClock) -> Column:
@@ -88,6 +87,11 @@ def bucket_start(time: Column, width: int = BAR_MINUTES) -> Column:
     return bucket_time(bucket_number(time, width), width)
 
 
+def micros_between(earlier: Column, later: Column) -> Column:
+    """`later - earlier` in microseconds."""
+    return F.call_function("div", later - earlier, _microsecond())
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """`later - earlier` in seconds, fractions included."""
-    return F.call_function("div", later - earlier, _microsecond()) / MICROS_PER_SECOND
+    return micros_between(earlier, later) / MICROS_PER_SECOND

@@ -14,10 +14,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.clock import BAR_MINUTES, bucket_number, bucket_start, bucket_time, check_width, midnight
+from quoteloom.functions.clock import (
+    BAR_MINUTES,
+    bucket_number,
+    bucket_start,
+    bucket_time,
+    check_width,
+    micros_between,
+    midnight,
+)
 from quoteloom.schemas import SERIES_COLUMNS, SERIES_KEY
 
 CHART_WIDTHS = (1, 5, 15, 30, 60)
+# More than the microseconds in the widest bucket.
+RANKS_PER_ID = 10**10
 
 
 def _last_arrival() -> list[Column]:
@@ -133,18 +143,17 @@ def merge(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_rolled_up(finer: DataFrame, stored: DataFrame, width: int = BAR_MINUTES) -> DataFrame:
     """The stored bars of `width` minutes after an upsert of ticks or finer bars.
 
-    On equal ids a finer row beats a stored one, and the later of two finer rows wins.
+    On equal ids a finer row beats a stored one, and the later of two finer rows wins. That order is packed into
+    one decimal, because ranking by a struct would make Spark sort the rows instead of hashing them.
     """
-
-    def ranked(series: DataFrame, is_fresh: bool) -> DataFrame:
-        rank = F.struct("id", F.lit(is_fresh).alias("is_fresh"), "datetime", "value")
-        return series.select(*SERIES_KEY, rank.alias("winner"))
-
+    time = F.col("datetime")
+    start = bucket_start(time, width)
+    moved = finer.select(*SERIES_COLUMNS, F.zeroifnull(micros_between(start, time)).alias("offset"))
+    rank = F.col("id").cast("decimal(19)") * RANKS_PER_ID + F.col("offset")
     return (
-        ranked(finer, True)
-        .withColumn("datetime", bucket_start(F.col("datetime"), width))
-        .unionByName(ranked(stored, False))
+        moved.withColumn("datetime", start)
+        .unionByName(stored.select(*SERIES_COLUMNS, F.lit(-1).alias("offset")))
         .groupBy(*SERIES_KEY)
-        .agg(F.max("winner").alias("winner"))
-        .select("winner.id", "code", "winner.value", "datetime")
+        .agg(F.max("id").alias("id"), F.max_by("value", rank).alias("value"))
+        .select(*SERIES_COLUMNS)
     )

@@ -4,6 +4,7 @@ import pytest
 
 from quoteloom.cli import main
 from quoteloom.queries import bars_sql, ingest_sql, streams_sql, upkeep_sql
+from quoteloom.queries.catalog import all_queries
 from quoteloom.sources.database import TABLE_NAMES, Database
 from quoteloom.sources.store import BAR_TABLES, QuoteStore
 from quoteloom.streaming.feeds import QuoteBoard
@@ -116,6 +117,13 @@ def test_a_query_reads_a_store_and_writes_its_result(spark, run, store, tmp_path
     assert ids(spark.read.parquet(str(tmp_path / "bars"))) == scenario.FIVE_MINUTE_IDS
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--list"])
+    listing = capsys.readouterr().out
+    assert all(f"{name}\n    {run.__doc__.splitlines()[0]}" in listing for name, run in all_queries().items())
+
+
 def test_a_saved_model_scores_later_like_the_backtest(spark, run, tmp_path):
     run("load ticks --source DATA/tick_log.parquet --store HERE/store")
     run("train direction --store HERE/store --before 2024-01-09 --model HERE/model")

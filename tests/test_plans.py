@@ -5,6 +5,7 @@ import re
 import pytest
 
 from quoteloom import session
+from quoteloom.operators import bars
 from quoteloom.operators.quotes import validate_pages
 from quoteloom.queries.catalog import all_queries
 from quoteloom.sources.dataset import Dataset
@@ -43,6 +44,14 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, sample_fol
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("merge", [bars.merge, bars.merge_rolled_up])
+def test_an_upsert_is_one_shuffle_and_never_sorts(spark, sample_folder, merge):
+    data = Dataset(spark, sample_folder)
+    plan = plan_of(merge(data.ticks, data.five_minute))
+    assert plan.count("Exchange ") == 1
+    assert "Sort" not in plan
+
+
 def test_pages_are_gated_before_they_are_searched_and_never_shuffled(spark, sample_folder):
     above, below = plan_of(validate_pages(Dataset(spark, sample_folder).pages)).split("Exchange ")
     assert "html" not in above

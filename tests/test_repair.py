@@ -10,7 +10,7 @@ from quoteloom.plans.collector import collect
 from quoteloom.plans.refresh import refresh_bars
 from quoteloom.plans.repair import apply_corrections, release_quarantine
 from quoteloom.plans.steps import StepFailedError
-from quoteloom.queries import ingest_sql, upkeep
+from quoteloom.queries import ingest_sql, models, upkeep
 from quoteloom.schemas import PAGES
 from tests import scenario
 from tests.support import assert_same_rows, at, fetched, frame, ids, page_html, page_url, run_sql, tuples, write_rows
@@ -86,9 +86,15 @@ def test_a_redesign_is_recovered_from_the_command_line(spark, store, tmp_path):
     assert store.rejects.days() == set()
 
 
-def test_a_recovery_accounts_for_every_rejected_page(spark, sample_folder):
+def test_a_recovery_releases_exactly_the_rejected_pages_that_were_rescued(spark, any_folder):
+    rescued = {row.id: (True, row.value, row.datetime) for row in models.relearn_markers(spark, any_folder).collect()}
+    rejects = tuples(run_sql(any_folder, ingest_sql.REJECT_SPLIT))
+    expected = [(*reject, *rescued.get(reject[0], (False, None, None))) for reject in rejects]
+    assert_same_rows(tuples(upkeep.quarantine_recovery(spark, any_folder)), expected)
+
+
+def test_a_recovery_releases_some_realistic_pages_and_holds_others(spark, sample_folder):
     fates = upkeep.quarantine_recovery(spark, sample_folder).collect()
-    assert_same_rows((row[:3] for row in fates), tuples(run_sql(sample_folder, ingest_sql.REJECT_SPLIT)))
     assert {(row.is_released, row.value is None, row.datetime is None) for row in fates} == {
         (True, False, False),
         (False, True, True),
