@@ -15,6 +15,7 @@ from quoteloom.cli.options import (
     SESSION,
     SITE,
     STORE,
+    STREAM,
     UTC_OFFSET,
     Options,
     database_from,
@@ -40,6 +41,7 @@ from quoteloom.sources.dataset import read_parquet
 from quoteloom.sources.store import BAR_TABLES, quarantine_at
 from quoteloom.streaming.collector import start_page_collector, start_rollup, start_tick_collector
 from quoteloom.streaming.feeds import BarPublications, PriceAlerts, QuoteBoard
+from quoteloom.streaming.inbox import Inbox
 from quoteloom.streaming.monitors import FailureRates, PollingSessions
 from quoteloom.streaming.polling import start_polling
 
@@ -213,12 +215,13 @@ def export_bars(spark: SparkSession, args: Namespace) -> None:
         exports.export_ordered_bars(ticks, args.output)
 
 
-@command(path_option("--instruments", "Parquet file or folder with a column code") | SITE | SESSION | INBOX)
+@command(path_option("--instruments", "Parquet file or folder with a column code") | SITE | SESSION | STREAM)
 def poll(spark: SparkSession, args: Namespace) -> None:
     """Capture every instrument's quote page into an inbox, throughout the polling session."""
     instruments = read_parquet(spark, args.instruments, INSTRUMENTS)
     clock = MarketClock(args.utc_offset, args.session_start, args.session_end)
-    start_polling(instruments, site_from(args), inbox_from(args), clock).awaitTermination()
+    inbox = Inbox(args.inbox, args.checkpoint, args.interval, args.drain)
+    start_polling(instruments, site_from(args), inbox, clock).awaitTermination()
 
 
 @command(INBOX | STORE | RULES | BAR_MODE | {"--no-bars": {"action": "store_true", "help": "only log and quarantine"}})

@@ -78,13 +78,13 @@ def rules_from(args: Namespace) -> IngestRules:
     )
 
 
-INBOX: Options = {
+STREAM: Options = {
     **path_option("--inbox", "folder in which Parquet files arrive"),
     **path_option("--checkpoint", "folder for the stream's progress"),
     "--interval": {"default": Inbox.interval, "help": "time between batches (default: %(default)s)"},
-    "--max-files": {"type": int, "help": "most files per batch"},
-    "--drain": {"action": "store_true", "help": "stop once the files now present are done"},
+    "--drain": {"action": "store_true", "help": "do only what is due now, then stop"},
 }
+INBOX: Options = STREAM | {"--max-files": {"type": int, "help": "most files per batch"}}
 
 
 def inbox_from(args: Namespace) -> Inbox:

@@ -5,14 +5,16 @@ from datetime import UTC, datetime, timedelta
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quoteloom.cli import main
-from quoteloom.rules import DEFAULT_CLOCK, MarketClock
+from quoteloom.rules import DEFAULT_CLOCK, MINUTES_PER_DAY, MarketClock
 from quoteloom.schemas import INSTRUMENTS
 from quoteloom.sources import site as site_module
 from quoteloom.sources.site import Site, fetch_pages, number_instruments
 from quoteloom.streaming.inbox import Inbox
 from quoteloom.streaming.polling import start_polling
+from tests.stops import StoppingInbox
 from tests.support import fetched, frame, page_html, tuples, write_rows
 
 CODES = [("7203",), ("6758",), ("7203",), ("a b/../c",), ("",), (None,)]
@@ -64,6 +66,17 @@ def test_polled_pages_reach_the_bars(spark, site, publish, store, tmp_path):
     assert tuples(store.rejects.read().select("code", "reason")) == [("6758", "no_board")] * 2
 
 
+def test_a_poller_that_is_stopped_midway_resumes_without_reusing_an_id(spark, site, tmp_path):
+    codes, all_day = frame(spark, CODES[:2], INSTRUMENTS), MarketClock(session_start=0, session_end=MINUTES_PER_DAY - 1)
+    places = str(tmp_path / "inbox"), str(tmp_path / "progress")
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="made-up stop"):
+            start_polling(codes, site, StoppingInbox(*places), all_day).awaitTermination()
+        start_polling(codes, site, Inbox(*places, drain=True), all_day).awaitTermination()
+    fetch_ids = tuples(spark.read.option("recursiveFileLookup", "true").parquet(places[0]).select("fetch_id"))
+    assert len(set(fetch_ids)) == len(fetch_ids) >= 8
+
+
 def test_nothing_is_fetched_outside_the_session(spark, site, tmp_path):
     times = ("08:59:59", "09:00:00", "17:00:59", "17:01:00")
     assert [DEFAULT_CLOCK.is_polling(fetched(f"2024-01-05 {time}")) for time in times] == [False, True, True, False]

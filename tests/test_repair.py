@@ -13,6 +13,7 @@ from quoteloom.plans.steps import StepFailedError
 from quoteloom.queries import ingest_sql, models, upkeep
 from quoteloom.schemas import PAGES
 from tests import scenario
+from tests.stops import stop
 from tests.support import assert_same_rows, at, fetched, frame, ids, page_html, page_url, run_sql, tuples, write_rows
 
 CORRECTIONS = [
@@ -27,10 +28,6 @@ CORRECTIONS = [
 ]
 
 
-def stop(*_, **__):
-    raise RuntimeError("made-up stop")
-
-
 def assert_bars_follow_the_log(store):
     assert_same_rows(tuples(store.one_minute.read()), tuples(keep_latest(store.ticks.read())))
     assert_same_rows(tuples(store.five_minute.read()), tuples(roll_up(store.ticks.read())))

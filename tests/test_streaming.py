@@ -15,24 +15,10 @@ from quoteloom.streaming.feeds import BarPublications, PriceAlerts, QuoteBoard
 from quoteloom.streaming.inbox import Inbox
 from quoteloom.streaming.monitors import FailureRates, PollingSessions
 from tests import scenario
+from tests.stops import StoppingInbox, stop
 from tests.support import assert_same_rows, at, fetched, frame, ids, run_sql, tuples, write_rows
 
 
-def stop(*_):
-    raise RuntimeError("made-up stop")
-
-
-class StoppingInbox(Inbox):
-    """Stops its stream after a batch is handled but before Spark notes that, so the batch gets replayed."""
-
-    def start(self, rows, handle, output_mode="append"):
-        def handle_and_stop(batch, batch_id):
-            handle(batch, batch_id)
-            stop()
-
-        return super().start(rows, handle_and_stop, output_mode)
-
-
 def play_every_batch_twice(replay, checkpoint, start):
     for _ in replay.deliveries():
         with pytest.raises(StreamingQueryException, match="made-up stop"):
