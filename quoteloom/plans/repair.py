@@ -20,9 +20,11 @@ def apply_corrections(corrections: DataFrame, store: QuoteStore) -> None:
     time, the bars that showed it are withdrawn, and their keys fall back to the tick that it had superseded.
     In each table, only the days that hold or receive one of the ids are rewritten.
 
-    `corrections` must not repeat an id. Pass a stored table, so that a rerun after a stop sees the same rows.
+    Pass a stored table, so that a rerun after a stop sees the same corrections.
     """
     ticks = corrections.select(*SERIES_COLUMNS)
+    if not ticks.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty():
+        raise ValueError("every correction needs an id of its own")
     with step("correct ticks"):
         _replace_ids(store.ticks, ticks, lambda kept, _: kept.unionByName(ticks))
     with step("mend one-minute bars"):
@@ -46,6 +48,7 @@ def release_quarantine(recovered: DataFrame, store: QuoteStore) -> DataFrame:
 
     Other ticks are ignored, so that a fetch made off schedule stays out. A fetch leaves the quarantine last,
     which lets a rerun after a stop find it again. The result says for which `reason` it had been held.
+    Ingesting its page again under the old rules would put it back into the quarantine; its tick would stay.
     """
     quarantine = store.rejects
     with step("log released ticks"):

@@ -48,6 +48,13 @@ def test_corrections_withdraw_wrong_bars_even_after_a_stop(spark, store, monkeyp
     assert store.days() == {date(2023, 1, 4), date(2024, 1, 5)}
 
 
+@pytest.mark.parametrize("odd_id", [1, None])
+def test_corrections_without_an_id_of_their_own_are_refused_before_any_change(spark, store, odd_id):
+    with pytest.raises(ValueError, match="id of its own"):
+        apply_corrections(frame(spark, [*CORRECTIONS, (odd_id, "7203", 1.0, None)]), store)
+    assert store.days() == set()
+
+
 def test_only_quarantined_fetches_are_released_and_only_once_their_bars_are_stored(spark, store, monkeypatch):
     times = {1: "2024-01-04 10:00", 2: "2024-01-05 10:00", 3: "2024-01-05 10:01", 4: "2024-01-05 22:00"}
     collect(frame(spark, [(n, page_url("7203"), fetched(time), None) for n, time in times.items()], PAGES), store)
