@@ -14,10 +14,25 @@ DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_ID = 32
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
+    """The number of bytes up to which a measured table may be broadcast."""
     return int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def broadcast_if_small(rows: DataFrame, bytes_per_row: int = BYTES_PER_ID) -> DataFrame:
+    """Count `rows`, whose width is fixed, and mark them for a broadcast if they fit the limit."""
+    return F.broadcast(rows) if rows.count() * bytes_per_row <= broadcast_limit(rows) else rows
+
+
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join in which one key may match a large share of the other side.
+
+    Adaptive execution deals out the rows of a hot key over several tasks, but only if both sides of the join are
+    plain shuffles. An aggregate by the join key is not, until it is rebalanced.
+    """
+    return lookup.hint("rebalance")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join `rows` with a table that has one row per `key`. Both are read twice.
 
@@ -25,7 +40,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     over several tasks by the hash of `spread_by`, and that key's lookup row is repeated for each.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= _broadcast_limit(rows):
+    if size <= broadcast_limit(rows):
         return rows.join(F.broadcast(lookup), key)
 
     hot, salts = F.broadcast(_salts_for_hot_keys(rows, key)), F.coalesce("_salts", F.lit(1))
@@ -48,7 +63,7 @@ def without_known_ids(rows: DataFrame, known: DataFrame, column: str, row_count:
     batch's ids are few enough to broadcast, that table is cut down to the matches while it is scanned.
     """
     known = known.select(column)
-    if row_count * BYTES_PER_ID <= _broadcast_limit(rows):
+    if row_count * BYTES_PER_ID <= broadcast_limit(rows):
         known = known.join(F.broadcast(rows.select(column)), column, "left_semi")
     return rows.join(known, column, "left_anti")
 
