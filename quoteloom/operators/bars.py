@@ -102,7 +102,8 @@ def roll_up_widths(ticks: DataFrame, widths: Sequence[int] = CHART_WIDTHS) -> Da
 def side_by_side(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Per key of either table, the last arrival of each: `fresh_id`, `fresh_value`, `stored_id`, `stored_value`.
 
-    This does the work of two aggregates and a null-safe full outer join in a single shuffle.
+    `stored_rows` counts the key's stored rows. This does the work of two aggregates and a null-safe full outer join in
+    a single shuffle.
     """
     both = fresh.select(*SERIES_KEY, "value", F.col("id").alias("fresh_id")).unionByName(
         stored.select(*SERIES_KEY, "value", F.col("id").alias("stored_id")), allowMissingColumns=True
@@ -112,11 +113,15 @@ def side_by_side(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         F.max_by("value", "fresh_id").alias("fresh_value"),
         F.max("stored_id").alias("stored_id"),
         F.max_by("value", "stored_id").alias("stored_value"),
+        F.count("stored_id").alias("stored_rows"),
     )
 
 
 def merge_with_actions(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Merge ticks or bars into stored bars, saying what happens to each key. Fresh rows win on equal ids."""
+    """Merge ticks or bars into stored bars, saying what happens to each key. Fresh rows win on equal ids.
+
+    A bar `is_changed` unless exactly this row, and no other, was stored for its key.
+    """
     fresh_id, stored_id = F.col("fresh_id"), F.col("stored_id")
     winner = F.greatest(fresh_id, stored_id)
     action = (
@@ -125,13 +130,16 @@ def merge_with_actions(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         .when(fresh_id > stored_id, "updated")
         .otherwise("unchanged")
     )
+    value = F.when(fresh_id == winner, F.col("fresh_value")).otherwise(F.col("stored_value"))
+    is_same = (F.col("stored_rows") == 1) & (stored_id == winner) & value.eqNullSafe(F.col("stored_value"))
     return side_by_side(fresh, stored).select(
         winner.alias("id"),
         "code",
-        F.when(fresh_id == winner, F.col("fresh_value")).otherwise(F.col("stored_value")).alias("value"),
+        value.alias("value"),
         "datetime",
         stored_id.alias("old_id"),
         action.alias("action"),
+        (~is_same).alias("is_changed"),
     )
 
 
@@ -141,19 +149,28 @@ def merge(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_rolled_up(finer: DataFrame, stored: DataFrame, width: int = BAR_MINUTES) -> DataFrame:
-    """The stored bars of `width` minutes after an upsert of ticks or finer bars.
+    """The stored bars of `width` minutes after an upsert of ticks or finer bars."""
+    return merge_with_changes(finer, stored, width).drop("is_changed")
+
+
+def merge_with_changes(fresh: DataFrame, stored: DataFrame, width: int | None = None) -> DataFrame:
+    """The result of `merge` or, given a `width`, of `merge_rolled_up`, with the `is_changed` of each bar.
 
-    On equal ids a finer row beats a stored one, and the later of two finer rows wins. That order is packed into
+    On equal ids a fresh row beats a stored one, and the later of two fresh rows wins. That order is packed into
     one decimal, because ranking by a struct would make Spark sort the rows instead of hashing them.
     """
-    time = F.col("datetime")
+    if width is None:
+        return merge_with_actions(fresh, stored).select(*SERIES_COLUMNS, "is_changed")
+    time, is_stored = F.col("datetime"), F.col("offset") < 0
     start = bucket_start(time, width)
-    moved = finer.select(*SERIES_COLUMNS, F.zeroifnull(micros_between(start, time)).alias("offset"))
-    rank = F.col("id").cast("decimal(19)") * RANKS_PER_ID + F.col("offset")
+    moved = fresh.select(*SERIES_COLUMNS, F.zeroifnull(micros_between(start, time)).alias("offset"))
+    winner, value = F.max("id"), F.max_by("value", F.col("id").cast("decimal(19)") * RANKS_PER_ID + F.col("offset"))
+    stored_id, stored_value = (F.max(F.when(is_stored, F.col(name))) for name in ("id", "value"))
+    is_same = (F.count_if(is_stored) == 1) & (stored_id == winner) & value.eqNullSafe(stored_value)
     return (
         moved.withColumn("datetime", start)
         .unionByName(stored.select(*SERIES_COLUMNS, F.lit(-1).alias("offset")))
         .groupBy(*SERIES_KEY)
-        .agg(F.max("id").alias("id"), F.max_by("value", rank).alias("value"))
-        .select(*SERIES_COLUMNS)
+        .agg(winner.alias("id"), value.alias("value"), (~is_same).alias("is_changed"))
+        .select(*SERIES_COLUMNS, "is_changed")
     )

@@ -2,15 +2,15 @@
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.clock import within_days
+from quoteloom.functions.clock import BAR_MINUTES, within_days
 from quoteloom.operators import bars
 from quoteloom.plans.steps import step
 from quoteloom.session import cached, materialize
+from quoteloom.sources.bar_tables import BarTable
 from quoteloom.sources.store import QuoteStore
 from quoteloom.sources.tables import Day, DayTable
 
@@ -19,7 +19,7 @@ def refresh_bars(store: QuoteStore, days: Collection[Day] | None = None) -> None
     """Upsert the store's ticks into the one-minute table, then that table into the five-minute table.
 
     Both end with one row per key, and bars whose ticks have left the log survive. No bucket crosses
-    midnight, so a refresh can be limited to the `days` that received ticks.
+    midnight, so a refresh can be limited to the `days` that received ticks. Only days that change are written.
     """
     _cascade(store.ticks.read(days), store, days)
 
@@ -31,25 +31,24 @@ def refresh_bars_from(ticks: DataFrame, store: QuoteStore) -> None:
 
 def _cascade(ticks: DataFrame, store: QuoteStore, days: Collection[Day] | None) -> None:
     with step("refresh one-minute bars"):
-        store.one_minute.rewrite(days, partial(bars.merge, ticks))
+        store.one_minute.merge(ticks, days)
+        store.one_minute.compact(days)
     with step("refresh five-minute bars"):
-        store.five_minute.rewrite(days, partial(bars.merge_rolled_up, store.one_minute.read(days)))
+        store.five_minute.merge(store.one_minute.read(days), days, BAR_MINUTES)
+        store.five_minute.compact(days)
 
 
 def upsert_bars(ticks: DataFrame, store: QuoteStore) -> None:
-    """Fold a batch of ticks into both bar tables without reading the log. Only the batch's days are rewritten."""
+    """Fold a batch of ticks into both bar tables without reading the log. What is written follows the batch's size."""
     with cached(bars.keep_latest(ticks)) as fresh:
-        days = store.one_minute.days_of(fresh)
-        if not days:
-            return
         with step("upsert one-minute bars"):
-            store.one_minute.rewrite(days, partial(bars.merge, fresh))
-        with step("upsert five-minute bars"):
-            store.five_minute.rewrite(days, partial(bars.merge_rolled_up, fresh))
+            store.one_minute.upsert(fresh)
+        with step("upsert five-minute bars"), cached(bars.roll_up(fresh)) as coarser:
+            store.five_minute.upsert(coarser)
 
 
 def append_bars(ticks: DataFrame, store: QuoteStore) -> None:
-    """Add a batch's bars beside the stored ones, for days that are too large to rewrite with every batch.
+    """Add a batch's bars beside the stored ones, without reading those.
 
     The cost depends on the batch alone. Until `deduplicate` has run, readers must apply `bars.keep_latest`,
     which also makes a replayed batch harmless.
@@ -59,26 +58,27 @@ def append_bars(ticks: DataFrame, store: QuoteStore) -> None:
         store.five_minute.append(bars.roll_up(fresh))
 
 
-def upsert_with_report(fresh: DataFrame, table: DayTable) -> DataFrame:
-    """Upsert ticks or bars into a table by exact key, and return every resulting bar with its `action`."""
+def upsert_with_report(fresh: DataFrame, table: BarTable) -> DataFrame:
+    """Upsert ticks or bars into a table by exact key, and return every resulting bar with its `action`.
+
+    Only the days on which something changes are written.
+    """
     with step("upsert bars"):
         table.recover()
         report = materialize(bars.merge_with_actions(fresh, table.read()))
-        table.rewrite(None, lambda _: report)
-    return report
+        table.store_days(report, table.days_of(report.where("is_changed")))
+    return report.drop("is_changed")
 
 
-def deduplicate(table: DayTable, days: Collection[Day] | None = None) -> DataFrame:
+def deduplicate(table: BarTable, days: Collection[Day] | None = None) -> DataFrame:
     """Leave each key only its highest id, and return the kept bars with the number of rows `removed`.
 
-    Only the given `days`, or all, are read, and of those only the ones with a duplicate are rewritten.
+    Only the given `days`, or all, are read, and of those only the ones with a duplicate or a delta are rewritten.
     """
     with step(f"deduplicate {table.path}"):
-        table.recover()
+        table.compact(days)
         report = materialize(bars.latest_with_removed(table.read(days)))
-        dirty_days = table.days_of(report.where("removed > 0"))
-        if dirty_days:
-            table.rewrite(dirty_days, lambda _: table.on_days(report, dirty_days))
+        table.store_days(report, table.days_of(report.where("removed > 0")))
     return report
 
 
@@ -88,4 +88,4 @@ def rebuild_days(ticks: DataFrame, table: DayTable, first_day: date, last_day: d
         table.recover()
         days = table.days_between(first_day, last_day)
         rebuilt = bars.roll_up(ticks.where(within_days(F.col("datetime"), first_day, last_day)))
-        table.rewrite(days, lambda _: rebuilt, may_empty_days=True)
+        table.rewrite(days, lambda _: rebuilt)

@@ -40,7 +40,7 @@ def _replace_ids(table: DayTable, ticks: DataFrame, refill: Callable[[DataFrame,
     ids = ticks.select("id")
     days = table.days_of(table.read().join(ids, "id", "left_semi").unionByName(ticks))
     if days:
-        table.rewrite(days, lambda rows: refill(rows.join(ids, "id", "left_anti"), days), may_empty_days=True)
+        table.rewrite(days, lambda rows: refill(rows.join(ids, "id", "left_anti"), days))
 
 
 def release_quarantine(recovered: DataFrame, store: QuoteStore) -> DataFrame:
@@ -60,5 +60,5 @@ def release_quarantine(recovered: DataFrame, store: QuoteStore) -> DataFrame:
         refresh_bars(store, days)
         with step("clear the quarantine"):
             freed, fetch_days = released.selectExpr("id AS fetch_id"), quarantine.days_of(released)
-            quarantine.rewrite(fetch_days, lambda rows: rows.join(freed, "fetch_id", "left_anti"), may_empty_days=True)
+            quarantine.rewrite(fetch_days, lambda rows: rows.join(freed, "fetch_id", "left_anti"))
     return released.drop("local_time")

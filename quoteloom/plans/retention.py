@@ -1,9 +1,8 @@
 """Bounding the stored history. Rows at the cutoff, in the future or without a time always stay."""
 
 from datetime import date
-from functools import partial
 
-from quoteloom.operators import bars
+from quoteloom.functions.clock import BAR_MINUTES
 from quoteloom.plans.steps import StepFailedError, step
 from quoteloom.sources.database import DatabaseStore
 from quoteloom.sources.store import QuoteStore
@@ -40,9 +39,9 @@ def downsample(store: QuoteStore, minutes_from: date, ticks_from: date) -> None:
 
     with step("store five-minute bars"):
         finer = store.ticks.read(old_days).unionByName(store.one_minute.read(old_days))
-        store.five_minute.rewrite(old_days, partial(bars.merge_rolled_up, finer))
+        store.five_minute.merge(finer, old_days, BAR_MINUTES)
     with step("store one-minute bars"):
-        store.one_minute.rewrite(middle_days, partial(bars.merge, store.ticks.read(middle_days)))
+        store.one_minute.merge(store.ticks.read(middle_days), middle_days)
     with step("drop thinned rows"):
         store.ticks.drop_before(ticks_from)
         store.one_minute.drop_before(minutes_from)

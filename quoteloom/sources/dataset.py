@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quoteloom.schemas import DOCUMENTS, PAGES, RAW_QUOTES, SERIES
+from quoteloom.sources.bar_tables import BarTable
+from quoteloom.sources.folders import Folder
+from quoteloom.sources.tables import TABLE_MARK
 
 # Where each table lies within a folder. A `QuoteStore` uses the same places, so it can be read as a dataset.
 TABLE_PLACES = {
@@ -67,4 +70,7 @@ class Dataset:
         return self._read("documents", DOCUMENTS)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/{TABLE_PLACES[name]}", schema)
+        path = f"{self.folder}/{TABLE_PLACES[name]}"
+        if schema is SERIES and Folder(self.spark, path).has(TABLE_MARK):
+            return BarTable(self.spark, path).read()
+        return read_parquet(self.spark, path, schema)

@@ -3,29 +3,39 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that can be listed, marked and moved, but not removed."""
+    """A folder that can be listed, marked and moved, but whose contents can't be removed."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Folder | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if parent:
+            self._to_path, self._files = parent._to_path, parent._files
+        else:
+            self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+            self._files = self._to_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def child(self, name: str) -> Folder:
         """The folder `name` inside this one, whether or not it exists."""
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def names(self) -> set[str]:
         """The names of the folder's entries; none if it doesn't exist."""
-        path = self._to_path(self.path)
-        if not self._files.exists(path):
-            return set()
-        return {status.getPath().getName() for status in self._files.listStatus(path)}
+        return {status.getPath().getName() for status in self._list()}
+
+    def sizes(self) -> dict[str, int]:
+        """The names of the folder's entries, each with its length in bytes."""
+        return {status.getPath().getName(): status.getLen() for status in self._list()}
+
+    def total_bytes(self) -> int:
+        """The summed lengths of all files in the folder, at any depth."""
+        return self._files.getContentSummary(self._to_path(self.path)).getLength()
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
@@ -41,14 +51,23 @@ class Folder:
         if self._files.exists(destination) or not self._files.rename(source, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def remove_empty(self) -> None:
+        """Remove the folder that a write of no rows has just left. This fails if there is anything in it."""
+        self._files.delete(self._to_path(self.path), False)
+
+    def _list(self) -> Iterable[JavaObject]:
+        path = self._to_path(self.path)
+        return self._files.listStatus(path) if self._files.exists(path) else ()
+
 
 class StagingFolder(Folder):
-    """A new, uniquely named folder. It is the only thing that this library ever removes by itself."""
+    """A new, uniquely named folder. Its files are the only ones that this library ever removes by itself."""
 
     READY = "_READY"
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
+    def __init__(self, parent: Folder, prefix: str = ""):
+        self.token = uuid.uuid4().hex
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{self.token}", parent)
 
     def discard(self) -> None:
         """Remove the folder. Its ready mark goes first, so a half-removed folder never looks complete."""

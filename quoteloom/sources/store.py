@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.schemas import REJECTS
 from quoteloom.session import run_together
+from quoteloom.sources.bar_tables import BarTable
 from quoteloom.sources.dataset import TABLE_PLACES
 from quoteloom.sources.tables import Day, DayTable
 
@@ -33,8 +34,8 @@ class QuoteStore:
     """The tick log, both bar tables, and the quarantine for fetches that gave no tick."""
 
     ticks: DayTable
-    one_minute: DayTable
-    five_minute: DayTable
+    one_minute: BarTable
+    five_minute: BarTable
     rejects: DayTable
 
     @classmethod
@@ -46,8 +47,8 @@ class QuoteStore:
 
         return cls(
             DayTable(spark, place("ticks")),
-            DayTable(spark, place("one_minute")),
-            DayTable(spark, place("five_minute")),
+            BarTable(spark, place("one_minute")),
+            BarTable(spark, place("five_minute")),
             quarantine_at(spark, place("rejects")),
         )
 
@@ -62,9 +63,7 @@ class QuoteStore:
         return {"ticks": self.ticks, "one_minute": self.one_minute, "five_minute": self.five_minute}
 
     def days(self) -> set[Day]:
-        """The days on which any tick or bar table holds rows, once interrupted rewrites are finished."""
-        for table in self.series.values():
-            table.recover()
+        """The days on which any tick or bar table holds rows."""
         return {day for table in self.series.values() for day in table.days()}
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:

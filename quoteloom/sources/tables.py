@@ -1,23 +1,25 @@
 """Writable Parquet tables.
 
-Parquet has no DELETE or MERGE, so a table is partitioned by day and changed a day at a time, through
-Spark's own appends and partition overwrites. The cost of a change then depends on the days that it touches,
-not on the length of the history. A table must have one writer at a time.
+Parquet has no DELETE or MERGE, so a table is partitioned by day and changed a day at a time: a new day is written
+once, to a staging folder, and renamed into place after Spark has overwritten the old partition with nothing. The
+cost of a change then depends on the days that it touches, not on the length of the history. A table must have one
+writer at a time.
 """
 
 import logging
 import secrets
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from quoteloom.functions.clock import day_of, midnight
 from quoteloom.operators.joins import without_known_ids
 from quoteloom.schemas import SERIES
+from quoteloom.session import run_together
 from quoteloom.sources.folders import Folder, StagingFolder
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,8 @@ Change = Callable[[DataFrame], DataFrame]
 TABLE_MARK = "_QUOTELOOM_TABLE"
 STAGING = "_staging"
 APPLIED = "_APPLIED"
+# In a staging folder, the prefix of the mark for a day that loses all its rows.
+EMPTIED = "_EMPTIED-"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITERS_PER_DAY = 4
 
@@ -55,30 +59,41 @@ class _Table:
         if not self.folder.has(TABLE_MARK) and not self._entries():
             self.folder.mark(TABLE_MARK)
 
-    def _read_partitions(self, names: Iterable[str]) -> DataFrame:
-        """Only the named partitions are listed, however many files the others hold."""
-        paths = [f"{self.path}/{name}" for name in sorted(names)]
+    def _read_partitions(self, partitions: Iterable[Folder]) -> DataFrame:
+        """Only the given partitions are listed, however many files the others hold."""
+        paths = sorted(partition.path for partition in partitions)
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def _overwrite_partitions(self, writer: DataFrameWriter) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
 
 class SnapshotTable(_Table):
     """A table that is replaced as a whole, in numbered slots that don't affect each other."""
 
     def read(self, slot: int = 0) -> DataFrame:
         """The rows last written to `slot`."""
-        return self._read_partitions(self._entries() & {f"slot={slot}"})
+        return self._read_partitions(map(self.folder.child, self._entries() & {f"slot={slot}"}))
 
     def write(self, rows: DataFrame, slot: int = 0) -> None:
         """Replace the rows of `slot`, unless there are no new ones."""
         self._create()
-        slotted = rows.select(*self.schema.names, F.lit(slot).alias("slot"))
-        self._overwrite_partitions(slotted.write.partitionBy("slot"))
+        slotted = rows.select(*self.schema.names, F.lit(slot).alias("slot")).write.partitionBy("slot")
+        slotted.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+
+def _partition_name(day: Day) -> str:
+    return f"day={NULL_PARTITION if day is None else day.isoformat()}"
+
+
+def _days_among(names: Iterable[str], prefix: str = "") -> set[Day]:
+    values = (name.removeprefix(f"{prefix}day=") for name in names if name.startswith(f"{prefix}day="))
+    return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
+
+
+def _append(writer: DataFrameWriter, folder: Folder) -> None:
+    """With an attempt id of its own, a write doesn't commit task output that a stopped write left behind."""
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).mode("append").parquet(folder.path)
 
 
 class DayTable(_Table):
@@ -118,8 +133,16 @@ class DayTable(_Table):
         dated = [day_of(midnight(wanted)) for wanted in days - {None}]
         return rows.where(F.when(day.isNull(), None in days).otherwise(day.isin(dated)))
 
+    def partition(self, day: Day) -> Folder:
+        """The folder of a day, whether or not it exists."""
+        return self.folder.child(_partition_name(day))
+
+    def file_sizes(self, day: Day) -> list[int]:
+        """The lengths of a day's data files."""
+        return [size for name, size in self.partition(day).sizes().items() if name.endswith(".parquet")]
+
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The rows of the given days, or of all."""
+        """The rows of the given days, or of all. A rewrite that was stopped shows either wholly or not at all."""
         partitions = self._partitions()
         wanted = partitions if days is None else partitions.keys() & set(days)
         return self._read_partitions(partitions[day] for day in wanted)
@@ -128,10 +151,7 @@ class DayTable(_Table):
         """Add all of `rows`."""
         self.recover()
         self._create()
-        # With an attempt id of its own, a write doesn't commit task output that a stopped write left behind.
-        writer = self._by_day(self._balanced(rows))
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").parquet(self.path)
+        _append(self._balanced(rows).select("*", self._day()).write.partitionBy("day"), self.folder)
 
     def append_new(self, rows: DataFrame, same_day: bool = False) -> set[Day]:
         """Add those of `rows` whose id isn't stored yet, and return the days of all `rows`.
@@ -150,87 +170,95 @@ class DayTable(_Table):
         self.append(without_known_ids(rows, stored, self.id_column, sum(counts)))
         return set(days)
 
-    def rewrite(self, days: Iterable[Day] | None, change: Change, may_empty_days: bool = False) -> None:
-        """Replace the rows of `days`, or of all, by `change(those rows)`, which must not reach other stored days.
-
-        Spark swaps partitions one by one, and a process that dies in between would lose a day. So the new
-        rows are first written to a staging folder, from which `recover` can finish the job. A failure
-        before that point leaves the table untouched.
-
-        Set `may_empty_days` if `change` can leave one of the days without rows.
-        """
+    def rewrite(self, days: Iterable[Day] | None, change: Change) -> None:
+        """Replace the rows of `days`, or of all, by `change(those rows)`, which must not reach other stored days."""
         self.recover()
         stored_days = self.days() if days is None else self.days() & set(days)
-        rows = change(self.read(stored_days))
-        if not stored_days:
-            self.append(rows)
-            return
+        self.replace(stored_days, self._balanced(change(self.read(stored_days))))
+
+    def replace(self, days: set[Day], rows: DataFrame, order: Sequence[str] = (), max_file_rows: int = 0) -> None:
+        """Put `rows`, as they are partitioned, in place of `days`. Files are sorted by the columns `order`.
 
-        staging = StagingFolder(self.folder.child(STAGING))
+        The rows go to a staging folder first, and a failure up to there leaves the table untouched. Once that folder
+        is marked as ready, readers take its days from it until they have been moved into the table.
+        """
+        self._create()
+        area = self.folder.child(STAGING)
+        staging = StagingFolder(area, prefix="write=")
+        ordered = rows.select("*", self._day()).sortWithinPartitions("day", *order)
+        writer = ordered.select(*self.schema.names, F.lit(staging.token).alias("write"), "day").write
         try:
-            self._balanced(rows).write.parquet(staging.path)
+            # Unfinished files lie in Spark's temporary folder of the whole area, which its next commit there clears.
+            _append(writer.partitionBy("write", "day").option("maxRecordsPerFile", max_file_rows), area)
+            for day in days - _days_among(staging.names()):
+                staging.mark(EMPTIED + _partition_name(day))
         except Exception:
             staging.discard()
             raise
         staging.mark(StagingFolder.READY)
-        staged = self._publish(staging)
-        emptied = stored_days - self.days_of(staged) if may_empty_days else set()
+        self._publish(staging)
         staging.discard()
-        if emptied:
-            self.drop_days(emptied)
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped while its rows were being published. Every write starts here."""
-        if not (self.folder.has(STAGING) and self.folder.has(TABLE_MARK)):
-            return
-        parent = self.folder.child(STAGING)
-        for staging in map(parent.child, parent.names()):
-            if staging.has(StagingFolder.READY) and not staging.has(APPLIED):
-                self._publish(staging)
-                staging.mark(APPLIED)
-                log.warning("Finished an interrupted rewrite; %s is no longer needed", staging.path)
+        """Finish a rewrite that was stopped while its days were being moved. Every change starts here.
+
+        That leaves only marks in its staging folder, and no rows.
+        """
+        for staging in self._pending():
+            self._publish(staging)
+            staging.mark(APPLIED)
+            log.warning("Finished an interrupted rewrite; %s is no longer needed", staging.path)
 
     def drop_before(self, cutoff: date) -> None:
         """Delete all rows dated before `cutoff`."""
-        self.recover()
         self.drop_days(self.days_before(cutoff))
 
     def drop_days(self, days: Iterable[Day]) -> None:
-        """Delete all rows of `days` without reading them, by overwriting each partition with nothing.
-
-        Spark lists the table anew after each day, so a daily sweep is cheaper than a rare one.
-        """
+        """Delete all rows of `days` without reading them or listing other days."""
         self.recover()
-        doomed = self.days() & set(days)
-        if not doomed:
-            return
-        view = f"day_table_{uuid.uuid4().hex}"
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("day", DateType()))
-        reader.option("partitionOverwriteMode", "static").parquet(self.path).createTempView(view)
-        no_rows = f"SELECT {', '.join(['NULL'] * len(self.schema))} WHERE false"
-        try:
-            for day in doomed:
-                value = "NULL" if day is None else f"'{day.isoformat()}'"
-                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION (day = {value}) {no_rows}")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        run_together(self.spark, [partial(self._empty_day, day) for day in self.days() & set(days)])
 
     def _day(self) -> Column:
         return day_of(F.col(self.time_column)).alias("day")
 
-    def _partitions(self) -> dict[Day, str]:
-        values = {name.removeprefix("day="): name for name in self._entries() if name.startswith("day=")}
-        return {None if day == NULL_PARTITION else date.fromisoformat(day): name for day, name in values.items()}
+    def _pending(self) -> list[Folder]:
+        """The ready staging folders that aren't fully published. With one writer, there is one at most."""
+        area = self.folder.child(STAGING)
+        writes = [area.child(name) for name in area.names() if name.startswith("write=")]
+        ready = [staging for staging in writes if staging.has(StagingFolder.READY) and not staging.has(APPLIED)]
+        return ready if ready and self.folder.has(TABLE_MARK) else []
+
+    def _staged_days(self) -> dict[Day, Folder | None]:
+        return {day: place for staging in self._pending() for day, place in _contents(staging).items()}
+
+    def _partitions(self) -> dict[Day, Folder]:
+        partitions = {day: self.partition(day) for day in _days_among(self._entries())} | self._staged_days()
+        return {day: place for day, place in partitions.items() if place}
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each day's rows in a few tasks, for few and full files. Adaptive execution splits large ones."""
         salt = F.pmod(F.xxhash64(*self.schema.names), F.lit(WRITERS_PER_DAY)).alias("salt")
         return rows.select(*self.schema.names, self._day(), salt).hint("rebalance", "day", "salt").drop("day", "salt")
 
-    def _by_day(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select("*", self._day()).write.partitionBy("day")
+    def _publish(self, staging: Folder) -> None:
+        def swap(day: Day, staged: Folder | None) -> None:
+            if self.folder.has(_partition_name(day)):
+                self._empty_day(day)
+            if staged:
+                staged.move_to(self.partition(day))
+
+        run_together(self.spark, [partial(swap, *entry) for entry in _contents(staging).items()])
+
+    def _empty_day(self, day: Day) -> None:
+        """Overwrite a day with no rows. Being partitioned, such a write leaves no file, only a new, empty folder."""
+        nothing = self.spark.sql("SELECT 0 AS part, 0 AS value WHERE false").write.partitionBy("part")
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        nothing.options(**options).mode("overwrite").parquet(self.partition(day).path)
+        self.partition(day).remove_empty()
+
 
-    def _publish(self, staging: Folder) -> DataFrame:
-        staged = self.spark.read.schema(self.schema).parquet(staging.path)
-        self._overwrite_partitions(self._by_day(staged))
-        return staged
+def _contents(staging: Folder) -> dict[Day, Folder | None]:
+    """The days that a staging folder has yet to publish, with their folders; None for a day without rows."""
+    names = staging.names()
+    filled = {day: staging.child(_partition_name(day)) for day in _days_among(names)}
+    return filled | dict.fromkeys(_days_among(names, EMPTIED))

@@ -108,7 +108,7 @@ class PollingSessions:
         self.table.recover()
         first_day = min(days) - timedelta(days=math.ceil(self.gap_minutes / MINUTES_PER_DAY))
         affected = self.table.days() - self.table.days_before(first_day)
-        self.table.rewrite(affected, lambda stored: self._merge(stored, spans, batch), may_empty_days=True)
+        self.table.rewrite(affected, lambda stored: self._merge(stored, spans, batch))
 
     def _merge(self, stored: DataFrame, spans: DataFrame, batch: str) -> DataFrame:
         both = stored.unionByName(spans, allowMissingColumns=True)

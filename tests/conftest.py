@@ -18,7 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         session_builder("quoteloom tests")
-        .master("local[*]")
+        .master(f"local[{os.environ.get('TEST_CPUS', '*')}]")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
@@ -53,6 +53,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """A realistic dataset."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

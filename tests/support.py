@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quoteloom.schemas import SERIES
+from quoteloom.sources.tables import DayTable
 
 
 def at(text: str) -> datetime:
@@ -69,6 +70,11 @@ def ids(series: DataFrame) -> list[int]:
     return sorted(row.id for row in series.select("id").collect())
 
 
+def data_files(table: DayTable) -> dict[Path, int]:
+    """All files with rows under a table's folder, hidden parts included, each with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("part-*")}
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the Parquet files of a folder."""
     with duckdb.connect() as connection:

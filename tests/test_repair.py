@@ -38,7 +38,7 @@ def test_corrections_withdraw_wrong_bars_even_after_a_stop(spark, store, monkeyp
     store.ticks.append(frame(spark, scenario.TICKS))
     refresh_bars(store)
     with monkeypatch.context() as patch, pytest.raises(StepFailedError):
-        patch.setattr(store.series[stopped_table], "drop_days", stop)
+        patch.setattr(store.series[stopped_table], "_empty_day", stop)
         apply_corrections(frame(spark, CORRECTIONS), store)
 
     apply_corrections(frame(spark, CORRECTIONS), store)
@@ -60,7 +60,7 @@ def test_only_quarantined_fetches_are_released_and_only_once_their_bars_are_stor
     collect(frame(spark, [(n, page_url("7203"), fetched(time), None) for n, time in times.items()], PAGES), store)
     recovered = frame(spark, [(n, "7203", 100.0, at(times[n])) for n in (1, 2, 4)])
     with monkeypatch.context() as patch, pytest.raises(StepFailedError):
-        patch.setattr(store.five_minute, "rewrite", stop)
+        patch.setattr(store.five_minute, "merge", stop)
         release_quarantine(recovered, store)
     assert store.rejects.read().count() == 3
 

@@ -14,25 +14,15 @@ from quoteloom.plans.steps import StepFailedError
 from quoteloom.queries import upkeep_sql
 from quoteloom.schemas import RAW_QUOTES
 from quoteloom.sources.dataset import Dataset
+from quoteloom.sources.folders import Folder
 from quoteloom.sources.tables import DayTable, NotATableError
 from tests import scenario
-from tests.support import assert_same_rows, at, fetched, frame, ids, run_sql, tuples, write_rows
+from tests.stops import stop
+from tests.support import assert_same_rows, at, data_files, fetched, frame, ids, run_sql, tuples, write_rows
 
 CUTOFF = date(2024, 1, 5)
 
 
-class Stopped(Exception):
-    """Stands in for the end of a process."""
-
-
-def stop(*_):
-    raise Stopped
-
-
-def data_files(table):
-    return {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("part-*")}
-
-
 def test_refreshes_follow_the_log_and_repeat_without_effect(spark, store):
     store.ticks.append(frame(spark, scenario.FIRST_BATCH))
     refresh.refresh_bars(store)
@@ -40,10 +30,18 @@ def test_refreshes_follow_the_log_and_repeat_without_effect(spark, store):
     assert ids(store.five_minute.read()) == scenario.FIRST_FIVE_MINUTE_IDS
 
     store.ticks.append(frame(spark, scenario.SECOND_BATCH))
+    files = []
     for _ in range(2):
+        files.append(data_files(store.one_minute) | data_files(store.five_minute))
         refresh.refresh_bars(store)
         assert ids(store.one_minute.read()) == scenario.ONE_MINUTE_IDS
         assert ids(store.five_minute.read()) == scenario.FIVE_MINUTE_IDS
+    assert {path.parent.name for path, _ in files[0].items() & files[1].items()} == {"day=2024-01-04"}
+
+    for losing_or_replayed in (scenario.FIRST_BATCH, scenario.SECOND_BATCH):
+        refresh.upsert_bars(frame(spark, losing_or_replayed), store)
+    refresh.upsert_with_report(store.ticks.read(), store.one_minute)
+    assert data_files(store.one_minute) | data_files(store.five_minute) == files[1]
 
 
 def test_an_upsert_leaves_the_files_of_other_days_alone(spark, store):
@@ -89,24 +87,24 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, store):
     assert data_files(store.ticks) == before
 
 
-def test_a_run_stopped_while_swapping_partitions_loses_no_bar(spark, store, monkeypatch, tmp_path):
+@pytest.mark.parametrize("stopped_step", [(DayTable, "_empty_day"), (Folder, "remove_empty"), (Folder, "move_to")])
+def test_a_stop_in_mid_swap_hides_no_bar_and_leaves_no_copy(spark, store, monkeypatch, stopped_step):
     store.load({"one_minute": frame(spark, scenario.FIRST_BATCH), "ticks": frame(spark, scenario.SECOND_BATCH)})
-
-    def stop_between_removal_and_rename(table, _):
-        (Path(table.path) / "day=2024-01-05").rename(tmp_path / "lost")
-        stop()
-
+    write_rows(Path(store.one_minute.path) / "_staging/_temporary/0/half-written/part-0.parquet", scenario.TICKS)
     with monkeypatch.context() as patch, pytest.raises(StepFailedError, match="one-minute"):
-        patch.setattr(DayTable, "_overwrite_partitions", stop_between_removal_and_rename)
+        patch.setattr(*stopped_step, stop)
         refresh.refresh_bars(store)
+    assert ids(store.one_minute.read()) == scenario.ONE_MINUTE_IDS
+    staged = {path.name for path in data_files(store.one_minute) if "_staging" in path.parts}
 
     refresh.refresh_bars(store)
     assert ids(store.one_minute.read()) == scenario.ONE_MINUTE_IDS
     assert ids(store.five_minute.read()) == scenario.FIVE_MINUTE_IDS
+    assert {path.name for path in data_files(store.one_minute) if path.parent.name == "day=2024-01-05"} == staged
 
     retention.sweep(store, date(2025, 1, 1))
-    store.one_minute.recover()
     assert store.one_minute.days() == set()
+    assert data_files(store.one_minute) == {}
 
 
 def test_task_output_of_a_stopped_append_is_never_committed(spark, store):
@@ -171,7 +169,7 @@ def test_a_rebuild_empties_days_without_ticks_and_does_not_rewrite_others(spark,
 def test_ticks_are_dropped_only_after_their_bars_are_stored(spark, store, monkeypatch):
     store.ticks.append(frame(spark, scenario.TICKS))
     with monkeypatch.context() as patch, pytest.raises(StepFailedError):
-        patch.setattr(store.one_minute, "rewrite", stop)
+        patch.setattr(store.one_minute, "merge", stop)
         retention.downsample(store, CUTOFF, date(2024, 1, 6))
     assert ids(store.ticks.read()) == list(range(1, 10))
 
