@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# By default, Spark silently skips a file that looks a week older than the newest, as a backfilled one does.
+NEVER_TOO_OLD = f"{2**62}ms"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -17,8 +20,8 @@ class Inbox:
     The job handles the new files once per `interval`. With `drain`, it handles what is there and then stops.
     `max_files` limits the size of a batch; further files wait for the next.
 
-    A file must appear complete, as by a rename, and with a fresh modification time: Spark skips files that look
-    over a week older than the newest. The age of the rows inside doesn't matter.
+    A file must appear complete, as by a rename. Neither its own age nor that of its rows matters. In return, the
+    job remembers the name of every file that it has read.
     """
 
     folder: str
@@ -29,7 +32,7 @@ class Inbox:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows as a stream."""
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=NEVER_TOO_OLD)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.parquet(self.folder)

@@ -1,5 +1,7 @@
 """Streams that are stopped, resumed, and made to replay batches."""
 
+import os
+import time
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quoteloom.queries import ingest_sql, streams_sql
-from quoteloom.schemas import RAW_QUOTES
+from quoteloom.schemas import PAGES, RAW_QUOTES, SERIES
 from quoteloom.sources.dataset import Dataset
 from quoteloom.sources.replay import Replay
 from quoteloom.streaming.collector import start_page_collector, start_rollup, start_tick_collector
@@ -16,7 +18,7 @@ from quoteloom.streaming.inbox import Inbox
 from quoteloom.streaming.monitors import FailureRates, PollingSessions
 from tests import scenario
 from tests.stops import StoppingInbox, stop
-from tests.support import assert_same_rows, at, fetched, frame, ids, run_sql, tuples, write_rows
+from tests.support import assert_same_rows, at, fetched, frame, ids, page_html, page_url, run_sql, tuples, write_rows
 
 
 def play_every_batch_twice(replay, checkpoint, start):
@@ -66,7 +68,7 @@ def test_a_collector_stopped_between_append_and_refresh_resumes(spark, awkward_f
     inbox = Inbox(replay.inbox, str(tmp_path / "progress"), drain=True)
     for _, failing in zip(replay.deliveries(), (store.one_minute, store.five_minute)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(failing, "rewrite", stop)
+            patch.setattr(failing, "upsert", stop)
             start_page_collector(inbox, store).awaitTermination()
         start_page_collector(inbox, store).awaitTermination()
     assert_same_rows(tuples(store.read()), tuples(run_sql(awkward_folder, streams_sql.STREAM_COLLECTOR)))
@@ -89,6 +91,19 @@ def test_a_running_rollup_stores_unfinished_buckets_and_revises_them(store, inbo
         stream.stop()
 
 
+@pytest.mark.parametrize("start", [start_page_collector, start_tick_collector])
+def test_a_backfilled_file_with_an_old_modification_time_is_not_skipped(store, inbox, start):
+    for number, days_old in ((1, 0), (2, 30)):
+        path, modified = Path(inbox.folder) / f"{number}.parquet", time.time() - days_old * 86_400
+        if start is start_page_collector:
+            write_rows(path, [(number, page_url("7203"), fetched("2024-01-05 10:00"), page_html())], PAGES)
+        else:
+            write_rows(path, [(number, "7203", 1.0, at("2024-01-05 10:00"))], SERIES)
+        os.utime(path, (modified, modified))
+        start(inbox, store).awaitTermination()
+    assert [ids(table.read()) for table in store.series.values()] == [[1, 2], [2], [2]]
+
+
 def test_a_moving_cutoff_bounds_the_stored_history(store, inbox):
     cutoffs = iter([date(2024, 1, 4), date(2024, 1, 5)])
     expired_on_arrival = (10, "7203", 1.0, at("2024-01-04 10:00"))
@@ -101,7 +116,7 @@ def test_a_moving_cutoff_bounds_the_stored_history(store, inbox):
 
 
 def fetches_at(*times):
-    return [(int(fetched(time).timestamp()), "7203", fetched(time), None, None) for time in times]
+    return [(int(instant.timestamp()), "7203", instant, None, None) for instant in map(fetched, times)]
 
 
 def test_a_late_fetch_joins_two_sessions_across_midnight_even_after_a_stop(spark, tmp_path, monkeypatch):
@@ -111,7 +126,7 @@ def test_a_late_fetch_joins_two_sessions_across_midnight_even_after_a_stop(spark
 
     late = frame(spark, fetches_at("2024-01-05 00:05", "2024-01-05 00:25:00.000001"), RAW_QUOTES)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
-        patch.setattr(sessions.table, "drop_days", stop)
+        patch.setattr(sessions.table, "_empty_day", stop)
         sessions.handle(late, "second")
     sessions.handle(late, "second")
     just_too_late = at("2024-01-05 00:25:00.000001")
