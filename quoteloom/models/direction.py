@@ -17,7 +17,7 @@ FEATURES = ("own_move", "earlier_move", "market_move")
 # Returns of about this size and above are squashed, so that bad ticks cannot dominate the fit.
 LARGE_RETURN = 0.005
 # With nothing to learn from, the last move is taken as weak evidence that it will go on.
-MOMENTUM = LinearModel(0.0, {"own_move": 0.5})
+MOMENTUM = LinearModel(0.0, dict.fromkeys(FEATURES, 0.0) | {"own_move": 0.5})
 
 
 def _move(later: str, earlier: str) -> Column:
@@ -47,7 +47,7 @@ def train_direction(examples: DataFrame, before: date) -> LinearModel:
     outcome_time = F.col("bar_time") + minutes(BAR_MINUTES)
     known = examples.where(F.col("went_up").isNotNull() & (outcome_time < midnight(before)))
     labelled = known.withColumn("label", F.col("went_up").cast("double"))
-    return LinearModel.fit(LogisticRegression(regParam=1e-3, tol=1e-5), labelled, FEATURES) or MOMENTUM
+    return LinearModel.fit(LogisticRegression(tol=1e-5), labelled, MOMENTUM)
 
 
 def score_direction(examples: DataFrame, model: LinearModel, since: date) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -12,30 +13,39 @@ from pyspark.sql import functions as F
 
 from quoteloom.session import cached
 
-MIN_EXAMPLES_PER_FEATURE = 10
-SAVED_SCHEMA = "intercept double, weights map<string, double>"
+log = logging.getLogger(__name__)
+
+SAVED_SCHEMA = "intercept double, weights map<string, double>, examples long, is_fitted boolean"
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one weight per feature column.
+    """An intercept and one weight per feature column, and the number of training `examples` that there were.
 
     In this form a model scores as a column expression, also on a stream, and is saved as readable JSON.
     """
 
     intercept: float
     weights: Mapping[str, float]
+    examples: int = 0
+    is_fitted: bool = False
 
     @classmethod
-    def fit(cls, estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> LinearModel | None:
-        """Fit the column `label` of `examples`; None if they are too few or their labels are all alike."""
+    def fit(cls, estimator: Estimator, examples: DataFrame, default: LinearModel) -> LinearModel:
+        """Fit the column `label` of however few `examples` to the features of `default`.
+
+        Without two different labels there is nothing to fit. That is logged, and `default` is returned, which says so.
+        """
+        features = list(default.weights)
         vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
         with cached(vectors):
             count, varies = vectors.agg(F.count("*"), F.min("label") < F.max("label")).first()
-            if count < MIN_EXAMPLES_PER_FEATURE * len(features) or not varies:
-                return None
-            fitted = estimator.fit(vectors)
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+            if not varies:
+                log.warning("No model can be fitted to %d examples without two different labels", count)
+                return replace(default, examples=count, is_fitted=False)
+            # The penalty weighs as much as one example, so it matters only while they are few.
+            fitted = estimator.fit(vectors, {estimator.regParam: 1 / count})
+        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), count, True)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
@@ -44,9 +54,9 @@ class LinearModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
-        weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-        row = spark.range(1, numPartitions=1).select(F.lit(self.intercept).alias("intercept"))
-        row.withColumn("weights", weights).write.json(folder)
+        weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values()))).alias("weights")
+        others = (F.lit(value).alias(name) for name, value in vars(self).items() if name != "weights")
+        spark.range(1, numPartitions=1).select(weights, *others).write.json(folder)
 
     def score(self) -> Column:
         """The model's linear predictor."""

@@ -19,13 +19,19 @@ from quoteloom.operators.ranking import top_per_group
 from quoteloom.rules import DEFAULT_RULES, IngestRules
 from quoteloom.session import materialize
 
-# A section opens with a JSON key that holds an object or a list, or with an HTML block that has attributes.
-# A field is a JSON key, a data attribute or an opening tag, followed by a number or time and one more
-# character. If that character opens a tag it isn't consumed, because the next piece may start with it.
+# A section opens with a JSON key that holds an object or a list, or with an HTML block that has attributes. Other
+# brackets and blocks only matter for telling where a section closes. A field is a JSON key, a data attribute or an
+# opening tag, followed by a number or time, with any blanks around it, and one more character. If that character
+# opens a tag it isn't consumed, because the next piece may start with it.
 JSON_KEY = r'"[\w-]++"\s*+:\s*+'
-SECTION = rf"{JSON_KEY}[\[{{]|<(?:div|section|table|dl|ul)\s[^<>]++>"
-FIELD = rf'({JSON_KEY}"?|data-[\w-]++="|<[A-Za-z][^<>]*+>)([+-]?[0-9]++(?:[,.:/][0-9]++)*+)([^<]|(?=<))'
-PIECE = rf'(?=["d<])(?:{FIELD}|{SECTION})'
+BLOCK = r"(?:div|section|table|dl|ul)"
+BLANKS = r"(?:[\s\p{Z}]|&nbsp;)*+"
+SECTION = rf"{JSON_KEY}[\[{{]|<{BLOCK}\s[^<>]++>"
+OPENING = rf"{SECTION}|[\[{{]|<{BLOCK}>"
+CLOSING = rf"[\]}}]|</{BLOCK}>"
+START = rf'{JSON_KEY}"?|data-[\w-]++="|<[A-Za-z][^<>]*+>'
+FIELD = rf"({START}){BLANKS}([+-]?[0-9]++(?:[,.:/][0-9]++)*+){BLANKS}([^<]|(?=<))"
+PIECE = rf'(?=["d<\[\]{{}}])(?:{FIELD}|{OPENING}|{CLOSING})'
 
 PAGE_COLUMNS = ("fetch_id", "code", "local_time")
 PRICE_TOLERANCE = 0.02
@@ -47,7 +53,7 @@ def candidate_fields(pages: DataFrame, rules: IngestRules = DEFAULT_RULES) -> Da
 
 
 def _pieces_of_unreadable_pages(pages: DataFrame, rules: IngestRules) -> DataFrame:
-    """The section openings and fields of each distinct unreadable page, found in one pass over its text."""
+    """The openings, closings and fields of each distinct unreadable page, found in one pass over its text."""
     html = F.col("html")
     board = between(html, rules.layout.board)
     is_unreadable = between(board, rules.layout.price).isNull() | between(board, rules.layout.label).isNull()
@@ -57,24 +63,43 @@ def _pieces_of_unreadable_pages(pages: DataFrame, rules: IngestRules) -> DataFra
 
 
 def _first_fields(pieces: DataFrame) -> DataFrame:
-    """Split fields into `start`, `text` and `end`, and give each the `section` that was opened last.
+    """Split fields into `start`, `text` and `end`, and give each the innermost `section` that is still open.
 
     As in ordinary extraction, only the first occurrence of a section, and of a field in it, counts.
     """
     start, text, end = (F.regexp_extract(F.concat("piece", F.lit("<")), FIELD, group) for group in (1, 2, 3))
-    in_page = Window.partitionBy("fetch_id").orderBy("position")
     same_section = Window.partitionBy("fetch_id", "section")
     fields = (
-        pieces.withColumns({"start": start, "text": text, "end": F.when(end == "", "<").otherwise(end)})
-        .withColumn("opening", F.max(F.when(F.col("text") == "", F.struct("position", "piece"))).over(in_page))
-        .withColumn("section", F.coalesce("opening.piece", F.lit("")))
-        .withColumn("section_position", F.coalesce("opening.position", F.lit(-1)))
+        _with_sections(pieces)
+        .withColumns({"start": start, "text": text, "end": F.when(end == "", "<").otherwise(end)})
         .withColumn("first_position", F.min("section_position").over(same_section))
         .where("section_position = first_position AND text <> ''")
     )
     return top_per_group(fields, ["fetch_id", "section", "start"], ["position"], 1)
 
 
+def _with_sections(pieces: DataFrame) -> DataFrame:
+    """Add the innermost `section` around each piece, and its `section_position`.
+
+    A piece belongs to the last opening of its own depth. The first pass counts all brackets, to find out which
+    closings end a section. The second counts sections only.
+    """
+    piece, in_page = F.col("piece"), Window.partitionBy("fetch_id").orderBy("position")
+
+    def with_opening(rows: DataFrame, opens: Column, closes: Column) -> DataFrame:
+        steps = rows.withColumns({"opens": opens.cast("int"), "closes": closes.eqNullSafe(True).cast("int")})
+        depth = F.sum(F.col("opens") - F.col("closes")).over(in_page) + F.col("closes")
+        latest = F.max(F.when(F.col("opens") == 1, F.struct("position", "piece", "is_section")))
+        same_depth = Window.partitionBy("fetch_id", "depth").orderBy("position")
+        return steps.withColumn("depth", depth).withColumn("opening", latest.over(same_depth))
+
+    pieces = pieces.withColumn("is_section", piece.rlike(f"^(?:{SECTION})"))
+    brackets = with_opening(pieces, piece.rlike(f"^(?:{OPENING})"), piece.rlike(f"(?:{CLOSING})$"))
+    sections = with_opening(brackets, F.col("is_section"), (F.col("closes") == 1) & F.col("opening.is_section"))
+    outermost = {"section": ("opening.piece", ""), "section_position": ("opening.position", -1)}
+    return sections.withColumns({name: F.coalesce(inner, F.lit(top)) for name, (inner, top) in outermost.items()})
+
+
 def learn_markers(
     candidates: DataFrame, ticks: DataFrame, min_support: int = 2, min_confidence: float = 0.5
 ) -> DataFrame:
@@ -107,31 +132,38 @@ def learn_markers(
 
 
 def recover_quotes(candidates: DataFrame, markers: DataFrame) -> DataFrame:
-    """A tick for every unreadable page with a learned price and a learned time in one section.
+    """A tick for every unreadable page with a learned price and a learned time that belong together.
 
-    The log is not consulted here, so pages of instruments or hours that it lacks are recovered too.
+    They do if they share a section, or if neither's section is known to hold the other field. So a price never
+    borrows the time of another venue's quote. The log is not consulted here, so pages of instruments or hours that
+    it lacks are recovered too.
     """
 
     def best(field: str, column: str) -> Column:
         is_reading = (F.col("field") == field) & F.col(column).isNotNull()
-        return F.max(F.when(is_reading, F.struct("confidence", "marker.start", "marker.end", column))).alias(field)
+        reading = F.struct("confidence", (-F.col("section_position")).alias("earliness"), "marker", column)
+        return F.max(F.when(is_reading, reading)).alias(field)
 
+    section = F.col("marker.section")
+    kinds = markers.groupBy(section.alias("section")).agg((F.min("field") < F.max("field")).alias("has_both"))
+    paired = markers.withColumn("section", section).join(kinds, "section")
     readings = (
-        join_lookup(candidates, markers, "marker", spread_by="fetch_id")
-        .groupBy("fetch_id", "code", "section_position", "marker.section")
+        join_lookup(candidates, paired, "marker", spread_by="fetch_id")
+        .groupBy("fetch_id", "code", F.when(F.col("has_both"), F.col("section")))
         .agg(best("price", "value"), best("time", "datetime"))
         .where("price IS NOT NULL AND time IS NOT NULL")
         .withColumn("confidence", F.least("price.confidence", "time.confidence"))
     )
-    return top_per_group(readings, ["fetch_id"], [F.desc("confidence"), "section_position"], 1).selectExpr(
+    return top_per_group(readings, ["fetch_id"], [F.desc("confidence"), F.desc("price.earliness")], 1).selectExpr(
         "fetch_id AS id",
         "code",
         "price.value",
         "time.datetime",
-        "section AS section_marker",
-        "price.start AS price_start",
-        "price.end AS price_end",
-        "time.start AS time_start",
-        "time.end AS time_end",
+        "price.marker.section AS section_marker",
+        "price.marker.start AS price_start",
+        "price.marker.end AS price_end",
+        "time.marker.section AS time_section_marker",
+        "time.marker.start AS time_start",
+        "time.marker.end AS time_end",
         "confidence",
     )

@@ -5,10 +5,10 @@ next to it in quote time, and its quote time with the ticks next to it in arriva
 deviations normally get is learned per instrument, from quantiles that the errors themselves barely move.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.analytics.series import usable_ticks
+from quoteloom.analytics.series import quote_day, usable_ticks
 from quoteloom.functions.clock import seconds_between
 from quoteloom.functions.quotes import is_sound_price, log_ratio
 from quoteloom.operators.joins import join_lookup
@@ -24,6 +24,8 @@ NORMAL_SIZES = {"price": (0.9, 0.001), "time": (0.98, 300.0)}
 PRIOR_TICKS = 50
 # A deviation of this many times the normal size scores one half.
 EVEN_ODDS = 10.0
+# No market is closed for longer than this.
+MAX_CLOSED_DAYS = 14
 
 
 def tick_deviations(ticks: DataFrame) -> DataFrame:
@@ -41,6 +43,34 @@ def tick_deviations(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _high_water_marks(deviations: DataFrame) -> DataFrame:
+    """Per instrument, the quote time that its last arrivals `ended_at`, and the one that its feed was `live_until`.
+
+    Late ticks can lower the first, but not the second. The feed is live on a day if its time moves on within that day,
+    which a repeated close never does. A day doesn't count if it lies far beyond the live day before it, and the feed
+    then went back to that one: its clock was wrong.
+    """
+    by_day = Window.partitionBy("code", "is_live").orderBy("quote_day")
+    leapt = F.datediff("quote_day", F.lag("quote_day").over(by_day)) > MAX_CLOSED_DAYS
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    went_back = F.col("last_id").between(F.min("first_id").over(earlier_days), F.lag("last_id").over(by_day))
+    return (
+        deviations.groupBy("code", quote_day("feed_time"))
+        .agg(
+            F.max("feed_time").alias("latest"),
+            (F.min("feed_time") < F.max("feed_time")).alias("is_live"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
+        .withColumn("is_trusted", F.col("is_live") & ~(leapt & went_back).eqNullSafe(True))
+        .groupBy("code")
+        .agg(
+            F.max_by("latest", "last_id").alias("ended_at"),
+            F.max(F.when(F.col("is_trusted"), F.col("latest"))).alias("live_until"),
+        )
+    )
+
+
 def learn_profiles(deviations: DataFrame) -> DataFrame:
     """Per instrument, the normal size of both deviations, and the quote time that its feed has `reached`.
 
@@ -50,18 +80,17 @@ def learn_profiles(deviations: DataFrame) -> DataFrame:
         F.log(F.greatest(F.percentile_approx(f"{name}_deviation", quantile, 1000), F.lit(least))).alias(name)
         for name, (quantile, least) in NORMAL_SIZES.items()
     ]
-    own = materialize(
-        deviations.groupBy("code").agg(
-            F.count("*").alias("ticks"), F.max_by("feed_time", "id").alias("reached"), *quantiles
-        )
-    )
+    sizes = deviations.groupBy("code").agg(F.count("*").alias("ticks"), *quantiles)
+    own = materialize(sizes.join(_high_water_marks(deviations), "code"))
+    market_reached = own.agg(F.percentile_approx("live_until", 0.5)).scalar()
+    reached = F.greatest("ended_at", "live_until", market_reached).alias("reached")
     trust = F.col("ticks") / (F.col("ticks") + PRIOR_TICKS)
 
     def blended(name: str) -> Column:
         market = own.agg(F.percentile_approx(name, 0.5)).scalar()
         return F.exp(trust * F.col(name) + (1 - trust) * market).alias(f"normal_{name}")
 
-    return own.select("code", "ticks", "reached", *map(blended, NORMAL_SIZES))
+    return own.select("code", "ticks", reached, *map(blended, NORMAL_SIZES))
 
 
 def score_ticks(ticks: DataFrame, deviations: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ how far to pull that towards the instrument's usual level, and how much of a day
 move to discount. A robust loss keeps days with bad ticks from bending the fit.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -54,15 +55,11 @@ def volatility_examples(ticks: DataFrame) -> DataFrame:
 
 
 def train_volatility(examples: DataFrame, before: date) -> LinearModel:
-    """Learn from the days earlier than `before`. A fit that doesn't beat the naive forecast there is dropped."""
-    label = F.col("label")
+    """Learn from the days earlier than `before`."""
     past = examples.where(F.col("quote_day") < before).withColumn("label", F.log("actual") - F.col("previous"))
-    regression = LinearRegression(loss="huber", fitIntercept=False, regParam=1e-3, tol=1e-4)
-    fitted = LinearModel.fit(regression, past, FEATURES) or REPEAT_PREVIOUS_DAY
+    fitted = LinearModel.fit(LinearRegression(loss="huber", fitIntercept=False, tol=1e-4), past, REPEAT_PREVIOUS_DAY)
     # A weight is the share of an excess that is expected to vanish, so anything outside -1 to 0 is noise.
-    model = LinearModel(0.0, {name: min(0.0, max(-1.0, weight)) for name, weight in fitted.weights.items()})
-    beats_naive = past.agg(F.avg(F.abs(label - model.score())) < F.avg(F.abs(label))).first()[0]
-    return model if beats_naive else REPEAT_PREVIOUS_DAY
+    return replace(fitted, weights={name: min(0.0, max(-1.0, weight)) for name, weight in fitted.weights.items()})
 
 
 def forecast_volatility(examples: DataFrame, model: LinearModel, since: date) -> DataFrame:

@@ -58,6 +58,24 @@ def test_the_direction_model_beats_ranking_by_the_last_return(spark, sample_fold
     assert set(LinearModel.load(spark, str(tmp_path / "model")).weights) == set(direction.FEATURES)
 
 
+def test_fifteen_examples_are_fitted_and_an_impossible_fit_is_saved_as_such(spark, tmp_path, caplog):
+    examples = spark.range(15).selectExpr(
+        "timestamp_ntz'2024-01-05 09:00' AS bar_time",
+        "id - 7.5d AS own_move",
+        "0d AS earlier_move",
+        "0d AS market_move",
+        "id < 8 AS went_up",
+    )
+    fitted = direction.train_direction(examples, SPLIT)
+    assert (fitted.is_fitted, fitted.examples) == (True, 15)
+    assert fitted.weights["own_move"] < 0
+
+    direction.train_direction(examples.where("went_up"), SPLIT).save(spark, str(tmp_path / "model"))
+    saved = LinearModel.load(spark, str(tmp_path / "model"))
+    assert (saved.is_fitted, saved.examples) == (False, 8)
+    assert "No model can be fitted" in caplog.text
+
+
 def test_later_prices_change_no_earlier_probability(spark, sample_folder):
     def early_scores(ticks):
         examples = direction.direction_examples(ticks)
@@ -154,6 +172,19 @@ def test_planted_feed_errors_score_above_all_sound_ticks(spark):
     assert max(row.score for row in scores if row.id not in planted) < 0.2
 
 
+@pytest.mark.parametrize("late_ticks", [3, 30])
+def test_late_ticks_at_the_end_of_the_log_condemn_no_sound_tick(spark, late_ticks):
+    sound = [at("2024-01-04 09:00") + timedelta(days=n // 400, minutes=n % 400) for n in range(2000)]
+    # Deliberately corrupted for the test: a run of closes dated in the wrong year, and a run with a wrong clock.
+    closes, wrong_clock = [at("2024-12-29 15:30")] * 300, [time.replace(year=2031) for time in sound[1000:1040]]
+    times = closes + sound[:1000] + wrong_clock + sound[1000:] + sound[:late_ticks]
+    ticks = frame(spark, [(n, "A", 100.0, time) for n, time in enumerate(times)])
+    deviations = tick_errors.tick_deviations(ticks)
+    scores = tick_errors.score_ticks(ticks, deviations, tick_errors.learn_profiles(deviations))
+    flagged = scores.where(f"reason IS NOT NULL AND id < {len(times) - late_ticks}").orderBy("id")
+    assert [time for (time,) in tuples(flagged.select("datetime"))] == closes + wrong_clock
+
+
 def test_every_tick_gets_exactly_one_score(spark, any_folder):
     scores = models.bad_tick_scores(spark, any_folder)
     ticks = Dataset(spark, any_folder).ticks
@@ -170,6 +201,16 @@ REDESIGNS = {
         f'<div id="index"><b class="px">38,000</b></div><div id="stock"><i>8:00</i><b class="px">{price}</b>'
         f"<time>{label}</time></div>"
     ),
+    "nested object between": lambda price, label: (
+        f'{{"quote":{{"last":"{price}","change":{{"abs":3}},"peers":[{{"last":"9"}},{{}}],"asOf":"{label}"}}}}'
+    ),
+    "separate sections": lambda price, label: (
+        f'{{"ad":{{"last":"7"}},"quote":{{"price":{{"last":"{price}"}},"clock":{{"asOf":"{label}"}}}}}}'
+    ),
+    "blanks": lambda price, label: (
+        f'<div id="stock"><div><div class="ad"> 7 </div></div><b class="px">\n  {price}&nbsp;</b>'
+        f'<ul class="range"><li> 900 </ul><time> {label} </time></div>'
+    ),
 }
 
 
