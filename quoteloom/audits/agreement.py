@@ -1,25 +1,24 @@
 """Whether the site tells the same story twice: to fetches of the same moment, and about a close in hindsight."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import quote_day
-from quoteloom.functions.clock import whole_second
-from quoteloom.functions.quotes import is_date_label
-from quoteloom.operators.quotes import validate_raw_quotes
+from quoteloom.functions.clock import bucket_number, day_of, time_then_id, whole_second
+from quoteloom.functions.quotes import is_date_label, price_value, quote_time
+from quoteloom.operators.quotes import with_local_time
 from quoteloom.rules import DEFAULT_RULES, IngestRules
 
 
 def conflicting_fetches(outcomes: DataFrame) -> DataFrame:
     """The seconds in which valid fetches of one instrument found different quotes, as from uneven caches.
 
-    Which of them ends up in the bars then depends on the order of arrival alone.
+    The `kind` is `contested_bar` if two of them give different prices for the same five-minute bar, so that the order
+    of arrival alone decides between them. Otherwise one was merely a `stale_page`.
     """
-    return (
+    by_bar = (
         outcomes.where("reason IS NULL")
-        .groupBy("code", whole_second(F.col("local_time")).alias("fetch_second"))
+        .groupBy("code", whole_second(F.col("local_time")).alias("fetch_second"), bucket_number(F.col("datetime")))
         .agg(
             F.count("*").alias("fetches"),
             F.min("value").alias("lowest_value"),
@@ -27,6 +26,18 @@ def conflicting_fetches(outcomes: DataFrame) -> DataFrame:
             F.min("datetime").alias("oldest_quote"),
             F.max("datetime").alias("newest_quote"),
         )
+    )
+    is_contested = F.bool_or(F.col("lowest_value") < F.col("highest_value"))
+    return (
+        by_bar.groupBy("code", "fetch_second")
+        .agg(
+            F.sum("fetches").alias("fetches"),
+            F.min("lowest_value").alias("lowest_value"),
+            F.max("highest_value").alias("highest_value"),
+            F.min("oldest_quote").alias("oldest_quote"),
+            F.max("newest_quote").alias("newest_quote"),
+            F.when(is_contested, "contested_bar").otherwise("stale_page").alias("kind"),
+        )
         .where("lowest_value < highest_value OR oldest_quote < newest_quote")
     )
 
@@ -37,15 +48,13 @@ def confirm_closes(raw_quotes: DataFrame, rules: IngestRules = DEFAULT_RULES) ->
     The `status` is `confirmed` or `differs`; `missed` if nothing was caught live; and `unconfirmed` if no later
     fetch showed that close. December closes count for their true year.
     """
-    rules = replace(rules, fix_year=True)
-    is_dated = is_date_label(F.col("time_label"))
-
-    def latest_of_days(quotes: DataFrame, name: str) -> DataFrame:
-        valid = validate_raw_quotes(quotes, rules).where("reason IS NULL")
-        latest = F.max(F.struct("datetime", "fetch_id", "value")).alias(name)
-        return valid.groupBy("code", quote_day("datetime")).agg(latest)
-
-    live, dated = F.col("live.value"), F.col("dated.value")
+    label = F.col("time_label")
+    time = quote_time(label, day_of(F.col("local_time")), rules.clock, fix_year=True)
+    parsed = {"value": price_value(F.col("price_text")), "datetime": time, "is_dated": is_date_label(label)}
+    # Invalid quotes get no rank. Filtering them out instead would make Spark parse every quote twice.
+    rank = F.when(F.col("value").isNotNull(), time_then_id(F.col("datetime"), F.col("fetch_id")))
+    live_rank, dated_rank = F.when(~F.col("is_dated"), F.col("rank")), F.when(F.col("is_dated"), F.col("rank"))
+    live, dated = F.col("live_value"), F.col("close_value")
     status = (
         F.when(live.isNull(), "missed")
         .when(dated.isNull(), "unconfirmed")
@@ -53,14 +62,15 @@ def confirm_closes(raw_quotes: DataFrame, rules: IngestRules = DEFAULT_RULES) ->
         .otherwise("differs")
     )
     return (
-        latest_of_days(raw_quotes.where(~is_dated), "live")
-        .join(latest_of_days(raw_quotes.where(is_dated), "dated"), ["code", "quote_day"], "full")
-        .select(
-            "code",
-            "quote_day",
-            F.col("live.datetime").alias("live_time"),
-            live.alias("live_value"),
-            dated.alias("close_value"),
-            status.alias("status"),
+        with_local_time(raw_quotes, rules.clock)
+        .withColumns(parsed)
+        .withColumn("rank", rank)
+        .groupBy("code", quote_day("datetime"))
+        .agg(
+            F.max_by("datetime", live_rank).alias("live_time"),
+            F.max_by("value", live_rank).alias("live_value"),
+            F.max_by("value", dated_rank).alias("close_value"),
         )
+        .where(live.isNotNull() | dated.isNotNull())
+        .withColumn("status", status)
     )

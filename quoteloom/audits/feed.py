@@ -47,13 +47,14 @@ def spikes(ticks: DataFrame, percent: float = 10, reach: int = 5, min_ticks: int
 def misspelled_codes(ticks: DataFrame) -> DataFrame:
     """Codes that differ from a more common one only in case, width or surrounding blanks.
 
-    Every job compares codes exactly, so such ticks are missing from the bars of their `usual_code`.
+    Every job compares codes exactly, so such ticks are missing from the bars of their `usual_code`. Of equally
+    common spellings, the plain upper-case one is the usual.
     """
     spellings = ticks.where("code IS NOT NULL").groupBy("code").agg(F.count("*").alias("tick_count"))
     spellings = materialize(spellings.withColumn("normalized", normalized_code(F.col("code"))))
     return (
         OrderedGroups.of(spellings, ["normalized"], ["code"])
-        .with_group_max("usual", F.struct("tick_count", "code"))
+        .with_group_max("usual", F.struct("tick_count", F.col("code") == F.col("normalized"), "code"))
         .rows.where("code <> usual.code")
         .selectExpr("code", "tick_count", "usual.code AS usual_code", "usual.tick_count AS usual_tick_count")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import price_bars, quote_day
-from quoteloom.functions.clock import BAR_MINUTES, minutes
+from quoteloom.functions.clock import minutes
 from quoteloom.schemas import SERIES_KEY
 
 
@@ -45,27 +45,27 @@ def yield_by_second(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def trading_sessions(ticks: DataFrame, min_share: float = 0.25, min_minutes: int = 30) -> DataFrame:
+def trading_sessions(ticks: DataFrame, max_pause: int = 30, min_buckets: int = 3) -> DataFrame:
     """The stretches of each day in which the market traded, to five minutes, from the quote times alone.
 
-    A closed market repeats its last quote, so new quote times appear only while it is open. A bucket is busy
-    if it has at least `min_share` of the instruments of its day's busiest. Stretches shorter than
-    `min_minutes` are stray closes, not sessions.
+    A closed market repeats its last quote, so new quote times appear only while it is open. One instrument's quote
+    is evidence enough, and a session goes on while the next comes within `max_pause` minutes. Fewer than
+    `min_buckets` on their own are stray closes, not a session.
     """
-    same_day = Window.partitionBy("quote_day")
+    same_day = Window.partitionBy("quote_day").orderBy("bar_time")
+    opens = F.col("bar_time") > F.lag("bar_time").over(same_day) + minutes(max_pause)
     return (
         price_bars(ticks)
-        .groupBy(quote_day("bar_time"), "bucket", "bar_time")
+        .groupBy(quote_day("bar_time"), "bar_time")
         .agg(F.count("*").alias("instruments"))
-        .withColumn("is_busy", F.col("instruments") >= min_share * F.max("instruments").over(same_day))
-        .where("is_busy")
-        .withColumn("stretch", F.col("bucket") - F.row_number().over(same_day.orderBy("bucket")))
+        .withColumn("stretch", F.count_if(opens).over(same_day))
         .groupBy("quote_day", "stretch")
         .agg(
             F.min("bar_time").alias("first_bar"),
             F.max("bar_time").alias("last_bar"),
             F.max("instruments").alias("peak_instruments"),
+            F.count("*").alias("buckets"),
         )
-        .where(F.col("last_bar") + minutes(BAR_MINUTES) >= F.col("first_bar") + minutes(min_minutes))
-        .drop("stretch")
+        .where(F.col("buckets") >= min_buckets)
+        .drop("stretch", "buckets")
     )

@@ -5,6 +5,7 @@ of its daylight-saving gaps, so everything here is interval arithmetic on zonele
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,6 +93,15 @@ def micros_between(earlier: Column, later: Column) -> Column:
     return F.call_function("div", later - earlier, _microsecond())
 
 
+def time_then_id(time: Column, arrival: Column) -> Column:
+    """One number that ranks the rows of a day by time and then by id.
+
+    Ranking by a struct instead would make Spark sort the rows of an aggregate rather than hash them.
+    """
+    since_midnight = micros_between(midnight(date.min), time) % (MINUTES_PER_DAY * 60 * MICROS_PER_SECOND)
+    return since_midnight.cast("decimal(11)") * Decimal(2**64) + arrival
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """`later - earlier` in seconds, fractions included."""
     return micros_between(earlier, later) / MICROS_PER_SECOND

@@ -14,6 +14,8 @@ PRICE = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
 DATE_LABEL = r"\A[0-9]{1,2}/[0-9]{1,2}\z"
 TIME_LABEL = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
+# White space of any script, and the invisible characters that copying and pasting leaves, at either end of a text.
+OUTER_BLANKS = r"\A[\p{IsWhite_Space}\p{Cf}]+|[\p{IsWhite_Space}\p{Cf}]+\z"
 # Unicode places the full-width form of an ASCII character this far above it.
 FULL_WIDTH_OFFSET = 0xFEE0
 
@@ -27,7 +29,7 @@ def normalized_code(code: Column) -> Column:
     """A code in upper-case ASCII letters and digits as far as it has such, without surrounding blanks."""
     narrow = string.ascii_letters + string.digits
     wide = "".join(chr(ord(character) + FULL_WIDTH_OFFSET) for character in narrow)
-    return F.translate(F.trim(code), narrow + wide, narrow.upper() * 2)
+    return F.translate(F.regexp_replace(code, OUTER_BLANKS, ""), narrow + wide, narrow.upper() * 2)
 
 
 def price_value(price_text: Column) -> Column:

@@ -128,7 +128,8 @@ GROUP BY 1
 FETCH_CONFLICTS = f"""
 SELECT code, date_trunc('second', local_time) AS fetch_second, count(*) AS fetches,
     min(value) AS lowest_value, max(value) AS highest_value,
-    min(datetime) AS oldest_quote, max(datetime) AS newest_quote
+    min(datetime) AS oldest_quote, max(datetime) AS newest_quote,
+    if(count(DISTINCT (value, {BUCKET})) > count(DISTINCT {BUCKET}), 'contested_bar', 'stale_page') AS kind
 FROM {PARSED_QUOTES} WHERE value IS NOT NULL AND datetime IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT (value, datetime)) > 1
 """
@@ -147,16 +148,14 @@ FROM latest GROUP BY code, quote_day
 """
 
 TRADING_CALENDAR = f"""
-WITH busy AS (
-    SELECT bar_time::DATE AS quote_day, bar_time, count(*) AS instruments FROM {PRICE_BARS} GROUP BY bar_time
-    QUALIFY 4 * instruments >= max(instruments) OVER (PARTITION BY quote_day)
-),
+WITH quoted AS (SELECT bar_time::DATE AS quote_day, bar_time, count(*) AS instruments FROM {PRICE_BARS} GROUP BY ALL),
 openings AS (
-    SELECT quote_day, bar_time FROM busy EXCEPT SELECT quote_day, bar_time + INTERVAL 5 MINUTE FROM busy
+    FROM quoted b ANTI JOIN quoted a
+        ON a.quote_day = b.quote_day AND a.bar_time < b.bar_time AND a.bar_time >= b.bar_time - INTERVAL 30 MINUTE
 )
-SELECT b.quote_day, o.bar_time AS first_bar, max(b.bar_time) AS last_bar, max(instruments) AS peak_instruments
-FROM busy b ASOF JOIN openings o ON b.bar_time >= o.bar_time
-GROUP BY 1, 2 HAVING count(*) >= 6
+SELECT b.quote_day, o.bar_time AS first_bar, max(b.bar_time) AS last_bar, max(b.instruments) AS peak_instruments
+FROM quoted b ASOF JOIN openings o ON b.bar_time >= o.bar_time
+GROUP BY 1, 2 HAVING count(*) >= 3
 """
 
 CODE_VARIANTS = """
@@ -166,11 +165,11 @@ FROM (
     SELECT code, count(*) AS tick_count,
         [
             upper(if(regexp_matches(c, '[０-９Ａ-Ｚａ-ｚ]'), chr(unicode(c) - 65248), c))
-            FOR c IN string_split(trim(code), '')
+            FOR c IN string_split(regexp_extract(code, '(?s)^[\\s\\pZ\\pC]*(.*?)[\\s\\pZ\\pC]*$', 1), '')
         ] AS letters
     FROM tick_log WHERE code IS NOT NULL GROUP BY code
 )
-WINDOW usual AS (PARTITION BY letters ORDER BY tick_count DESC, code DESC)
+WINDOW usual AS (PARTITION BY letters ORDER BY tick_count DESC, code = array_to_string(letters, '') DESC, code DESC)
 QUALIFY code <> usual_code
 """
 
