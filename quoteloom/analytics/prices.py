@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import price_bars, quote_day, standing_quotes, usable_ticks
-from quoteloom.functions.clock import BAR_MINUTES, bucket_start, day_of, minutes, seconds_between
+from quoteloom.functions.clock import BAR_MINUTES, bucket_start, day_of, minutes, seconds_between, time_then_id
 from quoteloom.operators.joins import join_as_of
 from quoteloom.operators.ordered import OrderedGroups
 from quoteloom.operators.ranking import top_per_group
@@ -30,12 +30,11 @@ def closes(ticks: DataFrame) -> DataFrame:
 
     The window runs over one row per day, so its size depends on the calendar alone.
     """
-    by_day = Window.partitionBy("code").orderBy("quote_day")
+    by_day, rank = Window.partitionBy("code").orderBy("quote_day"), time_then_id(F.col("datetime"), F.col("id"))
     return (
         usable_ticks(ticks)
         .groupBy("code", quote_day("datetime"))
-        .agg(F.max(F.struct("datetime", "id", "value")).alias("close"))
-        .selectExpr("code", "quote_day", "close.datetime AS close_time", "close.value AS close_value")
+        .agg(F.max("datetime").alias("close_time"), F.max_by("value", rank).alias("close_value"))
         .withColumn("previous_day", F.lag("quote_day").over(by_day))
         .withColumn("previous_close", F.lag("close_value").over(by_day))
         .withColumn("change_rate", F.col("close_value") / F.col("previous_close") - 1)

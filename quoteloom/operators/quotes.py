@@ -19,8 +19,8 @@ UNREADABLE_REASONS = ("no_board", "no_price", "no_time")
 
 
 def once_per_fetch(rows: DataFrame) -> DataFrame:
-    """Drop redeliveries. Copies collapse before the shuffle, so a flood of one fetch causes no skew."""
-    return rows.dropDuplicates(["fetch_id"])
+    """Drop redeliveries, which are exact copies. They collapse before the shuffle, so a flood causes no skew."""
+    return rows.distinct()
 
 
 def with_local_time(fetches: DataFrame, clock: MarketClock = DEFAULT_CLOCK) -> DataFrame:

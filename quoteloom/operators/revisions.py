@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.clock import BAR_MINUTES, bucket_number, bucket_time
+from quoteloom.functions.clock import BAR_MINUTES, bucket_number, bucket_time, time_then_id
 from quoteloom.operators.ordered import OrderedGroups
 from quoteloom.operators.runs import value_runs
 from quoteloom.schemas import SERIES_COLUMNS, SERIES_KEY
@@ -55,19 +55,15 @@ def late_winners(ticks: DataFrame, width: int = BAR_MINUTES) -> DataFrame:
     """Buckets whose last-arrived tick is not the one with the latest quote time."""
     return (
         ticks.where("datetime IS NOT NULL")
+        .withColumn("rank", time_then_id(F.col("datetime"), F.col("id")))
         .groupBy("code", bucket_number(F.col("datetime"), width).alias("bucket"))
         .agg(
             F.max("id").alias("arrived_id"),
             F.max_by("value", "id").alias("arrived_value"),
-            F.max(F.struct("datetime", "id", "value")).alias("latest"),
-        )
-        .where("arrived_id <> latest.id")
-        .select(
-            "code",
-            bucket_time(F.col("bucket"), width).alias("bar_time"),
-            "arrived_id",
-            "arrived_value",
-            F.col("latest.id").alias("latest_id"),
-            F.col("latest.value").alias("latest_value"),
+            F.max_by("id", "rank").alias("latest_id"),
+            F.max_by("value", "rank").alias("latest_value"),
         )
+        .where("arrived_id <> latest_id")
+        .withColumn("bucket", bucket_time(F.col("bucket"), width))
+        .withColumnRenamed("bucket", "bar_time")
     )

@@ -10,6 +10,7 @@ from quoteloom.operators.ranking import number_rows
 from quoteloom.operators.tokens import extract_tokens
 from quoteloom.rules import DEFAULT_RULES, IngestRules
 from quoteloom.sources.dataset import read_parquet
+from quoteloom.sources.folders import Folder
 
 # Spark pads the numbers in file names to five digits, so more files than this wouldn't sort by name.
 MAX_ORDERED_FILES = 100_000
@@ -24,10 +25,13 @@ def export_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 def export_tokens(pages: DataFrame, folder: str, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
     """Write one JSON line per found token, and return the outcome for every page.
 
-    The outcomes are deliberately not checkpointed, so that no token is left behind in the shared folder.
+    The pages are read once. Their outcomes are kept in a hidden part of `folder` and not checkpointed, so that no
+    token is left behind anywhere else.
     """
-    tokens = extract_tokens(pages, rules)
-    tokens.where("token IS NOT NULL").select("token").write.json(folder)
+    if Folder(pages.sparkSession, folder).names():
+        raise FileExistsError(f"{folder} already exists")
+    tokens = export_table(extract_tokens(pages, rules), f"{folder}/_outcomes/pages")
+    tokens.where("token IS NOT NULL").select("token").write.json(folder, mode="append")
     return tokens
 
 

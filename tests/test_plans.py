@@ -44,6 +44,13 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, sample_fol
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["quote_extract", "daily_closes", "late_winner_buckets", "close_confirmation"])
+def test_large_aggregates_scan_once_and_hash_instead_of_sorting(spark, sample_folder, name):
+    plan = plan_of(all_queries()[name](spark, sample_folder))
+    assert plan.count("FileScan") == 1
+    assert "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize("merge", [bars.merge, bars.merge_rolled_up])
 def test_an_upsert_is_one_shuffle_and_never_sorts(spark, sample_folder, merge):
     data = Dataset(spark, sample_folder)
@@ -55,6 +62,7 @@ def test_an_upsert_is_one_shuffle_and_never_sorts(spark, sample_folder, merge):
 def test_pages_are_gated_before_they_are_searched_and_never_shuffled(spark, sample_folder):
     above, below = plan_of(validate_pages(Dataset(spark, sample_folder).pages)).split("Exchange ")
     assert "html" not in above
+    assert "Sort" not in above + below
     assert "mainStocksPriceBoard" not in below[below.index("Filter") :]
 
 
