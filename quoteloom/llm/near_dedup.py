@@ -24,13 +24,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quoteloom.llm.batches import batchwise, lengths_of, lists_of, whole_text
 from quoteloom.llm.minhash import MinHash, set_digests
-from quoteloom.llm.rows import only_listed, without_listed, without_repeats
+from quoteloom.llm.rows import checkpointed, only_listed, without_listed, without_repeats
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.joins import splittable
-from quoteloom.session import materialize
 
 # A block holds about this many documents, where a long one counts once per `SHINGLES_PER_PLACE` shingles. At this
 # size, sending a document to a tile costs about as much as comparing it there.
@@ -48,23 +48,23 @@ def find_near_copies(documents: DataFrame, minhash: MinHash = MinHash(), block_p
     of all its texts. `block_places` affects only the cost.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    sketches = materialize(_sketches(texts, minhash))
+    sketches = checkpointed(_sketches(texts, minhash))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    classed = materialize(linkable.join(splittable(firsts), "digest").drop("digest"))
+    classed = checkpointed(linkable.join(splittable(firsts), "digest").drop("digest"))
     same_set = classed.select("doc_id", F.col("first_id").alias("label"))
 
-    members = materialize(_bucket_members(classed.where("doc_id = first_id"), minhash))
-    followers = materialize(_in_blocks(_followers(members), ["pivot"], "anchor", block_places))
-    candidates = materialize(only_listed(texts, followers, doc_id=F.col("doc_id")).distinct())
-    first_links = materialize(_link_tiles(_pivot_tiles(followers), candidates, minhash))
-    links = same_set.union(first_links.select("doc_id", "label"))
+    members = checkpointed(_bucket_members(classed.where("doc_id = first_id"), minhash))
+    followers = checkpointed(_in_blocks(_followers(members), ["pivot"], "anchor", block_places))
+    candidates = checkpointed(only_listed(texts, followers, doc_id=F.col("doc_id")).distinct())
+    parts = checkpointed(_parts(followers, candidates, minhash))
+    links = same_set.union(parts.select("doc_id", "label"))
 
-    open_members = materialize(_in_open_buckets(members.join(_parts(followers, first_links), "doc_id")))
+    open_members = checkpointed(_in_open_buckets(checkpointed(members.join(parts, "doc_id"))))
     if not open_members.isEmpty():
-        open_members = materialize(_with_enough_in_common(open_members, candidates, minhash))
-        tiles = _block_tiles(materialize(_in_open_buckets(open_members)), block_places)
-        links = links.union(_link_tiles(tiles, candidates, minhash).select("doc_id", "label"))
+        open_members = checkpointed(_with_enough_in_common(open_members, candidates, minhash))
+        linked = _link_tiles(_block_tiles(open_members, block_places), candidates, minhash)
+        links = links.union(linked.select("doc_id", "label"))
 
     roots = connected_components(links.toDF("node", "other")).toDF("doc_id", "root")
     return sketches.join(roots, "doc_id", "left").select(
@@ -121,40 +121,39 @@ def _followers(members: DataFrame) -> DataFrame:
 
 def _in_blocks(documents: DataFrame, group: str, spread_by: str, block_places: int) -> DataFrame:
     """Add the number of `blocks` into which each document's group is cut, and the document's own `block`."""
-    documents = materialize(documents)
+    documents = checkpointed(documents)
     places = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
     sizes = documents.groupBy(group).agg(F.ceil(places / block_places).alias("blocks"))
     return documents.join(splittable(sizes), group).withColumn("block", F.pmod(F.xxhash64(spread_by), "blocks"))
 
 
-def _pivot_tiles(followers: DataFrame) -> DataFrame:
-    """Seat the documents of each block together with their pivot."""
-    guests = F.explode(F.array("doc_id", "pivot")).alias("doc_id")
-    seats = followers.select(F.xxhash64("pivot", "block").alias("tile"), guests)
-    return seats.distinct().withColumn("label", F.col("doc_id"))
+def _parts(followers: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Link each block together with its pivot. Gives every document's `tile`, `pivot` and `label`.
+
+    The label is a document to which it is connected: the pivot if possible.
+    """
+    tile, guests = F.struct("pivot", "block").alias("tile"), F.explode(F.array("doc_id", "pivot")).alias("doc_id")
+    seats = followers.select(tile, guests, F.col("doc_id").alias("member")).groupBy("tile", "doc_id")
+    seats = seats.agg(F.bool_or(F.col("doc_id") == F.col("member")).alias("is_member"))
+    ranked = seats.withColumns({"label": F.col("doc_id"), "leads": F.col("doc_id") == F.col("tile.pivot")})
+    linked = _link_tiles(ranked, texts, minhash).where("is_member")
+    return linked.select("doc_id", F.xxhash64("tile").alias("tile"), "tile.pivot", "label")
 
 
 def _link_tiles(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Replace the label in each of `seats(tile, doc_id, label)` by the smallest one that it reaches in its tile."""
+    """Give `seats(tile, doc_id, label, leads)` that are connected in a tile one label, of a seat that leads if any."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for tile, guests in groupby(rows, itemgetter(0)):
-            _, doc_ids, labels, contents = zip(*guests)
-            doc_ids, firsts = np.unique(doc_ids, return_index=True)
-            labels = minhash.link(pa.array(contents), np.array(labels))[firsts]
-            yield pa.record_batch([np.full(len(doc_ids), tile), doc_ids, labels], ["tile", "doc_id", "label"])
-
-    seated = seats.join(texts, "doc_id").select("tile", "doc_id", "label", "text").repartition("tile")
-    return seated.sortWithinPartitions("tile").mapInArrow(link, "tile long, doc_id long, label long")
-
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, guests in groupby(rows, itemgetter("tile")):
+            guests, firsts = sorted(guests, key=lambda guest: (not guest["leads"], guest["label"])), {}
+            places = np.array([firsts.setdefault(guest["label"], place) for place, guest in enumerate(guests)])
+            roots = minhash.link(pa.array([guest["text"] for guest in guests]), places)
+            linked = {guest["doc_id"]: guest | {"label": guests[root]["label"]} for guest, root in zip(guests, roots)}
+            yield pa.RecordBatch.from_pylist(list(linked.values()), schema)
 
-def _parts(followers: DataFrame, links: DataFrame) -> DataFrame:
-    """Each document's own `tile`, its `pivot`, and a `label` that it shares only with documents connected to it."""
-    seated = followers.withColumn("tile", F.xxhash64("pivot", "block")).join(links, ["tile", "doc_id"])
-    compared = seated.join(links.toDF("tile", "pivot", "pivot_label"), ["tile", "pivot"])
-    label = F.when(F.col("label") == F.col("pivot_label"), F.col("pivot")).otherwise(F.col("label"))
-    return compared.select("doc_id", "tile", "pivot", label.alias("label"))
+    schema = to_arrow_schema(seats.schema)
+    return seats.join(texts, "doc_id").repartition("tile").sortWithinPartitions("tile").mapInArrow(link, seats.schema)
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
@@ -165,7 +164,8 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
 
 def _with_enough_in_common(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The members whose part has enough shingles in common with the other parts for a link to be possible."""
-    labelled = members.select("doc_id", "label").distinct().join(texts, "doc_id")
+    # Spark would add this filter to only one of the two uses of the shingles, and then compute them twice.
+    labelled = members.select("doc_id", "label").where("label IS NOT NULL").distinct().join(texts, "doc_id")
     sets = batchwise(lambda: minhash.shingle_sets, "array<long>", F.col("text"))
     shingles = labelled.select("label", F.explode_outer(sets).alias("shingle")).distinct()
     holders = shingles.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("parts"))
@@ -183,7 +183,7 @@ def _block_tiles(members: DataFrame, block_places: int) -> DataFrame:
     camp = F.struct("pivot", (F.col("label") == F.col("pivot")).alias("is_connected")).alias("camp")
     documents = members.groupBy("doc_id", "label", camp).agg(F.max("n_shingles").alias("n_shingles"))
     blocked = _in_blocks(documents, "camp", "doc_id", block_places)
-    placed = materialize(members.select("bucket", "doc_id").join(blocked, "doc_id"))
+    placed = checkpointed(members.select("bucket", "doc_id").join(blocked, "doc_id"))
     camps = placed.select("bucket", F.col("camp").alias("other_camp"), F.col("blocks").alias("other_blocks"))
     meetings = (
         placed.join(camps.distinct(), "bucket")
@@ -193,4 +193,5 @@ def _block_tiles(members: DataFrame, block_places: int) -> DataFrame:
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
     )
     sides = F.sort_array(F.array(F.xxhash64("camp", "block"), F.xxhash64("other_camp", "other_block")))
-    return meetings.select(F.xxhash64(sides).alias("tile"), "doc_id", "label")
+    leads = F.col("camp.is_connected").alias("leads")
+    return meetings.select(F.xxhash64(sides).alias("tile"), "doc_id", "label", leads)

@@ -10,10 +10,21 @@ from pyspark.sql import functions as F
 from quoteloom.llm.batches import whole_text
 from quoteloom.operators.joins import BYTES_PER_ID, broadcast_if_small
 from quoteloom.session import materialize
+from quoteloom.sources.folders import Folder
+
+# A smaller share of a checkpoint isn't worth a task of its own.
+MIN_TASK_BYTES = 4 * 2**20
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, and read small partitions back several to a task, as Spark does with small Parquet files."""
+    stored, spark = materialize(rows), rows.sparkSession
+    size = Folder(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()).total_bytes()
+    return stored.coalesce(max(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism))
 
 
 def _filter_by(rows: DataFrame, listed: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
-    listed = materialize(listed.select(F.struct(*keys).alias("listed")))
+    listed = checkpointed(listed.select(F.struct(*keys).alias("listed")))
     packed = rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in keys.items()))
     matches = reduce(operator.and_, (F.col(name).eqNullSafe(F.col("listed")[name]) for name in keys))
     return packed.join(broadcast_if_small(listed, 2 * BYTES_PER_ID * len(keys)), matches, how).select("row.*")
@@ -60,4 +71,4 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, limit: int) -> DataF
     usable = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
     chosen = F.broadcast(bounded_sample(usable, ["doc_id", "label"], limit))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id")
-    return materialize(texts.select(whole_text().alias("text"), "label").distinct())
+    return checkpointed(texts.select(whole_text().alias("text"), "label").distinct())
