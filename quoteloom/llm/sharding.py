@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.session import materialize, parallelism
+from quoteloom.llm.rows import checkpointed
+from quoteloom.session import parallelism
 
 BUCKETS_PER_TASK = 16
 
@@ -24,14 +25,18 @@ def assign_shards(documents: DataFrame, shards: int, stratum: str = "source", se
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    keyed = documents.select(
-        F.struct(F.col(stratum).alias("value")).alias("stratum"),
-        F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))).alias("draw"),
-        F.struct("*").alias("row"),
-    )
-    # Rows with the same draw are counted here, and told apart only when they get their places.
-    draws = materialize(keyed.groupBy("stratum", "draw").agg(F.count("*").alias("rows")))
-    total, most_copies = (figure or 1 for figure in draws.agg(F.sum("rows"), F.max("rows")).first())
+    # Texts are read for the shuffle only if ids alone don't tell the rows apart.
+    for identity in (["doc_id"], ["doc_id", "text"]):
+        keyed = documents.select(
+            F.struct(F.col(stratum).alias("value")).alias("stratum"),
+            F.xxhash64(F.lit(seed), *identity).alias("draw"),
+            F.struct("*").alias("row"),
+        )
+        # Rows with the same draw are counted here, and told apart only when they get their places.
+        draws = checkpointed(keyed.groupBy("stratum", "draw").agg(F.count("*").alias("rows")))
+        total, most_copies = (figure or 1 for figure in draws.agg(F.sum("rows"), F.max("rows")).first())
+        if most_copies == 1:
+            break
 
     ranked = _with_rows_before(draws, "stratum", _unit_interval(F.col("draw")), ["draw"])
     ranked = ranked.select("*", F.explode(F.sequence(F.lit(1), "rows")).alias("copy"))
@@ -40,7 +45,7 @@ def assign_shards(documents: DataFrame, shards: int, stratum: str = "source", se
     fraction = (F.col("rows_before") + F.col("copy") - 1 + phase) / F.col("group_rows")
     spread = ranked.select("stratum", "draw", "copy", fraction.alias("fraction"), F.lit(1).alias("rows"))
 
-    interleaved = _with_rows_before(materialize(spread), None, F.col("fraction"), ["fraction", "stratum"])
+    interleaved = _with_rows_before(checkpointed(spread), None, F.col("fraction"), ["fraction", "stratum"])
     places = (
         interleaved.withColumn("shard", F.expr(f"int(rows_before * {shards} div {total})"))
         .withColumn("slot", F.expr(f"rows_before - (shard * {total}L + {shards - 1}) div {shards}"))

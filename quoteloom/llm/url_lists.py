@@ -16,9 +16,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.llm.rows import checkpointed
 from quoteloom.operators.joins import splittable
 from quoteloom.operators.ordered import OrderedGroups
-from quoteloom.session import materialize
 
 ACTIONS = ("remove", "allow", "block")
 
@@ -45,7 +45,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ).where(F.col("action").isin(*ACTIONS) & F.col("pattern").rlike("^[^/]"))
     ranked = dated.withColumn("precedence", F.array_position(F.lit(list(ACTIONS)), F.col("action"))).distinct()
     histories = OrderedGroups.sliding(
-        materialize(ranked),
+        checkpointed(ranked),
         ["list_name", "pattern"],
         ["valid_from", "precedence", "valid_until"],
         lambda history: {"next_from": F.lead("valid_from").over(history)},
@@ -65,7 +65,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period: timedelta =
     `period` doesn't affect the result. A capture meets only the entries that overlap its period, not the whole
     history of its host, and a hot host is spread over periods and salts.
     """
-    intervals = materialize(validity_intervals(entries))
+    intervals = checkpointed(validity_intervals(entries))
     host, path = F.substring_index("pattern", "/", 1), F.split("pattern", "/")
     labels, segments = intervals.agg(F.max(F.size(F.split(host, r"\."))), F.max(F.size(path) - 1)).first()
     keyed = captures.select(
@@ -74,7 +74,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, period: timedelta =
         F.struct("*").alias("row"),
     )
     width = period // timedelta(microseconds=1)
-    probes = materialize(
+    probes = checkpointed(
         keyed.select("url", "time")
         .distinct()
         .withColumns({"host": _host(F.col("url")), "segments": _segments(F.col("url"))})
