@@ -68,17 +68,8 @@ def factor_loadings(ticks: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
         )
         .where(F.col("varies") & (F.col("return_count") >= min_returns))
     )
-    pieces = (
-        returns.groupBy("code", "quote_day")
-        .agg(F.collect_list(F.struct("bucket", move)).alias("day"))
-        .join(scales, "code")
-        .select(
-            "code",
-            F.col("day.bucket").alias("columns"),
-            F.transform("day.log_return", lambda x: (x - F.col("mean")) / F.col("length")).alias("entries"),
-        )
-    )
-    eigenvalue, loadings = leading_factor(pieces, "code")
+    entry = (move - F.col("mean")) / F.col("length")
+    eigenvalue, loadings = leading_factor(returns.join(scales, "code").withColumn("entry", entry), "code", "bucket")
     share = eigenvalue / max(1, scales.count())
     return scales.join(loadings, "code").select(
         "code", "return_count", "loading", F.lit(share).alias("explained_share")

@@ -1,135 +1,114 @@
 """The leading eigenvector of `A Aᵀ` for a large sparse matrix `A`, without ever forming that product.
 
-This is a restarted block Krylov method on `Aᵀ A`, which has the same eigenvalues. `A` stays distributed and
-each step multiplies it with a thin block of vectors, so the work is linear in the number of entries instead
-of quadratic in the number of rows. Only such blocks, one number per column of `A` and vector, are collected
-and broadcast. The number of rows is not limited.
+This is a restarted block Krylov method. Each step multiplies a thin block of vectors with `Aᵀ` and then with `A`, as
+two joins with aggregates, so the work is linear in the number of entries. The matrix and all vectors stay
+DataFrames, and neither the rows nor the columns are limited in number. Only the dot products between the vectors of
+the basis are collected: two square matrices whose side is at most `BLOCK_VECTORS * BLOCKS_BEFORE_RESTART`.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from quoteloom.session import materialize
+from quoteloom.session import cached, materialize
 
-BLOCK_VECTORS = 32
-# The most numbers in a broadcast block. With more columns, blocks get thinner. One vector of this size
-# would span 80 years of five-minute bars without a break.
-MAX_BLOCK_ENTRIES = 2**23
+BLOCK_VECTORS = 16
 BLOCKS_BEFORE_RESTART = 8
 MAX_STEPS = 500
 # The largest accepted angle, in radians, between the result and the true eigenvector.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
 NOISE = 1e-11
 
 
-def leading_factor(pieces: DataFrame, row: str) -> tuple[float, DataFrame]:
+def leading_factor(entries: DataFrame, row: str, column: str) -> tuple[float, DataFrame]:
     """Return the largest eigenvalue and, per `row`, its `loading` in the unit eigenvector.
 
-    A matrix row may come in any number of small pieces, each with the parallel arrays `columns` (integers)
-    and `entries`. The sign is chosen so that the loadings sum to at least zero.
+    `entries` has the non-null keys `row` and `column`, and the `entry` there. The sign is chosen so that the loadings
+    sum to at least zero.
     """
-    pieces = materialize(pieces)
-    context = pieces.sparkSession.sparkContext
-    columns, column_sums = _column_sums(pieces)
-    if not len(columns):
-        return 0.0, pieces.select(row, F.lit(0.0).alias("loading"))
-
-    width = min(BLOCK_VECTORS, len(columns), MAX_BLOCK_ENTRIES // len(columns))
-    guesses = np.random.default_rng(0).normal(size=(len(columns), width))
-    # When rows move together, their sum is already close to the answer.
-    guesses[:, 0] = column_sums + 1e-3 * guesses[:, 0]
-    basis = images = np.empty((len(columns), 0))
-    for _ in range(MAX_STEPS):
-        block = _new_directions(guesses, basis)
-        shared = context.broadcast((columns, block))
-        basis, images = np.hstack([basis, block]), np.hstack([images, _gram_product(pieces, row, shared)])
-        shared.destroy()
-
-        values, mix = np.linalg.eigh(basis.T @ images)
-        values, mix = values[::-1], mix[:, ::-1]
-        guesses = images @ mix[:, :width] - basis @ mix[:, :width] * values[:width]
-        gap = values[0] - values[1] if len(values) > 1 else 0.0
-        if np.linalg.norm(guesses[:, 0]) <= max(TOLERANCE * gap, NOISE * values[0]):
-            break
-        if basis.shape[1] >= BLOCKS_BEFORE_RESTART * width:
-            basis, images = basis @ mix[:, : 2 * width], images @ mix[:, : 2 * width]
-    else:
-        raise ArithmeticError(f"the leading factor did not converge in {MAX_STEPS} steps")
-
-    axis = basis @ mix[:, :1] / np.sqrt(values[0])
-    axis *= np.where(column_sums @ axis < 0, -1, 1)
-    loadings = _row_products(pieces, row, context.broadcast((columns, axis)))
-    return float(values[0]), loadings.select(row, F.col("products")[0].alias("loading"))
-
-
-def _column_sums(pieces: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix's non-empty columns in ascending order, and the sum of each."""
-    sums = (
-        pieces.select(F.inline(F.arrays_zip("columns", "entries")))
-        .groupBy("columns")
-        .agg(F.sum("entries").alias("total"))
-        .limit(MAX_BLOCK_ENTRIES + 1)
-        .toArrow()
-        .sort_by("columns")
-    )
-    if len(sums) > MAX_BLOCK_ENTRIES:
-        raise ValueError(f"the matrix has more than {MAX_BLOCK_ENTRIES} columns")
-    return sums["columns"].to_numpy(), sums["total"].to_numpy()
-
-
-def _new_directions(vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal block that spans what `vectors` add to an orthonormal `basis`."""
-    return np.linalg.qr(np.hstack([basis, vectors]))[0][:, basis.shape[1] :]
-
-
-def _sparse_pieces(batch: pa.RecordBatch, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each piece as positions in `columns` and the entries there."""
-    arrays = (batch[name].to_numpy(zero_copy_only=False) for name in ("columns", "entries"))
-    return ((np.searchsorted(columns, where), entries) for where, entries in zip(*arrays))
-
-
-def _sum_vectors(rows: DataFrame, key: str, width: int) -> DataFrame:
-    sums = ", ".join(f"sum(products[{position}])" for position in range(width))
-    return rows.groupBy(key).agg(F.expr(f"array({sums})").alias("products"))
-
-
-def _row_products(pieces: DataFrame, row: str, shared: Broadcast) -> DataFrame:
-    """`A` times the shared block, as one array `products` per matrix row."""
+    cells = entries.select(F.col(row).alias("row"), F.col(column).alias("column"), "entry")
+    # With a copy partitioned each way, a step shuffles only vectors.
+    with cached(cells.repartition("row")) as by_row, cached(by_row.repartition("column")) as by_column:
+        if by_row.isEmpty():
+            return 0.0, entries.select(row, F.lit(0.0).alias("loading"))
+        state = _first_block(by_row)
+        for _ in range(MAX_STEPS):
+            images = _multiply(by_column, _multiply(by_row, state, "row", "column"), "column", "row")
+            state = materialize(
+                state.join(images.withColumnRenamed("block", "image"), "row").select(
+                    "row", F.concat("block", "basis").alias("basis"), F.concat("image", "images").alias("images")
+                )
+            )
+            values, mix = _best_vectors(*_dot_products(state))
+            kept, newest = mix[:, : (BLOCKS_BEFORE_RESTART - 1) * BLOCK_VECTORS], mix[:, :BLOCK_VECTORS]
+            residuals = np.vstack([newest, -newest * values[:BLOCK_VECTORS]])
+            state = state.select(
+                "row",
+                _times(F.col("basis"), kept).alias("basis"),
+                _times(F.col("images"), kept).alias("images"),
+                _times(F.concat("images", "basis"), residuals).alias("block"),
+            )
+            loading = F.col("basis")[0]
+            residual, total = state.agg(F.sqrt(F.sum(F.col("block")[0] ** 2)), F.sum(loading)).first()
+            gap = values[0] - values[1] if len(values) > 1 else 0.0
+            if residual <= max(TOLERANCE * gap, NOISE * values[0]):
+                signed = (loading if total >= 0 else -loading).alias("loading")
+                return float(values[0]), state.select(F.col("row").alias(row), signed)
+    raise ArithmeticError(f"the leading factor did not converge in {MAX_STEPS} steps")
+
+
+def _first_block(cells: DataFrame) -> DataFrame:
+    """Random vectors, and a constant one, which is already close to the answer when the rows move together."""
+    guesses = [F.xxhash64("row", F.lit(number)) / 2.0**63 for number in range(1, BLOCK_VECTORS)]
+    nothing = F.array().cast("array<double>")
+    vectors = {"basis": nothing, "images": nothing, "block": F.array(F.lit(1.0), *guesses)}
+    return cells.select("row").distinct().withColumns(vectors)
+
+
+def _multiply(cells: DataFrame, vectors: DataFrame, source: str, target: str) -> DataFrame:
+    """Carry the `block` of `vectors` from one side of the matrix to the other."""
+    sums = ", ".join(f"sum(entry * get(block, {number}))" for number in range(BLOCK_VECTORS))
+    weighted = cells.join(vectors.select(source, "block").hint("shuffle_hash"), source)
+    return weighted.groupBy(target).agg(F.expr(f"array_compact(array({sums}))").alias("block"))
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _times(vectors: Column, mix: np.ndarray) -> Column:
+    def combine(lists: pa.Array) -> pa.Array:
+        offsets = np.arange(len(lists) + 1, dtype=np.int32) * mix.shape[1]
+        return pa.ListArray.from_arrays(offsets, (_matrix(lists) @ mix).ravel())
+
+    return F.arrow_udf(combine, "array<double>")(vectors)
+
+
+def _dot_products(state: DataFrame) -> np.ndarray:
+    """The products of the basis with itself, and with its images."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns, block = shared.value
-        for batch in batches:
-            products = [entries @ block[positions] for positions, entries in _sparse_pieces(batch, columns)]
-            yield pa.record_batch({row: batch[row], "products": products})
-
-    schema = StructType([pieces.schema[row]]).add("products", ArrayType(DoubleType()))
-    return _sum_vectors(pieces.mapInArrow(multiply, schema), row, shared.value[1].shape[1])
-
-
-def _gram_product(pieces: DataFrame, row: str, shared: Broadcast) -> np.ndarray:
-    """`Aᵀ A` times the shared block."""
-
-    def multiply_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns, block = shared.value
-        total = np.zeros(block.shape)
-        for batch in batches:
-            factors = batch["products"].to_numpy(zero_copy_only=False)
-            for (positions, entries), factor in zip(_sparse_pieces(batch, columns), factors):
-                total[positions] += np.outer(entries, factor)
-        touched = np.flatnonzero(total.any(axis=1))
-        if len(touched):
-            yield pa.record_batch({"position": touched, "products": list(total[touched])})
-
-    with_products = pieces.join(_row_products(pieces, row, shared), row)
-    partial = with_products.mapInArrow(multiply_back, "position long, products array<double>")
-    result = np.zeros(shared.value[1].shape)
-    sums = _sum_vectors(partial, "position", result.shape[1]).toArrow()
-    flat = sums["products"].combine_chunks().flatten().to_numpy()
-    result[sums["position"].to_numpy()] = flat.reshape(-1, result.shape[1])
-    return result
+        pairs = (np.stack([_matrix(batch["basis"]), _matrix(batch["images"])]) for batch in batches)
+        total = np.ravel(sum((pair[0].T @ pair for pair in pairs), 0.0))
+        yield pa.record_batch({"place": np.arange(len(total)), "product": total})
+
+    partial = state.mapInArrow(multiply, "place long, product double")
+    sums = partial.groupBy("place").agg(F.sum("product").alias("product")).toArrow().sort_by("place")
+    side = round((len(sums) / 2) ** 0.5)
+    return sums["product"].to_numpy().reshape(2, side, side)
+
+
+def _best_vectors(overlaps: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimates of the eigenvalues, largest first, and the mixes of the basis that give their unit vectors.
+
+    Directions that the basis hardly spans are left out, as when it has more vectors than the matrix has rows.
+    """
+    lengths = np.sqrt(np.where(np.diag(overlaps) > 0, np.diag(overlaps), 1))
+    spans, directions = np.linalg.eigh(overlaps / np.outer(lengths, lengths))
+    is_sound = spans > 1e-6
+    orthonormal = directions[:, is_sound] / np.sqrt(spans[is_sound]) / lengths[:, None]
+    values, mix = np.linalg.eigh(orthonormal.T @ (projected + projected.T) @ orthonormal / 2)
+    return values[::-1], orthonormal @ mix[:, ::-1]
