@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 Kernel = Callable[[pa.Array], pa.Array]
 
 SLICE_BYTES = 4 * 2**20
-MEMO_BYTES = 96 * 2**20
-# A memo goes through all that it knows for each call, so it is best fed larger slices.
-MEMO_SLICE_BYTES = 16 * 2**20
+MEMO_BYTES = 48 * 2**20
 # How many bytes of unknown chunks a memo hands to its kernel at a time.
-KERNEL_BYTES = 2**18
+KERNEL_BYTES = 2**17
 
 # The first bytes of those UTF-8 characters that are never white space.
-_STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_STARTS_VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 def whole_text(column: str = "text") -> Column:
@@ -91,36 +89,67 @@ def joined(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
 
 
 class Memo:
-    """A kernel that is asked about each distinct value once, as long as the answers fit into `MEMO_BYTES`."""
+    """A kernel from bytes to bytes that is asked about each distinct value once, until it knows `MEMO_BYTES`.
 
-    def __init__(self, kernel: Kernel, answer_type: pa.DataType):
+    Values and answers lie in Arrow arrays and are found by sorted hashes, which takes a third of a `dict`'s memory.
+    """
+
+    def __init__(self, kernel: Kernel):
         self.kernel = kernel
-        self.known = pa.array([], pa.binary())
-        self.answers = pa.array([], answer_type)
+        self._forget()
+
+    def __call__(self, values: pa.BinaryArray) -> pa.BinaryArray:
+        if sum(part.nbytes for part in (self.known, self.answers, self.hashes, self.places)) > MEMO_BYTES:
+            self._forget()
+        coded = values.dictionary_encode()
+        distinct = coded.dictionary
+        hashes = np.fromiter(map(hash, distinct.to_numpy(zero_copy_only=False)), np.int64, len(distinct))
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self.hashes, hashes[order])
+        places = np.empty(len(distinct), np.int32)
+        places[order] = self.places[slots]
+
+        is_new = pc.not_equal(self.known.take(places), distinct).fill_null(True).to_numpy(zero_copy_only=False)
+        new, added = distinct.filter(is_new), is_new[order]
+        places[is_new] = len(self.known) + np.arange(len(new))
+        self.hashes = np.insert(self.hashes, slots[added], hashes[order[added]])
+        self.places = np.insert(self.places, slots[added], places[order[added]])
+        self.known = pa.concat_arrays([self.known, new])
+        self.answers = pa.concat_arrays([self.answers, *map(self.kernel, slices(new, KERNEL_BYTES))])
+        return self.answers.take(places).take(coded.indices)
+
+    def _forget(self) -> None:
+        """Keep just one entry, which equals no value and has the highest hash, so that every search ends somewhere."""
+        self.known = self.answers = pa.nulls(1, pa.binary())
+        self.hashes, self.places = np.array([2**63 - 1]), np.zeros(1, np.int32)
+
+
+def before_spaces(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space before a visible character."""
+    is_cut = data == ord(" ")
+    is_cut[:-1] &= classify(data, _STARTS_VISIBLE)[1:]
+    return is_cut
+
+
+def classify(data: np.ndarray, members: bytes) -> np.ndarray:
+    """Which bytes are among `members`."""
+    return np.frombuffer(data.tobytes().translate(bytes(value in members for value in range(256))), bool)
 
-    def __call__(self, values: pa.BinaryArray) -> pa.Array:
-        while len(self.known) and self.known.nbytes + self.answers.nbytes > MEMO_BYTES:
-            # Common values turn up early, so the older half is the one worth keeping.
-            half = len(self.known) // 2
-            self.known, self.answers = self.known[:half], self.answers[:half]
-        count = len(self.known)
-        coded = pa.concat_arrays([self.known, values]).dictionary_encode()
-        self.known = coded.dictionary
-        self.answers = pa.concat_arrays([self.answers, *map(self.kernel, slices(self.known[count:], KERNEL_BYTES))])
-        return self.answers.take(coded.indices[count:])
 
+def word_by_word(encode: Kernel, find_cuts: Callable[[np.ndarray], np.ndarray] = before_spaces) -> Kernel:
+    """Speed up an encoder from texts to lists of ids, which starts afresh at every cut, by remembering words."""
 
-def word_by_word(encode: Kernel) -> Kernel:
-    """Speed up an encoder that starts afresh at every space before a visible character, by remembering words."""
-    memo = Memo(encode, pa.list_(pa.int32()))
+    def encode_to_bytes(words: pa.BinaryArray) -> pa.BinaryArray:
+        ids = encode(words)
+        return cut_at(ids.flatten().to_numpy(), offsets_of(lengths_of(ids)))
 
     def encode_texts(texts: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(texts)
-        starts_word = data == ord(" ")
-        starts_word[:-1] &= _STARTS_VISIBLE[data[1:]]
-        words, word_offsets = chunks_of(data, offsets, starts_word)
-        return joined(memo(words), word_offsets)
+        words, word_offsets = chunks_of(data, offsets, find_cuts(data))
+        ids, id_offsets = bytes_of(memo(words))
+        return lists_of(ids.view(np.int32), id_offsets[word_offsets] // 4)
 
+    memo = Memo(encode_to_bytes)
     return encode_texts
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import (
     KERNEL_BYTES,
-    MEMO_SLICE_BYTES,
+    SLICE_BYTES,
     Memo,
     batchwise,
     bytes_of,
@@ -92,7 +92,7 @@ def encode_texts(documents: DataFrame, ranks: Ranks) -> DataFrame:
     """Add to every row the `ids` of its text: none for a null or empty one. Repeated rows are encoded alike."""
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary must have a token for every byte")
-    ids = batchwise(lambda: word_by_word(Encoder(ranks)), "array<int>", whole_text(), MEMO_SLICE_BYTES)
+    ids = batchwise(lambda: word_by_word(Encoder(ranks)), "array<int>", whole_text(), SLICE_BYTES)
     return documents.withColumn("ids", ids)
 
 
@@ -102,7 +102,7 @@ def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     A null list gives no bytes, and a list with a null or unknown id gives null.
     """
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    return encoded.withColumn("decoded", batchwise(lambda: Decoder(ranks), "binary", ids, MEMO_SLICE_BYTES // 4))
+    return encoded.withColumn("decoded", batchwise(lambda: Decoder(ranks), "binary", ids, SLICE_BYTES // 4))
 
 
 def _connect(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
@@ -195,7 +195,7 @@ class Decoder:
         ids = pa.array(ranks.values(), pa.int32())
         self.database = _connect(vocabulary=pa.table({"token": ids, "digits": [token.hex() for token in ranks]}))
         self.word_starts = np.array([rank for token, rank in ranks.items() if token.startswith(b" ")], np.int32)
-        self.decode_words = Memo(self._run_query, pa.binary())
+        self.decode_words = Memo(self._run_query)
 
     def __call__(self, lists: pa.ListArray) -> pa.BinaryArray:
         ids = lists.flatten().fill_null(-1).to_numpy()

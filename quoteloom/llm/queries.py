@@ -6,12 +6,13 @@ taken from the folder that the environment variable `TOKENIZER_DIR` names, unles
 
 import os
 import zlib
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm.batches import batchwise
+from quoteloom.llm.batches import batchwise, lengths_of, offsets_of
 from quoteloom.llm.byte_bpe import Ranks, decode_ids, encode_texts, read_ranks
 from quoteloom.llm.decontamination import find_leaks
 from quoteloom.llm.exact_dedup import find_exact_copies
@@ -135,4 +136,5 @@ def _with_prediction(scored: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _checksums(lists: pa.ListArray) -> pa.Array:
-    return pa.array([zlib.crc32(ids.astype("<u4")) for ids in lists.to_numpy(zero_copy_only=False)], pa.int64())
+    ids, spans = lists.flatten().to_numpy().astype("<i4", copy=False), pairwise(offsets_of(lengths_of(lists)))
+    return pa.array([zlib.crc32(ids[start:stop]) for start, stop in spans], pa.int64())

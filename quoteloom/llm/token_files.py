@@ -9,7 +9,6 @@ counts from the start of the part, which lets all parts be written at once. `par
 """
 
 import math
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,26 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from quoteloom.llm.batches import (
-    MEMO_SLICE_BYTES,
-    Kernel,
-    lengths_of,
-    lists_of,
-    offsets_of,
-    slices,
-    whole_text,
-    word_by_word,
-)
+
+from quoteloom.llm.batches import SLICE_BYTES, lengths_of, lists_of, offsets_of, slices, whole_text
+from quoteloom.llm.tokenizing import encoder_for
 from quoteloom.operators.joins import broadcast_if_small
 
 TOKENS = "doc_id long, offset long, n_tokens long, ids array<int>, part int"
 PARTS = "part int, start long, n_tokens long, n_documents long, first_doc_id long, last_doc_id long"
 
-# A text on which tokenizers that look across spaces give other ids than they give word by word.
-_PROBE = "It's  one of\tthe 12 éTÉS,\n\n in the -- 'ΟΔΟΣ' 3 4 日本 語 ! ! of the end "
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -66,27 +53,11 @@ class Layout:
         }
 
 
-def _encoder(definition: str) -> Kernel:
-    """Encode with the tokenizers library; each distinct word only once, if the tokenizer treats words separately."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    by_words, probe = word_by_word(encode), pa.array([_PROBE])
-    return by_words if by_words(probe).equals(encode(probe)) else encode
-
-
 def _encode_part(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encode, written = None, 0
     for batch in batches:
-        encode, doc_ids = encode or _encoder(definition), batch["doc_id"]
-        for texts in slices(batch["text"], MEMO_SLICE_BYTES):
+        encode, doc_ids = encode or encoder_for(definition), batch["doc_id"]
+        for texts in slices(batch["text"], SLICE_BYTES):
             ids = encode(texts)
             ended = np.insert(ids.flatten().to_numpy(), offsets_of(lengths_of(ids))[1:], end_id)
             offsets = offsets_of(lengths_of(ids) + 1)
@@ -146,7 +117,7 @@ class TokenFiles:
         wanted = F.lit(False)
         if first and start < stop:
             # Plain comparisons with the offsets of real documents are what the page indexes can answer.
-            opening = self._tokens().where((part == first.part) & (offset <= start - first.start))
+            opening = self._tokens().where((part == first.part) & (offset <= max(start - first.start, 0)))
             from_start = (part > first.part) | (offset >= opening.agg(F.max(offset)).first()[0])
             until_stop = (part < last.part) | (offset < stop - last.start)
             wanted = part.between(first.part, last.part) & from_start & until_stop
