@@ -8,6 +8,7 @@ A task sends each distinct word through DuckDB once, and nothing is shuffled.
 """
 
 import base64
+import string
 from collections.abc import Mapping
 from itertools import accumulate
 from pathlib import Path
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 from quoteloom.llm.batches import (
     KERNEL_BYTES,
     SLICE_BYTES,
+    Kernel,
     Memo,
     batchwise,
+    before_spaces,
     bytes_of,
     chunks_of,
+    classify,
     joined,
     lengths_of,
     lists_of,
@@ -45,6 +49,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONG_WORD_BYTES = 256
 WINDOW_STRIDE = 48
 
+ASCII_LETTERS = string.ascii_letters.encode()
+ASCII_NON_LETTERS = bytes(range(128)).translate(None, ASCII_LETTERS)
 IDS = pa.list_(pa.int32())
 
 # A row is a token and the token after it. Merging drops the row of the pair's first token, and rewrites the rows on
@@ -90,10 +96,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def encode_texts(documents: DataFrame, ranks: Ranks) -> DataFrame:
     """Add to every row the `ids` of its text: none for a null or empty one. Repeated rows are encoded alike."""
-    if any(bytes([value]) not in ranks for value in range(256)):
-        raise ValueError("a byte-level vocabulary must have a token for every byte")
-    ids = batchwise(lambda: word_by_word(Encoder(ranks)), "array<int>", whole_text(), SLICE_BYTES)
-    return documents.withColumn("ids", ids)
+    _check(ranks)
+    return documents.withColumn("ids", batchwise(lambda: Encoder(ranks), "array<int>", whole_text()))
 
 
 def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -105,6 +109,23 @@ def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return encoded.withColumn("decoded", batchwise(lambda: Decoder(ranks), "binary", ids, SLICE_BYTES // 4))
 
 
+def encode_and_decode(documents: DataFrame, ranks: Ranks) -> DataFrame:
+    """The result of `encode_texts` followed by `decode_ids`, without passing the ids through the JVM in between."""
+
+    def new_kernel() -> Kernel:
+        encode, decode = Encoder(ranks), Decoder(ranks)
+        return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])
+
+    _check(ranks)
+    both = batchwise(new_kernel, "struct<ids: array<int>, decoded: binary>", whole_text(), SLICE_BYTES // 2)
+    return documents.withColumn("ids", both).withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
+
+
+def _check(ranks: Ranks) -> None:
+    if any(bytes([value]) not in ranks for value in range(256)):
+        raise ValueError("a byte-level vocabulary must have a token for every byte")
+
+
 def _connect(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
     """A private in-memory database with copies of `tables`, which uses one core and no disk."""
     database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -114,6 +135,13 @@ def _connect(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    """Places at which `SPLIT_PATTERN` begins a new word whatever else the text holds."""
+    is_cut = before_spaces(data)
+    is_cut[1:] |= classify(data, ASCII_LETTERS)[:-1] & classify(data, ASCII_NON_LETTERS)[1:]
+    return is_cut
+
+
 class Encoder:
     """Turns an array of texts into an array of id lists."""
 
@@ -126,8 +154,12 @@ class Encoder:
         merges = [[ranks[part] for part in parts] for parts in halves if parts[0] in ranks and parts[1] in ranks]
         columns = np.array(merges, np.int32).reshape(-1, 3).T
         self.database = _connect(merges=pa.table(list(columns), ["token", "follower", "merged"]))
+        self.by_words = word_by_word(self._encode, _certain_cuts)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return self.by_words(texts)
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
         split = pa.array(map(self.split, texts.cast(pa.string()).to_pylist()), pa.list_(pa.string()))
         coded = split.flatten().cast(pa.binary()).dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -194,7 +226,7 @@ class Decoder:
     def __init__(self, ranks: Ranks):
         ids = pa.array(ranks.values(), pa.int32())
         self.database = _connect(vocabulary=pa.table({"token": ids, "digits": [token.hex() for token in ranks]}))
-        self.word_starts = np.array([rank for token, rank in ranks.items() if token.startswith(b" ")], np.int32)
+        self.word_starts = np.array([rank for token, rank in ranks.items() if token[0] in ASCII_NON_LETTERS], np.int32)
         self.decode_words = Memo(self._run_query)
 
     def __call__(self, lists: pa.ListArray) -> pa.BinaryArray:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm.batches import batchwise, lengths_of, offsets_of
-from quoteloom.llm.byte_bpe import Ranks, decode_ids, encode_texts, read_ranks
+from quoteloom.llm.byte_bpe import Ranks, encode_and_decode, read_ranks
 from quoteloom.llm.decontamination import find_leaks
 from quoteloom.llm.exact_dedup import find_exact_copies
 from quoteloom.llm.main_text import extract_main_text, train_block_classifier
@@ -112,7 +112,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str
 
 def round_trip(documents: DataFrame, ranks: Ranks) -> DataFrame:
     """Rows `(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)`, one per input row."""
-    decoded = decode_ids(encode_texts(documents.select("doc_id", "text"), ranks), ranks)
+    decoded = encode_and_decode(documents.select("doc_id", "text"), ranks)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
