@@ -33,7 +33,8 @@ CLOSED_BY_SIBLING = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, ARIA roles and words in classes or ids that mark a page's furniture, and those that mark its article.
+# Tags, ARIA roles and words in classes or ids that mark a page's furniture, its article, and the main column
+# around the article.
 CHROME_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 CHROME_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment "
@@ -41,12 +42,19 @@ CHROME_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-MAIN_TAGS = frozenset(("article", "main"))
-MAIN_NAMES = re.compile(r"(article|entry|main|post|story)([-_]*(body|content|text))?|content")
+ARTICLE_NAMES = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?")
+COLUMN_NAMES = re.compile(r"main([-_]*(body|content|text))?|content")
 # Class names such as `has-sidebar` or `tag-social` describe an element's surroundings or topic, not the element.
 INCIDENTAL_NAMES = re.compile(r"(category|has|no|tag|with|without)[-_]")
+NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number of thousands of digits, and no character has more than seven.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+PAGE, COLUMN, ARTICLE = range(3)
+# Several articles without a headline that hold less than this share of a page's prose are only teasers.
+MIN_ARTICLE_SHARE = 0.25
+
 
 @dataclass
 class _Element:
@@ -58,7 +66,8 @@ class _Element:
     depth: int = 0
     is_unseen: bool = False
     is_chrome: bool = False
-    is_main: bool = False
+    # The narrowest region that this element or one above it claims to be.
+    region: int = PAGE
 
 
 @dataclass
@@ -68,6 +77,11 @@ class _Block:
     element: _Element
     steps: int
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class _Segmenter(HTMLParser):
     """Collects a page's elements and blocks in one pass, without recursion."""
@@ -94,7 +108,8 @@ class _Segmenter(HTMLParser):
         parent = self.open[-1]
         element = _Element(tag, len(self.elements), parent.number, parent.block, parent.depth)
         element.is_unseen = parent.is_unseen or _is_unseen(tag, attributes)
-        element.is_chrome, element.is_main = _role(tag, attributes)
+        element.is_chrome, region = _role(tag, attributes)
+        element.region = max(region, parent.region)
         if tag in BLOCK_TAGS or element.is_chrome:
             self.end_block()
             element.block, element.depth = element.number, parent.depth + 1
@@ -140,38 +155,43 @@ def _is_unseen(tag: str, attributes: dict[str, str]) -> bool:
     return tag in UNSEEN_TAGS or (is_hidden and tag not in ("html", "body"))
 
 
-def _role(tag: str, attributes: dict[str, str]) -> tuple[bool, bool]:
-    """Whether an element calls itself furniture, and whether it calls itself the article."""
-    is_chrome, is_main = tag in CHROME_TAGS, tag in MAIN_TAGS
-    if attributes and tag not in ("html", "body"):
-        # The id of a heading usually repeats its words.
-        keys = ("class", "role", "itemprop") if re.fullmatch(r"h\d", tag) else ("class", "role", "itemprop", "id")
-        for name in " ".join(attributes.get(key, "") for key in keys).split():
-            words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
-            is_chrome = is_chrome or bool(words & CHROME_WORDS and not INCIDENTAL_NAMES.match(name))
-            is_main = is_main or bool(tag in BLOCK_TAGS and MAIN_NAMES.fullmatch(name.lower()))
-    return is_chrome, is_main
+def _role(tag: str, attributes: dict[str, str]) -> tuple[bool, int]:
+    """Whether an element calls itself furniture, and which region it calls itself."""
+    # The id of a heading usually repeats its words.
+    keys = ("class", "role", "itemprop") if re.fullmatch(r"h\d", tag) else ("class", "role", "itemprop", "id")
+    names = [] if tag in ("html", "body") else " ".join(attributes.get(key, "") for key in keys).split()
+    telling = " ".join(name for name in names if not INCIDENTAL_NAMES.match(name))
+    is_chrome = tag in CHROME_TAGS or any(word.lower() in CHROME_WORDS for word in NAME_PARTS.findall(telling))
+    claims = [tag, *map(str.lower, names)] if tag in BLOCK_TAGS else []
+    if any(map(ARTICLE_NAMES.fullmatch, claims)):
+        return is_chrome, ARTICLE
+    return is_chrome, COLUMN if any(map(COLUMN_NAMES.fullmatch, claims)) else PAGE
 
 
-def _zones(elements: list[_Element]) -> list[str | None]:
-    """For each element `chrome`, `main` or None. Whatever lies within furniture is furniture too.
+def _furniture(elements: list[_Element]) -> set[int]:
+    """The numbers of the elements that are furniture or lie within it.
 
     An element around `<main>` or around the article's headline is a mere wrapper, whatever it calls itself.
     """
-    in_main = [False] * len(elements)
-    for element in elements:
-        in_main[element.number] = element.is_main or in_main[element.parent]
-    wrappers = set()
+    wrappers, furniture = set(), set()
     for tag in ("main", "h1"):
-        number = next((element.number for element in elements if element.tag == tag and in_main[element.number]), 0)
+        number = next((element.number for element in elements if element.tag == tag and element.region), 0)
         while number:
             wrappers.add(number)
             number = elements[number].parent
-    zones = [None] * len(elements)
     for element in elements:
-        inherited = zones[element.parent] or ("main" if element.is_main else None)
-        zones[element.number] = "chrome" if element.is_chrome and element.number not in wrappers else inherited
-    return zones
+        if element.parent in furniture or (element.is_chrome and element.number not in wrappers):
+            furniture.add(element.number)
+    return furniture
+
+
+def _main_region(blocks: list[_Block], articles: int) -> int:
+    """The narrowest region that plausibly holds the page's text, given the blocks and articles outside furniture."""
+    inside = [block for block in blocks if block.element.region == ARTICLE]
+    is_large = sum(block.prose for block in inside) >= MIN_ARTICLE_SHARE * sum(block.prose for block in blocks)
+    if inside and (articles <= 1 or is_large or any(block.element.tag == "h1" for block in inside)):
+        return ARTICLE
+    return COLUMN if any(block.element.region == COLUMN for block in blocks) else PAGE
 
 
 def blocks_of(html: str) -> list[dict]:
@@ -180,25 +200,36 @@ def blocks_of(html: str) -> list[dict]:
     Character references are decoded, and each run of white space becomes one space.
     """
     page = _Segmenter()
-    page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    page.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     page.close()
     page.end_block()
-    zones = _zones(page.elements)
-    unmarked = "outside" if any(zones[block.element.number] == "main" for block in page.blocks) else "unknown"
-    containers = [page.elements[block.element.parent].block for block in page.blocks]
+    furniture = _furniture(page.elements)
+    others = [block for block in page.blocks if block.element.number not in furniture]
+    region = _main_region(others, sum(each.tag == "article" and each.number not in furniture for each in page.elements))
+
+    def zone(element: _Element) -> str:
+        if element.number in furniture:
+            return "chrome"
+        if region == PAGE:
+            return "unknown"
+        return "main" if element.region >= (COLUMN if element.tag == "h1" else region) else "outside"
+
+    def container(block: _Block) -> int:
+        return page.elements[block.element.parent].block
+
     prose = Counter()
-    for block, container in zip(page.blocks, containers):
-        prose[container] += len(block.text) * (1 - block.link_share) * (zones[block.element.number] != "chrome")
+    for block in others:
+        prose[container(block)] += block.prose
     most = max([1, *prose.values()])
     return [
         {
             "text": block.text,
             "tag": block.element.tag,
-            "zone": zones[block.element.number] or unmarked,
+            "zone": zone(block.element),
             "link_share": block.link_share,
-            "container_share": prose[container] / most,
-            "container": container,
+            "container_share": prose[container(block)] / most,
+            "container": container(block),
             "steps": block.steps,
         }
-        for block, container in zip(page.blocks, containers)
+        for block in page.blocks
     ]
