@@ -3,7 +3,8 @@
 Any two instruments may be peers, so the arithmetic is quadratic by nature. The data flow is not: the
 instruments are dealt into blocks, and each task computes the tile of correlations between two blocks by
 matrix products, reading the history one day at a time. A tile is reduced in place to a few rows per
-instrument. A task's memory depends on the block size alone.
+instrument. A task's memory depends on the block size alone, so blocks are made as large as that memory allows:
+every return is shuffled once per block that has any return on the same day.
 """
 
 import math
@@ -19,11 +20,17 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.series import BARS_PER_DAY, MIN_RETURNS, bar_returns
 from quoteloom.operators.components import connected_components
+from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.ordered import OrderedGroups
 from quoteloom.operators.ranking import top_per_group
 from quoteloom.session import materialize, parallelism
 
-CODES_PER_BLOCK = 1024
+TASK_MEMORY_SETTING = "spark.quoteloom.taskMemoryBytes"
+DEFAULT_TASK_MEMORY = 2**30
+# Six running sums per pair of instruments, and room for two more numbers while they are updated and combined.
+BYTES_PER_PAIR = 64
+# The sums are turned into correlations strip by strip, which keeps the intermediate results small.
+STRIPS = 16
 MIN_BLOCKS = 4
 RANK_DECIMALS = 9
 # A variance below this share of the mean square is what floating point leaves of a constant series.
@@ -46,16 +53,13 @@ class Tile:
         return [self, Tile(self.peers, self.codes, self.correlation.T, self.shared.T)]
 
 
-def closest_peers(
-    ticks: DataFrame, count: int = 5, min_shared: int = MIN_RETURNS, codes_per_block: int = CODES_PER_BLOCK
-) -> DataFrame:
+def closest_peers(ticks: DataFrame, count: int = 5, min_shared: int = MIN_RETURNS) -> DataFrame:
     """For each instrument, the `count` others whose returns correlate best over the times both have one."""
     candidates = _reduce_tiles(
         _daily_returns(ticks),
         partial(_best_in_tile, count=count),
         "code string, peer_code string, correlation double, shared_returns long",
         min_shared,
-        codes_per_block,
     )
     best_first = [F.round("correlation", RANK_DECIMALS).desc(), "peer_code"]
     return top_per_group(candidates, ["code"], best_first, count).select(
@@ -63,13 +67,11 @@ def closest_peers(
     )
 
 
-def comoving_groups(
-    ticks: DataFrame, threshold: float = 0.6, min_shared: int = MIN_RETURNS, codes_per_block: int = CODES_PER_BLOCK
-) -> DataFrame:
+def comoving_groups(ticks: DataFrame, threshold: float = 0.6, min_shared: int = MIN_RETURNS) -> DataFrame:
     """Group instruments that are connected by chains of correlations of at least `threshold`."""
     days = _daily_returns(ticks)
     spanning = partial(_spanning_links, threshold=threshold)
-    links = _reduce_tiles(days, spanning, "node string, other string", min_shared, codes_per_block)
+    links = _reduce_tiles(days, spanning, "node string, other string", min_shared)
     members = (
         days.select(F.col("code").alias("node"))
         .distinct()
@@ -88,20 +90,20 @@ def _daily_returns(ticks: DataFrame) -> DataFrame:
 
 
 def _reduce_tiles(
-    days: DataFrame,
-    reduce_tile: Callable[[Tile], Iterable[pd.DataFrame]],
-    schema: str,
-    min_shared: int,
-    codes_per_block: int,
+    days: DataFrame, reduce_tile: Callable[[Tile], Iterable[pd.DataFrame]], schema: str, min_shared: int
 ) -> DataFrame:
     """Apply `reduce_tile` to every tile on or above the diagonal of the correlation matrix."""
     codes = days.agg(F.approx_count_distinct("code")).first()[0]
-    blocks = max(MIN_BLOCKS, math.ceil(codes / codes_per_block))
+    memory = int(days.sparkSession.conf.get(TASK_MEMORY_SETTING, str(DEFAULT_TASK_MEMORY)))
+    blocks = max(MIN_BLOCKS, math.ceil(codes / math.sqrt(memory / BYTES_PER_PAIR)))
+    block = F.pmod(F.xxhash64("code"), F.lit(blocks))
 
     # A block's roster is a panel without a day, so it reaches each of its tiles ahead of the returns.
+    with_rosters = days.unionByName(days.select("code").distinct(), allowMissingColumns=True)
+    own_or_roster = F.explode(F.array("quote_day", F.lit(None))).alias("partner_day")
+    partners = materialize(days.select(block.alias("partner"), own_or_roster).distinct())
     panels = (
-        days.unionByName(days.select("code").distinct(), allowMissingColumns=True)
-        .groupBy(F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block"), "quote_day")
+        with_rosters.groupBy(block.alias("block"), "quote_day")
         .agg(F.sort_array(F.collect_list(F.struct("code", "slots", "moves"))).alias("members"))
         .select(
             "block",
@@ -113,7 +115,7 @@ def _reduce_tiles(
         )
     )
     tiled = (
-        panels.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        panels.join(broadcast_if_small(partners), F.col("quote_day").eqNullSafe(F.col("partner_day")))
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
         .repartition(max(parallelism(days.sparkSession), blocks * blocks // 8), "left", "right")
         .sortWithinPartitions("left", "right", "quote_day")
@@ -146,7 +148,7 @@ def _correlate(panels: Iterator[tuple], left: int, right: int, min_shared: int)
         return None
 
     codes, peers = (pd.Index(roster.codes) for roster in rosters)
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = np.zeros((6, len(codes), len(peers)))
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums = np.zeros((6, len(codes), len(peers)))
     for left_panel, right_panel in pairs:
         slots = np.intersect1d(left_panel.slots, right_panel.slots)
         x, has_x = (matrix[:, slots] for matrix in _dense(left_panel, codes))
@@ -158,13 +160,18 @@ def _correlate(panels: Iterator[tuple], left: int, right: int, min_shared: int)
         sum_yy += has_x @ (y * y)
         sum_xy += x @ y
 
+    correlation = np.concatenate([_pearson(strip, min_shared) for strip in np.array_split(sums, STRIPS, axis=1)])
+    if left == right:
+        np.fill_diagonal(correlation, np.nan)
+    return Tile(codes.to_numpy(), peers.to_numpy(), correlation, n.astype(np.int64))
+
+
+def _pearson(sums: np.ndarray, min_shared: int) -> np.ndarray:
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
     spread_x, spread_y = n * sum_xx - sum_x**2, n * sum_yy - sum_y**2
     exists = (n >= min_shared) & (spread_x > CONSTANT_VARIANCE * n * sum_xx)
     exists &= spread_y > CONSTANT_VARIANCE * n * sum_yy
-    if left == right:
-        np.fill_diagonal(exists, False)
-    correlation = (n * sum_xy - sum_x * sum_y) / np.sqrt(np.where(exists, spread_x * spread_y, np.nan))
-    return Tile(codes.to_numpy(), peers.to_numpy(), correlation.clip(-1, 1), n.astype(np.int64))
+    return ((n * sum_xy - sum_x * sum_y) / np.sqrt(np.where(exists, spread_x * spread_y, np.nan))).clip(-1, 1)
 
 
 def _best_in_tile(tile: Tile, count: int) -> Iterator[pd.DataFrame]:

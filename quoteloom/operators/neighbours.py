@@ -1,8 +1,11 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours without comparing all pairs.
 
 Some of the points serve as pivots, and every point lives in the cell of its nearest pivot. A look around
 its own cell gives a point a radius within which its true neighbours must lie. It then visits only the cells
 whose border comes within that radius, so nothing that could be nearer is ever skipped.
+
+In many dimensions those cells get more as the data grows. An approximate search visits only the nearest few of
+them, and finds pivots through a second level of pivots, so that its work per point hardly grows at all.
 """
 
 import math
@@ -19,11 +22,14 @@ from quoteloom.operators.ranking import top_per_group
 from quoteloom.session import materialize
 
 # Shuffling one visit costs about as much as computing this many distances.
-POINTS_PER_CELL = 4096
+POINTS_PER_CELL = 2048
 VISITS_PER_LANE = 50_000
 MIN_CELLS = 16
 # Bounds the pivots and the per-cell table that are broadcast. Beyond it, cells get fuller.
 MAX_CELLS = 2**18
+# An approximate search looks at this many pivots around a cell, and at this many groups of pivots for a point.
+NEARBY_CELLS = 256
+NEARBY_GROUPS = 8
 # The largest matrix of distances that a task holds at a time.
 MATRIX_ENTRIES = 2**19
 # Comparisons that rule something out leave this much room for floating-point error.
@@ -36,14 +42,14 @@ def nearest_neighbours(
     identity: Sequence[str],
     vector: str,
     count: int,
-    slack: float = 0.0,
+    max_visits: int | None = None,
     points_per_cell: int = POINTS_PER_CELL,
 ) -> DataFrame:
     """For every row, the `count` other rows with the nearest `vector`, or all if there are fewer.
 
     Returns the `identity` columns of both as structs `point` and `other`, their Euclidean `distance`, and
-    the neighbour's `place`. A positive `slack` saves visits on very large inputs. A neighbour is then at
-    most `1 + slack` times as far away as the true one in its place.
+    the neighbour's `place`. The search is exact unless `max_visits` limits the cells that a point visits.
+    Distances are true either way, and every row gets its full number of neighbours.
     """
     points = materialize(rows.select(F.struct(*identity).alias("point"), F.col(vector).alias("vector")))
     cells = min(MAX_CELLS, max(MIN_CELLS, math.ceil(points.count() / points_per_cell)))
@@ -52,8 +58,8 @@ def nearest_neighbours(
 
     # A point finds itself too, so every search asks for one neighbour more.
     wanted = count + 1
-    placed = materialize(_place_in_cells(points, pivots))
-    visits = materialize(_plan_visits(placed, pivots, wanted, slack))
+    placed = materialize(_place_in_cells(points, pivots, is_exact=max_visits is None))
+    visits = materialize(_plan_visits(placed, pivots, wanted, max_visits))
     # Identical points are interchangeable as neighbours, and nobody needs more than `wanted` of them.
     residents = top_per_group(placed, ["vector"], ["point"], wanted).drop("place")
     found = _search_cells(visits, residents, wanted).where("point <> other")
@@ -94,32 +100,58 @@ def _enclosing_radius(points: np.ndarray, others: np.ndarray, count: int) -> np.
     return radius * (1 + MARGIN)
 
 
-def _place_in_cells(points: DataFrame, pivots: Broadcast) -> DataFrame:
+def _nearest(points: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+    """For each point, the positions of up to `count` nearest `others`, in no order."""
+    count = min(count, len(others))
+    return np.vstack([np.argpartition(part, count - 1)[:, :count] for _, part in _squared_distances(points, others)])
+
+
+def _place_in_cells(points: DataFrame, pivots: Broadcast, is_exact: bool) -> DataFrame:
+    """Pivots are grouped around the first few of them, and a point searches its nearest groups."""
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, groups = pivots.value, None
+        leaders = centres[: 1 if is_exact else math.isqrt(len(centres))]
         for batch in batches:
-            cells = [squared.argmin(axis=1) for _, squared in _squared_distances(_vectors(batch), pivots.value)]
-            yield batch.append_column("cell", pa.array(np.concatenate(cells)))
+            groups = _nearest(centres, leaders, 1).ravel() if groups is None else groups
+            vectors = _vectors(batch)
+            searched = _nearest(vectors, leaders, NEARBY_GROUPS)
+            cells, best = np.zeros(len(vectors), np.int64), np.full(len(vectors), np.inf)
+            for group in np.intersect1d(searched, groups):
+                seekers, members = np.flatnonzero((searched == group).any(axis=1)), np.flatnonzero(groups == group)
+                for part, squared in _squared_distances(vectors[seekers], centres[members]):
+                    rows, least = seekers[part], squared.min(axis=1)
+                    cells[rows] = np.where(least < best[rows], members[squared.argmin(axis=1)], cells[rows])
+                    best[rows] = np.minimum(least, best[rows])
+            yield batch.append_column("cell", pa.array(cells))
 
     return points.mapInArrow(place, StructType(list(points.schema)).add("cell", LongType()))
 
 
-def _plan_visits(placed: DataFrame, pivots: Broadcast, wanted: int, slack: float) -> DataFrame:
+def _plan_visits(placed: DataFrame, pivots: Broadcast, wanted: int, max_visits: int | None) -> DataFrame:
     """One row per point and cell that may hold one of its neighbours, with the point's `radius`.
 
     Any part of a cell gives a valid radius, so a crowded cell may be split over tasks and batches.
     """
 
     def plan_cell(members: pa.RecordBatch, home: int) -> Iterator[pa.RecordBatch]:
-        points, centres = _vectors(members), pivots.value
+        points, nearby = _vectors(members), np.arange(len(pivots.value))
+        if max_visits:
+            nearby = _nearest(pivots.value[[home]], pivots.value, NEARBY_CELLS).ravel()
+        centres, origin = pivots.value[nearby], pivots.value[home]
         radius = np.minimum(_enclosing_radius(points, points, wanted), _enclosing_radius(points, centres, wanted))
-        offsets = centres - centres[home]
-        spacing = np.linalg.norm(offsets, axis=1)
-        normals = offsets / np.where(spacing > 0, spacing, 1)[:, None]
+        spacing = np.linalg.norm(centres - origin, axis=1)
+        normals = (centres - origin) / np.where(spacing > 0, spacing, 1)[:, None]
         for part in _parts(len(points), len(centres)):
             # Another cell lies beyond the plane halfway between its pivot and the home pivot.
-            border = spacing / 2 * (1 - MARGIN) - (points[part] - centres[home]) @ normals.T
-            rows, cells = np.nonzero(border * (1 + slack) <= radius[part, None])
-            visits = members.take(rows + part.start).drop_columns("cell").append_column("cell", pa.array(cells))
+            within = spacing / 2 * (1 - MARGIN) - (points[part] - origin) @ normals.T <= radius[part, None]
+            if max_visits:
+                # Each cell holds at least its pivot, so `wanted` cells are always enough for a full answer.
+                is_near = np.zeros_like(within)
+                np.put_along_axis(is_near, _nearest(points[part], centres, max(max_visits, wanted)), True, axis=1)
+                within &= is_near | (nearby == home)
+            rows, cells = np.nonzero(within)
+            visits = members.take(rows + part.start).drop_columns("cell").append_column("cell", pa.array(nearby[cells]))
             yield visits.append_column("radius", pa.array(radius[part][rows]))
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

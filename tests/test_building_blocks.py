@@ -135,9 +135,9 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_same_rows(tuples(connected_components(spark.createDataFrame(links, "node int, other int"))), expected)
 
 
-def find_neighbours(spark, points, count, slack=0.0):
+def find_neighbours(spark, points, count, max_visits=None):
     rows = spark.createDataFrame(list(enumerate(points.tolist())), "id int, vector array<double>")
-    found = neighbours.nearest_neighbours(rows, ["id"], "vector", count, slack, points_per_cell=20)
+    found = neighbours.nearest_neighbours(rows, ["id"], "vector", count, max_visits, points_per_cell=20)
     return tuples(found.selectExpr("point.id AS a", "place", "other.id AS b", "distance").orderBy("a", "place"))
 
 
@@ -154,12 +154,13 @@ def test_nearest_neighbours_are_exact_among_clusters_copies_and_outliers(spark,
     np.testing.assert_allclose([row[3] for row in found], [distances[a, b] for a, _, b, _ in found])
 
 
-def test_slack_bounds_how_far_off_a_neighbour_can_be(spark):
-    points = np.random.default_rng(6).normal(size=(600, 8))
-    true_distances = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:6].ravel()
-    ratios = np.array([row[3] for row in find_neighbours(spark, points, 5, slack=1.0)]) / true_distances
-    assert ratios.max() <= 2
-    assert np.isclose(ratios, 1).mean() > 0.9
+def test_a_few_visits_among_many_cells_find_most_neighbours_and_a_full_list_for_all(spark):
+    """Cells of twenty points are a hundredth of the usual size, so neighbours spread over more of them."""
+    walks = np.random.default_rng(6).normal(size=(6000, 13)).cumsum(axis=1)
+    points = np.vstack([walks, np.zeros((500, 13)), 1e4 * walks[:3]])
+    found = np.array([row[3] for row in find_neighbours(spark, points, 5, max_visits=12)]).reshape(len(points), 5)
+    fifth = np.sort(np.linalg.norm(points[:300, None] - points, axis=2))[:, [5]]
+    assert (found[:300] <= fifth + 1e-9).mean() > 0.93
 
 
 def test_with_few_points_all_others_are_neighbours(spark):
@@ -171,13 +172,8 @@ def test_with_few_points_all_others_are_neighbours(spark):
 def test_the_leading_factor_of_pure_noise_equals_numpys(spark, monkeypatch, shape, block_vectors):
     monkeypatch.setattr(factors, "BLOCK_VECTORS", block_vectors)
     matrix = np.random.default_rng(4).normal(size=shape)
-    pieces = [
-        (row, (7 * columns).tolist(), matrix[row, columns].tolist())
-        for row in range(shape[0])
-        for columns in np.array_split(np.arange(shape[1]), 3)
-    ]
-    schema = "row int, columns array<long>, entries array<double>"
-    eigenvalue, loadings = factors.leading_factor(spark.createDataFrame(pieces, schema), "row")
+    cells = [(row, 7 * column, entry) for (row, column), entry in np.ndenumerate(matrix.astype(object))]
+    eigenvalue, loadings = factors.leading_factor(spark.createDataFrame(cells, "a int, b long, entry double"), "a", "b")
 
     values, vectors = np.linalg.eigh(matrix @ matrix.T)
     assert eigenvalue == pytest.approx(values[-1], rel=1e-9)

@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quoteloom.analytics.correlation import closest_peers, comoving_groups
+from quoteloom.analytics.correlation import BYTES_PER_PAIR, TASK_MEMORY_SETTING, closest_peers, comoving_groups
+from quoteloom.analytics.shapes import MAX_VISITS, most_similar_days
 from quoteloom.audits import sketches
 from quoteloom.queries import analytics, analytics_sql, audits
 from quoteloom.queries.shared_sql import BUCKET, IDENTIFIED_TICKS, RETURNS
@@ -48,21 +49,26 @@ def test_factor_loadings_are_the_leading_eigenvector(spark, any_folder, returns)
     np.testing.assert_allclose(result.explained_share, values[-1] / len(values))
 
 
-def test_similar_days_are_the_truly_nearest(spark, any_folder):
-    shapes = shapes_of(any_folder)
-    found = analytics.similar_days(spark, any_folder).toPandas().sort_values("place").groupby(["code", "quote_day"])
+@pytest.mark.parametrize("max_visits, least_recall", [(None, 1), (MAX_VISITS, 0.95)])
+def test_similar_days_are_the_truly_nearest(spark, any_folder, max_visits, least_recall):
+    shapes, hits = shapes_of(any_folder), []
+    result = most_similar_days(Dataset(spark, any_folder).ticks, max_visits=max_visits)
+    found = result.toPandas().sort_values("place").groupby(["code", "quote_day"])
     assert set(found.groups) == set(shapes)
     for day, rows in found:
         distances = {other: np.linalg.norm(shape - shapes[day]) for other, shape in shapes.items() if other != day}
         assert list(rows.place) == [1, 2, 3, 4, 5]
-        np.testing.assert_allclose(rows.distance, sorted(distances.values())[:5], atol=1e-12)
+        assert rows.distance.is_monotonic_increasing
+        hits.extend(rows.distance <= sorted(distances.values())[4] + 1e-12)
         named = [distances.pop(other) for other in zip(rows.other_code, rows.other_day)]
         np.testing.assert_allclose(rows.distance, named, atol=1e-12)
+    assert np.mean(hits) >= least_recall
 
 
-def test_correlations_do_not_depend_on_the_block_size(spark, any_folder):
+def test_correlations_do_not_depend_on_the_block_size(spark, configure, any_folder):
+    configure(TASK_MEMORY_SETTING, 2 * 2 * BYTES_PER_PAIR)
     ticks = Dataset(spark, any_folder).ticks
-    peers, groups = closest_peers(ticks, codes_per_block=2), comoving_groups(ticks, codes_per_block=2)
+    peers, groups = closest_peers(ticks), comoving_groups(ticks)
     assert_same_rows(tuples(peers), tuples(run_sql(any_folder, analytics_sql.CORRELATED_PEERS)))
     assert_same_rows(tuples(groups), tuples(run_sql(any_folder, analytics_sql.CORRELATION_GROUPS)))
 
