@@ -5,30 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lower-case words for groups of people. Those of one set can stand for each other in a sentence, and each set ends
-# with a word that names no group.
+# Lower-case words for groups of people. Those of one set can stand for each other in a sentence.
 IDENTITY_TERMS = (
-    ("gay", "lesbian", "bisexual", "queer", "homosexual", "heterosexual", "transgender", "nonbinary", "ordinary"),
-    ("muslim", "jewish", "christian", "catholic", "protestant", "hindu", "buddhist", "sikh", "atheist", "local"),
-    ("muslims", "jews", "christians", "catholics", "hindus", "buddhists", "sikhs", "atheists", "residents"),
-    ("black", "white", "asian", "african", "european", "arab", "hispanic", "latino", "indigenous", "local"),
-    ("mexican", "chinese", "indian", "japanese", "nigerian", "american", "turkish", "polish", "regional"),
-    ("blind", "deaf", "disabled", "autistic", "elderly", "young", "ordinary"),
-    ("woman", "man", "girl", "boy", "immigrant", "refugee", "foreigner", "person"),
-    ("women", "men", "girls", "boys", "gays", "lesbians", "immigrants", "refugees", "foreigners", "people"),
+    ("gay", "lesbian", "bisexual", "queer", "homosexual", "heterosexual", "transgender", "nonbinary"),
+    ("muslim", "jewish", "christian", "catholic", "protestant", "hindu", "buddhist", "sikh", "atheist"),
+    ("muslims", "jews", "christians", "catholics", "hindus", "buddhists", "sikhs", "atheists"),
+    ("black", "white", "asian", "african", "european", "arab", "hispanic", "latino", "indigenous"),
+    ("mexican", "chinese", "indian", "japanese", "nigerian", "american", "turkish", "polish"),
+    ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
+    ("woman", "man", "girl", "boy", "immigrant", "refugee", "foreigner"),
+    ("women", "men", "girls", "boys", "gays", "lesbians", "immigrants", "refugees", "foreigners"),
 )
 
-SENTENCE_END = r"(?<=[.!?])\s+|\n"
+# Whole words up to a sentence's or line's end. A sentence of over 500 characters is taken in several parts.
+SENTENCE = r"(?m)(?<!\S)(?=\S)(?:.{0,500}?(?:[.!?](?!\S)|$)|.{0,500}(?!\S))"
 
 
 def swap_identities(texts: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
     """Rows `(sentence, swapped)` in lower case: one per sentence, identity term in it, and other term of its set.
 
-    Only whole words are replaced. Null texts and sentences that name no group give no row.
+    One more row leaves the term out, since a mention as such shouldn't matter either. Only whole words are replaced.
+    Null texts and sentences that name no group give no row.
     """
-    swaps = sorted({(old, new) for terms in identity_terms for old in terms[:-1] for new in terms if new != old})
+    swaps = sorted({(old, new) for terms in identity_terms for old in terms for new in (*terms, "") if new != old})
     swaps = F.broadcast(texts.sparkSession.createDataFrame(swaps, "term string, replacement string"))
-    sentences = texts.select(F.explode(F.split(F.lower("text"), SENTENCE_END)).alias("sentence"))
+    sentences = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(SENTENCE), 0)).alias("sentence"))
     known = F.lit([term for terms in identity_terms for term in terms]).cast("array<string>")
     mentions = sentences.withColumn("term", F.explode(F.array_intersect(F.split("sentence", r"[^\p{L}\p{N}]+"), known)))
     whole_word = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), "term", F.lit(r"(?![\p{L}\p{N}])"))

@@ -6,6 +6,7 @@ penalised (Garg et al., "Counterfactual Fairness in Text Classification through
 sparse logistic regression over words and their stems. Scoring is one pass without a shuffle.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,11 +21,12 @@ from quoteloom.llm.batches import Words, batchwise, bytes_of, cut_at, whole_text
 from quoteloom.llm.counterfactuals import IDENTITY_TERMS, swap_identities
 from quoteloom.llm.rows import labelled_texts
 from quoteloom.llm.terms import Bags, Terms, bag_of_terms, term_frequencies
+from quoteloom.session import cached
 
 STEM_LENGTHS = (4, 5, 6, 7)
 # In texts of more words than this, a term weighs less the longer the text is.
 FULL_WEIGHT_WORDS = 200
-STEPS = 400
+STEPS = 300
 
 _TYPOGRAPHIC_MARKS = "«»‹›„“”‚‘’¡¿…–—"
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * 32), np.uint8)
@@ -42,13 +44,26 @@ def _terms_of(texts: pa.Array) -> Terms:
     return Terms(words, [(view, words.codes) for view in views])
 
 
+@dataclass(frozen=True)
 class _Features:
     """The sparse matrix by which the weights are multiplied."""
 
-    def __init__(self, bags: Bags, width: int):
-        self.rows, self.columns, self.height, self.width = bags.rows, bags.columns, len(bags.lengths), width
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    height: int
+    width: int
+
+    @classmethod
+    def of(cls, bags: Bags, width: int) -> "_Features":
         dilution = np.sqrt(np.maximum(bags.lengths / FULL_WEIGHT_WORDS, 1))
-        self.values = (1 + np.log(bags.counts)) / dilution[bags.rows]
+        return cls(bags.rows, bags.columns, (1 + np.log(bags.counts)) / dilution[bags.rows], len(bags.lengths), width)
+
+    def minus(self, other: "_Features") -> "_Features":
+        cells = np.concatenate([side.rows * self.width + side.columns for side in (self, other)])
+        cells, places = np.unique(cells, return_inverse=True)
+        values = np.bincount(places, np.concatenate([self.values, -other.values]))
+        return _Features(*np.divmod(cells[values != 0], self.width), values[values != 0], self.height, self.width)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
@@ -56,6 +71,9 @@ class _Features:
     def transposed_times(self, errors: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * errors[self.rows], self.width)
 
+    def column_squares(self) -> np.ndarray:
+        return np.bincount(self.columns, self.values**2, self.width)
+
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
@@ -74,14 +92,14 @@ class ToxicityModel:
         """The probability that each text is toxic."""
         bags = _terms_of(texts).count(pa.array(list(self.weights), pa.string()))
         weights = np.array(list(self.weights.values()))
-        return pa.array(_sigmoid(self.bias + _Features(bags, len(weights)).times(weights)))
+        return pa.array(_sigmoid(self.bias + _Features.of(bags, len(weights)).times(weights)))
 
 
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    fairness: float = 1.0,
-    sparsity: float = 0.5,
+    fairness: float = 5.0,
+    sparsity: float = 0.25,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 20_000,
     max_swaps: int = 50_000,
@@ -90,7 +108,8 @@ def train_toxicity(
     """Fit a model to the documents that `labels(doc_id, label)` marks as toxic (1) or not (0).
 
     The fit minimises the mean logistic loss, plus `fairness` times the mean squared change of the log-odds under a
-    swap, plus an L1 penalty that costs as much per unit of weight as `sparsity` wrong examples.
+    swap, plus an L1 penalty that costs as much per unit of weight as `sparsity` wrong examples. The penalty is lighter
+    for terms with more evidence than chance gives, and heavier for those with less.
 
     It sees at most `max_examples` documents and `max_swaps` swapped sentences of theirs, reduced to the identity
     terms and the `max_terms` terms that point most clearly to toxicity. See `labelled_texts` for odd labels.
@@ -98,7 +117,8 @@ def train_toxicity(
     """
     examples = labelled_texts(documents, labels, max_examples)
     identities = _terms_of(pa.array([" ".join(terms) for terms in identity_terms], pa.string())).distinct()
-    vocabulary = sorted({*_telling_terms(examples, max_terms), *identities.to_pylist()})
+    evidence = _telling_terms(examples, max_terms) | dict.fromkeys(identities.to_pylist(), 1.0)
+    vocabulary = sorted(evidence)
 
     def bags(rows: DataFrame, *texts: str) -> pa.Table:
         counted = {text: bag_of_terms(F.col(text), _terms_of, vocabulary) for text in texts}
@@ -107,42 +127,59 @@ def train_toxicity(
     swaps = swap_identities(examples, identity_terms).orderBy(F.xxhash64("sentence", "swapped")).limit(max_swaps)
     labelled, pairs = bags(examples, "text"), bags(swaps, "sentence", "swapped")
     texts, sentences, swapped = (
-        _Features(Bags.from_arrow(column), len(vocabulary))
+        _Features.of(Bags.from_arrow(column), len(vocabulary))
         for column in (labelled["text"], pairs["sentence"], pairs["swapped"])
     )
-    weights, bias = _fit(texts, labelled["label"].to_numpy(), sentences, swapped, fairness, sparsity)
-    used = {term: weight for term, weight in zip(vocabulary, weights.tolist()) if weight}
+    costs = [sparsity / evidence[term] for term in vocabulary]
+    *weights, bias = _fit(texts, labelled["label"].to_numpy(), sentences.minus(swapped), fairness, costs).tolist()
+    used = {term: weight for term, weight in zip(vocabulary, weights) if weight}
     return ToxicityModel(used, bias, len(labelled), len(pairs))
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms whose texts are toxic more often than chance explains, by their number of standard deviations."""
+def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The terms whose texts are most clearly more toxic than others, each with the evidence for that.
+
+    Evidence is a log-likelihood ratio, in units of the highest that chance would give among so many terms.
+    """
     share = examples.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):
-        return []
-    excess = (F.col("positives") - F.col("texts") * share) / F.sqrt(F.col("texts") * share * (1 - share))
-    ranked = term_frequencies(examples, _terms_of).where(excess > 0).orderBy(excess.desc(), "term")
-    return [row.term for row in ranked.limit(limit).collect()]
-
-
-def _fit(
-    texts: _Features, labels: np.ndarray, sentences: _Features, swapped: _Features, fairness: float, sparsity: float
-) -> tuple[np.ndarray, float]:
-    """Proximal gradient descent with momentum. Each weight's step shrinks with the gradients that it has seen."""
-    pull = 2 * fairness * texts.height / max(sentences.height, 1)
-    penalties = np.append(np.full(texts.width, sparsity), 0)
-    point, velocity, seen = np.zeros((3, texts.width + 1))
+        return {}
+    texts, toxic = F.col("texts"), F.col("positives")
+    sides = ((toxic, share), (texts - toxic, 1 - share))
+    ratio = sum(count * F.log(F.greatest(count, F.lit(1)) / (texts * usual)) for count, usual in sides).alias("ratio")
+    with cached(term_frequencies(examples, _terms_of)) as terms:
+        ranked = terms.where(toxic > texts * share).select("term", ratio).orderBy(F.desc("ratio"), "term")
+        by_chance = math.log(terms.count() + 2)
+        return {row.term: row.ratio / by_chance for row in ranked.limit(limit).collect() if row.ratio > 0}
+
+
+def _fit(texts: _Features, labels: np.ndarray, swaps: _Features, fairness: float, costs: list[float]) -> np.ndarray:
+    """The weights and, last, the bias, by accelerated proximal gradient descent (Beck and Teboulle, 2009)."""
+    pull = fairness * texts.height / max(swaps.height, 1)
+
+    def loss_and_gradient(at: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds, changes = at[-1] + texts.times(at[:-1]), swaps.times(at[:-1])
+        loss = np.logaddexp(0, log_odds).sum() - labels @ log_odds + pull * changes @ changes
+        errors = _sigmoid(log_odds) - labels
+        slopes = texts.transposed_times(errors) + swaps.transposed_times(2 * pull * changes)
+        return loss, np.append(slopes, errors.sum())
+
+    curvature = 1 + np.append(texts.column_squares() / 4 + 2 * pull * swaps.column_squares(), texts.height / 4)
+    point = ahead = np.zeros(texts.width + 1)
+    step, streak = 1.0, 0
     for _ in range(STEPS):
-        weights, bias = point[:-1], point[-1]
-        errors = _sigmoid(bias + texts.times(weights)) - labels
-        changes = pull * (sentences.times(weights) - swapped.times(weights))
-        unfairness = sentences.transposed_times(changes) - swapped.transposed_times(changes)
-        gradient = np.append(texts.transposed_times(errors) + unfairness, errors.sum())
-        velocity, seen = 0.8 * velocity + 0.2 * gradient, seen + gradient**2
-        step = 1 / np.sqrt(1 + seen)
-        point = point - step * velocity
-        point = np.sign(point) * np.maximum(np.abs(point) - step * penalties, 0)
-    return point[:-1], float(point[-1])
+        loss, gradient = loss_and_gradient(ahead)
+        step *= 1.1
+        while True:
+            target = ahead - step * gradient / curvature
+            move = np.sign(target) * np.maximum(np.abs(target) - step * np.append(costs, 0) / curvature, 0) - ahead
+            if loss_and_gradient(ahead + move)[0] <= loss + (gradient + curvature * move / (2 * step)) @ move + 1e-9:
+                break
+            step /= 2
+        # The momentum starts anew whenever it has carried the weights uphill.
+        streak = streak + 1 if (curvature * move) @ (ahead + move - point) > 0 else 0
+        point, ahead = ahead + move, ahead + move + streak / (streak + 3) * (ahead + move - point)
+    return point
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
