@@ -80,13 +80,19 @@ class BarTable(DayTable):
         return stored > SMALL_DAY_BYTES and len(pending) < MAX_DELTA_FILES and fits
 
     def _add_deltas(self, fresh: DataFrame, days: set[Day]) -> None:
-        """Append the bars that win. If their keys can be broadcast, the days are only scanned, not shuffled."""
-        key = F.struct(*SERIES_KEY)
+        """Append the bars that win.
+
+        Rewritten days are sorted by time, so only the batch's span of them is read. If the batch's keys can be
+        broadcast, no other stored bar is shuffled.
+        """
+        key, time = F.struct(*SERIES_KEY), F.col("datetime")
+        width = F.zeroifnull(F.octet_length("code")) + 2 * BYTES_PER_ID
+        key_bytes, *span = fresh.agg(F.sum(width), F.min(time).cast("string"), F.max(time).cast("string")).first()
         keys = fresh.select(key.alias("key"))
-        key_bytes = fresh.agg(F.sum(F.zeroifnull(F.octet_length("code")) + 2 * BYTES_PER_ID)).first()[0]
         keys = F.broadcast(keys) if key_bytes <= broadcast_limit(fresh) else keys
+        in_span = time.isNull() | time.between(*(F.lit(end).cast("timestamp_ntz") for end in span))
         layers = super().read(days), self.deltas.read(days)
-        base, deltas = (rows.join(keys, key == F.col("key"), "left_semi") for rows in layers)
+        base, deltas = (rows.where(in_span).join(keys, key == F.col("key"), "left_semi") for rows in layers)
         self.deltas.append(bars.merge_with_changes(fresh, bars.merge(deltas, base)).where("is_changed"))
 
     def _empty_day(self, day: Day) -> None:

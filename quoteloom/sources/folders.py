@@ -38,8 +38,8 @@ class Folder:
         return self._files.getContentSummary(self._to_path(self.path)).getLength()
 
     def has(self, name: str) -> bool:
-        """Whether the folder has an entry of this name."""
-        return self._files.exists(self._to_path(self.path, name))
+        """Whether this is a folder with an entry of this name."""
+        return self._files.isDirectory(self._to_path(self.path)) and self._files.exists(self._to_path(self.path, name))
 
     def mark(self, name: str) -> None:
         """Create an empty file, and the folder if need be."""

@@ -174,7 +174,7 @@ class DayTable(_Table):
         """Replace the rows of `days`, or of all, by `change(those rows)`, which must not reach other stored days."""
         self.recover()
         stored_days = self.days() if days is None else self.days() & set(days)
-        self.replace(stored_days, self._balanced(change(self.read(stored_days))))
+        self.replace(stored_days, self._balanced(change(self.read(stored_days))), [self.time_column])
 
     def replace(self, days: set[Day], rows: DataFrame, order: Sequence[str] = (), max_file_rows: int = 0) -> None:
         """Put `rows`, as they are partitioned, in place of `days`. Files are sorted by the columns `order`.
