@@ -3,11 +3,12 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from quoteloom.cli.options import (
+    CUTOFF,
     DATABASE,
     INBOX,
     QUERY,
@@ -18,6 +19,7 @@ from quoteloom.cli.options import (
     STREAM,
     UTC_OFFSET,
     Options,
+    cutoff_from,
     database_from,
     day_option,
     inbox_from,
@@ -31,9 +33,11 @@ from quoteloom.models.forecasters import FORECASTERS
 from quoteloom.models.linear import LinearModel
 from quoteloom.operators.quotes import find_corrections
 from quoteloom.plans import collector, exports, repair, retention
+from quoteloom.plans import consolidate as file_jobs
 from quoteloom.plans import database as database_jobs
 from quoteloom.plans import refresh as bar_jobs
 from quoteloom.plans.ingest import ingest_pages, ingest_raw_quotes
+from quoteloom.plans.renumber import refresh_self_numbered
 from quoteloom.queries.catalog import all_queries
 from quoteloom.rules import MarketClock
 from quoteloom.schemas import INSTRUMENTS, PAGES, RAW_QUOTES, SERIES
@@ -60,7 +64,6 @@ LIVE_VIEWS = {
 PAGE_INPUT = path_option("--pages", "Parquet file or folder of captured pages") | RULES
 RAW_INPUT = path_option("--raw-quotes", "Parquet file or folder of raw quotes") | RULES
 OUTPUT = path_option("--output", "folder for the result")
-CUTOFF = day_option("--cutoff", "first day to keep")
 DAYS = {"--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these days (default: all)"}}
 FORECASTER = {"forecaster": {"choices": FORECASTERS}} | path_option("--model", "folder of the model") | STORE
 BAR_MODE = {"--bars": {"choices": BAR_WRITERS, "default": "upsert", "help": "append leaves work for deduplicate"}}
@@ -104,7 +107,7 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 def daily_cycle(spark: SparkSession, args: Namespace) -> None:
     """Ingest pages, refresh both bar tables, then sweep."""
     pages = read_parquet(spark, args.pages, PAGES)
-    collector.run_daily_cycle(pages, store_from(spark, args), args.cutoff, rules_from(args))
+    collector.run_daily_cycle(pages, store_from(spark, args), cutoff_from(args), rules_from(args))
 
 
 @command(STORE | DAYS)
@@ -119,9 +122,22 @@ def refresh_from(spark: SparkSession, args: Namespace) -> None:
     bar_jobs.refresh_bars_from(read_parquet(spark, args.source, SERIES), store_from(spark, args))
 
 
+@command(STORE)
+def refresh_numbered(spark: SparkSession, args: Namespace) -> None:
+    """Refresh bar tables that number their own rows: a fresh bar always replaces the stored one."""
+    store = store_from(spark, args)
+    refresh_self_numbered(store.ticks.read(), store)
+
+
+@command(STORE | DAYS | {"--max-rows": {"type": int, "default": file_jobs.MAX_FILE_ROWS, "help": "rows per file"}})
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge the tick log's small files into few, each sorted by instrument and time."""
+    file_jobs.consolidate(store_from(spark, args).ticks, args.max_rows, args.days)
+
+
 @command(STORE | DAYS)
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
-    """Remove superseded and replayed rows from both bar tables."""
+    """Remove superseded and replayed rows from both bar tables, and fold their deltas in."""
     store = store_from(spark, args)
     for name in BAR_TABLES:
         bar_jobs.deduplicate(store.series[name], args.days)
@@ -161,7 +177,7 @@ def recover(spark: SparkSession, args: Namespace) -> None:
 @command(STORE | CUTOFF)
 def sweep(spark: SparkSession, args: Namespace) -> None:
     """Delete all ticks and bars dated before a cutoff."""
-    retention.sweep(store_from(spark, args), args.cutoff)
+    retention.sweep(store_from(spark, args), cutoff_from(args))
 
 
 @command(
@@ -181,10 +197,10 @@ def ingest_database(spark: SparkSession, args: Namespace) -> None:
     database_jobs.ingest_into_database(read_parquet(spark, args.pages, PAGES), store, rejects, rules_from(args))
 
 
-@command(DATABASE)
+@command(DATABASE | {"--self-numbered": {"action": "store_true", "help": "the bars' ids are unrelated to the log's"}})
 def refresh_database(spark: SparkSession, args: Namespace) -> None:
     """Refresh both bar tables inside a relational database."""
-    database_jobs.refresh_database(database_from(spark, args))
+    database_jobs.refresh_database(database_from(spark, args), args.self_numbered)
 
 
 @command(DATABASE | STORE)
@@ -196,7 +212,7 @@ def archive_database(spark: SparkSession, args: Namespace) -> None:
 @command(DATABASE | CUTOFF)
 def sweep_database(spark: SparkSession, args: Namespace) -> None:
     """Delete all ticks and bars dated before a cutoff from a relational database."""
-    retention.sweep(database_from(spark, args), args.cutoff)
+    retention.sweep(database_from(spark, args), cutoff_from(args))
 
 
 @command(PAGE_INPUT | OUTPUT)
@@ -236,7 +252,7 @@ def stream_ticks(spark: SparkSession, args: Namespace) -> None:
     """Keep the tick log and both bar tables current as ticks arrive, optionally with retention."""
 
     def first_kept_day() -> date:
-        return MarketClock(args.utc_offset).reading_at(datetime.now(UTC)).date() - timedelta(days=args.keep_days)
+        return MarketClock(args.utc_offset).today() - timedelta(days=args.keep_days)
 
     cutoff = None if args.keep_days is None else first_kept_day
     start_tick_collector(inbox_from(args), store_from(spark, args), cutoff, BAR_WRITERS[args.bars]).awaitTermination()

@@ -28,9 +28,9 @@ def path_option(flag: str, meaning: str, required: bool = True) -> Options:
     return {flag: {"required": required, "metavar": "PATH", "help": meaning}}
 
 
-def day_option(flag: str, meaning: str) -> Options:
-    """A required option that names a day."""
-    return {flag: {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": meaning}}
+def day_option(flag: str, meaning: str, required: bool = True) -> Options:
+    """An option that names a day."""
+    return {flag: {"required": required, "type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": meaning}}
 
 
 def minute_of_day(text: str) -> int:
@@ -78,6 +78,14 @@ def rules_from(args: Namespace) -> IngestRules:
     )
 
 
+CUTOFF: Options = UTC_OFFSET | day_option("--cutoff", "first day to keep (default: today)", required=False)
+
+
+def cutoff_from(args: Namespace) -> date:
+    """The day set by `CUTOFF`, or else today on the market's clock."""
+    return args.cutoff or MarketClock(args.utc_offset).today()
+
+
 STREAM: Options = {
     **path_option("--inbox", "folder in which Parquet files arrive"),
     **path_option("--checkpoint", "folder for the stream's progress"),

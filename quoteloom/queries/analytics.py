@@ -6,7 +6,7 @@ two bars exactly five minutes apart.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.analytics import correlation, indicators, market, prices, risk, shapes
+from quoteloom.analytics import backtest, correlation, indicators, market, prices, risk, shapes
 from quoteloom.operators.quotes import distinct_fetches
 from quoteloom.sources.dataset import Dataset
 
@@ -58,6 +58,11 @@ def smoothed_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.exponential_indicators(Dataset(spark, folder).ticks)
 
 
+def breakout_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade that buying at a new high and selling at a new low of 12, 24 or 48 bars would have made."""
+    return backtest.breakout_trades(Dataset(spark, folder).ticks)
+
+
 def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """How turbulent each instrument's day was, from returns between adjacent bars only. Not annualized."""
     return risk.daily_volatility(Dataset(spark, folder).ticks)
@@ -113,5 +118,8 @@ def correlation_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Precedents for each instrument's day: the five days, of any instrument, that took the closest course."""
+    """Precedents for each instrument's day: five days, of any instrument, that took the closest course.
+
+    The search is approximate: a few neighbours in a hundred may be runners-up.
+    """
     return shapes.most_similar_days(Dataset(spark, folder).ticks)

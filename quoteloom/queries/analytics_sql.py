@@ -84,6 +84,22 @@ SELECT code, bar_time, fast AS ema_fast, slow AS ema_slow, line AS signal_line,
 FROM smoothed
 """
 
+BREAKOUT_BACKTEST = f"""
+WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY code ORDER BY bar_time) AS number FROM {PRICE_BARS}),
+signals AS MATERIALIZED (
+    SELECT bar.code, lookback, fill.bar_time, fill.value, bool_and(bar.value > past.value) AS is_buy
+    FROM numbered bar, (VALUES (12), (24), (48)) settings(lookback), range(1, lookback + 1) steps(step)
+    JOIN numbered past ON past.code = bar.code AND past.number = bar.number - step
+    JOIN numbered fill ON fill.code = bar.code AND fill.number = bar.number + 1
+    GROUP BY 1, 2, 3, 4 HAVING count(*) = lookback AND (is_buy OR bool_and(bar.value < past.value))
+)
+SELECT buy.code, buy.lookback, min(buy.bar_time) AS entry_time, arg_min(buy.value, buy.bar_time) AS entry_value,
+    sell.bar_time AS exit_time, sell.value AS exit_value, exit_value / entry_value AS ratio
+FROM (FROM signals WHERE is_buy) buy ASOF LEFT JOIN (FROM signals WHERE NOT is_buy) sell
+    ON sell.code = buy.code AND sell.lookback = buy.lookback AND buy.bar_time < sell.bar_time
+GROUP BY buy.code, buy.lookback, sell.bar_time, sell.value
+"""
+
 REALIZED_VOLATILITY = f"""
 SELECT code, quote_day, count(*) AS return_count, sqrt(sum(log_return ** 2)) AS volatility,
     max(abs(log_return)) AS largest_move

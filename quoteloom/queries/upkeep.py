@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.bars import unexpired
 from quoteloom.plans import collector, refresh, repair, retention
+from quoteloom.plans.consolidate import MAX_FILE_ROWS, consolidate
 from quoteloom.plans.database import refresh_database
 from quoteloom.plans.ingest import ingest_pages
+from quoteloom.plans.renumber import refresh_self_numbered
 from quoteloom.queries.ingest import reprocess_captures
 from quoteloom.queries.models import relearn_markers
 from quoteloom.queries.workspace import empty_store, store_with
@@ -22,6 +24,7 @@ from quoteloom.sources.store import BAR_TABLES, stack
 CUTOFF = date(2024, 1, 5)
 TICKS_FROM = date(2024, 1, 11)
 REBUILT_DAYS = (date(2023, 12, 22), date(2024, 1, 4))
+APPENDS = 3
 
 DATABASE_URL_SETTING = "spark.quoteloom.database.url"
 
@@ -44,6 +47,25 @@ def rollup_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(*BAR_TABLES)
 
 
+def self_numbered_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Both stored bar tables after a refresh that takes their ids for row numbers of their own.
+
+    A bar that `is_fresh` has replaced whatever its key held, under a new id. `old_id` is the key's highest before.
+    """
+    data = Dataset(spark, folder)
+    store = store_with(spark, one_minute=data.one_minute, five_minute=data.five_minute)
+    return refresh_self_numbered(data.ticks, store)
+
+
+def consolidate_tick_files(spark: SparkSession, folder: str, max_rows: int = MAX_FILE_ROWS) -> DataFrame:
+    """Every tick with its `file_name`, once a log that was written in several appends has been consolidated."""
+    ticks, table = Dataset(spark, folder).ticks, empty_store(spark).ticks
+    for batch in range(APPENDS):
+        table.append(ticks.where(F.pmod(F.xxhash64("id"), F.lit(APPENDS)) == batch))
+    consolidate(table, max_rows)
+    return table.read().withColumn("file_name", F.substring_index(F.input_file_name(), "/", -2))
+
+
 def retention_filter(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Preview a sweep: the logged ticks that it would keep. Nothing is copied or deleted."""
     return unexpired(Dataset(spark, folder).ticks, cutoff)
@@ -143,8 +165,8 @@ def database_refresh(spark: SparkSession, folder: str) -> DataFrame:
     database = Database(spark, url) if url else Database.embedded(spark)
     database.check()
     series = Dataset(spark, folder).series
-    if database.url.startswith("jdbc:derby:") and not stack(series).where("abs(value) >= double('inf')").isEmpty():
-        # Derby's numbers can't hold NaN or infinity.
+    if database.url.startswith("jdbc:derby:"):
+        # Derby's numbers can't hold NaN or infinity, so prices are always text there.
         series = {name: rows.withColumn("value", F.col("value").cast("string")) for name, rows in series.items()}
 
     with ExitStack() as copies:

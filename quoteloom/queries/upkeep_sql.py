@@ -38,6 +38,21 @@ def _mended(stored: str, finer: str, merged: Callable[[str, str], str]) -> str:
     return f"(FROM {stored} WHERE NOT {touched} UNION ALL FROM {refreshed})"
 
 
+def _renumbered(fresh: str, stored: str, order: str) -> str:
+    """The `stored` bars after `fresh` ones have replaced them under the next free ids."""
+    return f"""(
+        SELECT coalesce(f.id, o.id) AS id, coalesce(f.code, o.code) AS code,
+            if(f.id IS NULL, o.value, f.value) AS value, coalesce(f.datetime, o.datetime) AS datetime,
+            f.id IS NOT NULL AS is_fresh, o.id AS old_id
+        FROM (
+            SELECT code, value, datetime,
+                row_number() OVER (ORDER BY b.{order}) + (SELECT coalesce(max(id), 0) FROM {stored}) AS id
+            FROM {fresh} b
+        ) f FULL JOIN {latest(stored)} o
+            ON f.code IS NOT DISTINCT FROM o.code AND f.datetime IS NOT DISTINCT FROM o.datetime
+    )"""
+
+
 COLLECT_QUOTES = f"""
 WITH ticks AS {PAGE_TICKS}
 {labelled(ticks="ticks", one_minute=latest("ticks"), five_minute=latest("ticks", BUCKET))}
@@ -47,6 +62,12 @@ ROLLUP_CASCADE = _refreshed("tick_log")
 
 DATABASE_REFRESH = ROLLUP_CASCADE
 
+SELF_NUMBERED_REFRESH = f"""
+WITH one_minute AS {_renumbered(latest("tick_log"), "minute_bar_store", "id")},
+    five_minute AS {_renumbered(latest("one_minute", BUCKET), "five_minute_bar_store", "datetime, code NULLS FIRST")}
+{labelled(one_minute="one_minute", five_minute="five_minute")}
+"""
+
 RETENTION_FILTER = f"SELECT * FROM tick_log WHERE {UNEXPIRED}"
 
 RETENTION_SWEEP = f"""

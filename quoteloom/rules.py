@@ -1,7 +1,7 @@
 """Settings that say how a quote page is laid out and when its market is polled."""
 
 from dataclasses import dataclass
-from datetime import datetime, time, timedelta, timezone
+from datetime import UTC, date, datetime, time, timedelta, timezone
 
 MINUTES_PER_DAY = 24 * 60
 
@@ -52,6 +52,10 @@ class MarketClock:
         """What the market's clock shows at an instant."""
         return instant.astimezone(timezone(timedelta(minutes=self.utc_offset_minutes))).replace(tzinfo=None)
 
+    def today(self) -> date:
+        """The date that the market's clock shows now."""
+        return self.reading_at(datetime.now(UTC)).date()
+
     def is_polling(self, instant: datetime) -> bool:
         """Whether an instant lies in the polling session."""
         reading = self.reading_at(instant)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from quoteloom.analytics import correlation, indicators, market, prices, risk
+from quoteloom.analytics import backtest, correlation, indicators, market, prices, risk
 from tests.support import assert_same_rows, at, frame, tuples
 
 OPEN = at("2024-01-05 09:00")
@@ -91,3 +91,11 @@ def test_constant_returns_and_short_overlaps_give_no_correlation(spark):
 def test_there_is_no_beta_against_a_market_that_stands_still(spark):
     ticks = ticks_of(spark, A=[100 + step % 3 for step in range(31)], B=[5] * 31, C=[6] * 31)
     assert sorted(tuples(market.betas(ticks))) == [(code, 30, None, None) for code in "ABC"]
+
+
+def test_breakouts_are_filled_at_the_next_bar_and_a_last_signal_never(spark):
+    ticks = ticks_of(spark, A=[5, 4, 3, 6, None, 8, 9, 7, 4, 7, 8, 10], B=[1, 1, 1, 2])
+    assert sorted(tuples(backtest.breakout_trades(ticks, [2]))) == [
+        ("A", 2, bar_time(5), 8.0, bar_time(8), 4.0, 0.5),
+        ("A", 2, bar_time(11), 10.0, None, None, None),
+    ]

@@ -41,7 +41,7 @@ def test_thin_polling_keeps_a_session_open_and_a_lone_close_opens_none(spark):
 
 
 def test_variants_differ_in_case_width_or_any_blank_and_the_plain_form_wins_a_tie(spark):
-    variants = ["7203　", "\t7203", "7203\xa0", "﻿7203", "７２０３"]
+    variants = ["7203\u3000", "\t7203", "7203\xa0", "\ufeff7203", "７２０３"]
     codes = ["7203", "7203", *variants, "1B00", "1b00", "2c00", "2c00", "2C00", "72 03", None]
     ticks = frame(spark, [(n, code, 1.0, None) for n, code in enumerate(codes)])
     expected = [*((code, 1, "7203", 2) for code in variants), ("1b00", 1, "1B00", 1), ("2C00", 1, "2c00", 2)]

@@ -1,5 +1,7 @@
 """The commands, as an operator would chain them."""
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 
 from quoteloom.cli import main
@@ -9,7 +11,7 @@ from quoteloom.sources.database import TABLE_NAMES, Database
 from quoteloom.sources.store import BAR_TABLES, QuoteStore
 from quoteloom.streaming.feeds import QuoteBoard
 from tests import scenario
-from tests.support import assert_same_rows, frame, ids, run_sql, tuples
+from tests.support import assert_same_rows, at, data_files, frame, ids, run_sql, tuples
 
 
 @pytest.fixture
@@ -43,6 +45,16 @@ def test_single_steps_add_up_to_the_daily_cycle(spark, run, expect, tmp_path):
     expect(store.read(), upkeep_sql.DAILY_CYCLE)
 
 
+def test_without_a_cutoff_a_sweep_keeps_today_on_the_markets_clock(spark, run, store):
+    midnight = at(f"{datetime.now(timezone(timedelta(hours=9))):%Y-%m-%d}")
+    store.ticks.append(frame(spark, [(1, "A", 1.0, midnight - timedelta(seconds=1)), (2, "A", 1.0, midnight)]))
+    store.ticks.append(frame(spark, [(3, "A", 2.0, midnight)]))
+    for command in ("sweep", "consolidate", "refresh-numbered"):
+        run(f"{command} --store HERE/store")
+    assert [ids(table.read()) for table in store.series.values()] == [[2, 3], [1], [1]]
+    assert len(data_files(store.ticks)) == 1
+
+
 def test_bars_can_be_refreshed_from_a_log_outside_the_store(run, expect, store):
     run("refresh-from --source DATA/tick_log.parquet --store HERE/store")
     expect(store.read(), streams_sql.STREAM_ROLLUP)
