@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.session import cached, materialize
+from quoteloom.session import cached, materialize, parallelism
 
 BLOCK_VECTORS = 16
 BLOCKS_BEFORE_RESTART = 8
@@ -30,8 +30,9 @@ def leading_factor(entries: DataFrame, row: str, column: str) -> tuple[float, Da
     sum to at least zero.
     """
     cells = entries.select(F.col(row).alias("row"), F.col(column).alias("column"), "entry")
+    tasks = parallelism(entries.sparkSession)
     # With a copy partitioned each way, a step shuffles only vectors.
-    with cached(cells.repartition("row")) as by_row, cached(by_row.repartition("column")) as by_column:
+    with cached(cells.repartition(tasks, "row")) as by_row, cached(by_row.repartition(tasks, "column")) as by_column:
         if by_row.isEmpty():
             return 0.0, entries.select(row, F.lit(0.0).alias("loading"))
         state = _first_block(by_row)
