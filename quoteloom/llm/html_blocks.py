@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -171,14 +172,21 @@ def _role(tag: str, attributes: dict[str, str]) -> tuple[bool, int]:
 def _furniture(elements: list[_Element]) -> set[int]:
     """The numbers of the elements that are furniture or lie within it.
 
-    An element around `<main>` or around the article's headline is a mere wrapper, whatever it calls itself.
+    An element around `<main>` or around the article's headline is a mere wrapper, whatever it calls itself. So is a
+    form around all of a page's regions.
     """
-    wrappers, furniture = set(), set()
-    for tag in ("main", "h1"):
-        number = next((element.number for element in elements if element.tag == tag and element.region), 0)
+
+    def lineage(number: int) -> Iterator[int]:
         while number:
-            wrappers.add(number)
+            yield number
             number = elements[number].parent
+
+    wrappers, furniture, marked = set(), set(), [element for element in elements if element.region]
+    for tag in ("main", "h1"):
+        wrappers.update(lineage(next((element.number for element in marked if element.tag == tag), 0)))
+    if marked:
+        around_all = set(lineage(marked[0].parent)).intersection(lineage(marked[-1].number))
+        wrappers.update(number for number in around_all if elements[number].tag == "form")
     for element in elements:
         if element.parent in furniture or (element.is_chrome and element.number not in wrappers):
             furniture.add(element.number)

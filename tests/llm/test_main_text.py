@@ -43,6 +43,7 @@ LAYOUTS = {
         f"<main><div><p>{NOISE}</div><h1>Title</h1><div class=post-body><p>{A}</div><section><p>{NOISE}</section>",
         f"Title {A}",
     ),
+    "all in a form": (f"<form>{MENU}<div id=content><p>{A}</div><div class=footer>{NOISE}</div></form>", A),
     "teasers": (
         f"<div><p>{A}<p>{B}</div><div>" + "<article><h3><a href=/>Another story</a></h3>Read on</article>" * 3,
         f"{A} {B}",
