@@ -7,9 +7,9 @@ pairs are never listed, and none is left out either:
 2. Each document follows the most central document of its buckets, its *pivot*. A pivot's followers are cut into
    bounded *tiles*, each with a copy of the pivot, and a tile yields one link per connected document. For a group of
    near copies of any size this is linear, and it settles nearly every bucket.
-3. A bucket stays open if it spans several tiles and still falls into unconnected parts. A part that has too few
-   shingles in common with all other parts together can't link to any. This exact bound dismisses the documents that
-   merely share a passage.
+3. A bucket stays open if it spans several tiles and still falls into unconnected parts. A document that has too few
+   shingles in common with all other parts together can't link to any. This exact bound dismisses those that merely
+   share a passage.
 4. The rest is cut into blocks, and each two blocks with a common open bucket form a tile. Blocks that are already
    connected through their pivot are not compared with each other.
 
@@ -28,9 +28,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quoteloom.llm.batches import batchwise, lengths_of, lists_of, whole_text
 from quoteloom.llm.minhash import MinHash, set_digests
-from quoteloom.llm.rows import checkpointed, only_listed, without_listed, without_repeats
+from quoteloom.llm.overlap import count_foreign_shingles
+from quoteloom.llm.rows import checkpointed, without_listed, without_repeats
 from quoteloom.operators.components import connected_components
-from quoteloom.operators.joins import splittable
+from quoteloom.operators.joins import broadcast_if_small, splittable
 
 # A block holds about this many documents, where a long one counts once per `SHINGLES_PER_PLACE` shingles. At this
 # size, sending a document to a tile costs about as much as comparing it there.
@@ -38,6 +39,10 @@ BLOCK_PLACES = 256
 SHINGLES_PER_PLACE = 4096
 # Members of buckets up to this size are kept together when their pivot's followers are cut.
 SMALL_BUCKET = 16
+# Parts that fill this share of several tiles are tried against a pivot of their own, this many times over. Whatever
+# that leaves unconnected is still compared in full afterwards.
+RIVAL_SHARE = 1 / 8
+RIVAL_PASSES = 3
 
 
 def find_near_copies(documents: DataFrame, minhash: MinHash = MinHash(), block_places: int = BLOCK_PLACES) -> DataFrame:
@@ -55,9 +60,11 @@ def find_near_copies(documents: DataFrame, minhash: MinHash = MinHash(), block_p
     same_set = classed.select("doc_id", F.col("first_id").alias("label"))
 
     members = checkpointed(_bucket_members(classed.where("doc_id = first_id"), minhash))
-    followers = checkpointed(_in_blocks(_followers(members), ["pivot"], "anchor", block_places))
-    candidates = checkpointed(only_listed(texts, followers, doc_id=F.col("doc_id")).distinct())
-    parts = checkpointed(_parts(followers, candidates, minhash))
+    blocked = _in_blocks(_followers(members), "pivot", "anchor", block_places)
+    followers = checkpointed(blocked.select("doc_id", F.xxhash64("pivot", "block").alias("home"), "pivot"))
+    wanted = broadcast_if_small(followers.select("doc_id"))
+    candidates = checkpointed(texts.join(wanted, "doc_id", "left_semi").distinct())
+    parts = _with_rival_pivots(checkpointed(_parts(followers, candidates, minhash)), candidates, minhash, block_places)
     links = same_set.union(parts.select("doc_id", "label"))
 
     open_members = checkpointed(_in_open_buckets(checkpointed(members.join(parts, "doc_id"))))
@@ -128,16 +135,30 @@ def _in_blocks(documents: DataFrame, group: str, spread_by: str, block_places: i
 
 
 def _parts(followers: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Link each block together with its pivot. Gives every document's `tile`, `pivot` and `label`.
+    """Link the `followers(doc_id, home, pivot)` of each home and pivot together with that pivot, and add a `label`.
 
-    The label is a document to which it is connected: the pivot if possible.
+    The label is a document to which the follower is connected: the pivot if possible.
     """
-    tile, guests = F.struct("pivot", "block").alias("tile"), F.explode(F.array("doc_id", "pivot")).alias("doc_id")
+    tile, guests = F.struct("home", "pivot").alias("tile"), F.explode(F.array("doc_id", "pivot")).alias("doc_id")
     seats = followers.select(tile, guests, F.col("doc_id").alias("member")).groupBy("tile", "doc_id")
     seats = seats.agg(F.bool_or(F.col("doc_id") == F.col("member")).alias("is_member"))
     ranked = seats.withColumns({"label": F.col("doc_id"), "leads": F.col("doc_id") == F.col("tile.pivot")})
-    linked = _link_tiles(ranked, texts, minhash).where("is_member")
-    return linked.select("doc_id", F.xxhash64("tile").alias("tile"), "tile.pivot", "label")
+    return _link_tiles(ranked, texts, minhash).where("is_member").select("doc_id", "tile.*", "label")
+
+
+def _with_rival_pivots(parts: DataFrame, texts: DataFrame, minhash: MinHash, block_places: int) -> DataFrame:
+    """Give a second large group among a pivot's followers, which has fallen into one part per tile, its own pivot."""
+    for _ in range(RIVAL_PASSES):
+        large = parts.where("label <> pivot").groupBy("pivot", "label").count()
+        large = checkpointed(large.where(F.col("count") > max(block_places * RIVAL_SHARE, 1)))
+        largest = F.max(F.struct("count", "label"))["label"].alias("rival")
+        rivals = large.groupBy("pivot").agg(largest, F.count("*").alias("parts")).where("parts > 1")
+        if rivals.isEmpty():
+            break
+        marked = checkpointed(parts.join(large.join(splittable(rivals), "pivot"), ["pivot", "label"], "left"))
+        moved = _parts(marked.where("rival IS NOT NULL").withColumn("pivot", F.col("rival")), texts, minhash)
+        parts = checkpointed(marked.where("rival IS NULL").select(*parts.columns).union(moved))
+    return parts
 
 
 def _link_tiles(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -157,22 +178,20 @@ def _link_tiles(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    is_open = (F.min("tile") < F.max("tile")) & (F.min("label") < F.max("label"))
-    buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open").select("bucket")
-    return members.join(splittable(buckets), "bucket")
+    """The members of open buckets, each with the size of the `smallest` set in its bucket."""
+    is_open = (F.min("home") < F.max("home")) & (F.min("label") < F.max("label"))
+    buckets = members.groupBy("bucket").agg(is_open.alias("is_open"), F.min("n_shingles").alias("smallest"))
+    return members.join(splittable(buckets.where("is_open").drop("is_open")), "bucket")
 
 
 def _with_enough_in_common(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members whose part has enough shingles in common with the other parts for a link to be possible."""
-    # Spark would add this filter to only one of the two uses of the shingles, and then compute them twice.
-    labelled = members.select("doc_id", "label").where("label IS NOT NULL").distinct().join(texts, "doc_id")
-    sets = batchwise(lambda: minhash.shingle_sets, "array<long>", F.col("text"))
-    shingles = labelled.select("label", F.explode_outer(sets).alias("shingle")).distinct()
-    holders = shingles.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("parts"))
-    # A part's common shingles are all of its shingles less those that it alone holds.
-    tally = shingles.select("label", F.lit(1)).union(holders.where("parts = 1").select("label", F.lit(-1)))
-    common = tally.toDF("label", "sign").groupBy("label").agg(F.sum("sign").alias("common"))
-    return members.join(splittable(common), "label").where(f"100 * common >= {minhash.percent} * n_shingles")
+    """The members that have enough shingles in common with all other parts together for a link to be possible."""
+    labelled = members.groupBy("doc_id").agg(F.max("label").alias("label"), F.max("n_shingles").alias("n_shingles"))
+    labelled = checkpointed(labelled.join(texts, "doc_id"))
+    total = labelled.agg(F.sum("n_shingles")).first()[0]
+    counted = members.join(count_foreign_shingles(labelled, minhash.shingle_sets, total), "doc_id")
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("common"), F.lit(0))
+    return counted.where(100 * F.col("common") >= minhash.percent * least_union)
 
 
 def _block_tiles(members: DataFrame, block_places: int) -> DataFrame:

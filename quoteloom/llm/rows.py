@@ -1,8 +1,6 @@
 """Choosing rows of a corpus without shuffling its texts more than necessary."""
 
-import operator
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,24 +21,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return stored.coalesce(max(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism))
 
 
-def _filter_by(rows: DataFrame, listed: DataFrame, keys: Mapping[str, Column], how: str) -> DataFrame:
-    listed = checkpointed(listed.select(F.struct(*keys).alias("listed")))
-    packed = rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in keys.items()))
-    matches = reduce(operator.and_, (F.col(name).eqNullSafe(F.col("listed")[name]) for name in keys))
-    return packed.join(broadcast_if_small(listed, 2 * BYTES_PER_ID * len(keys)), matches, how).select("row.*")
-
-
-def only_listed(rows: DataFrame, listed: DataFrame, **keys: Column) -> DataFrame:
-    """The rows whose numeric `keys` equal the columns of those names in some row of `listed`. Null equals null.
+def without_listed(rows: DataFrame, listed: DataFrame, **keys: Column) -> DataFrame:
+    """The rows whose numeric `keys` equal the columns of those names in no row of `listed`. Null equals null.
 
     The list is counted, and broadcast if it is small.
     """
-    return _filter_by(rows, listed, keys, "left_semi")
-
-
-def without_listed(rows: DataFrame, listed: DataFrame, **keys: Column) -> DataFrame:
-    """The rows that `only_listed` leaves out."""
-    return _filter_by(rows, listed, keys, "left_anti")
+    listed = broadcast_if_small(checkpointed(listed.select(*keys)), 2 * BYTES_PER_ID * len(keys))
+    packed = rows.select(F.struct("*").alias("row"), *(value.alias(f"own_{name}") for name, value in keys.items()))
+    matches = [F.col(f"own_{name}").eqNullSafe(F.col(name)) for name in keys]
+    return packed.join(listed, matches, "left_anti").select("row.*")
 
 
 def without_repeats(documents: DataFrame, content: Column, among: DataFrame) -> DataFrame:

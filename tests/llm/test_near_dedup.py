@@ -11,6 +11,7 @@ import pytest
 from quoteloom.llm import near_dedup
 from quoteloom.llm.minhash import MinHash
 from quoteloom.llm.near_dedup import drop_near_copies, find_near_copies
+from quoteloom.llm.overlap import count_foreign_shingles
 from quoteloom.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, edited, padded, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -75,6 +76,17 @@ def test_components_equal_those_of_all_pairs_whatever_the_tiles(spark, configure
     assert_same_rows(tuples(find_near_copies(documents(spark, rows), MinHash(4), block_places)), all_pairs(rows, 4))
 
 
+def test_shingles_in_common_with_other_labels_are_counted_exactly(spark):
+    chance = random.Random(3)
+    rows = [(n, chance.choice([-1, -1, 0, n]), " ".join(chance.choices("abcdefghijkl", k=n % 9))) for n in range(300)]
+    counts = count_foreign_shingles(
+        spark.createDataFrame(rows, "doc_id long, label long, text string"), MinHash(3).shingle_sets, 20 * 2**20
+    )
+    sets = [(doc_id, label, shingles(text, 3)) for doc_id, label, text in rows]
+    foreign = {label: set().union(*(held for _, other, held in sets if other != label)) for _, label, _ in sets}
+    assert_same_rows(tuples(counts), [(doc_id, len(held & foreign[label])) for doc_id, label, held in sets])
+
+
 def test_hot_groups_of_copies_and_hot_passages_cost_linear_work(spark, monkeypatch):
     seats, link_tiles = [], near_dedup._link_tiles
 
@@ -85,10 +97,11 @@ def test_hot_groups_of_copies_and_hot_passages_cost_linear_work(spark, monkeypat
     monkeypatch.setattr(near_dedup, "_link_tiles", counting)
     near = [f"{edited(prose('hot', 200), 1, n)} {n}" for n in range(2000)]
     sharing = [f"{prose('passage', 100)} {prose(n, 45)}" for n in range(2000)]
-    rows = documents(spark, enumerate(near + [prose("exact")] * 2000 + sharing))
+    rivals = [f"{edited(prose('hot', 170) + ' ' + prose('rival', 30), 1, -n)} {n}" for n in range(1500)]
+    rows = documents(spark, enumerate(near + [prose("exact")] * 2000 + sharing + rivals))
     kept = find_near_copies(rows, block_places=50).where("kept")
-    assert sorted(row.doc_id for row in kept.collect()) == [0, 2000, *range(4000, 6000)]
-    assert sum(seats) < 4200
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2000, *range(4000, 6000), 6000]
+    assert sum(seats) < 7500
     assert max(seats) < 150
 
 
