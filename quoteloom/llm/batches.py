@@ -15,7 +15,7 @@ Kernel = Callable[[pa.Array], pa.Array]
 SLICE_BYTES = 4 * 2**20
 MEMO_BYTES = 48 * 2**20
 # How many bytes of unknown chunks a memo hands to its kernel at a time.
-KERNEL_BYTES = 2**17
+KERNEL_BYTES = 2**19
 
 # The first bytes of those UTF-8 characters that are never white space.
 _STARTS_VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
