@@ -30,7 +30,7 @@ from quoteloom.llm.batches import batchwise, lengths_of, lists_of, whole_text
 from quoteloom.llm.minhash import MinHash, set_digests
 from quoteloom.llm.overlap import count_foreign_shingles
 from quoteloom.llm.rows import checkpointed, without_listed, without_repeats
-from quoteloom.operators.components import connected_components
+from quoteloom.llm.star_contraction import smallest_reachable
 from quoteloom.operators.joins import broadcast_if_small, splittable
 
 # A block holds about this many documents, where a long one counts once per `SHINGLES_PER_PLACE` shingles. At this
@@ -73,7 +73,7 @@ def find_near_copies(documents: DataFrame, minhash: MinHash = MinHash(), block_p
         linked = _link_tiles(_block_tiles(open_members, block_places), candidates, minhash)
         links = links.union(linked.select("doc_id", "label"))
 
-    roots = connected_components(links.toDF("node", "other")).toDF("doc_id", "root")
+    roots = smallest_reachable(links.toDF("node", "other")).toDF("doc_id", "root")
     return sketches.join(roots, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
     )

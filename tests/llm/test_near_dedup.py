@@ -12,6 +12,7 @@ from quoteloom.llm import near_dedup
 from quoteloom.llm.minhash import MinHash
 from quoteloom.llm.near_dedup import drop_near_copies, find_near_copies
 from quoteloom.llm.overlap import count_foreign_shingles
+from quoteloom.llm.star_contraction import smallest_reachable
 from quoteloom.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, edited, padded, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -76,6 +77,13 @@ def test_components_equal_those_of_all_pairs_whatever_the_tiles(spark, configure
     assert_same_rows(tuples(find_near_copies(documents(spark, rows), MinHash(4), block_places)), all_pairs(rows, 4))
 
 
+def test_stars_resolve_long_chains_and_hubs(spark):
+    chain = random.Random(5).sample(range(100), 100)
+    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 500)]
+    expected = [*((node, 0) for node in range(1, 100)), *((node, 300) for node in [*range(301, 400), 999])]
+    assert_same_rows(tuples(smallest_reachable(spark.createDataFrame(links, "node long, other long"))), expected)
+
+
 def test_shingles_in_common_with_other_labels_are_counted_exactly(spark):
     chance = random.Random(3)
     rows = [(n, chance.choice([-1, -1, 0, n]), " ".join(chance.choices("abcdefghijkl", k=n % 9))) for n in range(300)]
