@@ -3,7 +3,7 @@
 Abuse often names its target, so a plain classifier learns that the name itself is toxic and flags neutral mentions.
 Here identity terms are swapped in the labelled sentences, and every change of the log-odds that a swap causes is
 penalised (Garg et al., "Counterfactual Fairness in Text Classification through Robustness", 2019). The model is a
-sparse logistic regression over words and their stems. Scoring is one pass without a shuffle.
+logistic regression over words and their stems, with an elastic net. Scoring is one pass without a shuffle.
 """
 
 import math
@@ -75,6 +75,15 @@ class _Features:
         return np.bincount(self.columns, self.values**2, self.width)
 
 
+@dataclass(frozen=True)
+class _Penalties:
+    """What a fit pays for reacting to swaps, and for the size and the square of each weight and, last, the bias."""
+
+    swaps: float
+    sizes: np.ndarray
+    squares: np.ndarray
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
@@ -99,7 +108,8 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     fairness: float = 5.0,
-    sparsity: float = 0.25,
+    sparsity: float = 0.06,
+    shrinkage: float = 0.1,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 20_000,
     max_swaps: int = 50_000,
@@ -108,8 +118,9 @@ def train_toxicity(
     """Fit a model to the documents that `labels(doc_id, label)` marks as toxic (1) or not (0).
 
     The fit minimises the mean logistic loss, plus `fairness` times the mean squared change of the log-odds under a
-    swap, plus an L1 penalty that costs as much per unit of weight as `sparsity` wrong examples. The penalty is lighter
-    for terms with more evidence than chance gives, and heavier for those with less.
+    swap, plus an elastic net: a unit of weight costs as much as `sparsity` wrong examples, and half its square as much
+    as `shrinkage`. The square spreads the blame over all insults of a text, so that each is also known on its own.
+    Both costs are the heavier, the less a term's evidence stands out from what chance gives.
 
     It sees at most `max_examples` documents and `max_swaps` swapped sentences of theirs, reduced to the identity
     terms and the `max_terms` terms that point most clearly to toxicity. See `labelled_texts` for odd labels.
@@ -130,8 +141,10 @@ def train_toxicity(
         _Features.of(Bags.from_arrow(column), len(vocabulary))
         for column in (labelled["text"], pairs["sentence"], pairs["swapped"])
     )
-    costs = [sparsity / evidence[term] for term in vocabulary]
-    *weights, bias = _fit(texts, labelled["label"].to_numpy(), sentences.minus(swapped), fairness, costs).tolist()
+    doubts = np.array([1 / evidence[term] for term in vocabulary])
+    sizes, squares = sparsity * doubts, shrinkage * np.maximum(doubts, 1) ** 2
+    penalties = _Penalties(fairness, np.append(sizes, 0), np.append(squares, 0))
+    *weights, bias = _fit(texts, labelled["label"].to_numpy(), sentences.minus(swapped), penalties).tolist()
     used = {term: weight for term, weight in zip(vocabulary, weights) if weight}
     return ToxicityModel(used, bias, len(labelled), len(pairs))
 
@@ -153,18 +166,19 @@ def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
         return {row.term: row.ratio / by_chance for row in ranked.limit(limit).collect() if row.ratio > 0}
 
 
-def _fit(texts: _Features, labels: np.ndarray, swaps: _Features, fairness: float, costs: list[float]) -> np.ndarray:
+def _fit(texts: _Features, labels: np.ndarray, swaps: _Features, penalties: _Penalties) -> np.ndarray:
     """The weights and, last, the bias, by accelerated proximal gradient descent (Beck and Teboulle, 2009)."""
-    pull = fairness * texts.height / max(swaps.height, 1)
+    pull = penalties.swaps * texts.height / max(swaps.height, 1)
 
     def loss_and_gradient(at: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds, changes = at[-1] + texts.times(at[:-1]), swaps.times(at[:-1])
-        loss = np.logaddexp(0, log_odds).sum() - labels @ log_odds + pull * changes @ changes
+        log_odds, changes, shrink = at[-1] + texts.times(at[:-1]), swaps.times(at[:-1]), penalties.squares * at
+        loss = np.logaddexp(0, log_odds).sum() - labels @ log_odds + pull * changes @ changes + shrink @ at / 2
         errors = _sigmoid(log_odds) - labels
         slopes = texts.transposed_times(errors) + swaps.transposed_times(2 * pull * changes)
-        return loss, np.append(slopes, errors.sum())
+        return loss, np.append(slopes, errors.sum()) + shrink
 
-    curvature = 1 + np.append(texts.column_squares() / 4 + 2 * pull * swaps.column_squares(), texts.height / 4)
+    curvature = np.append(texts.column_squares() / 4 + 2 * pull * swaps.column_squares(), texts.height / 4)
+    curvature += 1 + penalties.squares
     point = ahead = np.zeros(texts.width + 1)
     step, streak = 1.0, 0
     for _ in range(STEPS):
@@ -172,7 +186,7 @@ def _fit(texts: _Features, labels: np.ndarray, swaps: _Features, fairness: float
         step *= 1.1
         while True:
             target = ahead - step * gradient / curvature
-            move = np.sign(target) * np.maximum(np.abs(target) - step * np.append(costs, 0) / curvature, 0) - ahead
+            move = np.sign(target) * np.maximum(np.abs(target) - step * penalties.sizes / curvature, 0) - ahead
             if loss_and_gradient(ahead + move)[0] <= loss + (gradient + curvature * move / (2 * step)) @ move + 1e-9:
                 break
             step /= 2

@@ -76,6 +76,14 @@ def test_abuse_at_the_very_end_of_a_long_text_counts(biased):
     assert clean.as_py() < 0.1 < 0.5 < spoiled.as_py()
 
 
+def test_insults_that_only_ever_stood_beside_a_commoner_one_count_too(spark):
+    rarer = ["vermin", "wretch", "dimwit"]
+    abuse = [(f"{prose(n, 20)} scum {rarer[n % 3]}", 1) for n in range(30)]
+    model = train_toxicity(*labelled(spark, [*abuse, *((prose(-n, 20), 0) for n in range(1, 200))]))
+    clean, *spoiled = model.scores(pa.array(["you friend", *(f"you {insult}" for insult in rarer)])).to_pylist()
+    assert min(spoiled) > 2 * clean
+
+
 def junk(number):
     words = prose(number).split()
     kinds = (" | ".join(words), "!! ".join(words).upper(), "### ".join(words), " ".join(sorted(words[:3] * 20)))
