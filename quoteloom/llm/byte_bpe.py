@@ -9,7 +9,7 @@ A task sends each distinct word through DuckDB once, and nothing is shuffled.
 
 import base64
 import string
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import accumulate
 from pathlib import Path
 
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,13 +143,30 @@ def _certain_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    """A function from a text to the matches of `SPLIT_PATTERN`.
+
+    The `regex` module knows letters and digits that are still unassigned for tiktoken. Python doesn't call those
+    printable, so such texts go to the slower matcher of the tokenizers library, whose classes equal tiktoken's.
+    """
+    quickly = regex.compile(SPLIT_PATTERN).findall
+    exactly = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or text.strip().isprintable():
+            return quickly(text)
+        return [word for word, _ in exactly(text)]
+
+    return split
+
+
 class Encoder:
     """Turns an array of texts into an array of id lists."""
 
     def __init__(self, ranks: Ranks):
         self.ranks = ranks
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split = _splitter()
         self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         halves = ((token[:cut], token[cut:], token) for token in ranks for cut in range(1, len(token)))
         merges = [[ranks[part] for part in parts] for parts in halves if parts[0] in ranks and parts[1] in ranks]

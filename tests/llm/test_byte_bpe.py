@@ -1,9 +1,12 @@
 """Byte-level BPE in SQL against the tiktoken library."""
 
 import random
+import sys
+import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,15 +41,20 @@ def assert_round_trip(ranks):
 
 
 fragments = st.sampled_from([" ", "  ", "\n", "\u00a0", "\u3000", "\x1c", "\x85", "'s", "'", "a", "the", "1", "é", "."])
-assigned = st.text(st.characters(exclude_categories=["Cn", "Cs"]), max_size=4)
+anything = st.text(st.characters(exclude_categories=["Cs"]), max_size=4)
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(st.lists(fragments | assigned, max_size=12).map("".join), min_size=1, max_size=20))
+@given(st.lists(st.lists(fragments | anything, max_size=12).map("".join), min_size=1, max_size=20))
 def test_any_text_is_encoded_like_the_library_does(assert_round_trip, texts):
     assert_round_trip(texts)
 
 
+def test_recently_assigned_letters_and_digits_are_split_like_the_library_does(assert_round_trip):
+    unknown = "".join(char for char in map(chr, range(sys.maxunicode)) if unicodedata.category(char) == "Cn")
+    assert_round_trip([f"a{char}'s {char}. 1{char}" for char in regex.findall(r"[\p{L}\p{N}]", unknown)])
+
+
 def test_very_long_words_are_encoded_exactly(assert_round_trip):
     chance = random.Random(5)
     noise = ["".join(chance.choices(letters, k=4000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "日本語の文", "01")]
