@@ -14,6 +14,10 @@ from quoteloom.llm.rows import checkpointed
 from quoteloom.session import parallelism
 
 BUCKETS_PER_TASK = 16
+# Repeated rows are numbered within stretches of this many input rows.
+STRETCH_ROWS = 2**16
+
+ROW_KEY = ["stratum", "draw", "copy"]
 
 
 def assign_shards(documents: DataFrame, shards: int, stratum: str = "source", seed: int = 0) -> DataFrame:
@@ -21,42 +25,33 @@ def assign_shards(documents: DataFrame, shards: int, stratum: str = "source", se
 
     Shards differ by at most one row, and hold each value of the column `stratum` in proportion, up to rounding.
     The result depends on the rows and the seed, not on their partitioning. Null is a stratum of its own. Rows that
-    share an id, null included, get places of their own. With fewer rows than shards, some shards stay empty.
+    share an id, null included, or that repeat entirely get places of their own, scattered like any others. With fewer
+    rows than shards, some shards stay empty. Texts may be null or of any length. Other columns pass through unchanged,
+    except that an earlier `shard` or `slot` is replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    # Texts are read for the shuffle only if ids alone don't tell the rows apart.
-    for identity in (["doc_id"], ["doc_id", "text"]):
-        keyed = documents.select(
-            F.struct(F.col(stratum).alias("value")).alias("stratum"),
-            F.xxhash64(F.lit(seed), *identity).alias("draw"),
-            F.struct("*").alias("row"),
-        )
-        # Rows with the same draw are counted here, and told apart only when they get their places.
-        draws = checkpointed(keyed.groupBy("stratum", "draw").agg(F.count("*").alias("rows")))
-        total, most_copies = (figure or 1 for figure in draws.agg(F.sum("rows"), F.max("rows")).first())
-        if most_copies == 1:
-            break
-
-    ranked = _with_rows_before(draws, "stratum", _unit_interval(F.col("draw")), ["draw"])
-    ranked = ranked.select("*", F.explode(F.sequence(F.lit(1), "rows")).alias("copy"))
+    keyed = _keyed(documents, stratum, F.xxhash64(F.lit(seed), "doc_id"))
+    draws = checkpointed(keyed.groupBy(*ROW_KEY).count())
+    total, most_copies = (figure or 1 for figure in draws.agg(F.sum("count"), F.max("count")).first())
+    # Other columns are read for the shuffle only if ids alone don't tell the rows apart.
+    if most_copies > 1:
+        keyed = _told_apart(_keyed(documents, stratum, F.xxhash64(F.lit(seed), F.struct("*").cast("string"))))
+        draws = checkpointed(keyed.select(*ROW_KEY))
+
+    ranked = _with_rows_before(draws, "stratum", _unit_interval(F.col("draw")), ["draw", "copy"])
     # Without a phase of its own, every small source would put its rows at the same few fractions.
     phase = _unit_interval(F.xxhash64(F.lit(seed), "stratum"))
-    fraction = (F.col("rows_before") + F.col("copy") - 1 + phase) / F.col("group_rows")
-    spread = ranked.select("stratum", "draw", "copy", fraction.alias("fraction"), F.lit(1).alias("rows"))
+    spread = ranked.select(*ROW_KEY, ((F.col("rows_before") + phase) / F.col("group_rows")).alias("fraction"))
 
     interleaved = _with_rows_before(checkpointed(spread), None, F.col("fraction"), ["fraction", "stratum"])
     places = (
         interleaved.withColumn("shard", F.expr(f"int(rows_before * {shards} div {total})"))
         .withColumn("slot", F.expr(f"rows_before - (shard * {total}L + {shards - 1}) div {shards}"))
-        .select("stratum", "draw", "copy", "shard", "slot")
+        .select(*ROW_KEY, "shard", "slot")
     )
-    keys = ["stratum", "draw"]
-    if most_copies > 1:
-        by_content = Window.partitionBy(*keys).orderBy(F.xxhash64(F.col("row").cast("string")))
-        keyed, keys = keyed.withColumn("copy", F.row_number().over(by_content)), [*keys, "copy"]
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return keyed.join(places, keys).select(placed.alias("row")).select("row.*")
+    return keyed.join(places, ROW_KEY).select(placed.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -68,13 +63,38 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _keyed(documents: DataFrame, stratum: str, draw: Column) -> DataFrame:
+    """Each whole `row` beside the columns of `ROW_KEY`. As a struct, a null stratum can be joined on."""
+    return documents.select(
+        F.struct(F.col(stratum).alias("value")).alias("stratum"),
+        draw.alias("draw"),
+        F.lit(0).alias("copy"),
+        F.struct("*").alias("row"),
+    )
+
+
+def _told_apart(keyed: DataFrame) -> DataFrame:
+    """Number the rows that share a draw, and give each `copy` a draw of its own.
+
+    One row may be repeated through much of the corpus, so only its count per stretch meets in one task.
+    """
+    stored = checkpointed(keyed.withColumn("stretch", F.expr(f"monotonically_increasing_id() div {STRETCH_ROWS}")))
+    same, cell = ["stratum", "draw"], ["stratum", "draw", "stretch"]
+    end = F.sum("count").over(Window.partitionBy(*same).orderBy("stretch"))
+    ends = stored.groupBy(*cell).count().select(*cell, end.alias("end"))
+    copy = F.col("end") - F.row_number().over(Window.partitionBy(*cell).orderBy("stretch"))
+    # Left to itself, the join could reuse the window's partitioning, which has all copies in one task.
+    numbered = stored.join(ends.repartition(*cell), cell).withColumn("copy", copy)
+    return numbered.select("stratum", F.xxhash64("copy", "draw").alias("draw"), "copy", "row")
+
+
 def _unit_interval(hashed: Column) -> Column:
     """A number from 0 to below 1 that rises with a 64-bit hash."""
     return F.shiftright(hashed, 24) / 2**40 + 0.5
 
 
 def _with_rows_before(rows: DataFrame, group: str | None, progress: Column, order: Sequence[str]) -> DataFrame:
-    """Add the sum of the column `rows` over the group's earlier rows, as `rows_before`, and over all, as `group_rows`.
+    """Add the number of the group's earlier rows, as `rows_before`, and of all its rows, as `group_rows`.
 
     `progress` rises evenly from 0 to 1 along `order`, and cuts a group into buckets. Only the buckets' totals, whose
     number follows the size of the cluster, pass through a window over the whole group.
@@ -85,13 +105,12 @@ def _with_rows_before(rows: DataFrame, group: str | None, progress: Column, orde
     whole = Window.partitionBy(*groups)
     starts = (
         bucketed.groupBy(*cell)
-        .agg(F.sum("rows").alias("rows"))
+        .agg(F.count("*").alias("rows"))
         .select(
             *cell,
             (F.sum("rows").over(whole.orderBy("bucket")) - F.col("rows")).alias("start"),
             F.sum("rows").over(whole).alias("group_rows"),
         )
     )
-    earlier = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("start") + F.zeroifnull(F.sum("rows").over(earlier))
+    before = F.col("start") + F.row_number().over(Window.partitionBy(*cell).orderBy(*order)) - 1
     return bucketed.join(starts, cell).withColumn("rows_before", before).drop("bucket", "start")

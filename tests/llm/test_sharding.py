@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.llm import sharding
 from quoteloom.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -62,3 +63,14 @@ def test_odd_and_repeated_rows_get_places_of_their_own(spark, shards):
     table = sharded.toArrow()
     assert_gapless_and_even(tuples(table.select(["shard", "slot"])), shards)
     assert_same_rows(tuples(table.drop(["shard", "slot"])), tuples(rows.drop("shard", "slot")))
+
+
+def test_a_much_repeated_row_is_scattered_over_all_shards_whatever_the_partitioning(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(sharding, "STRETCH_ROWS", 100)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'same' AS text", "'web' AS source")
+    places = [tuples(assign_shards(rows.repartition(n), 5).select("doc_id", "shard", "slot")) for n in (1, 7)]
+    assert_same_rows(*places)
+    assert_gapless_and_even([(shard, slot) for _, shard, slot in places[0]], 5)
+    copies = Counter(shard for doc_id, shard, _ in places[0] if doc_id is None)
+    assert all(150 <= copies[shard] <= 250 for shard in range(5))
