@@ -9,6 +9,8 @@ from quoteloom.functions.clock import day_of
 
 # Terms are scaled by decay ** -step within a day. From this decay on, 288 steps stay far from overflow.
 MIN_DECAY = 0.25
+# Days are chained within spans of this length, of which a decade has about as many.
+SPAN_DAYS = 64
 
 
 def decayed_sums(rows: DataFrame, keys: Sequence[str], time: str, decays: Mapping[str, float]) -> DataFrame:
@@ -43,20 +45,31 @@ def decayed_sums(rows: DataFrame, keys: Sequence[str], time: str, decays: Mappin
 
 
 def _carried_into_days(day_ends: DataFrame, keys: Sequence[str], decays: Mapping[str, float]) -> DataFrame:
-    """Per key and day, the struct `_carried` of the sums as they stood before the day's first row."""
+    """Per key and day, the struct `_carried` of the sums as they stood before the day's first row.
 
-    def append_day(states: Column, day: Column) -> Column:
-        before = F.element_at(states, -1)
-        after = [
-            (day[name] + before[name] * F.pow(F.lit(decay), day["_steps"])).alias(name)
-            for name, decay in decays.items()
-        ]
-        return F.array_append(states, F.struct(*after))
+    A day folds the earlier days of its span, and one summary per earlier span. No list holds a key's whole history.
+    """
+
+    def followed_by(before: Column, stretch: Column) -> Column:
+        steps = stretch["_steps"]
+        sums = [(stretch[name] + before[name] * F.pow(decay, steps)).alias(name) for name, decay in decays.items()]
+        return F.struct((before["_steps"] + steps).alias("_steps"), *sums)
+
+    nothing = F.struct(F.lit(0).cast("long").alias("_steps"), *[F.lit(0.0).alias(name) for name in decays])
 
-    nothing = F.array(F.struct(*[F.lit(0.0).alias(name) for name in decays]))
+    def before(summary: Column, group: Sequence[str], order: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.aggregate(F.collect_list(summary).over(earlier), nothing, followed_by)
+
+    span_keys, day = [*keys, "_span"], F.struct("_steps", *decays)
+    days = day_ends.withColumn("_span", F.floor(F.unix_date("_day") / SPAN_DAYS))
+    days = days.withColumn("_within", before(day, span_keys, "_day"))
+    spans = days.groupBy(*span_keys).agg(
+        F.max_by(followed_by(F.col("_within"), day), "_day").alias("_end"),
+        F.collect_list(F.struct("_day", "_within")).alias("_days"),
+    )
     return (
-        day_ends.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("_day", "_steps", *decays))).alias("days"))
-        .select(*keys, F.col("days._day").alias("_day"), F.aggregate("days", nothing, append_day).alias("_carried"))
-        .select(*keys, F.inline(F.arrays_zip("_day", "_carried")))
+        spans.withColumn("_start", before(F.col("_end"), keys, "_span"))
+        .select(*keys, "_start", F.inline("_days"))
+        .select(*keys, "_day", followed_by(F.col("_start"), F.col("_within")).alias("_carried"))
     )

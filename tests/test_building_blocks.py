@@ -128,6 +128,17 @@ def test_decayed_sums_equal_the_recurrence_across_full_and_missing_days(spark, d
     assert_same_rows(tuples(decayed_sums(frame(spark, rows), ["code"], "datetime", {"value": decay})), expected)
 
 
+@pytest.mark.parametrize("keys", [["code"], []], ids=["per code", "overall"])
+def test_decayed_sums_carry_over_years_and_long_pauses(spark, keys):
+    chance, total, rows, expected = random.Random(4), 0.0, [], []
+    for step in [*range(3000), 5000, *range(9000, 9400)]:
+        term = chance.uniform(0, 1000)
+        total = term + 0.999 * total
+        rows.append((step, "A", term, at("1968-01-01") + timedelta(hours=13 * step)))
+        expected.append((step, "A", total, rows[-1][3]))
+    assert_same_rows(tuples(decayed_sums(frame(spark, rows), keys, "datetime", {"value": 0.999})), expected)
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 500), (601, 600), (600, 601)]
