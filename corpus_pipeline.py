@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm.byte_bpe import read_ranks
+from quoteloom.llm.cli import run_job
 from quoteloom.llm.decontamination import drop_contaminated
 from quoteloom.llm.exact_dedup import drop_exact_copies
 from quoteloom.llm.near_dedup import drop_near_copies
@@ -74,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = spark.read.parquet(output.path), output
     return docs
+
+
+if __name__ == "__main__":
+    run_job(run)
