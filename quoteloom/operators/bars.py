@@ -8,6 +8,7 @@ Each reduction is one aggregate with a map-side combine, so a key that is polled
 the shuffle as one row per task. Null codes and null times group like any other value.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -28,6 +29,8 @@ from quoteloom.schemas import SERIES_COLUMNS, SERIES_KEY
 CHART_WIDTHS = (1, 5, 15, 30, 60)
 # More than the microseconds in the widest bucket.
 RANKS_PER_ID = 10**10
+# A task builds the bars of all widths for about this many ticks, whatever the length of the log.
+TICKS_PER_TASK = 500_000
 
 
 def _last_arrival() -> list[Column]:
@@ -81,16 +84,18 @@ def roll_up_widths(ticks: DataFrame, widths: Sequence[int] = CHART_WIDTHS) -> Da
     """Bars of several widths from one pass over the ticks, each with its number of ticks.
 
     Minute bars are gathered per instrument and hour, 60 rows at most. No bucket crosses an hour, so all
-    widths are then reduced without a further shuffle.
+    widths are then reduced without a further shuffle. That takes far more memory than the shuffled bytes by which
+    adaptive execution would size its tasks, so their number follows from a count of the ticks.
     """
     if not widths:
         raise ValueError("at least one bucket width is needed")
     checked = sorted({check_width(width) for width in widths})
+    tasks = max(ticks.sparkSession.sparkContext.defaultParallelism, math.ceil(ticks.count() / TICKS_PER_TASK))
     return (
         ticks.groupBy("code", bucket_number(F.col("datetime"), 1).alias("minute"))
         .agg(*_last_arrival(), F.count("*").alias("tick_count"))
         .withColumn("hour", F.expr("minute div 60"))
-        .repartition("code", "hour")
+        .repartition(tasks, "code", "hour")
         .withColumn("width_minutes", F.explode(F.lit(checked)))
         .groupBy("code", "hour", "width_minutes", F.expr("minute div width_minutes").alias("bucket"))
         .agg(*_last_arrival(), F.sum("tick_count").alias("tick_count"))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteloom import session
 from quoteloom.operators import bars
@@ -66,6 +67,20 @@ def test_pages_are_gated_before_they_are_searched_and_never_shuffled(spark, samp
     assert "mainStocksPriceBoard" not in below[below.index("Filter") :]
 
 
+def test_a_task_builds_no_more_chart_bars_for_a_longer_log(spark, monkeypatch):
+    monkeypatch.setattr(bars, "TICKS_PER_TASK", 500, raising=False)
+
+    def most_bars_in_a_task(count):
+        time = "TIMESTAMP_NTZ '2024-01-05 09:00:00' + INTERVAL 1 SECOND * id AS datetime"
+        chart = bars.roll_up_widths(spark.range(count).selectExpr("id", "string(id) AS code", "1D AS value", time))
+        sizes = [size for _, size in chart.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == count * len(bars.CHART_WIDTHS)
+        return max(sizes)
+
+    short = 500 * spark.sparkContext.defaultParallelism
+    assert most_bars_in_a_task(10 * short) < 1.5 * most_bars_in_a_task(short)
+
+
 def test_workspaces_lie_in_the_folder_that_the_cluster_names(spark):
     shared = spark.conf.get(session.SHARED_FOLDER_SETTING)
     assert session.new_workspace(spark, "test").startswith(f"{shared}/test-")
