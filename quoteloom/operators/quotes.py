@@ -112,13 +112,17 @@ def resolve_times(raw_quotes: DataFrame, clock: MarketClock = DEFAULT_CLOCK) ->
 
 
 def parse_quotes(quotes: DataFrame, rules: IngestRules = DEFAULT_RULES) -> DataFrame:
-    """Turn the texts of `cut_quotes` into `value` and `datetime`. `reason` stays null for a valid quote."""
+    """Turn the texts of `cut_quotes` into `value` and `datetime`. `reason` stays null for a valid quote.
+
+    The outcome passes through a generator of one row, below which Spark cannot push a filter on it. Such a filter
+    would repeat the search of the page wherever a condition names the price or label, that is dozens of times.
+    """
     time = quote_time(F.col("time_label"), day_of(F.col("local_time")), rules.clock, rules.fix_year)
     invalid = F.when(F.col("value").isNull(), "bad_price").when(F.col("datetime").isNull(), "bad_time")
     return (
         quotes.withColumns({"value": price_value(F.col("price_text")), "datetime": time})
         .withColumn("reason", F.coalesce("reason", invalid))
-        .select("fetch_id", "code", "local_time", "value", "datetime", "reason")
+        .select("fetch_id", "code", "local_time", F.inline(F.array(F.struct("value", "datetime", "reason"))))
     )
 
 

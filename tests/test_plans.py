@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from quoteloom import session
 from quoteloom.operators import bars
-from quoteloom.operators.quotes import validate_pages
+from quoteloom.operators.quotes import accepted, find_corrections, rejected, validate_pages
 from quoteloom.queries.catalog import all_queries
+from quoteloom.schemas import PAGES, RAW_QUOTES
 from quoteloom.sources.dataset import Dataset
+from tests.support import fetched, frame, page_html, page_url, write_rows
 
 SHUFFLES = {
     "extract_between": 0,
@@ -67,6 +69,18 @@ def test_pages_are_gated_before_they_are_searched_and_never_shuffled(spark, samp
     assert "mainStocksPriceBoard" not in below[below.index("Filter") :]
 
 
+def test_choosing_among_outcomes_does_not_search_the_pages_again(spark, tmp_path):
+    page = (1, page_url("7203"), fetched("2024-01-05 10:00"), page_html())
+    write_rows(tmp_path / "page_captures.parquet", [page], PAGES)
+    pages = Dataset(spark, str(tmp_path)).pages
+    outcomes = validate_pages(pages)
+    searches = plan_of(outcomes).count("mainStocksPriceBoard")
+    assert searches > 0
+    corrections = find_corrections(pages, frame(spark, [], RAW_QUOTES), frame(spark, []))
+    for chosen in (corrections, accepted(outcomes), rejected(outcomes)):
+        assert plan_of(chosen).count("mainStocksPriceBoard") == searches
+
+
 def test_a_task_builds_no_more_chart_bars_for_a_longer_log(spark, monkeypatch):
     monkeypatch.setattr(bars, "TICKS_PER_TASK", 500, raising=False)
 
