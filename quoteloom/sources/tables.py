@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -247,7 +248,13 @@ class DayTable(_Table):
             if staged:
                 staged.move_to(self.partition(day))
 
-        run_together(self.spark, [partial(swap, *entry) for entry in _contents(staging).items()])
+        try:
+            run_together(self.spark, [partial(swap, *entry) for entry in _contents(staging).items()])
+        except Py4JJavaError:
+            # After an overwrite, Spark lists all days behind cached rows, and fails if another swap is removing one.
+            log.warning("Could not swap the days of %s side by side; swapping the rest in turn", self.path)
+            for entry in _contents(staging).items():
+                swap(*entry)
 
     def _empty_day(self, day: Day) -> None:
         """Overwrite a day with no rows. Being partitioned, such a write leaves no file, only a new, empty folder."""

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from quoteloom.operators.bars import keep_latest
@@ -209,3 +210,20 @@ def test_only_empty_tables_can_be_loaded(spark, store):
     store.load({"ticks": frame(spark, scenario.TICKS)})
     with pytest.raises(ValueError, match="ticks"):
         store.load({"ticks": frame(spark, scenario.TICKS)})
+
+
+def test_a_rewrite_finishes_the_days_whose_swaps_got_in_each_others_way(spark, store, monkeypatch):
+    store.ticks.append(frame(spark, [(n, "7203", 1.0, at(f"2024-01-0{4 + n % 2} 10:00")) for n in range(4)]))
+    # The error is made up for the test.
+    errors = [Py4JJavaError("listing failed", spark._jvm.java.io.IOException("a day vanished"))]
+    empty_day = store.ticks._empty_day
+
+    def fail_once(day):
+        if day.day == 4 and errors:
+            raise errors.pop()
+        empty_day(day)
+
+    monkeypatch.setattr(store.ticks, "_empty_day", fail_once)
+    store.ticks.rewrite(None, lambda rows: rows.where("id >= 2"))
+    assert not errors
+    assert ids(store.ticks.read()) == [2, 3]
